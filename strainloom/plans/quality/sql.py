@@ -3,24 +3,31 @@
 from strainloom.plans.feed.sql import TRANSLATED_MUTATIONS
 from strainloom.plans.sql import ORDERABLE_FORMS, TO_ALLELES, clean, without_placeholder
 
-
-def _texts(table: str, key: str, *columns: str) -> str:
-    return " UNION ALL ".join(
-        f"SELECT '{table}' AS table_name, {key} AS row_id, '{column}' AS column_name, {column} AS raw_value FROM {table}"
-        for column in columns
-    )
-
-
+_TEXT_COLUMNS = [
+    *(("strains", "id_str", column) for column in ("public_id", "name", "str_type")),
+    *(("mutations", "id", column) for column in ("main_type", "sub_type")),
+    *(("alleles", "id_allel", column) for column in ("mgi_ref", "alls_form", "name")),
+    *(("genes", "id_gene", column) for column in ("chromosome", "mgi_ref", "symbol", "name")),
+]
 _TEXTS = " UNION ALL ".join(
-    [
-        _texts("strains", "id_str", "public_id", "name", "str_type"),
-        _texts("mutations", "id", "main_type", "sub_type"),
-        _texts("alleles", "id_allel", "mgi_ref", "alls_form", "name"),
-        _texts("genes", "id_gene", "chromosome", "mgi_ref", "symbol", "name"),
-    ]
+    f"SELECT '{table}' AS table_name, {key} AS row_id, '{column}' AS column_name, {column} AS raw_value FROM {table}"
+    for table, key, column in _TEXT_COLUMNS
 )
 
 
+def _profile(table: str, column: str) -> str:
+    return rf"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count(raw_value) AS null_count, count(raw_value) FILTER (clean_value = '') AS blank_count,
+        count(*) FILTER (regexp_matches(clean_value, '[\t\n\r]')) AS separator_count,
+        count(DISTINCT raw_value) AS distinct_count, max(length(raw_value)) AS max_length,
+        first(raw_value ORDER BY copies DESC, raw_value) AS top_value, coalesce(max(copies), 0) AS top_count
+    FROM (
+        SELECT {column} AS raw_value, {clean(column)} AS clean_value,
+            count({column}) OVER (PARTITION BY {column}) AS copies
+        FROM {table})"""
+
+
 def _changed(expression: str, name: str = "new_value") -> str:
     return f"SELECT *, {expression} AS {name} FROM ({_TEXTS}) WHERE raw_value IS DISTINCT FROM {name}"
 
@@ -49,17 +56,12 @@ def _shared_identifiers(entity: str, table: str, key: str, column: str, prefix:
 
 CLEANING_LOG = _changed(clean("raw_value"), "clean_value")
 
-COLUMN_PROFILE = rf"""
-    WITH texts AS (
-        SELECT *, {clean("raw_value")} AS clean_value,
-            count(raw_value) OVER (PARTITION BY table_name, column_name, raw_value) AS copies
-        FROM ({_TEXTS} UNION ALL {_texts("strains", "id_str", "str_access", "str_status")}))
-    SELECT table_name, column_name, count(*) AS row_count, count(*) - count(raw_value) AS null_count,
-        count(raw_value) FILTER (clean_value = '') AS blank_count,
-        count(*) FILTER (regexp_matches(clean_value, '[\t\n\r]')) AS separator_count,
-        count(DISTINCT raw_value) AS distinct_count, max(length(raw_value)) AS max_length,
-        first(raw_value ORDER BY copies DESC, raw_value) AS top_value, max(copies) AS top_count
-    FROM texts GROUP BY 1, 2"""
+COLUMN_PROFILE = " UNION ALL ".join(
+    [
+        *(_profile(table, column) for table, _, column in _TEXT_COLUMNS),
+        *(_profile("strains", column) for column in ("str_access", "str_status")),
+    ]
+)
 
 TYPE_CROSSWALK = f"""
     SELECT main_type, sub_type, mutation_type, main_type IN ('SP', 'TM', 'IN', 'TG', 'CH', 'CG', 'XX') AS has_rule,

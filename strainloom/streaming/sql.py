@@ -12,7 +12,9 @@ ATTACHED_PROTOCOLS = f"""
         make_timestamp(epoch_us(max(modified_at))) AS last_modified_at
     FROM ({PROTOCOLS}) SEMI JOIN strains USING (id_str) GROUP BY id_str"""
 
-LIVE_STRAINS = f"SELECT id_str, {STRAIN_VALUES}, change_id AS last_change_id, is_deleted FROM ({LAST_VERSIONS})"
+LIVE_STRAINS = f"""
+    SELECT id_str, {STRAIN_VALUES}, change_id AS last_change_id, is_deleted FROM {CURRENT_STRAINS}
+    UNION ALL BY NAME SELECT id_str, change_id AS last_change_id, is_deleted FROM ({LAST_VERSIONS}) WHERE is_deleted"""
 
 RECORDS_PER_CHANGE = f"SELECT change_id, id_str, {FEED_FIELDS} FROM ({feed_of(_UPSERTS, keep='s.change_id')})"
 
