@@ -6,18 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a lookup table, in a form that adaptive execution can always split.
+    """Equi-join rows with hot keys to a lookup table, in a form that adaptive execution can split.
 
-    Spark splits a skewed join partition over many tasks only if both sides come straight from a
-    shuffle and no later step relies on the join's partitioning. That fails in the commonest case, where
-    the lookup is an aggregate by the same key. A null-safe comparison is partitioned differently from
-    any grouping, so the join gets shuffles of its own. Null matches null, as it does in a grouping.
+    Spark spreads a hot key over many tasks only if both sides of the join come straight from a shuffle and
+    no later step relies on its partitioning. That fails in the commonest case, where the lookup is an
+    aggregate by the same key. Comparing the first key in an equivalent form, which no grouping is
+    partitioned by, gives the join shuffles of its own.
     """
-    aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    first, *others = keys = [on] if isinstance(on, str) else on
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    if isinstance(lookup.schema[first].dataType, IntegralType):
+        equivalent = f"~`{first}` = ~`{aliases[first]}`"
+    else:
+        equivalent = f"`{first}` <=> `{aliases[first]}` AND `{aliases[first]}` IS NOT NULL"
+    condition = F.expr(" AND ".join([equivalent, *(f"`{key}` = `{aliases[key]}`" for key in others)]))
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -17,6 +17,7 @@ from strainloom.session import shuffle_partitions
 
 MERGE_FAN_IN = 256
 MEMBERS_PER_TILE = 128
+TOTALS = ("member_count", "value_count", "listed")
 
 
 def listed_bytes(value: ColumnOrName) -> Column:
@@ -47,6 +48,18 @@ def _fitting_count(values: ColumnOrName, max_bytes: int) -> Column:
     return F.aggregate(values, F.expr("struct(-1L AS end, 0 AS count)"), add)["count"]
 
 
+def _thin_out(members: DataFrame, part: Sequence[str], value: str, max_bytes: int) -> DataFrame:
+    """Drop the values that start beyond the limit within their part, and move its `TOTALS` to its first row."""
+    in_order = Window.partitionBy(*part).orderBy(value)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.count("*").over(earlier) == 0
+    starts_inside = F.coalesce(F.sum(listed_bytes(value)).over(earlier), F.lit(0)) <= max_bytes
+    columns = {name: F.when(is_first, F.sum(name).over(whole)) for name in TOTALS}
+    columns["is_kept"] = is_first | (F.isnotnull(value) & starts_inside)
+    return members.withColumns(columns).where("is_kept")
+
+
 def list_heads(members: DataFrame, keys: Sequence[str], value: str, max_bytes: int) -> DataFrame:
     """One row per group, with the beginning of its list and exact figures about the whole of it.
 
@@ -54,35 +67,25 @@ def list_heads(members: DataFrame, keys: Sequence[str], value: str, max_bytes: i
     `member_count` counts all rows, `value_count` the non-null values, and `full_bytes` is the length of
     the uncut list.
 
-    Groups are salted, since a value beyond the limit among some members is beyond it among all. The
-    heads of the salted parts are then merged a bounded number at a time.
+    Groups are salted, since a value beyond the limit among some members is beyond it among all. What is left
+    of the salted parts is merged a bounded number at a time, and collected only in the last merge.
     """
     salts = shuffle_partitions(members.sparkSession)
-    earlier = Window.partitionBy(*keys, "salt").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    parts = (
-        members.select(*keys, value, (F.spark_partition_id() % salts).alias("salt"))
-        .withColumn("start", F.coalesce(F.sum(listed_bytes(value)).over(earlier), F.lit(0)))
-        .groupBy(*keys, "salt")
-        .agg(
-            F.count("*").alias("member_count"),
-            F.count(value).alias("value_count"),
-            total(listed_bytes(value)).alias("listed"),
-            F.collect_list(F.when(F.col("start") <= max_bytes, F.col(value))).alias("head"),
-        )
-    )
-    sums = [F.sum(name).alias(name) for name in ("member_count", "value_count", "listed")]
-    full_bytes = list_length(F.col("listed"))
-    fitting = F.when(full_bytes <= max_bytes, F.size("head")).otherwise(_fitting_count("head", max_bytes))
+    own_totals = (F.lit(1), F.isnotnull(value).cast("int"), listed_bytes(value))
+    members = members.select(*keys, value, F.spark_partition_id(), *own_totals).toDF(*keys, value, "salt", *TOTALS)
     while True:
+        members = _thin_out(members.withColumn("salt", F.col("salt") % salts), [*keys, "salt"], value, max_bytes)
+        if salts <= MERGE_FAN_IN:
+            break
         salts = math.ceil(salts / MERGE_FAN_IN)
-        parts = (
-            parts.groupBy(*keys, (F.col("salt") % salts).alias("salt"))
-            .agg(*sums, F.sort_array(F.flatten(F.collect_list("head"))).alias("head"))
-            .withColumn("fitting_count", fitting)
-            .withColumn("head", F.slice("head", 1, F.col("fitting_count") + 1))
-        )
-        if salts == 1:
-            return parts.withColumn("full_bytes", full_bytes).drop("salt", "listed")
+    groups = members.groupBy(*keys).agg(
+        F.sum("member_count").alias("member_count"),
+        F.sum("value_count").alias("value_count"),
+        list_length(total("listed")).alias("full_bytes"),
+        F.sort_array(F.collect_list(value)).alias("head"),
+    )
+    fitting = F.when(F.col("full_bytes") <= max_bytes, F.size("head")).otherwise(_fitting_count("head", max_bytes))
+    return groups.withColumn("fitting_count", fitting).withColumn("head", F.expr("slice(head, 1, fitting_count + 1)"))
 
 
 def capped_group_concat(members: DataFrame, keys: Sequence[str], value: str, max_bytes: int) -> DataFrame:

@@ -7,40 +7,43 @@ from pyspark.sql import functions as F
 
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.memberships import in_shared_groups
-from strainloom.sources.workspace import materialize
+from strainloom.sources.workspace import materialize, materialize_all
 
-# Iterations in one plan share the shuffles of the static routes; much longer plans are slow to optimize.
-ITERATIONS_PER_PLAN = 5
+NEIGHBOURS_PER_ROW = 1_024
 
 
-def _routes(shared: DataFrame) -> DataFrame:
-    """How score flows: a member puts the share `send` of it into a pool and takes `receive` of the pool out.
-
-    Each group is a pool. That would hand members part of their own score back, so each also has a private
-    pool with a negative `receive` that cancels exactly this part.
-    """
-    shared = shared.selectExpr("member", "group AS pool", "false AS is_private", "1 / (group_size - 1) AS receive")
-    members = shared.groupBy("member").agg((1 / F.count("*")).alias("send"), (-F.sum("receive")).alias("receive"))
-    private = members.selectExpr("*", "member AS pool", "true AS is_private")
-    return join_skewed(shared, members.drop("receive"), "member").unionByName(private)
+def _adjacency(edges: DataFrame, node: str, size: str, neighbour: str) -> DataFrame:
+    """Each node's `neighbours` in arrays of bounded length, so that an iteration joins nodes, not edges."""
+    chunk = F.pmod(F.xxhash64(neighbour), F.ceil(F.col(size) / NEIGHBOURS_PER_ROW)).alias("chunk")
+    return edges.groupBy(node, size, chunk).agg(F.collect_list(neighbour).alias("neighbours")).drop("chunk")
 
 
 def rank_members(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The `score` of each `member` that shares a group, from distinct memberships with integer keys.
+    """The `score` of each `member` that shares a group, from stored, distinct memberships.
 
-    A member divides its score equally among its shared groups, and each portion equally among that
-    group's other members. The scores add up to 1.
+    A member divides its score equally among its shared groups, and each portion equally among that group's
+    other members, so the scores add up to 1. Portions are pooled per group, and each member hands back the
+    `own_share` of its score that the pools would return to it.
     """
-    routes = materialize(_routes(materialize(in_shared_groups(memberships))))
-    members = routes.where("is_private").select("member")
+    shared = materialize(in_shared_groups(memberships))
+    members = shared.groupBy("member").agg(
+        F.count("*").alias("group_count"), F.expr("avg(1 / (group_size - 1))").alias("own_share")
+    )
+    members, groups_of, members_of = materialize_all(
+        members,
+        _adjacency(join_skewed(shared, members, "member"), "member", "group_count", "group"),
+        _adjacency(shared, "group", "group_size", "member"),
+    )
     uniform = 1 / max(members.count(), 1)
-    scores = members.withColumn("score", F.lit(uniform))
-    pool = ["pool", "is_private"]
-    pooled = F.expr("sum(send * score)").alias("pooled")
-    score = ((1 - damping) * uniform + damping * F.expr("sum(receive * pooled)")).alias("score")
-    for iteration in range(1, iterations + 1):
-        pools = join_skewed(routes, scores, "member").groupBy(*pool).agg(pooled)
-        scores = join_skewed(routes, pools, pool).groupBy("member").agg(score)
-        if iteration % ITERATIONS_PER_PLAN == 0 and iteration < iterations:
-            scores = materialize(scores)
-    return scores
+    scores = members.select("member", "own_share", F.lit(uniform).alias("score"))
+    pooled, own_share = F.sum("portion").alias("pooled"), F.sum("own_share").alias("own_share")
+    score = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
+    for _ in range(iterations):
+        senders = join_skewed(groups_of, scores, "member")
+        pools = senders.selectExpr("explode(neighbours) AS group", "score / group_count AS portion").groupBy("group")
+        received = join_skewed(members_of, pools.agg(pooled), "group").selectExpr(
+            "explode(neighbours) AS member", "0D AS own_share", "pooled / (group_size - 1) AS amount"
+        )
+        handed_back = scores.selectExpr("member", "own_share", "-own_share * score AS amount")
+        scores = materialize(received.unionByName(handed_back).groupBy("member").agg(own_share, score))
+    return scores.drop("own_share")

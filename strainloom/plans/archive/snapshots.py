@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strainloom.functions.files import dated_name
 from strainloom.functions.lines import TABS_PER_RECORD, is_record, record_fields, tab_count
-from strainloom.operators.ordered import Nearest, OrderedGroups, Sum
+from strainloom.operators.ordered import OrderedGroups, Sum
 from strainloom.operators.packing import pack_in_order
 from strainloom.sources.catalog import Source, open_catalog
 from strainloom.sources.tables import SnapshotTable, distinct_dates, refuse_overwriting
@@ -68,7 +68,7 @@ def _fragments(archive: DataFrame) -> DataFrame:
     lines = archive.withColumn("tabs", tab_count("line_text"))
     lines = lines.withColumn("line_text", F.when(is_fragment, F.col("line_text")))
     scanned = OrderedGroups(archive, ["snapshot_date"], ["line_no"]).scan(
-        lines, run=Nearest(F.when(~is_fragment, F.col("line_no"))), position=Sum(is_fragment.cast("long"))
+        lines, run=Sum((~is_fragment).cast("long")), position=Sum(is_fragment.cast("long"))
     )
     return scanned.where(is_fragment)
 

@@ -8,28 +8,45 @@ from pyspark.sql import functions as F
 from strainloom import rules
 from strainloom.functions.codes import default_state, recode_availability
 from strainloom.functions.text import fill_nulls
-from strainloom.plans.selections import distributable_forms
+from strainloom.operators.joins import join_skewed
+from strainloom.plans.selections import filter_distributable
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 
+SMALL_VOCABULARY = 48
 
-def strain_states(catalog: Catalog, corrected: bool = False) -> DataFrame:
+
+def _repeated_slots(held: DataFrame, slots: DataFrame, small_vocabulary: int) -> DataFrame:
+    """Per strain, `form_count` and `slots`: each vocabulary row's `slot`, in order, once per row that names it.
+
+    A small vocabulary becomes one counter per entry, which takes no join and a single shuffle. With a larger
+    one, repeats are counted first, so that a strain still collects no more entries than the vocabulary has.
+    """
+    entries = sorted(slots.take(small_vocabulary + 1))
+    if 0 < len(entries) <= small_vocabulary:
+        repeated = ", ".join(f"repeat('{slot}', int(count_if(avail_id = {key})))" for key, slot in entries)
+        strains = held.where(F.col("avail_id").isin([key for key, _ in entries])).groupBy("id_str")
+        return strains.agg(F.count("*").alias("form_count"), F.expr(f"concat({repeated})").alias("slots"))
+    counted = join_skewed(held.groupBy("id_str", "avail_id").count(), slots, "avail_id")
+    in_order = F.expr("sort_array(collect_list(struct(avail_id, repeat(slot, int(count)) AS text))).text")
+    return counted.groupBy("id_str").agg(F.sum("count").alias("form_count"), F.array_join(in_order, "").alias("slots"))
+
+
+def strain_states(catalog: Catalog, corrected: bool = False, small_vocabulary: int = SMALL_VOCABULARY) -> DataFrame:
     """`form_count` and `state`, still without the default, of each strain that has a distributable form.
 
-    The established field gives every form but "rederived" a slot, in vocabulary order: repeats stay,
-    and an unknown form after a known one leaves a stray comma. With `corrected`, each known form is
-    listed once. Repeated rows are counted first, so a strain collects one entry per vocabulary row at most.
+    The established field gives every form but "rederived" a slot, in vocabulary order: repeats stay, and an
+    unknown form after a known one leaves a stray comma. With `corrected`, each known form is listed once.
     """
-    forms = distributable_forms(catalog).where("id_str IS NOT NULL").groupBy("id_str", "avail_id", "code").count()
-    in_order = F.sort_array(F.collect_list(F.struct("avail_id", "entry")))["entry"]
     if corrected:
-        entry = recode_availability("code", corrected=True)
-        state = F.array_join(F.array_distinct(in_order), ",")
+        slot = F.concat(F.lit(","), recode_availability("code", corrected=True))
+        state = F.expr("array_join(array_distinct(split(substring(slots, 2), ',')), ',')")
     else:
-        slots = F.repeat(F.concat(F.lit(","), fill_nulls(recode_availability("code"))), F.col("count").cast("int"))
-        entry = F.when(~F.col("code").eqNullSafe(rules.REDERIVED_FORM), slots)
-        state = F.ltrim(F.array_join(in_order, ""), F.lit(","))
-    entries = forms.withColumn("entry", entry)
-    return entries.groupBy("id_str").agg(F.sum("count").alias("form_count"), state.alias("state"))
+        has_slot = ~F.col("code").eqNullSafe(rules.REDERIVED_FORM)
+        slot = F.when(has_slot, F.concat(F.lit(","), fill_nulls(recode_availability("code"))))
+        state = F.ltrim("slots", F.lit(","))
+    slots = filter_distributable(catalog["cv_availabilities"]).select("id", fill_nulls(slot)).toDF("avail_id", "slot")
+    held = catalog["availabilities_strains"].withColumnRenamed("str_id_str", "id_str").where("id_str IS NOT NULL")
+    return _repeated_slots(held, slots, small_vocabulary).select("id_str", "form_count", state.alias("state"))
 
 
 def attach_state(strains: DataFrame, states: DataFrame) -> DataFrame:

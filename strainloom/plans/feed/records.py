@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strainloom.functions.codes import default_unknown, override_strain_type, prefix_accession, recode_mutation_type
-from strainloom.functions.text import clean_text, flatten_separators
+from strainloom.functions.text import clean_text, flatten_separators, has_separator
 from strainloom.plans.feed.availability import attach_state, strain_states
 from strainloom.plans.selections import filter_publishable, join_catalog, mutation_chains, mutation_links
 from strainloom.rules import FEED_COLUMNS
 from strainloom.sources.catalog import Catalog, Source, open_catalog
-from strainloom.sources.workspace import materialize
+from strainloom.sources.workspace import materialize_all
 
 CHAIN_TABLES = ("mutations_strains", "mutations", "alleles", "genes")
 AVAILABILITY_TABLES = ("availabilities_strains", "cv_availabilities")
@@ -48,6 +49,13 @@ def combine_fields(strains: DataFrame, links: DataFrame, mutations: DataFrame) -
     return records.withColumn("strain_type", override_strain_type("strain_type", "main_type"))
 
 
+def _on_one_line(records: DataFrame) -> DataFrame:
+    """Flatten tabs and line breaks. One test per record spares nearly all of them twelve replacements."""
+    breaks = F.col("breaks")
+    flattened = {name: F.coalesce(F.when(breaks, flatten_separators(name)), name) for name in FEED_COLUMNS}
+    return records.withColumn("breaks", has_separator(F.concat(*FEED_COLUMNS))).withColumns(flattened)
+
+
 @dataclass(frozen=True)
 class FeedBuilder:
     """Everything in the feed that does not come from `strains`, ready to be applied to any strain rows."""
@@ -67,14 +75,15 @@ class FeedBuilder:
 
     def materialized(self) -> FeedBuilder:
         """The builder with its joins and cleaning done once, for use on many batches."""
-        return replace(self, mutations=materialize(self.mutations), states=materialize(self.states))
+        mutations, states = materialize_all(self.mutations, self.states)
+        return replace(self, mutations=mutations, states=states)
 
     def records(self, strains: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The records of the strain rows, after `id_str`, `mut_id`, `public_id` and the columns to `keep`."""
         records = combine_fields(attach_state(strain_fields(strains, keep), self.states), self.links, self.mutations)
         if self.corrected:
             records = records.withColumn("strain_type", default_unknown("strain_type"))
-            records = records.withColumns({name: flatten_separators(name) for name in FEED_COLUMNS})
+            records = _on_one_line(records)
         return records.select("id_str", "mut_id", "public_id", *keep, *FEED_COLUMNS)
 
 

@@ -60,7 +60,7 @@ def strain_communities(spark: SparkSession, source: Source, sweeps: int = 3, res
     share of the strain's ties that stay inside it. A strain without ties stands alone, with a null cohesion.
     """
     catalog = open_catalog(spark, source)
-    ties = all_members(catalog).selectExpr("id_str AS member", "concat(group_kind, ':', group_id) AS group")
+    ties = all_members(catalog).selectExpr("id_str AS member", "xxhash64(group_kind, group_id) AS group")
     members = find_communities(materialize(ties.distinct()), sweeps, resolution)
     communities = members.groupBy("label").agg(F.min("member").alias("first"), F.count("*").alias("size"))
     return _for_all_linkable(catalog, join_skewed(members, communities, "label")).selectExpr(

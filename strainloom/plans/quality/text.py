@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from strainloom.functions.text import clean_text, has_separator
 from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.plans.selections import CLEANED_COLUMNS, cleaned
+from strainloom.session import in_parallel
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.schemas import PRIMARY_KEYS
-from strainloom.sources.tables import write_table
+from strainloom.sources.tables import refuse_overwriting, write_table
 from strainloom.sources.workspace import scratch_path
 
 PROFILED_COLUMNS = CLEANED_COLUMNS | {"strains": (*CLEANED_COLUMNS["strains"], "str_access", "str_status")}
@@ -32,8 +33,8 @@ def clean_catalog_text(spark: SparkSession, source: Source, target: str | None =
     catalog = open_catalog(spark, source)
     target = target or scratch_path(spark, "clean-catalog")
     values = text_values(catalog)
-    for table in CLEANED_COLUMNS:
-        write_table(cleaned(catalog, table), f"{target}/{table}.parquet")
+    refuse_overwriting(target, values)
+    in_parallel(spark, lambda table: write_table(cleaned(catalog, table), f"{target}/{table}.parquet"), CLEANED_COLUMNS)
     return values.withColumn("clean_value", clean_text("raw_value")).where("raw_value IS DISTINCT FROM clean_value")
 
 
@@ -47,7 +48,7 @@ def catalog_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     names = [dict(zip(column, (table, name))) for table, names in PROFILED_COLUMNS.items() for name in names]
     values = union_all([values, literal_rows(spark, names, "table_name string, column_name string")])
     rows, is_filled = F.col("count"), F.col("raw_value").isNotNull()
-    profile = (
+    return (
         values.withColumn("clean_value", clean_text("raw_value"))
         .groupBy(*column)
         .agg(
@@ -61,4 +62,3 @@ def catalog_column_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.max(F.when(is_filled, rows).otherwise(0)).alias("top_count"),
         )
     )
-    return profile

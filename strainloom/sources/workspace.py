@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strainloom.session import in_parallel
 from strainloom.sources.storage import Storage
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -53,3 +54,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several tables at the same time."""
+    return in_parallel(tables[0].sparkSession, materialize, tables)

@@ -45,7 +45,7 @@ class StrainUpserts(BatchwiseJob):
 
 def _contributions(strains: DataFrame, sign: int) -> DataFrame:
     """What each linkable strain adds to its owner's totals, or takes from them."""
-    return filter_linkable(strains).select(
+    return filter_linkable(strains.where("per_id_per IS NOT NULL")).select(
         F.col("per_id_per").alias("id_per"),
         F.lit(sign).cast("long").alias("member_count"),
         (sign * listed_bytes("public_id")).alias("listed"),

@@ -1,12 +1,18 @@
-"""Comparing a job's result with what DuckDB computes from the same folder of tables."""
+"""Helpers for making small inputs and checking results, among them against DuckDB on the same tables."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from strainloom.sources.schemas import SCHEMAS
 
@@ -59,3 +65,27 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
         for actual, expected in zip(*both(f"SELECT {doubles} FROM {{this}} ORDER BY {exact}")):
             assert all(a == e or math.isclose(a, e, rel_tol=1e-9) for a, e in zip(actual, expected)), (actual, expected)
     return connection.sql("SELECT count(*) FROM actual").fetchall()[0][0]
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of a few rows, passed through Arrow so that no Python worker has to start."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], texts: Iterable[str | None]) -> list:
+    """The results of a column function for some texts, in their order."""
+    return [row[0] for row in frame(spark, "text string", zip(texts)).select(function("text")).collect()]
+
+
+def written_bytes(path: str | Path) -> bytes:
+    """The content of a text file, or of the pieces of a folder in order."""
+    pieces = sorted(Path(path).glob("part-*")) if Path(path).is_dir() else [Path(path)]
+    return b"".join(piece.read_bytes() for piece in pieces)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. After a `collect`, it shows what adaptive execution chose."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
