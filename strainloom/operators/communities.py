@@ -1,8 +1,8 @@
 """Communities in a graph of memberships, found by raising its bipartite modularity (Barber, 2007).
 
-Members and groups both carry a community label and take turns to choose the best one, given the labels of
-the other side. Within a turn the choices are independent, so each turn is exact, is a pair of
-aggregations, and cannot lower the modularity.
+Members and groups both carry a community label. Given the labels of one side, every node of the other can
+choose its best label independently, with a pair of aggregations. Such choices alone get stuck at very small
+communities, so in between, whole communities merge where that raises the modularity.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strainloom.operators.frames import total, union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.memberships import in_shared_groups
 from strainloom.sources.workspace import materialize
@@ -33,12 +34,37 @@ def _choose(ties: DataFrame, side: str, labels: DataFrame, other_side: str, chan
     return materialize(chosen.select(side, "strength", "best.label", "best.inside"))
 
 
-def find_communities(memberships: DataFrame, sweeps: int = 3, resolution: float = 1.0) -> DataFrame:
+def _best_partners(ties: DataFrame, members: DataFrame, groups: DataFrame, chance: float) -> DataFrame:
+    """For each `label`, the `partner` that it would gain most by merging with, if it would gain at all."""
+    labelled = join_skewed(ties, members.select("member", "label"), "member")
+    crossing = join_skewed(labelled, groups.selectExpr("group", "label AS partner"), "group").where("label <> partner")
+    both_ways = crossing.selectExpr("stack(2, label, partner, partner, label) AS (label, partner)", "weight")
+    pairs = both_ways.groupBy("label", "partner").agg(F.sum("weight").alias("weight"))
+    sides = [members.selectExpr("label", "strength AS members"), groups.selectExpr("label", "strength AS groups")]
+    volumes = union_all(sides).groupBy("label").agg(total("members"), total("groups"))
+    for end in ("label", "partner"):
+        pairs = join_skewed(pairs, volumes.toDF(end, f"{end}_members", f"{end}_groups"), end)
+    expected = chance * F.expr("double(label_members) * partner_groups + double(label_groups) * partner_members")
+    gains = pairs.withColumn("gain", F.col("weight") - expected).where("gain > 0")
+    best = F.expr("max_by(partner, struct(gain, xxhash64(label ^ partner)))")
+    return materialize(gains.groupBy("label").agg(best.alias("partner")))
+
+
+def _merge(groups: DataFrame, wishes: DataFrame) -> DataFrame:
+    """Relabel the groups. A community that another wishes to join stays put, so that merges form no chains."""
+    replies = wishes.selectExpr("label AS partner", "partner AS reply")
+    proposals = join_skewed(wishes, replies, "partner").where("reply <> label OR label > partner")
+    moves = proposals.join(proposals.selectExpr("partner AS label").distinct(), "label", "left_anti")
+    moved = join_skewed(groups, moves, "label", "left")
+    return materialize(moved.selectExpr("group", "strength", "coalesce(partner, label) AS label"))
+
+
+def find_communities(memberships: DataFrame, merges: int = 3, resolution: float = 1.0) -> DataFrame:
     """`member`, `label` and `cohesion`, the share of its ties inside its community, for each tied member.
 
     Sharing a small group says more than sharing a large one, so ties weigh 1 / log2 of the group's size.
-    Weights are scaled to integers, which makes sums and thus the result independent of partitioning. A
-    higher `resolution` gives smaller communities.
+    Weights are scaled to integers, which makes sums and thus the result independent of partitioning. Each
+    of the `merges` about doubles the size of communities, and a higher `resolution` keeps them smaller.
     """
     ties = in_shared_groups(memberships).withColumn("weight", F.expr("bigint(1000 / log2(group_size))"))
     strengths = ties.groupBy("member").agg(F.sum("weight").alias("member_strength"))
@@ -46,7 +72,9 @@ def find_communities(memberships: DataFrame, sweeps: int = 3, resolution: float
     chance = resolution / (ties.agg(F.sum("weight")).first()[0] or 1)
     groups = ties.selectExpr("group", "group_strength AS strength", "xxhash64(group) AS label").distinct()
     members = _choose(ties, "member", groups, "group", chance)
-    for _ in range(sweeps):
-        groups = _choose(ties, "group", members, "member", chance)
+    for _ in range(merges):
+        groups = _merge(groups, _best_partners(ties, members, groups, chance))
         members = _choose(ties, "member", groups, "group", chance)
+    groups = _choose(ties, "group", members, "member", chance)
+    members = _choose(ties, "member", groups, "group", chance)
     return members.selectExpr("member", "label", "inside / strength AS cohesion")

@@ -93,8 +93,8 @@ class IncrementalOwnerLinks:
         if not self.links.is_seeded():
             self._strains.seed(strains)
             self._lists.seed(self._lists_of(strains))
-            unlinked = strains.selectExpr("id_str", "public_id", "string(NULL) AS previous_sha256")
-            self.links.seed(self._linked(unlinked, self._lists.initial()))
+            first = self._linked(strains.select("id_str", "public_id"), self._lists.initial())
+            self.links.seed(first.selectExpr("id_str", "owner_xref", "sha256", "string(NULL) AS previous_sha256"))
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Take in a batch, unless that or a later one is finished. Batch numbers rise and may have gaps."""
@@ -107,9 +107,9 @@ class IncrementalOwnerLinks:
         affected = union_all(
             rows.select("id_str", "public_id") for rows in (on_altered_lists, changed.where("NOT is_deleted"))
         )
-        stored = self.links.read(before=batch).selectExpr("id_str", "sha256 AS previous_sha256")
+        stored = self.links.read(before=batch).selectExpr("id_str", "sha256 AS previous_sha256", "true AS is_stored")
         relinked = self._linked(affected.distinct().join(stored, "id_str", "left"), self._lists.read())
-        updates = relinked.where("sha256 IS DISTINCT FROM previous_sha256")
+        updates = relinked.where("is_stored IS NULL OR sha256 IS DISTINCT FROM previous_sha256")
         self.links.upsert(batch, updates, removed=changed.where("is_deleted"))
 
     def _lists_of(self, strains: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ class IncrementalOwnerLinks:
     def _linked(self, strains: DataFrame, lists: DataFrame) -> DataFrame:
         """Render the links. Their digest is stored too, so that later batches need not read the text."""
         linked = attach_links(strains, {"owner_xref": deciding_places(lists)}, self._options)
-        return linked.select("id_str", "owner_xref", F.sha2("owner_xref", 256).alias("sha256"), "previous_sha256")
+        return linked.withColumn("sha256", F.sha2("owner_xref", 256))
 
     def _refresh_lists(self, batch: int, strains: DataFrame, changed: DataFrame) -> DataFrame:
         """Rebuild the lists of the changed strains' old and new owners; return the ids on those that differ."""
@@ -142,7 +142,7 @@ def incremental_owner_xrefs(spark: SparkSession, source: Source, store: str | No
     if last_arrival is not None:
         owner_links.apply(last_arrival, changes)
     _, updates = owner_links.links.changed(after=finished)
-    return updates.select(
+    return updates.where("sha256 IS DISTINCT FROM previous_sha256").select(
         "id_str",
         change_effect("previous_sha256", "sha256").alias("effect"),
         byte_length("owner_xref").alias("new_bytes"),

@@ -1,17 +1,65 @@
-"""Fixtures that all tests share."""
+"""Fixtures that all tests share, and running the independent tests side by side.
+
+A Spark job on a few rows mostly waits for planning, on one core. Tests therefore share the session from a
+few threads, unless they use a fixture that changes global state or are marked `alone`. Those run first.
+"""
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from strainloom import build_session
+from strainloom.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from tests.catalogs import WORKED_EXAMPLE, awkward_tables, write_catalog
 
+TESTS_AT_ONCE = 7
+STATEFUL_FIXTURES = {"configure", "monkeypatch", "capsys"}
+
+
+def is_independent(item: pytest.Item) -> bool:
+    is_stateful = STATEFUL_FIXTURES.intersection(item.fixturenames) or item.get_closest_marker("alone")
+    return item.path.parent == Path(__file__).parent and not is_stateful
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=is_independent)
+    for item in filter(is_independent, items):
+        item.fixturenames.append("started_tests")
+
+
+@pytest.fixture(scope="session")
+def started_tests(request: pytest.FixtureRequest, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start all selected independent tests."""
+
+    def argument(item: pytest.Item, name: str) -> object:
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in parameters:
+            return parameters[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool, started = ThreadPoolExecutor(TESTS_AT_ONCE), {}
+    for item in filter(is_independent, request.session.items):
+        arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+        started[item.nodeid] = pool.submit(item.function, **arguments)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that was started early, instead of calling it again."""
+    if not is_independent(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["started_tests"][pyfuncitem.nodeid].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -26,6 +74,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": java_options,
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
+        # Small enough for the largest groups of the test catalogues to be split.
+        MIN_BLOCK_ROWS_SETTING: "24",
     }
     session = build_session("local[*]", settings)
     yield session
@@ -72,3 +122,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_catalog(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def folders(small_sample: str, medium_sample: str, awkward: str, empty: str) -> dict[str, str]:
+    """The catalogues by name, for tests that run on several."""
+    return {"small_sample": small_sample, "medium_sample": medium_sample, "awkward": awkward, "empty": empty}

@@ -3,7 +3,6 @@
 from datetime import date
 from itertools import groupby
 
-from strainloom.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from strainloom.plans.archive.snapshots import latest_snapshot, load_feed_archive, repair_broken_records
 from tests.catalogs import awkward_tables, write_catalog
 from tests.comparison import rows_of, written_bytes
@@ -30,8 +29,7 @@ def test_the_latest_copy_has_the_newest_lines_in_order(spark, tmp_path):
     assert written_bytes(tmp_path / "latest.dat") == b"first\n\nlast\n"
 
 
-def test_repair_equals_reading_each_export_line_by_line(spark, configure, awkward):
-    configure(MIN_BLOCK_ROWS_SETTING, 8)
+def test_repair_equals_reading_each_export_line_by_line(spark, awkward):
     expected = []
     lines = sorted(awkward_tables()["feed_archive"])
     for (day, is_fragment), run in groupby(lines, key=lambda line: (line[0], line[2].count("\t") < 11)):

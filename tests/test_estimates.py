@@ -13,18 +13,17 @@ from strainloom.plans.xrefs.sql import GROUP_SIZES
 from tests.catalogs import write_catalog
 from tests.comparison import rows_of, sql_rows
 
-
-@pytest.fixture(params=["medium_sample", "awkward", "empty"])
-def source(request):
-    return request.getfixturevalue(request.param)
+on_each_catalog = pytest.mark.parametrize("catalog", ["medium_sample", "awkward", "empty"])
 
 
+@on_each_catalog
 @pytest.mark.parametrize(
     ("job", "exact"),
     [(approx_chromosome_reach, EXACT_CHROMOSOME_REACH), (approx_archive_reach, EXACT_ARCHIVE_REACH)],
     ids=["chromosomes", "exports"],
 )
-def test_distinct_counts_are_within_five_percent(spark, source, job, exact):
+def test_distinct_counts_are_within_five_percent(spark, folders, catalog, job, exact):
+    source = folders[catalog]
     for estimated, counted in zip(rows_of(job(spark, source)), sorted(sql_rows(exact, source)), strict=True):
         assert estimated[:-3] == counted[:-3]
         assert estimated[-3:] == pytest.approx(counted[-3:], rel=0.05, abs=2)
@@ -37,7 +36,9 @@ def test_strains_of_expired_exports_still_count(spark, tmp_path):
     assert rows_of(reach)[-1] == (date(2024, 6, 1), 2, 2, 2, 4)
 
 
-def test_size_percentiles_are_near_their_exact_position(spark, source):
+@on_each_catalog
+def test_size_percentiles_are_near_their_exact_position(spark, folders, catalog):
+    source = folders[catalog]
     groups = sql_rows(GROUP_SIZES, source)
     quantiles = rows_of(approx_group_size_quantiles(spark, source))
     assert len(quantiles) == 5 * len({group[0] for group in groups})
@@ -48,7 +49,9 @@ def test_size_percentiles_are_near_their_exact_position(spark, source):
         assert bisect_left(sizes, estimate) + 1 - slack <= percentile * count / 100 <= bisect_right(sizes, estimate) + slack
 
 
-def test_all_hot_groups_are_found_and_no_cold_ones(spark, source):
+@on_each_catalog
+def test_all_hot_groups_are_found_and_no_cold_ones(spark, folders, catalog):
+    source = folders[catalog]
     reported = {row[:2]: row[2:] for row in rows_of(approx_hot_groups(spark, source))}
     for kind, group, rows, population in sql_rows(EXACT_GROUP_ROWS, source):
         if (kind, group) in reported:

@@ -23,18 +23,13 @@ def chain(members):
     return [(member, members[index]) for index in range(len(members) - 1) for member in members[index : index + 2]]
 
 
-@pytest.fixture(scope="module")
-def groups_of():
+def mixed_members(spark):
     """Members with few and with many groups, copies of one another, and one that is in every group."""
     chance = random.Random(5)
     weights = [1 / (group + 1) for group in range(60)]
     found = {member: set(chance.choices(range(60), weights, k=chance.choice([1, 1, 2, 3, 9]))) for member in range(120)}
-    return found | dict.fromkeys(range(200, 210), set(range(0, 60, 7))) | {-1: set(range(60)), 300: {99}}
-
-
-@pytest.fixture(scope="module")
-def memberships(spark, groups_of):
-    return frame(spark, MEMBERSHIPS, [(member, group) for member, groups in groups_of.items() for group in groups])
+    found |= dict.fromkeys(range(200, 210), set(range(0, 60, 7))) | {-1: set(range(60)), 300: {99}}
+    return found, frame(spark, MEMBERSHIPS, [(member, group) for member, groups in found.items() for group in groups])
 
 
 def test_components_of_a_long_chain_hubs_and_loners(spark):
@@ -55,7 +50,8 @@ def test_nearest_sources_along_chains_far_longer_than_the_passes_made(spark):
     assert rows_of(result.select("member", "hops", "source")) == expected
 
 
-def test_overlaps_equal_comparing_all_pairs(memberships, groups_of):
+def test_overlaps_equal_comparing_all_pairs(spark):
+    groups_of, memberships = mixed_members(spark)
     peers = defaultdict(list)
     for member, groups in groups_of.items():
         for peer, others in groups_of.items():
@@ -71,7 +67,8 @@ def test_overlaps_equal_comparing_all_pairs(memberships, groups_of):
     assert rows_of(overlaps.closest_peers(4)) == sorted(closest)
 
 
-def test_frequent_sets_equal_counting_all_combinations(memberships, groups_of):
+def test_frequent_sets_equal_counting_all_combinations(spark):
+    groups_of, memberships = mixed_members(spark)
     counts = Counter(
         items for groups in groups_of.values() for size in (2, 3) for items in combinations(sorted(groups), size)
     )

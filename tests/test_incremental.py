@@ -1,6 +1,7 @@
 """Stores that follow the change log end up equal to a full rebuild, however they are interrupted."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -18,12 +19,12 @@ def changes(spark, *rows):
     return frame(spark, SCHEMAS["strain_changes"].toDDL(), rows)
 
 
-def test_the_feed_resumes_an_interrupted_batch_and_ignores_late_and_repeated_changes(spark, tmp_path, monkeypatch):
+def test_the_feed_resumes_an_interrupted_batch_and_ignores_late_and_repeated_changes(spark, tmp_path):
     catalog = open_catalog(spark, write_catalog(tmp_path / "source", **carrying({1: [10], 2: [10, 11], 3: [11]})))
     store, deletion = str(tmp_path / "store"), changes(spark, change(1, key=2, day=20, status=None))
     feed = IncrementalFeed(catalog, store)
-    monkeypatch.setattr(feed.records, "upsert", None)
-    with pytest.raises(TypeError):
+    feed.records.upsert = Mock(side_effect=OSError("disk full"))
+    with pytest.raises(OSError, match="disk full"):
         feed.apply(1, deletion)
 
     feed = IncrementalFeed(catalog, store)

@@ -12,17 +12,13 @@ from tests import brute_force
 from tests.comparison import rows_of, sql_rows
 
 
-@pytest.fixture(scope="module")
-def carriers(awkward):
-    return sql_rows(LINKABLE_CARRIERS, awkward)
+def network(source):
+    """The pairs of linkable strain and allele, and the sorted keys of all linkable strains."""
+    return sql_rows(LINKABLE_CARRIERS, source), sorted(row[0] for row in sql_rows(LINKABLE_STRAINS, source))
 
 
-@pytest.fixture(scope="module")
-def linkable(awkward):
-    return sorted(row[0] for row in sql_rows(LINKABLE_STRAINS, awkward))
-
-
-def test_families_are_the_connected_components(spark, awkward, carriers, linkable):
+def test_families_are_the_connected_components(spark, awkward):
+    carriers, linkable = network(awkward)
     components, expected = brute_force.components(carriers), []
     for key in linkable:
         family = components.get(key, {key})
@@ -30,20 +26,23 @@ def test_families_are_the_connected_components(spark, awkward, carriers, linkabl
     assert rows_of(strain_families(spark, awkward)) == expected
 
 
-def test_hops_lead_to_the_nearest_and_smallest_live_strain(spark, awkward, carriers, linkable):
+def test_hops_lead_to_the_nearest_and_smallest_live_strain(spark, awkward):
+    carriers, linkable = network(awkward)
     live = {key for key, _, code in sql_rows(ORDERABLE_FORMS, awkward) if code == "L"} & set(linkable)
     nearest = brute_force.nearest_sources(carriers, live)
     assert any(hops > 0 for hops, _ in nearest.values())
     assert rows_of(hops_to_live_stock(spark, awkward)) == [(key, *nearest.get(key, (None, None))) for key in linkable]
 
 
-def test_scores_equal_passing_them_strain_by_strain(spark, awkward, carriers):
+def test_scores_equal_passing_them_strain_by_strain(spark, awkward):
+    carriers, _ = network(awkward)
     scores = dict(rows_of(strain_link_rank(spark, awkward)))
     assert scores == pytest.approx(brute_force.page_rank(carriers), rel=1e-9)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_every_linkable_strain_is_in_one_community(spark, awkward, linkable):
+def test_every_linkable_strain_is_in_one_community(spark, awkward):
+    _, linkable = network(awkward)
     rows = rows_of(strain_communities(spark, awkward))
     sizes = Counter(row[1] for row in rows)
     assert [row[0] for row in rows] == linkable

@@ -22,16 +22,19 @@ def database_of(spark, source, tables, connections=3):
     return Database(spark, url, connections=connections)
 
 
-def test_an_extract_keeps_every_value_and_is_withheld_if_rows_are_lost(spark, awkward, tmp_path, monkeypatch):
+def test_an_extract_keeps_every_value_and_is_withheld_if_rows_are_lost(spark, awkward, tmp_path):
     database, target = database_of(spark, awkward, list(CATALOG_TABLES)), tmp_path / "extract"
     assert_matches_sql(database_extract(spark, database, str(target)), COLUMN_TOTALS, awkward)
     assert_matches_sql(open_catalog(spark, target)["strains"], "SELECT * FROM strains", awkward)
     for table in ("people", "mutations_strains"):
         assert_matches_sql(Database(spark, database.url, connections=1).read(table), f"SELECT * FROM {table}", awkward)
 
-    monkeypatch.setattr(Database, "row_count", lambda self, table: -1)
+    class Growing(Database):
+        def row_count(self, table):
+            return super().row_count(table) + 1
+
     with pytest.raises(ExtractError):
-        database_extract(spark, database, str(tmp_path / "short"))
+        database_extract(spark, Growing(spark, database.url, connections=1), str(tmp_path / "short"))
     database.execute("DROP TABLE genes")
     with pytest.raises(Exception, match="GENES"):
         database_extract(spark, database, str(tmp_path / "partial"))

@@ -110,6 +110,7 @@ def test_an_empty_folder_has_no_entries_and_a_missing_one_is_an_error(spark, tmp
         scan_file_manifest(spark, str(tmp_path / "missing"))
 
 
+@pytest.mark.alone
 def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = materialize(spark.range(3))

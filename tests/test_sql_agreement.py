@@ -1,11 +1,8 @@
 """Every batch job whose result SQL can state returns exactly what that SQL returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from strainloom import examples, open_catalog
-from strainloom.operators.ordered import MIN_BLOCK_ROWS_SETTING
+from strainloom import examples
 from strainloom.plans.archive import history as export_history
 from strainloom.plans.archive import retention, snapshots
 from strainloom.plans.archive import sql as archive_sql
@@ -152,24 +149,7 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, run a few at a time. Blocks are tiny, so that large groups are split."""
-
-    def compare(job, catalog, folder):
-        return assert_matches_sql(job(spark, catalog), STATEMENTS[job], folder)
-
-    folders = {name: request.getfixturevalue(name) for _, name in CASES}
-    catalogs = {name: open_catalog(spark, folder) for name, folder in folders.items()}
-    selected = [item.callspec.params.values() for item in request.session.items if item.module is request.module]
-    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "8")
-    pool = ThreadPoolExecutor(6)
-    yield {(job, name): pool.submit(compare, job, catalogs[name], folders[name]) for job, name in selected}
-    pool.shutdown(cancel_futures=True)
-    spark.conf.unset(MIN_BLOCK_ROWS_SETTING)
-
-
 @pytest.mark.parametrize(("job", "catalog"), CASES)
-def test_job_agrees_with_sql(comparisons, job, catalog):
-    row_count = comparisons[job, catalog].result()
+def test_job_agrees_with_sql(spark, folders, job, catalog):
+    row_count = assert_matches_sql(job(spark, folders[catalog]), STATEMENTS[job], folders[catalog])
     assert row_count > 0 or catalog == "empty"

@@ -2,7 +2,6 @@
 
 import random
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -53,28 +52,16 @@ def forget_last_commit(store: Path) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, awkward, tmp_path_factory):
-    """The final table of each selected job. The jobs run side by side, each restarted for every delivery."""
-
-    def run(job, folder):
-        inbox, store = folder / "inbox", folder / "store"
-        for index in range(DELIVERIES):
-            deliver(inbox, index, by_arrival=job is DailyActivity)
-            if index == DELIVERIES - 1:
-                forget_last_commit(store)
-            running = job(spark, awkward, str(inbox), str(store))
-            running.catch_up()
-        return running.result()
-
-    selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(run, job, tmp_path_factory.mktemp("stream")) for job in selected}
-
-
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_nothing_is_lost_or_doubled_across_restarts(results, awkward, job):
-    assert assert_matches_sql(results[job].result(), STATEMENTS[job], awkward) > 0
+def test_nothing_is_lost_or_doubled_across_restarts(spark, awkward, tmp_path, job):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    for index in range(DELIVERIES):
+        deliver(inbox, index, by_arrival=job is DailyActivity)
+        if index == DELIVERIES - 1:
+            forget_last_commit(store)
+        running = job(spark, awkward, str(inbox), str(store))
+        running.catch_up()
+    assert assert_matches_sql(running.result(), STATEMENTS[job], awkward) > 0
 
 
 def test_changes_delayed_beyond_two_weeks_are_set_aside_once(spark, empty, tmp_path):
