@@ -72,7 +72,9 @@ def list_heads(members: DataFrame, keys: Sequence[str], value: str, max_bytes: i
     """
     salts = shuffle_partitions(members.sparkSession)
     own_totals = (F.lit(1), F.isnotnull(value).cast("int"), listed_bytes(value))
-    members = members.select(*keys, value, F.spark_partition_id(), *own_totals).toDF(*keys, value, "salt", *TOTALS)
+    # The partition number spreads even a group that repeats a single value.
+    salt = F.pmod(F.xxhash64(value, F.spark_partition_id()), salts)
+    members = members.select(*keys, value, salt, *own_totals).toDF(*keys, value, "salt", *TOTALS)
     while True:
         members = _thin_out(members.withColumn("salt", F.col("salt") % salts), [*keys, "salt"], value, max_bytes)
         if salts <= MERGE_FAN_IN:

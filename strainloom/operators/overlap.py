@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainloom.operators.frames import set_fingerprint, top_per_group, union_all
-from strainloom.operators.joins import join_skewed
+from strainloom.operators.joins import join_skewed, never_broadcast
 from strainloom.operators.memberships import in_shared_groups
 from strainloom.sources.workspace import materialize
 
@@ -75,7 +75,8 @@ class Overlaps:
         narrow = self._profile_groups.where("NOT is_wide").groupBy("profile", "holders")
         profiles = narrow.agg(F.sort_array(F.collect_list("group")).alias("groups"))
         masks = profiles.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(groups)) - 1))"))
-        return masks.selectExpr("profile", "holders", "filter(groups, (item, bit) -> getbit(mask, bit) = 1) AS subset")
+        subset = "filter(groups, (item, bit) -> getbit(mask, bit) = 1) AS subset"
+        return never_broadcast(masks.selectExpr("profile", "holders", subset))
 
     def _wide_pairs(self) -> DataFrame:
         """Overlapping profiles of which at least one is wide, in both directions, with the groups `shared`."""

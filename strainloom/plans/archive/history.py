@@ -99,8 +99,8 @@ def export_volume_check(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.expr("20 * malformed_count > line_count"), "malformed")
         .otherwise("ok")
     )
-    judged = recent.withColumn("baseline", median).drop("recent")
-    return judged.withColumns({"volume_ratio": F.try_divide("line_count", "baseline"), "verdict": verdict})
+    compared = recent.withColumn("baseline", median).drop("recent")
+    return compared.withColumns({"volume_ratio": F.try_divide("line_count", "baseline"), "verdict": verdict})
 
 
 def approx_archive_reach(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

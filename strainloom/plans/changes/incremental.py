@@ -92,7 +92,7 @@ class IncrementalOwnerLinks:
         self.links = KeyedTable(catalog.spark, f"{root}/links", ["id_str"])
         if not self.links.is_seeded():
             self._strains.seed(strains)
-            self._lists.seed(self._lists_of(strains))
+            self._lists.seed(self._lists_of(strains, self._people))
             first = self._linked(strains.select("id_str", "public_id"), self._lists.initial())
             self.links.seed(first.selectExpr("id_str", "owner_xref", "sha256", "string(NULL) AS previous_sha256"))
 
@@ -112,8 +112,8 @@ class IncrementalOwnerLinks:
         updates = relinked.where("is_stored IS NULL OR sha256 IS DISTINCT FROM previous_sha256")
         self.links.upsert(batch, updates, removed=changed.where("is_deleted"))
 
-    def _lists_of(self, strains: DataFrame) -> DataFrame:
-        members = owned_members(strains, self._people, self._options.excluded_owners)
+    def _lists_of(self, strains: DataFrame, people: DataFrame) -> DataFrame:
+        members = owned_members(strains, people, self._options.excluded_owners)
         return ranked_lists(members, self._options.max_bytes)
 
     def _linked(self, strains: DataFrame, lists: DataFrame) -> DataFrame:
@@ -123,9 +123,9 @@ class IncrementalOwnerLinks:
 
     def _refresh_lists(self, batch: int, strains: DataFrame, changed: DataFrame) -> DataFrame:
         """Rebuild the lists of the changed strains' old and new owners; return the ids on those that differ."""
-        owners = changed.selectExpr("explode(array(per_id_per, before.per_id_per)) AS per_id_per").distinct()
+        owners = changed.selectExpr("explode(array(per_id_per, before.per_id_per)) AS id_per").distinct()
         old = self._lists.read(before=batch).join(owners.toDF("group_id"), "group_id", "left_semi")
-        new = self._lists_of(join_skewed(strains, owners, "per_id_per", "left_semi"))
+        new = self._lists_of(strains, self._people.join(owners, "id_per", "left_semi"))
         signed = union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         altered = materialize(signed.groupBy(*new.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
         self._lists.upsert(batch, altered.where("sign > 0").drop("sign"), removed=altered.where("sign < 0"))
