@@ -40,6 +40,7 @@ BATCH_JOBS = (
     nightly.nightly_catalog_run,
     database.database_extract,
     database.database_write_back,
+    database.database_rebuild_links,
     database.column_totals,
     records.strain_feed,
     export.strain_feed_corrected,
@@ -59,6 +60,7 @@ BATCH_JOBS = (
     groups.peer_member_positions,
     groups.peer_pairs,
     audit.stored_xref_audit,
+    audit.xref_rebuild_dry_run,
     reconcile.genotype_files,
     reconcile.scan_protocol_folder,
     reconcile.genotype_file_audit,
@@ -149,7 +151,7 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         form = OPTION_FORMS.get(parameter.annotation, {})
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **form, **presence)
-    command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="read a table from elsewhere")
+    command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="read a table elsewhere")
     command.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with the user, password and so on")
     command.add_argument("--result", metavar="PATH", help="save the returned rows as Parquet instead of showing a few")
     return command
@@ -172,8 +174,10 @@ def _database(spark: SparkSession, url: str, options: argparse.Namespace) -> Dat
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
-    is_database = options.source.startswith("jdbc:")
-    catalog = _database(spark, options.source, options).catalog() if is_database else open_catalog(spark, options.source)
+    if options.source.startswith("jdbc:"):
+        catalog = _database(spark, options.source, options).catalog()
+    else:
+        catalog = open_catalog(spark, options.source)
     elsewhere = (entry.split("=", 1) for entry in options.table)
     return catalog.replacing(**{table: scan_table(spark, path, table) for table, path in elsewhere})
 

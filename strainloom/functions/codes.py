@@ -1,4 +1,4 @@
-"""Translating catalogue codes into the registry's, and deciding which strains may be shown."""
+"""Translating the catalogue's codes into the registry's."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strainloom import rules
 from strainloom.functions import ColumnOrName, as_column
-from strainloom.functions.text import contains_ignoring_case, equals_ignoring_case, strip_prefix
+from strainloom.functions.text import strip_prefix
 
 
 def recode(code: ColumnOrName, vocabulary: Mapping[str, str]) -> Column:
@@ -64,40 +64,3 @@ def recode_availability(code: ColumnOrName, corrected: bool = False) -> Column:
     """The registry's code for a form, or null. With `corrected`, rederived mice count as embryos."""
     rederived = {rules.REDERIVED_FORM: rules.DEFAULT_STATE} if corrected else {}
     return recode(code, rules.FORMS | rederived)
-
-
-def has_public_access() -> Column:
-    """Whether a strain row is open to everyone. Both cases are spelled out so that scans can apply it."""
-    return F.col("str_access").isin([case for code in rules.PUBLIC_ACCESS for case in (code, code.lower())])
-
-
-def is_archived() -> Column:
-    """Whether archiving of a strain row is complete."""
-    return equals_ignoring_case("str_status", rules.ARCHIVED_STATUS)
-
-
-def is_arriving() -> Column:
-    """Whether a strain row has arrived but is not yet archived."""
-    return equals_ignoring_case("str_status", rules.ARRIVING_STATUS)
-
-
-def is_publishable() -> Column:
-    """Whether an uncleaned strain row goes to the registry. A null result means no."""
-    released_early = is_arriving() & contains_ignoring_case("name", rules.EARLY_RELEASE_PHRASES)
-    return has_public_access() & (is_archived() | released_early)
-
-
-def is_linkable() -> Column:
-    """Whether other strains may link to an uncleaned strain row. Unknown codes pass; null means no."""
-    is_withheld = equals_ignoring_case("str_access", rules.WITHHELD_ACCESS)
-    return ~(is_withheld | equals_ignoring_case("str_status", rules.UNLISTED_STATUS))
-
-
-def holds(condition: ColumnOrName) -> Column:
-    """A condition as a flag that is never null."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def change_effect(old: ColumnOrName, new: ColumnOrName) -> Column:
-    """What happens to a stored value that is about to change: `added`, `cleared` or `replaced`."""
-    return F.when(F.isnull(old), "added").when(F.isnull(new), "cleared").otherwise("replaced")

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strainloom.functions import ColumnOrName
-from strainloom.functions.text import fill_nulls
+from strainloom.functions.text import fill_nulls, occurrences
 from strainloom.rules import FEED_COLUMNS
 
 TABS_PER_RECORD = len(FEED_COLUMNS) - 1
@@ -21,7 +21,7 @@ def format_feed_line(columns: Sequence[ColumnOrName] = FEED_COLUMNS) -> Column:
 
 def tab_count(line: ColumnOrName) -> Column:
     """The number of tabs in a line."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
+    return occurrences(line, "\t")
 
 
 def is_record(line: ColumnOrName) -> Column:

@@ -20,8 +20,10 @@ SUPERSCRIPT_TAGS = {"<sup>": "<", "</sup>": ">"}
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
-def _any_of(values: Iterable[str]) -> str:
-    return "(?:" + "|".join(map(re.escape, values)) + ")"
+def _any_of(values: Iterable[str], case_sensitive: bool = True) -> str:
+    """A pattern for the literal values, which never matches if there are none."""
+    flags = "" if case_sensitive else "iu"
+    return f"(?{flags}:{'|'.join(map(re.escape, values)) or '(?!)'})"
 
 
 def _replace_each(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
@@ -70,26 +72,32 @@ def fill_nulls(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _is_tidy(text: ColumnOrName) -> Column:
+    """Whether a value has nothing to clean but lower-case superscript tags that cannot form new ones."""
+    wrapping = r'[\s"]'
+    plain_or_tag = r"(?:[^{}<]++|</?sup>(?!(?i:/sup>)))*+"
+    pattern = rf"\A(?!{wrapping}|{_placeholder_pattern(rules.PLACEHOLDERS)}){plain_or_tag}(?<!{wrapping})\z"
+    return F.rlike(text, F.lit(pattern))
+
+
 def clean_text(text: ColumnOrName) -> Column:
     """Apply all cleaning steps once, in the order that the registry feed depends on.
 
-    Most values have nothing to clean but lower-case superscript tags. One test finds those, and plain
-    replacement then does the job in a third of the time.
+    Most values are tidy, and for those plain replacement does the same in a third of the time.
     """
     unwrapped = strip_quotes(trim_whitespace(text))
     cleaned = fill_nulls(blank_placeholders(normalize_braces(normalize_superscripts(unwrapped))))
-    tidy = rf'\A(?![\s"]|{_placeholder_pattern(rules.PLACEHOLDERS)})(?:[^{{}}<]++|</?sup>(?!/[sS][uU][pP]>))*+(?<![\s"])\z'
-    return F.when(F.rlike(text, F.lit(tidy)), _replace_each(text, SUPERSCRIPT_TAGS)).otherwise(cleaned)
+    return F.when(_is_tidy(text), _replace_each(text, SUPERSCRIPT_TAGS)).otherwise(cleaned)
 
 
-def equals_ignoring_case(text: ColumnOrName, values: Iterable[str]) -> Column:
+def is_one_of(text: ColumnOrName, values: Iterable[str], case_sensitive: bool = False) -> Column:
     """Whether the untrimmed text is one of the values; null for null."""
-    return as_column(text).rlike(rf"(?iu)\A{_any_of(values)}\z")
+    return F.rlike(text, F.lit(rf"\A{_any_of(values, case_sensitive)}\z"))
 
 
-def contains_ignoring_case(text: ColumnOrName, phrases: Iterable[str]) -> Column:
+def contains_any(text: ColumnOrName, phrases: Iterable[str], case_sensitive: bool = False) -> Column:
     """Whether the text holds one of the phrases; null for null."""
-    return as_column(text).rlike(f"(?iu){_any_of(phrases)}")
+    return F.rlike(text, F.lit(_any_of(phrases, case_sensitive)))
 
 
 def is_prefixed_number(text: ColumnOrName, prefix: str) -> Column:
@@ -138,6 +146,12 @@ def byte_length(text: ColumnOrName) -> Column:
     return F.octet_length(text).cast("long")
 
 
+def occurrences(text: ColumnOrName, part: str) -> Column:
+    """How often the text holds a literal part."""
+    removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))
+    return (removed_bytes / len(part.encode())).cast("int")
+
+
 def cut_to_bytes(text: ColumnOrName, max_bytes: int) -> Column:
     """The longest beginning of whole characters that fits in `max_bytes` of UTF-8."""
     text = as_column(text)

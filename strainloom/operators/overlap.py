@@ -107,4 +107,5 @@ class Overlaps:
         peer_groups = self._large.selectExpr("member AS peer", "group", "true AS is_shared")
         probed = join_skewed(join_skewed(pairs, self._large, "member", "left"), peer_groups, ["peer", "group"], "left")
         counted = probed.groupBy("member", "peer", "shared_small").agg(F.count("is_shared").alias("shared_large"))
-        return counted.selectExpr("stack(2, member, peer, peer, member) AS (member, peer)", "shared_small", "shared_large")
+        both_ways = "stack(2, member, peer, peer, member) AS (member, peer)"
+        return counted.selectExpr(both_ways, "shared_small", "shared_large")

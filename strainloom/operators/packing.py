@@ -19,7 +19,11 @@ FAN_IN = 64
 
 def _advance(progress: Column, summaries: Column, capacity: int) -> Column:
     """Apply summaries in order. Progress is the closed pieces times `capacity`, plus the open one's weight."""
-    return F.aggregate(summaries, progress, lambda so_far, gains: so_far + F.get(gains, (so_far % capacity).cast("int")))
+
+    def apply(so_far: Column, gains: Column) -> Column:
+        return so_far + F.get(gains, (so_far % capacity).cast("int"))
+
+    return F.aggregate(summaries, progress, apply)
 
 
 def _with_progress(steps: DataFrame, keys: Sequence[str], span: int, capacity: int) -> DataFrame:

@@ -21,7 +21,8 @@ EXPIRED_EXPORTS = f"""
 
 CALENDAR_GAPS = f"""
     WITH days AS (
-        SELECT regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder, export_day FROM ({_DATED_FILES}) WHERE size_bytes > 0)
+        SELECT regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder, export_day
+        FROM ({_DATED_FILES}) WHERE size_bytes > 0)
     SELECT folder, export_day + 1 AS first_missing, next_day - 1 AS last_missing,
         next_day - export_day - 1 AS missing_days
     FROM (SELECT *, lead(export_day) OVER (PARTITION BY folder ORDER BY export_day) AS next_day FROM days)
@@ -43,7 +44,8 @@ EXPORT_DIFFERENCES = f"""
         FROM ({SPLIT_LINES}) WHERE len(fields) = 12 GROUP BY ALL),
     calendar AS ({_CALENDAR}),
     earlier AS (
-        SELECT c.snapshot_date, strain_id, line_text, copies FROM calendar c JOIN bags b ON b.snapshot_date = c.previous_date)
+        SELECT c.snapshot_date, strain_id, line_text, copies
+        FROM calendar c JOIN bags b ON b.snapshot_date = c.previous_date)
     SELECT snapshot_date, previous_date, strain_id,
         CASE WHEN count(e.copies) = 0 THEN 'added' WHEN count(b.copies) = 0 THEN 'removed' ELSE 'changed' END AS effect,
         sum(greatest(coalesce(b.copies, 0) - coalesce(e.copies, 0), 0))::BIGINT AS records_added,

@@ -14,7 +14,7 @@ from strainloom.functions.times import utc_day
 from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.updates import last_write_wins
 from strainloom.plans.changes.log import CHANGE_ORDER, as_versions, first_versions
-from strainloom.plans.feed.records import FEED_SCHEMA, FEED_TABLES, FeedBuilder
+from strainloom.plans.feed.records import FEED_SCHEMA, FEED_TABLES, records_of
 from strainloom.rules import FEED_COLUMNS
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.tables import SnapshotTable
@@ -37,7 +37,7 @@ def past_feeds(catalog: Catalog, dates: Sequence[date]) -> DataFrame:
     seen_on = F.filter(
         days, lambda day: (day >= F.col("seen_from")) & (F.isnull("gone_from") | (day < F.col("gone_from")))
     )
-    records = FeedBuilder.of(catalog).records(versions.withColumn("seen_on", seen_on), keep=["seen_on"])
+    records = records_of(catalog, versions.withColumn("seen_on", seen_on), keep=["seen_on"])
     return records.select(F.explode("seen_on").alias("snapshot_date"), *FEED_COLUMNS)
 
 

@@ -6,19 +6,17 @@ and a batch that was interrupted before it is redone from the state that it firs
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import change_effect
 from strainloom.functions.links import list_items
+from strainloom.functions.nulls import change_effect
 from strainloom.functions.text import byte_length
 from strainloom.functions.times import utc_day
 from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.plans.changes.log import LiveStrains
-from strainloom.plans.feed.records import FEED_TABLES, FeedBuilder
+from strainloom.plans.feed.records import FEED_TABLES, PreparedFeed
 from strainloom.plans.xrefs.groups import owned_members
 from strainloom.plans.xrefs.links import LinkOptions, attach_links, deciding_places, ranked_lists
 from strainloom.rules import FEED_COLUMNS
@@ -31,23 +29,18 @@ class IncrementalFeed:
     """A stored feed in which a batch of changes replaces the records of the changed strains only."""
 
     def __init__(self, catalog: Catalog, root: str):
-        catalog.require(*FEED_TABLES)
-        self._catalog = catalog
+        strains, *_ = catalog.require(*FEED_TABLES)
+        self._prepared = PreparedFeed(catalog, f"{root}/prepared")
         self._strains = LiveStrains(catalog.spark, f"{root}/strains")
+        self._strains.seed(strains)
         self.records = KeyedTable(catalog.spark, f"{root}/records", ["id_str"])
-        if not self.records.is_seeded():
-            self._strains.seed(catalog["strains"])
-            self.records.seed(self._builder.records(catalog["strains"]))
-
-    @cached_property
-    def _builder(self) -> FeedBuilder:
-        return FeedBuilder.of(self._catalog).materialized()
+        self.records.seed(self._prepared.records(strains))
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Take in a batch, unless that or a later one is finished. Batch numbers rise and may have gaps."""
         if not self.records.has_reached(batch):
             changed = self._strains.apply(batch, changes)
-            self.records.upsert(batch, self._builder.records(changed), removed=changed)
+            self.records.upsert(batch, self._prepared.records(changed), removed=changed)
 
     def difference(self) -> DataFrame:
         """The records whose number of copies differs from the first feed, with `copies_delta`."""

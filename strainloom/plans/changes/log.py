@@ -49,8 +49,7 @@ class LiveStrains:
 
     def apply(self, batch: int, changes: DataFrame) -> DataFrame:
         """Take in a batch and return the versions that took effect, each with the values `before` it."""
-        stored = self._table.read(before=batch).join(changes.select("id_str").distinct(), "id_str", "left_semi")
-        stored = stored.select(
+        stored = self._table.look_up(changes, before=batch).select(
             "id_str", F.struct(*CHANGE_ORDER).alias("stored_order"), F.struct(*STRAIN_VALUES).alias("before")
         )
         is_newer = F.isnull("stored_order") | (F.struct(*CHANGE_ORDER) > F.col("stored_order"))

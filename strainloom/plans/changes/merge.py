@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import holds
+from strainloom.functions.nulls import holds
 from strainloom.operators.updates import last_write_wins, update_by_key
 from strainloom.plans.changes.log import CHANGE_ORDER, is_deletion, latest_versions
 from strainloom.sources.catalog import Source, open_catalog

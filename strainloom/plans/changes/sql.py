@@ -60,7 +60,8 @@ FEED_DIFFERENCE = f"""
 
 OWNER_LINK_UPDATES = f"""
     SELECT id_str,
-        CASE WHEN o.owner_xref IS NULL THEN 'added' WHEN n.owner_xref IS NULL THEN 'cleared' ELSE 'replaced' END AS effect,
+        CASE WHEN o.owner_xref IS NULL THEN 'added' WHEN n.owner_xref IS NULL THEN 'cleared'
+            ELSE 'replaced' END AS effect,
         strlen(n.owner_xref) AS new_bytes, sha256(n.owner_xref) AS new_sha256
     FROM ({owner_links_of(CURRENT_STRAINS)}) n LEFT JOIN ({OWNER_LINKS}) o USING (id_str)
     WHERE n.owner_xref IS DISTINCT FROM o.owner_xref"""

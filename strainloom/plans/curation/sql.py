@@ -7,12 +7,14 @@ def _comparable(column: str) -> str:
     return f"translate({clean(column)}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
-COMPARABLE_VALUES = f"SELECT id_str, {_comparable('public_id')} AS public_id, {_comparable('name')} AS name FROM strains"
+COMPARABLE_VALUES = f"""
+    SELECT id_str, {_comparable("public_id")} AS public_id, {_comparable("name")} AS name FROM strains"""
 
 SIMILAR_NAMES = f"""
     WITH designations AS (
         SELECT min(id_str) AS id_str,
-            list_distinct(list_transform(range(1, length(name) - 1), lambda start: substring(name, start, 3))) AS trigrams
+            list_distinct(list_transform(range(1, length(name) - 1), lambda start: substring(name, start, 3)))
+                AS trigrams
         FROM ({COMPARABLE_VALUES}) WHERE contains(name, '/') AND length(name) >= 10 GROUP BY name),
     parts AS MATERIALIZED (SELECT id_str, len(trigrams) AS size, unnest(trigrams) AS trigram FROM designations)
     SELECT a.id_str AS id_str_a, b.id_str AS id_str_b, count(*) / (a.size + b.size - count(*)) AS similarity

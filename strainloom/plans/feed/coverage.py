@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import has_public_access, holds, is_archived, is_arriving, is_publishable
 from strainloom.functions.lines import first_field, is_record
+from strainloom.functions.nulls import holds
 from strainloom.functions.text import clean_text
+from strainloom.functions.visibility import has_public_access, is_archived, is_arriving, is_publishable
 from strainloom.plans.archive.snapshots import newest_export
 from strainloom.plans.feed.records import CHAIN_TABLES
 from strainloom.plans.selections import mutation_links

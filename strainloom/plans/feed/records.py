@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import default_unknown, override_strain_type, prefix_accession, recode_mutation_type
+from strainloom.functions.codes import (
+    default_state,
+    default_unknown,
+    override_strain_type,
+    prefix_accession,
+    recode_mutation_type,
+)
 from strainloom.functions.text import clean_text, flatten_separators, has_separator
+from strainloom.operators.joins import join_skewed
 from strainloom.plans.feed.availability import attach_state, strain_states
 from strainloom.plans.selections import filter_publishable, join_catalog, mutation_chains, mutation_links
 from strainloom.rules import FEED_COLUMNS
 from strainloom.sources.catalog import Catalog, Source, open_catalog
-from strainloom.sources.workspace import materialize_all
+from strainloom.sources.storage import Storage
+from strainloom.sources.tables import write_table
 
 CHAIN_TABLES = ("mutations_strains", "mutations", "alleles", "genes")
 AVAILABILITY_TABLES = ("availabilities_strains", "cv_availabilities")
 FEED_TABLES = ("strains", *CHAIN_TABLES, *AVAILABILITY_TABLES)
 FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_COLUMNS)
 
+# Where a record comes from. In this order they also sort the feed file: by uncleaned id as text, nulls first.
+SOURCE_KEYS = ("public_id", "id_str", "mut_id")
+
 
 def strain_fields(strains: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned fields of the publishable strains. The uncleaned `public_id` stays, as the sort key."""
@@ -43,12 +53,15 @@ def mutation_fields(catalog: Catalog, corrected: bool = False) -> DataFrame:
     return mutation_chains(catalog, clean=True).withColumns(fields)
 
 
-def combine_fields(strains: DataFrame, links: DataFrame, mutations: DataFrame) -> DataFrame:
-    """Join `strain_fields` to `mutation_fields` and settle the strain type, which depends on both."""
-    records = join_catalog(strains, links, mutations)
+def _settle_strain_type(records: DataFrame) -> DataFrame:
     return records.withColumn("strain_type", override_strain_type("strain_type", "main_type"))
 
 
+def combine_fields(catalog: Catalog, strains: DataFrame, corrected: bool = False) -> DataFrame:
+    """Join `strain_fields` to their `mutation_fields`, and settle the strain type, which depends on both."""
+    return _settle_strain_type(join_catalog(strains, mutation_links(catalog), mutation_fields(catalog, corrected)))
+
+
 def _on_one_line(records: DataFrame) -> DataFrame:
     """Flatten tabs and line breaks. One test per record spares nearly all of them twelve replacements."""
     breaks = F.col("breaks")
@@ -56,41 +69,40 @@ def _on_one_line(records: DataFrame) -> DataFrame:
     return records.withColumn("breaks", has_separator(F.concat(*FEED_COLUMNS))).withColumns(flattened)
 
 
-@dataclass(frozen=True)
-class FeedBuilder:
-    """Everything in the feed that does not come from `strains`, ready to be applied to any strain rows."""
+def records_of(catalog: Catalog, strains: DataFrame, corrected: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The records of any strain rows, after their `SOURCE_KEYS` and the strain columns to `keep`."""
+    with_state = attach_state(strain_fields(strains, keep), strain_states(catalog, corrected))
+    records = combine_fields(catalog, with_state, corrected)
+    if corrected:
+        records = _on_one_line(records.withColumn("strain_type", default_unknown("strain_type")))
+    return records.select(*SOURCE_KEYS, *keep, *FEED_COLUMNS)
 
-    links: DataFrame
-    mutations: DataFrame
-    states: DataFrame
-    corrected: bool = False
 
-    @classmethod
-    def of(cls, catalog: Catalog, corrected: bool = False) -> FeedBuilder:
-        """The builder for a catalogue. With `corrected`, it applies the rules as they were meant."""
-        catalog.require(*CHAIN_TABLES, *AVAILABILITY_TABLES)
-        return cls(
-            mutation_links(catalog), mutation_fields(catalog, corrected), strain_states(catalog, corrected), corrected
-        )
+def feed_records(catalog: Catalog, corrected: bool = False) -> DataFrame:
+    """The whole feed with its `SOURCE_KEYS`. With `corrected`, the rules apply as they were meant."""
+    strains, *_ = catalog.require(*FEED_TABLES)
+    return records_of(catalog, strains, corrected)
 
-    def materialized(self) -> FeedBuilder:
-        """The builder with its joins and cleaning done once, for use on many batches."""
-        mutations, states = materialize_all(self.mutations, self.states)
-        return replace(self, mutations=mutations, states=states)
 
-    def records(self, strains: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The records of the strain rows, after `id_str`, `mut_id`, `public_id` and the columns to `keep`."""
-        records = combine_fields(attach_state(strain_fields(strains, keep), self.states), self.links, self.mutations)
-        if self.corrected:
-            records = records.withColumn("strain_type", default_unknown("strain_type"))
-            records = _on_one_line(records)
-        return records.select("id_str", "mut_id", "public_id", *keep, *FEED_COLUMNS)
+class PreparedFeed:
+    """All of the feed that does not come from `strains`, joined and cleaned once and saved at `path`.
 
+    The records of a batch of strains then take one join, in which a small batch leaves the saved table unshuffled.
+    """
 
-def feed_records(catalog: Catalog, corrected: bool = False) -> DataFrame:
-    """The whole feed, each record with the keys that it came from."""
-    catalog.require(*FEED_TABLES)
-    return FeedBuilder.of(catalog, corrected).records(catalog["strains"])
+    def __init__(self, catalog: Catalog, path: str):
+        if Storage(catalog.spark).exists(path):
+            self._links = catalog.spark.read.parquet(path)
+        else:
+            catalog.require(*CHAIN_TABLES, *AVAILABILITY_TABLES)
+            links = join_skewed(mutation_links(catalog), strain_states(catalog), "id_str", "left")
+            links = links.select("id_str", "mut_id", default_state("state").alias("state"))
+            self._links = write_table(join_skewed(links, mutation_fields(catalog), "mut_id"), path)
+
+    def records(self, strains: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The same as `records_of`."""
+        records = _settle_strain_type(join_skewed(self._links, strain_fields(strains, keep), "id_str"))
+        return records.select(*SOURCE_KEYS, *keep, *FEED_COLUMNS)
 
 
 def project_feed(records: DataFrame) -> DataFrame:

@@ -89,9 +89,14 @@ PUBLISHED_SNAPSHOTS = f"""
     SELECT snapshot_date, {export_name("snapshot_date")} AS file_name, line_count,
         snapshot_date = DATE '2024-07-01' AS is_latest, DATE '2024-07-01' - snapshot_date > 90 AS is_expired
     FROM (
-        SELECT snapshot_date, count(*) AS line_count FROM feed_archive WHERE snapshot_date < DATE '2024-07-01' GROUP BY 1
+        SELECT snapshot_date, count(*) AS line_count
+        FROM feed_archive WHERE snapshot_date < DATE '2024-07-01' GROUP BY 1
         UNION ALL SELECT DATE '2024-07-01', count(*) FROM ({FEED_FILE_LINES}))"""
 
+EXPIRED_SNAPSHOTS = f"SELECT snapshot_date, file_name, line_count FROM ({PUBLISHED_SNAPSHOTS}) WHERE is_expired"
+FEED_SNAPSHOT = f"SELECT DATE '2024-07-01' AS snapshot_date, * FROM ({STRAIN_FEED})"
+BROKEN_LINES = f"SELECT line_text FROM ({FEED_FILE_LINES}) WHERE len(string_split(line_text, chr(9))) <> 12"
+
 AVAILABILITY_STATES = f"""
     SELECT id_str, coalesce(form_count, 0) AS form_count, {_STATE} AS state, coalesce(folded, '') = '' AS is_default
     FROM strains LEFT JOIN ({_FOLDED_FORMS}) USING (id_str)"""
@@ -119,7 +124,8 @@ STRAIN_DOCUMENTS = f"""
         SELECT id_str, list(struct_pack(id_allel, allele_symbol, gene_symbol, chromosome) ORDER BY id_allel) AS items
         FROM carried GROUP BY id_str),
     form_lists AS (
-        SELECT id_str, list_sort(list_distinct(list({REGISTRY_FORM}))) AS codes FROM ({ORDERABLE_FORMS}) GROUP BY id_str)
+        SELECT id_str, list_sort(list_distinct(list({REGISTRY_FORM}))) AS codes
+        FROM ({ORDERABLE_FORMS}) GROUP BY id_str)
     SELECT id_str, {clean("public_id")} AS strain_id, {clean("name")} AS designation,
         coalesce(items, []) AS alleles, coalesce(codes, []) AS forms
     FROM strains s LEFT JOIN allele_lists USING (id_str) LEFT JOIN form_lists USING (id_str) WHERE {PUBLISHABLE}"""
@@ -140,7 +146,8 @@ EXCLUSION_REASONS = f"""
 REGISTRY_WITHDRAWALS = f"""
     WITH archived AS (
         SELECT split_part(line_text, chr(9), 1) AS strain_id, count(*) AS archived_records FROM feed_archive
-        WHERE snapshot_date = (SELECT max(snapshot_date) FROM feed_archive) AND len(string_split(line_text, chr(9))) = 12
+        WHERE snapshot_date = (SELECT max(snapshot_date)
+        FROM feed_archive) AND len(string_split(line_text, chr(9))) = 12
         GROUP BY 1),
     known AS (SELECT {clean("public_id")} AS strain_id, {PUBLISHABLE} AS is_public FROM strains s)
     SELECT strain_id, CASE

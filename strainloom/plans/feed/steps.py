@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.functions import codes
-from strainloom.functions.lines import format_feed_line
+from strainloom.functions.lines import format_feed_line, is_record
 from strainloom.operators.ordered import number_rows
 from strainloom.plans import selections
 from strainloom.plans.feed.availability import attach_state, strain_states
-from strainloom.plans.feed.export import FEED_ORDER
-from strainloom.plans.feed.records import combine_fields, feed_records, mutation_fields, strain_fields
+from strainloom.plans.feed.export import write_feed
+from strainloom.plans.feed.records import SOURCE_KEYS, combine_fields, feed_records, project_feed, strain_fields
 from strainloom.sources.catalog import Source, open_catalog
+from strainloom.sources.workspace import scratch_path
 
 
 def stored_strains(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +67,8 @@ def recorded_states(spark: SparkSession, source: Source) -> DataFrame:
 def published_states(spark: SparkSession, source: Source) -> DataFrame:
     """The state that each publishable strain's records carry."""
     catalog = open_catalog(spark, source)
-    return attach_state(strain_fields(catalog["strains"]), strain_states(catalog)).select("id_str", "strain_id", "state")
+    strains = attach_state(strain_fields(catalog["strains"]), strain_states(catalog))
+    return strains.select("id_str", "strain_id", "state")
 
 
 def translated_mutations(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,8 +81,7 @@ def record_strain_types(spark: SparkSession, source: Source) -> DataFrame:
     """The strain's own type and the published one on each record. They differ for congenic mutations."""
     catalog = open_catalog(spark, source)
     strains = strain_fields(catalog["strains"]).withColumn("own_type", F.col("strain_type"))
-    records = combine_fields(strains, selections.mutation_links(catalog), mutation_fields(catalog))
-    return records.select("id_str", "mut_id", "main_type", "own_type", "strain_type")
+    return combine_fields(catalog, strains).select("id_str", "mut_id", "main_type", "own_type", "strain_type")
 
 
 def gene_chromosomes(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,6 +99,11 @@ def allele_accessions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def corrected_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """The twelve fields of the corrected feed, without writing it."""
+    return project_feed(feed_records(open_catalog(spark, source), corrected=True))
+
+
 def record_texts(spark: SparkSession, source: Source) -> DataFrame:
     """Each record as the text that is written for it, with the keys that it came from."""
     records = feed_records(open_catalog(spark, source))
@@ -106,4 +112,11 @@ def record_texts(spark: SparkSession, source: Source) -> DataFrame:
 
 def record_order(spark: SparkSession, source: Source) -> DataFrame:
     """Each record's position in the feed file, with the values that it is sorted by."""
-    return number_rows(feed_records(open_catalog(spark, source)).select(*FEED_ORDER), FEED_ORDER, "record_no")
+    return number_rows(feed_records(open_catalog(spark, source)).select(*SOURCE_KEYS), SOURCE_KEYS, "record_no")
+
+
+def broken_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Write the feed on trial, and return the lines that a reader of the file could not take for a record."""
+    path = scratch_path(spark, "trial-feed")
+    write_feed(feed_records(open_catalog(spark, source)), path)
+    return spark.read.text(path, lineSep="\n").toDF("line_text").where(~is_record("line_text"))

@@ -6,7 +6,8 @@ _CARRIED = f"SELECT DISTINCT id_str, id_allel FROM strains s {TO_ALLELES}"
 LINKABLE_CARRIERS = f"{_CARRIED} WHERE {LINKABLE} AND upper(alls_form) <> 'NOD'"
 _SHARING = f"""
     SELECT a.id_str, b.id_str AS peer_id_str, count(*) AS shared_alleles
-    FROM ({LINKABLE_CARRIERS}) a JOIN ({LINKABLE_CARRIERS}) b USING (id_allel) WHERE a.id_str <> b.id_str GROUP BY 1, 2"""
+    FROM ({LINKABLE_CARRIERS}) a JOIN ({LINKABLE_CARRIERS}) b USING (id_allel)
+    WHERE a.id_str <> b.id_str GROUP BY 1, 2"""
 
 SAME_GENOTYPES = f"""
     WITH genotypes AS (SELECT id_str, list(id_allel ORDER BY id_allel) AS genotype FROM ({_CARRIED}) GROUP BY 1)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom import rules
-from strainloom.functions.codes import change_effect, holds
 from strainloom.functions.files import extract_file_key
+from strainloom.functions.nulls import change_effect, holds
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.updates import reset_columns, update_by_key
 from strainloom.sources.catalog import Source, open_catalog

@@ -32,3 +32,6 @@ MATCHED_STRAINS = f"SELECT id_str, genotype_file FROM ({STRAIN_PROTOCOLS})"
 TOPPED_UP_STRAINS = f"""
     SELECT id_str, coalesce(w.genotype_file, s.genotype_file) AS genotype_file
     FROM strains s LEFT JOIN ({WINNING_PROTOCOLS}) w USING (id_str)"""
+SAVED_STRAINS = f"""
+    SELECT s.* EXCLUDE (genotype_file), w.genotype_file
+    FROM strains s LEFT JOIN ({WINNING_PROTOCOLS}) w USING (id_str)"""

@@ -1,4 +1,4 @@
-"""The file reconciliation one step at a time. Nothing is written."""
+"""The file reconciliation one step at a time."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from strainloom.functions.files import extract_file_key
 from strainloom.operators.updates import update_by_key
 from strainloom.plans.protocols.reconcile import chosen_protocols, filter_file_names, match_files
 from strainloom.sources.catalog import Source, open_catalog
+from strainloom.sources.tables import write_updated_table
+from strainloom.sources.workspace import scratch_path
 
 
 def protocol_entries(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,3 +38,9 @@ def topped_up_strains(spark: SparkSession, source: Source) -> DataFrame:
     """Every strain with its listed protocol or else the stored name, as is right when a listing is partial."""
     strains, listing = open_catalog(spark, source).require("strains", "protocol_files")
     return update_by_key(strains, chosen_protocols(listing), "id_str").select("id_str", "genotype_file")
+
+
+def saved_strains(spark: SparkSession, source: Source) -> DataFrame:
+    """All columns of the version that a trial reconciliation saves, to check that nothing else changes."""
+    matched = match_files(*open_catalog(spark, source).require("strains", "protocol_files"))
+    return write_updated_table(matched, scratch_path(spark, "strains"))

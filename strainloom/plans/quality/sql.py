@@ -42,7 +42,8 @@ def _key_figures(table: str, column: str, parent: str, key: str) -> str:
         (SELECT count(DISTINCT {column}) FROM {table} WHERE {is_dangling}) AS dangling_ids,
         (SELECT count(*) FROM {parent} ANTI JOIN {table} ON {column} = {key}) AS unused_parents,
         (SELECT coalesce(max(uses), 0) FROM (
-            SELECT count(*) AS uses FROM {table} JOIN {parent} ON {column} = {key} GROUP BY {key})) AS max_rows_per_parent"""
+            SELECT count(*) AS uses
+            FROM {table} JOIN {parent} ON {column} = {key} GROUP BY {key})) AS max_rows_per_parent"""
 
 
 def _shared_identifiers(entity: str, table: str, key: str, column: str, prefix: str, label: str) -> str:
@@ -70,7 +71,8 @@ TYPE_CROSSWALK = f"""
 
 UNKNOWN_CODES = f"""
     SELECT vocabulary, code, count(*) AS row_count FROM (
-        SELECT 'access' AS vocabulary, coalesce(upper(str_access), '') AS code, ['P', 'R', 'N', 'C'] AS known FROM strains
+        SELECT 'access' AS vocabulary, coalesce(upper(str_access), '') AS code, ['P', 'R', 'N', 'C'] AS known
+        FROM strains
         UNION ALL SELECT 'status', coalesce(upper(str_status), ''),
             ['ARCHD', 'ARRD', 'ARING', 'ACCD', 'EVAL', 'RJCTD', 'TNA'] FROM strains
         UNION ALL SELECT 'main_type', {clean("main_type")}, ['SP', 'TM', 'IN', 'TG', 'CH', 'CG', 'XX'] FROM mutations

@@ -50,11 +50,13 @@ OWNER_PORTFOLIOS = f"""
 EXACT_CHROMOSOME_REACH = f"""
     SELECT grouping(cleaned) = 1 AS is_total, coalesce(cleaned, '') AS chromosome, count(*) AS record_count,
         count(DISTINCT id_str) AS strains, count(DISTINCT per_id_per) AS owners, count(DISTINCT id_allel) AS alleles
-    FROM (SELECT id_str, per_id_per, id_allel, {clean("chromosome")} AS cleaned FROM strains s {TO_GENES} WHERE {PUBLISHABLE})
+    FROM (SELECT id_str, per_id_per, id_allel, {clean("chromosome")} AS cleaned
+        FROM strains s {TO_GENES} WHERE {PUBLISHABLE})
     GROUP BY ROLLUP (cleaned)"""
 
 EXACT_GROUP_ROWS = """
-    SELECT group_kind, group_id, count(*) AS group_rows, (sum(count(*)) OVER (PARTITION BY group_kind))::BIGINT AS total_rows
+    SELECT group_kind, group_id, count(*) AS group_rows,
+        (sum(count(*)) OVER (PARTITION BY group_kind))::BIGINT AS total_rows
     FROM (
         SELECT 'owner' AS group_kind, per_id_per AS group_id FROM strains
         UNION ALL SELECT 'allele', alls_id_allel FROM mutations_strains JOIN mutations ON id = mut_id)

@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import holds, is_publishable
+from strainloom.functions.nulls import holds
 from strainloom.functions.text import clean_text
+from strainloom.functions.visibility import is_publishable
 from strainloom.operators.frames import literal_rows, top_per_group, total, union_all
-from strainloom.plans.feed.records import (
-    AVAILABILITY_TABLES,
-    CHAIN_TABLES,
-    FEED_TABLES,
-    combine_fields,
-    mutation_fields,
-    strain_fields,
-)
+from strainloom.plans.feed.records import AVAILABILITY_TABLES, CHAIN_TABLES, FEED_TABLES, combine_fields, strain_fields
 from strainloom.plans.protocols.reconcile import keyed_protocols
 from strainloom.plans.selections import (
     distributable_forms,
@@ -38,7 +32,7 @@ def feed_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = open_catalog(spark, source)
     strains, *_ = catalog.require("strains", *CHAIN_TABLES)
-    records = combine_fields(strain_fields(strains), mutation_links(catalog), mutation_fields(catalog))
+    records = combine_fields(catalog, strain_fields(strains))
     dimensions, entity = list(CUBE_LETTERS), ["is_strain", "id"]
     finest = records.selectExpr(*dimensions, "stack(2, true, id_str, false, id_gene) AS (is_strain, id)")
     cells = finest.groupBy(*dimensions, *entity).count()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainloom import rules
-from strainloom.functions.codes import is_linkable, is_publishable
-from strainloom.functions.text import equals_ignoring_case
+from strainloom.functions.text import is_one_of
+from strainloom.functions.visibility import DEFAULT_POLICY, Policy, is_linkable, is_publishable
 from strainloom.operators.frames import clean_table
 from strainloom.operators.joins import join_skewed
 from strainloom.sources.catalog import Catalog
@@ -28,14 +28,14 @@ def cleaned(catalog: Catalog, table: str) -> DataFrame:
     return clean_table(catalog[table], CLEANED_COLUMNS[table])
 
 
-def filter_publishable(strains: DataFrame) -> DataFrame:
+def filter_publishable(strains: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The strains that go to the registry."""
-    return strains.where(is_publishable())
+    return strains.where(is_publishable(policy))
 
 
-def filter_linkable(strains: DataFrame) -> DataFrame:
+def filter_linkable(strains: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The strains that other strains may link to."""
-    return strains.where(is_linkable())
+    return strains.where(is_linkable(policy))
 
 
 def exclude_owners(strains: DataFrame, owners: Sequence[int] = rules.EXCLUDED_OWNERS) -> DataFrame:
@@ -44,9 +44,11 @@ def exclude_owners(strains: DataFrame, owners: Sequence[int] = rules.EXCLUDED_OW
     return strains.where(owner.isNotNull() & ~owner.isin(list(owners)))
 
 
-def exclude_allele_form(alleles: DataFrame, symbol: str = rules.BACKGROUND_ALLELE) -> DataFrame:
+def exclude_allele_form(
+    alleles: DataFrame, symbol: str = rules.BACKGROUND_ALLELE, case_sensitive: bool = False
+) -> DataFrame:
     """The alleles that have a symbol other than the marker of a genetic background."""
-    return alleles.where(~equals_ignoring_case("alls_form", [symbol]))
+    return alleles.where(~is_one_of("alls_form", [symbol], case_sensitive))
 
 
 def filter_distributable(forms: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ TO_GENES = f"{TO_ALLELES} JOIN genes g ON g.id_gene = a.gen_id_gene"
 
 ORDERABLE_FORMS = """SELECT str_id_str AS id_str, avail_id, code
     FROM availabilities_strains JOIN cv_availabilities ON id = avail_id WHERE to_distr = 1"""
-REGISTRY_FORM = "CASE code WHEN 'L' THEN 'LM' WHEN 'E' THEN 'EM' WHEN 'S' THEN 'SP' WHEN 'O' THEN 'OV' WHEN 'C' THEN 'ES' END"
+REGISTRY_FORM = """CASE code
+    WHEN 'L' THEN 'LM' WHEN 'E' THEN 'EM' WHEN 'S' THEN 'SP' WHEN 'O' THEN 'OV' WHEN 'C' THEN 'ES' END"""
 
 IS_PROTOCOL_NAME = r"regexp_full_match(file_name, 'EM*[0-9]+_geno\.pdf')"
 FILE_KEY = f"CASE WHEN {IS_PROTOCOL_NAME} THEN TRY_CAST(regexp_extract(file_name, '[0-9]+') AS BIGINT) END"
-PROTOCOLS = f"SELECT * FROM (SELECT *, {FILE_KEY} AS id_str FROM protocol_files) WHERE NOT is_dir AND id_str IS NOT NULL"
+PROTOCOLS = f"SELECT *, {FILE_KEY} AS id_str FROM protocol_files WHERE NOT is_dir AND id_str IS NOT NULL"
 
 
 def clean(value: str) -> str:

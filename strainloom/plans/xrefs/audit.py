@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import holds, is_linkable
 from strainloom.functions.links import link_targets
+from strainloom.functions.nulls import change_effect, holds
+from strainloom.functions.visibility import is_linkable
 from strainloom.operators.joins import join_skewed
+from strainloom.plans.xrefs.links import LINK_GAPS, LinkOptions, rebuild_beside_stored
 from strainloom.sources.catalog import Source, open_catalog
 
 
@@ -30,3 +32,11 @@ def stored_xref_audit(spark: SparkSession, source: Source) -> DataFrame:
     return join_skewed(links, targets, "target_id", "left").select(
         "id_str", "column_name", F.expr("index + 1L").alias("link_pos"), "target_id", verdict.alias("verdict")
     )
+
+
+def xref_rebuild_dry_run(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored link values that a rebuild would add, clear or replace. Nothing is written."""
+    rebuilt = rebuild_beside_stored(open_catalog(spark, source), LinkOptions())
+    columns = [f"struct('{name}' AS column_name, stored_{name} AS old, sha2({name}, 256) AS new)" for name in LINK_GAPS]
+    values = rebuilt.select("id_str", F.inline(F.array(*map(F.expr, columns)))).where("old IS DISTINCT FROM new")
+    return values.select("id_str", "column_name", change_effect("old", "new").alias("effect"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom import rules
-from strainloom.functions.codes import holds
+from strainloom.functions.nulls import holds
 from strainloom.functions.text import byte_length
 from strainloom.operators import lists
 from strainloom.operators.frames import union_all

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strainloom import rules
 from strainloom.functions.links import LABEL_END, LinkTemplate, concat_peer_links, leave_one_out, list_items
+from strainloom.functions.text import occurrences
 from strainloom.operators.frames import top_per_group
 from strainloom.operators.joins import join_skewed, never_broadcast
 from strainloom.operators.lists import list_heads, split_members
@@ -99,6 +100,14 @@ def rebuild_links(catalog: Catalog, columns: Sequence[str], options: LinkOptions
     return attach_links(catalog["strains"], lookups, options)
 
 
+def rebuild_beside_stored(catalog: Catalog, options: LinkOptions) -> DataFrame:
+    """`id_str`, both rebuilt columns, and the SHA-256 of what each holds now, as `stored_` and its name."""
+    strains, *_ = catalog.require(*XREF_TABLES)
+    digests = {f"stored_{column}": F.sha2(column, 256) for column in LINK_GAPS}
+    rebuilt = rebuild_links(catalog.replacing(strains=strains.withColumns(digests)), list(LINK_GAPS), options)
+    return rebuilt.select("id_str", *LINK_GAPS, *digests)
+
+
 def _save(catalog: Catalog, target: str | None, columns: Sequence[str], options: LinkOptions) -> DataFrame:
     rebuilt = rebuild_links(catalog, columns, options)
     return write_updated_table(rebuilt, target or scratch_path(catalog.spark, "strains"))
@@ -106,7 +115,7 @@ def _save(catalog: Catalog, target: str | None, columns: Sequence[str], options:
 
 def _with_peer_count(saved: DataFrame, column: str) -> DataFrame:
     """Count the saved links. Corrected ids are escaped, so every closing tag ends one link."""
-    peer_count = F.coalesce(F.regexp_count(column, F.lit(LABEL_END)), F.lit(0)).cast("long")
+    peer_count = F.coalesce(occurrences(column, LABEL_END), F.lit(0)).cast("long")
     return saved.select("id_str", peer_count.alias("peer_count"), column)
 
 

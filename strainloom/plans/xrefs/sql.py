@@ -26,11 +26,13 @@ def _lists(members: str) -> str:
 def _items(members: str) -> str:
     return f"""
     SELECT group_id, first_id, generate_subscripts(items, 1) AS member_pos, unnest(items) AS member_id
-    FROM (SELECT *, string_split(rtrim(id_list, ','), ',') AS items FROM ({_lists(members)}) WHERE rtrim(id_list, ',') <> '')"""
+    FROM (SELECT *, string_split(rtrim(id_list, ','), ',') AS items
+        FROM ({_lists(members)}) WHERE rtrim(id_list, ',') <> '')"""
 
 
 def _anchor(value: str, gap: str) -> str:
-    return f"""'<a href="https://example.org/strains?keyword=' || {value} || '"{gap}target="_blank">' || {value} || '</a>'"""
+    return f"""'<a href="https://example.org/strains?keyword=' || {value}
+        || '"{gap}target="_blank">' || {value} || '</a>'"""
 
 
 def _peers(members: str, gap: str) -> str:
@@ -66,7 +68,8 @@ def _corrected_links(members: str, column: str, gap: str) -> str:
 
 def _group_lists(kind: str, members: str) -> str:
     return f"""
-    SELECT '{kind}' AS group_kind, group_id, member_count, coalesce(strlen(full_list), 0) AS full_bytes, id_list, ids_lost
+    SELECT '{kind}' AS group_kind, group_id, member_count, coalesce(strlen(full_list), 0)
+        AS full_bytes, id_list, ids_lost
     FROM ({_lists(members)}) JOIN (
         SELECT group_id, count(public_id) FILTER (end_byte > 10240) AS ids_lost FROM (
             SELECT *, sum(strlen(public_id) + 1)
@@ -85,6 +88,14 @@ STRAINS_WITH_LINK_DIGESTS = f"""
         sha256(o.owner_xref) AS owner_xref_sha256, sha256(m.mutation_xref) AS mutation_xref_sha256
     FROM strains s JOIN ({OWNER_LINKS}) o USING (id_str) JOIN ({ALLELE_LINKS}) m USING (id_str)"""
 
+PENDING_LINK_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT id_str, '{column}' AS column_name,
+        CASE WHEN s.{column} IS NULL THEN 'added' WHEN r.{column} IS NULL THEN 'cleared' ELSE 'replaced' END AS effect
+    FROM strains s JOIN ({rebuilt}) r USING (id_str) WHERE s.{column} IS DISTINCT FROM r.{column}"""
+    for column, rebuilt in (("owner_xref", OWNER_LINKS), ("mutation_xref", ALLELE_LINKS))
+)
+
 GROUP_LISTS = f"{_group_lists('owner', owner_members())} UNION ALL {_group_lists('allele', ALLELE_MEMBERS)}"
 
 OWNER_LIST_POSITIONS = f"""

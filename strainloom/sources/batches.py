@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
+from strainloom.operators.updates import last_write_wins
 from strainloom.sources.storage import Storage
 from strainloom.sources.tables import numbered_folders, write_table
 
@@ -109,6 +110,13 @@ class KeyedTable:
         """The current contents, or those that the batch `before` found."""
         return self._overlay(*self._layers(before))
 
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """What the batch `before` found for the keys in `wanted`, in a table that has one row per key."""
+        base, batches = self._layers(before)
+        layers = union_all([base, self._changes.read(batches)])
+        found = layers.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        return last_write_wins(found, self.keys, [BATCH]).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, BATCH)
+
     def changed(self, after: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The keys that any batch, or any batch later than `after`, mentions, and their current rows."""
         return self._net_effect([number for number in self._changes.batches() if after is None or number > after])

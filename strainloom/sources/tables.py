@@ -8,6 +8,7 @@ from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from strainloom.sources.storage import Storage
@@ -108,6 +109,10 @@ class SnapshotTable:
                     self._storage.make_folder(f"{staging}/{name}")
                 self._storage.promote(f"{staging}/{name}", f"{self.root}/{name}")
 
+    def write_snapshot(self, rows: DataFrame, day: date) -> None:
+        """Make the rows, even none, the snapshot of one day."""
+        self.write(rows.withColumn(DATE_COLUMN, F.lit(day)), [day])
+
     def read(self) -> DataFrame:
         """All snapshots. A filter on the date prunes partitions."""
         self._storage.make_folder(self.root)

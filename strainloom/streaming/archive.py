@@ -28,8 +28,8 @@ class ArchiveIngest(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {
-            name: stream.writeStream.format("parquet").partitionBy("snapshot_date").option("path", f"{self.store}/{name}")
-            for name, stream in self.streams.items()
+            name: rows.writeStream.format("parquet").partitionBy("snapshot_date").option("path", f"{self.store}/{name}")
+            for name, rows in self.streams.items()
         }
 
     def table(self, name: str) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import is_archived
 from strainloom.functions.times import shifted
+from strainloom.functions.visibility import is_archived
 from strainloom.operators.frames import literal_rows, union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.ordered import Nearest, OrderedGroups, Sum

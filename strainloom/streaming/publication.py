@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainloom.functions.codes import holds, is_publishable
+from strainloom.functions.nulls import holds
+from strainloom.functions.visibility import is_publishable
 from strainloom.operators.frames import literal_rows
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.ordered import Nearest, OrderedGroups
 from strainloom.plans.changes.log import CHANGE_ORDER, as_versions, first_versions, is_deletion
-from strainloom.plans.feed.records import FEED_SCHEMA, FeedBuilder
+from strainloom.plans.feed.records import FEED_SCHEMA, PreparedFeed
 from strainloom.plans.selections import filter_publishable
 from strainloom.sources.batches import BATCH, AppendTable, KeyedTable
 from strainloom.streaming.job import BatchwiseJob
@@ -23,14 +24,14 @@ class FeedRecords(BatchwiseJob):
     """
 
     def open_tables(self) -> None:
-        self.builder = FeedBuilder.of(self.catalog).materialized()
+        self.prepared = PreparedFeed(self.catalog, f"{self.store}/prepared")
         self.records = AppendTable(self.spark, f"{self.store}/records", f"change_id long, id_str long, {FEED_SCHEMA}")
 
     def stream(self) -> DataFrame:
         return filter_publishable(self.arrivals("strain_changes").where(~is_deletion())).dropDuplicates(["change_id"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        self.records.append(batch, self.builder.records(self.land(rows), keep=["change_id"]))
+        self.records.append(batch, self.prepared.records(self.land(rows), keep=["change_id"]))
 
     def result(self) -> DataFrame:
         return self.records.read().drop(BATCH)

@@ -76,9 +76,8 @@ class OwnerGroupSizes(BatchwiseJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         changed = self.strains.apply(batch, self.land(rows))
-        differences = _owner_totals(_contributions(changed, 1), _contributions(changed.select("before.*"), -1))
-        stored = self.totals.read(before=batch).join(differences, "id_per", "left_semi")
-        self.totals.upsert(batch, _owner_totals(stored, differences))
+        differences = union_all([_contributions(changed, 1), _contributions(changed.select("before.*"), -1)])
+        self.totals.upsert(batch, _owner_totals(self.totals.look_up(differences, before=batch), differences))
 
     def result(self) -> DataFrame:
         owners = self.totals.read().where("member_count > 0").join(self.people, "id_per", "left_semi")
@@ -121,8 +120,7 @@ class DailyActivity(BatchwiseJob):
             (delay > LATE_AFTER // SECOND).cast("long").alias("late_count"),
             delay.alias("max_delay_seconds"),
         )
-        stored = self.counts.read(before=batch).join(arrived.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        days = union_all([stored, arrived]).groupBy(*self.keys)
+        days = union_all([self.counts.look_up(arrived, before=batch), arrived]).groupBy(*self.keys)
         sums = [F.sum(name).alias(name) for name in ("change_count", "late_count")]
         self.counts.upsert(batch, days.agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds")))
 

@@ -36,9 +36,9 @@ def strain(key: int, owner: int | None = 1, name: str = "line", public_id: str |
     return key, public_id or f"EM:{key:05d}", name, "MSR", "P", "ARCHD", owner
 
 
-def change(change_id: int, key: int, day: float, status: str | None = "ARCHD", owner: int = 1, delay: float = 0) -> tuple:
+def change(change_id: int, key: int, day: float, status: str | None = "ARCHD", delay: float = 0) -> tuple:
     """An update some days into the year that arrives `delay` days later; a deletion if `status` is None."""
-    values = (f"EM:{key:05d}", "line", "MSR", "P", status, owner) if status else (None,) * 6
+    values = (f"EM:{key:05d}", "line", "MSR", "P", status, 1) if status else (None,) * 6
     changed_at = NEW_YEAR + timedelta(days=day)
     return change_id, "U" if status else "D", key, *values, changed_at, changed_at + timedelta(days=delay)
 
@@ -108,7 +108,7 @@ WORKED_EXAMPLE = {
 
 DIRTY_TEXTS = [
     *(None, "", " ", '"', '" a "', '"N/A\n"', "N/A", "n/a", "?", "-", "/", "--", "Unknown\x0bat\tpresent", "unknown"),
-    *("a\tb", "a\nb", "a\r\nb", "a\rb", " x ", "x ", "﻿mark", "<sup>/sup>", "A<SUP>b</Sup>{c}"),
+    *("a\tb", "a\nb", "a\r\nb", "a\rb", "\u00a0x\u00a0", "x\u2028", "\ufeffmark", "<sup>/sup>", "A<SUP>b</Sup>{c}"),
     *("😀/ÉÉ", "back\\slash $1 %s", "nul\x00byte", "pasted note " * 400),
 ]
 
@@ -171,7 +171,8 @@ class _AwkwardCatalog:
         return rows + self.random.choices(rows, k=60)
 
     def protocol_files(self) -> list[tuple]:
-        forms = ["EM{}_geno.pdf", "E{:030d}_geno.pdf", "EMM{}_geno.pdf", "EM{}_geno.pdf\n", "EM:{}_GENO.pdf", "._{}.crc"]
+        forms = ["EM{}_geno.pdf", "E{:030d}_geno.pdf", "EMM{}_geno.pdf"]
+        forms += ["EM{}_geno.pdf\n", "EM:{}_GENO.pdf", "._{}.crc"]
         names = {self.pick(*forms).format(self.random.randrange(260)) for _ in range(260)}
         names |= {f"EM{5:0{width}d}_geno.pdf" for width in range(1, 60)}
         names |= {f"EM{LARGEST_KEY}_geno.pdf", f"EM{LARGEST_KEY + 1}_geno.pdf", "EM５_geno.pdf", "_a%20 b*[", "é" * 200}
@@ -179,7 +180,8 @@ class _AwkwardCatalog:
         return [(name, self.random.random() < 0.1, self.pick(0, 7), self.moment()) for name in sorted(names)]
 
     def export_files(self) -> list[tuple]:
-        days = [f"2024_02_{day:02d}" for day in range(20, 32)] + ["0001_01_01", "0000_01_01", "1582_10_10", "2024_13_01"]
+        days = [f"2024_02_{day:02d}" for day in range(20, 32)]
+        days += ["0001_01_01", "0000_01_01", "1582_10_10", "2024_13_01"]
         names = [f"em_{day}.dat" for day in days] + ["em_", "emx", "em_2024_03_05.dat\n", "xem_2024_03_09.dat"]
         paths = {self.pick("", "a/", "a/b/", "em_old/") + self.pick(*names) for _ in range(90)}
         return [(path, self.pick(0, 5, 5, 5), self.moment()) for path in sorted(paths)]
@@ -196,29 +198,48 @@ class _AwkwardCatalog:
                 rows.append((NEW_YEAR.date() + timedelta(day), line_no, "\t".join(fields[:kept])))
         return rows
 
+    def strains(self, file_names: list[str]) -> list[tuple]:
+        def stale_values() -> tuple:
+            return self.stored_links(), self.stored_links(), self.pick(None, "", self.pick(*file_names))
+
+        return [(key, *self.strain_values(key), *stale_values()) for key in self.keys]
+
+    def mutations(self) -> list[tuple]:
+        def mutation(key: int) -> tuple:
+            allele = key % 48 if key < 60 else self.some_key(48)
+            main_type = self.dirty(self.pick(*"SP TM IN TG CH CH CG XX tm".split()))
+            return key, allele, main_type, self.dirty(self.pick(*"GT CH TRL INS INV DEL DUP KO".split()))
+
+        return [mutation(key) for key in range(70)]
+
+    def alleles(self) -> list[tuple]:
+        rows = []
+        for key, symbol in enumerate([*self.symbols, "NOD", "nod", "NOD ", None, " Ab2{tm2}", "Ab/cde"]):
+            gene = self.some_key(12) if key > 2 else 1
+            accession = self.dirty(self.pick("7", "007", "MGI:MGI:7", "mgi:8", "MGI:"))
+            rows.append((key, gene, accession, symbol, self.dirty("x")))
+        return rows
+
     def tables(self) -> dict[str, list[tuple]]:
         pick, dirty = self.pick, self.dirty
         files = self.protocol_files()
         holders = [*self.keys, None, 250, 260]
-        main_types, sub_types = "SP TM IN TG CH CH CG XX tm".split(), "GT CH TRL INS INV DEL DUP KO".split()
+        hub_links = [(7, key) for key in range(70)]
         return {
-            "strains": [
-                (key, *self.strain_values(key), self.stored_links(), self.stored_links(), pick(None, "", pick(*files)[0]))
-                for key in self.keys
-            ],
+            "strains": self.strains([name for name, *_ in files]),
             "people": [(key,) for key in (*range(12), 500)],
-            "mutations_strains": [(pick(*holders), self.some_key(70)) for _ in range(800)] + [(7, key) for key in range(70)],
-            "mutations": [
-                (key, key % 48 if key < 60 else self.some_key(48), dirty(pick(*main_types)), dirty(pick(*sub_types)))
-                for key in range(70)
+            "mutations_strains": [(pick(*holders), self.some_key(70)) for _ in range(800)] + hub_links,
+            "mutations": self.mutations(),
+            "alleles": self.alleles(),
+            "genes": [
+                (key, dirty(pick("1", " 1", "X")), dirty(str(key % 9)), dirty("G"), dirty("gene")) for key in range(12)
+            ],
+            "cv_availabilities": [
+                (-key, code, pick(1, 1, 1, 1, 1, 0, 2, None)) for key, code in enumerate([*"LRTESOCLls", None])
             ],
-            "alleles": [
-                (key, self.some_key(12) if key > 2 else 1, dirty(pick("7", "007", "MGI:MGI:7", "mgi:8", "MGI:")), form, dirty("x"))
-                for key, form in enumerate([*self.symbols, "NOD", "nod", "NOD ", None, " Ab2{tm2}", "Ab/cde"])
+            "availabilities_strains": [
+                (pick(7, *self.random.sample(holders, 6)), pick(None, *range(-10, 2))) for _ in range(600)
             ],
-            "genes": [(key, dirty(pick("1", " 1", "X")), dirty(str(key % 9)), dirty("G"), dirty("gene")) for key in range(12)],
-            "cv_availabilities": [(-key, code, pick(1, 1, 1, 1, 1, 0, 2, None)) for key, code in enumerate([*"LRTESOCLls", None])],
-            "availabilities_strains": [(pick(7, *self.random.sample(holders, 6)), pick(None, *range(-10, 2))) for _ in range(600)],
             "protocol_files": files,
             "export_files": self.export_files(),
             "feed_archive": self.archive(),

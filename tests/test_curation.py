@@ -23,7 +23,8 @@ def test_clusters_follow_chains_of_equal_ids_and_names(spark, awkward):
             keys.append((key, int(public_id[3:])))
         if "/" in name and len(spelling) >= 10:
             keys.append((key, spelling))
-    expected = [(key, min(others), len(others)) for key, others in brute_force.components(keys).items() if len(others) > 1]
+    clusters = brute_force.components(keys)
+    expected = [(key, min(cluster), len(cluster)) for key, cluster in clusters.items() if len(cluster) > 1]
     assert rows_of(duplicate_strain_clusters(spark, awkward)) == sorted(expected)
 
 

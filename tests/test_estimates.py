@@ -32,7 +32,8 @@ def test_distinct_counts_are_within_five_percent(spark, folders, catalog, job, e
 def test_strains_of_expired_exports_still_count(spark, tmp_path):
     for day, strain_ids in [(date(2024, 1, 1), "abc"), (date(2024, 6, 1), "cd")]:
         archive = [(day, line_no, strain_id + "\t" * 11) for line_no, strain_id in enumerate(strain_ids)]
-        reach = approx_archive_reach(spark, write_catalog(tmp_path / str(day), feed_archive=archive), str(tmp_path / "store"))
+        source = write_catalog(tmp_path / str(day), feed_archive=archive)
+        reach = approx_archive_reach(spark, source, str(tmp_path / "store"))
     assert rows_of(reach)[-1] == (date(2024, 6, 1), 2, 2, 2, 4)
 
 
@@ -46,7 +47,8 @@ def test_size_percentiles_are_near_their_exact_position(spark, folders, catalog)
         sizes = sorted(group[-1] for group in groups if group[0] == kind)
         slack = 0.002 * count + 1
         assert (count, largest) == (len(sizes), sizes[-1]) and estimate in sizes
-        assert bisect_left(sizes, estimate) + 1 - slack <= percentile * count / 100 <= bisect_right(sizes, estimate) + slack
+        first, last = bisect_left(sizes, estimate) + 1, bisect_right(sizes, estimate)
+        assert first - slack <= percentile * count / 100 <= last + slack
 
 
 @on_each_catalog

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from strainloom.functions import codes, files, lines, links, text, times
+from strainloom.functions import codes, files, lines, links, text, times, visibility
 from tests.catalogs import DIRTY_TEXTS, NEW_YEAR
 from tests.comparison import evaluate, frame
 
@@ -33,7 +33,7 @@ def test_cleaning_steps_apply_once_and_in_order(spark):
         "Unknown\tat present": "",
         "?": "",
         "--": "--",
-        " a\tb": " a\tb",
+        "\u00a0a\tb": "\u00a0a\tb",
     }
     check(spark, text.clean_text, cases)
 
@@ -44,7 +44,7 @@ def test_the_shortcut_for_tidy_values_never_changes_the_result(spark):
         value = re.sub("(?ai)</sup>", ">", re.sub("(?ai)<sup>", "<", value)).replace("{", "<").replace("}", ">")
         return re.sub(r"(?a)^(Unknown\sat\spresent|N/A|[?/-])$", "", value)
 
-    pieces = ["<sup>", "</sup>", "<SUP>", "/sup>", "/SUP>", "SUP>", "<", ">", "{", '"', " ", "\n", "\x0b", "-", "N/A", "é"]
+    pieces = ["<sup>", "</sup>", "<SUP>", "/sup>", "/SUP>", "SUP>", "N/A", *'<>{" \n\x0b-é']
     chance = random.Random(1)
     values = DIRTY_TEXTS + ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(8_000)]
     values.append("a<sup>b</sup>" * 20_000)
@@ -74,6 +74,19 @@ def test_accessions_are_prefixed_blindly_unless_corrected(spark):
     check(spark, lambda value: codes.prefix_accession(value, corrected=True), cases)
 
 
+def test_visibility_ignores_case_unless_the_policy_says_otherwise(spark):
+    rows = [("p", "archd", None), ("P", "ARRD", "Not Yet"), ("P ", "NEW", ""), ("r", "ARCHD", ""), (None, "ARCHD", "")]
+    strains = frame(spark, "str_access string, str_status string, name string", rows)
+
+    def passing(condition):
+        return [index for index, (passes,) in enumerate(strains.select(condition).collect()) if passes]
+
+    strict = visibility.Policy(case_sensitive=True)
+    assert (passing(visibility.is_publishable()), passing(visibility.is_publishable(strict))) == ([0, 1], [])
+    assert (passing(visibility.is_linkable()), passing(visibility.is_linkable(strict))) == ([0, 1, 2], [0, 1, 2, 3])
+    assert passing(visibility.is_publishable(visibility.Policy(early_release_phrases=()))) == [0]
+
+
 def test_only_whole_protocol_names_give_a_key(spark):
     cases = dict.fromkeys(["EM00012_geno.pdf", "E12_geno.pdf", "EMM12_geno.pdf", f"E{12:040d}_geno.pdf"], 12)
     cases |= dict.fromkeys(["EM:12_geno.pdf", "em12_geno.pdf", "EM_geno.pdf", "EM12_geno.pdf.bak", "EM12_geno.pdf\n"])
@@ -84,7 +97,8 @@ def test_only_whole_protocol_names_give_a_key(spark):
 def test_export_names_round_trip_and_impossible_dates_are_null(spark):
     days = [date(2024, 2, 29), date(1, 1, 1), date(9999, 12, 31)]
     check(spark, files.export_date, {f"site/{files.export_name(day)}": day for day in days})
-    check(spark, lambda name: files.dated_name(files.export_date(name)), {name: name for name in map(files.export_name, days)})
+    names = [files.export_name(day) for day in days]
+    assert evaluate(spark, lambda name: files.dated_name(files.export_date(name)), names) == names
     check(spark, files.export_date, dict.fromkeys(["em_2023_02_29.dat", "em_0000_01_01.dat", "xem_2024_01_01.dat"]))
 
 

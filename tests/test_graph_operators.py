@@ -83,7 +83,8 @@ def test_similar_texts_equal_comparing_all_pairs(spark, threshold, small_bucket)
     texts = ["", "ab", "aaaa", "aaaaaa"]
     for stem in chance.choices(stems, k=150):
         cut = chance.randrange(len(stem))
-        texts.append(stem[:cut] + chance.choice(["", "x"]) + stem[cut + chance.randrange(3) :] + chance.choice(["", "1", "23"]))
+        edited = stem[:cut] + chance.choice(["", "x"]) + stem[cut + chance.randrange(3) :]
+        texts.append(edited + chance.choice(["", "1", "23"]))
     trigrams = [{text[start : start + 3] for start in range(len(text) - 2)} for text in texts]
     scored = [
         (a, b, len(trigrams[a] & trigrams[b]) / (len(trigrams[a] | trigrams[b]) or 1))

@@ -19,7 +19,8 @@ def test_scans_equal_a_loop_over_each_sorted_group(spark, configure, block_rows)
     configure(MIN_BLOCK_ROWS_SETTING, block_rows)
     chance = random.Random(2)
     keys = chance.choices(["hot", "warm", None, *map(str, range(40))], [60, 10, 5, *[1] * 40], k=1_500)
-    rows = [(key, chance.choice([None, "a", "b"]), place, chance.choice([3, *[None] * 80])) for place, key in enumerate(keys)]
+    tiers, mostly_null = [None, "a", "b"], [3, *[None] * 80]
+    rows = [(key, chance.choice(tiers), place, chance.choice(mostly_null)) for place, key in enumerate(keys)]
     groups, expected = defaultdict(list), []
     for row in in_order(rows):
         groups[row[0]].append(row)
@@ -77,7 +78,8 @@ def test_a_list_is_cut_wherever_the_limit_falls(spark, max_bytes, id_list, fitti
 def test_salted_lists_merged_in_several_levels_equal_the_cut_whole_list(spark, monkeypatch):
     monkeypatch.setattr(lists, "MERGE_FAN_IN", 2)
     chance = random.Random(3)
-    values = [chance.choice([None, f"é{chance.randrange(900)}", f"{chance.randrange(900)}€"]) for _ in range(3_000)] + [""]
+    values = [chance.choice([None, f"é{chance.randrange(900)}", f"{chance.randrange(900)}€"]) for _ in range(3_000)]
+    values.append("")
     members = frame(spark, "key long, value string", [(1, value) for value in values]).repartition(8)
     whole = ",".join(sorted(value for value in values if value is not None)).encode()
     result = lists.capped_group_concat(members, ["key"], "value", 201).select("member_count", "full_bytes", "id_list")
@@ -100,6 +102,7 @@ def test_packing_a_long_sequence_equals_a_single_pass(spark, monkeypatch):
 
 def test_updates_reach_all_rows_of_a_key_and_can_write_null(spark):
     rows = frame(spark, "key string, value string", [("a", "old"), ("a", "old"), ("b", "kept"), (None, "kept")])
-    updates = frame(spark, "key string, value string, at long", [("a", None, 2), ("a", "x", 1), (None, "x", 1), ("z", "x", 1)])
+    writes = [("a", None, 2), ("a", "x", 1), (None, "x", 1), ("z", "x", 1)]
+    updates = frame(spark, "key string, value string, at long", writes)
     updated = update_by_key(rows, last_write_wins(updates, ["key"], ["at"]), "key")
     assert rows_of(updated) == [(None, "kept", None), ("a", None, 2), ("a", None, 2), ("b", "kept", None)]

@@ -32,7 +32,8 @@ def test_the_limit_makes_half_ids_that_the_corrected_links_avoid(spark, tmp_path
     strains = [strain(1), strain(2), strain(3), strain(4, owner=None, public_id="EM:0")]
     catalog = open_catalog(spark, write_catalog(tmp_path, strains=strains, people=[(1,)]))
     established = rebuild_links(catalog, ["owner_xref"], LinkOptions(max_bytes=22))
-    assert peers(established, "owner_xref") == {1: ["EM:00002", "EM:0"], 2: ["EM:00001", "EM:0"], 4: ["EM:00001", "EM:00002"]}
+    expected = {1: ["EM:00002", "EM:0"], 2: ["EM:00001", "EM:0"], 4: ["EM:00001", "EM:00002"]}
+    assert peers(established, "owner_xref") == expected
     corrected = rebuild_links(catalog, ["owner_xref"], LinkOptions(max_bytes=22, corrected=True))
     assert peers(corrected, "owner_xref") == {1: ["EM:00002"], 2: ["EM:00001"]}
 
@@ -41,7 +42,8 @@ def test_corrected_links_unite_all_alleles_and_options_take_effect(spark, tmp_pa
     catalog = open_catalog(spark, write_catalog(tmp_path, **carrying({1: [10], 2: [10, 10, 11], 3: [11]})))
     options = LinkOptions(address="https://example.com/find", excluded_owners=[1], corrected=True)
     rebuilt = rebuild_links(catalog, ["owner_xref", "mutation_xref"], options).where("id_str = 2").first()
-    anchors = [f'<a href="{options.address}?keyword={peer}"  target="_blank">{peer}</a>' for peer in ("EM:00001", "EM:00003")]
+    anchor = '<a href="https://example.com/find?keyword={0}"  target="_blank">{0}</a>'
+    anchors = map(anchor.format, ["EM:00001", "EM:00003"])
     assert (rebuilt.owner_xref, rebuilt.mutation_xref) == (None, ", ".join(anchors))
 
 

@@ -7,12 +7,18 @@ import pytest
 
 from strainloom import cli, open_catalog
 from strainloom.plans.operations import nightly
-from strainloom.plans.operations.database import ExtractError, database_extract, database_write_back
+from strainloom.plans.operations.database import (
+    ExtractError,
+    database_extract,
+    database_rebuild_links,
+    database_write_back,
+)
 from strainloom.plans.operations.sql import COLUMN_TOTALS, NIGHTLY_TOTALS
 from strainloom.plans.protocols.sql import MATCHED_STRAINS
+from strainloom.plans.xrefs.sql import ALLELE_LINKS, OWNER_LINKS
 from strainloom.sources.database import Database
 from strainloom.sources.schemas import CATALOG_TABLES
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, frame, rows_of
 
 
 def database_of(spark, source, tables, connections=3):
@@ -54,6 +60,23 @@ def test_a_write_back_commits_all_names_or_none(spark, example):
     assert database_write_back(spark, example, database).isEmpty()
 
 
+def test_links_are_rebuilt_inside_the_database(spark, example):
+    database = database_of(spark, example, ["strains", "people", "mutations_strains", "mutations", "alleles"])
+    database_rebuild_links(spark, database)
+    assert_matches_sql(database.read("strains", ["id_str", "public_id", "owner_xref"]), OWNER_LINKS, example)
+    assert_matches_sql(database.read("strains", ["id_str", "public_id", "mutation_xref"]), ALLELE_LINKS, example)
+
+
+def test_updates_tolerate_rows_staged_twice_and_narrow_database_types(spark):
+    database = database_of(spark, "", [])
+    database.execute(
+        "CREATE TABLE strains (id_str INTEGER PRIMARY KEY, genotype_file VARCHAR(40))",
+        "INSERT INTO strains VALUES (1, 'a'), (2, 'b'), (3, 'c')",
+    )
+    database.update_columns("strains", frame(spark, "id_str long, genotype_file string", [(1, None), (2, ""), (2, "")]))
+    assert rows_of(database.read("strains", ["id_str", "genotype_file"])) == [(1, None), (2, ""), (3, "c")]
+
+
 def test_a_failed_stage_stops_the_night_and_a_restart_redoes_only_the_rest(spark, example, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

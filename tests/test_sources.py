@@ -25,7 +25,7 @@ def failing(spark):
 
 def test_missing_tables_and_missing_or_mistyped_columns_are_named(spark, tmp_path):
     spark.range(1).selectExpr("'x' AS str_id_str").write.parquet(str(tmp_path / "mutations_strains.parquet"))
-    with pytest.raises(SchemaError, match="str_id_str should be bigint but is string; mut_id should be bigint but is missing"):
+    with pytest.raises(SchemaError, match="str_id_str should be bigint but is string; mut_id .* is missing"):
         open_catalog(spark, tmp_path).require("mutations_strains")
     with pytest.raises(SchemaError, match="table genes cannot be read"):
         open_catalog(spark, tmp_path).require("genes", "people")
@@ -90,6 +90,7 @@ def test_a_keyed_table_overlays_batches_across_compactions_and_repeats(spark, tm
     assert (tmp_path / "compacted" / "batch=5").exists()
     assert rows_of(reopened.read()) == [(2, "f"), (2, "f"), (3, "d")]
     assert rows_of(reopened.read(before=5)) == [(1, "e"), (3, "d")]
+    assert rows_of(reopened.look_up(rows((1, None), (2, None)), before=5)) == [(1, "e")]
     assert reopened.has_reached(6) and not reopened.has_reached(8)
 
 
@@ -98,7 +99,8 @@ def test_listings_keep_empty_hidden_and_oddly_named_files(spark, tmp_path):
     (tmp_path / "sub" / "deeper").mkdir(parents=True)
     for name in [*names, "sub/deeper/inner"]:
         (tmp_path / name).write_text("x" if name == "a" else "")
-    files = scan_file_manifest(spark, tmp_path.as_uri(), readers=3).where("NOT is_dir").select("file_name", "size_bytes")
+    entries = scan_file_manifest(spark, tmp_path.as_uri(), readers=3)
+    files = entries.where("NOT is_dir").select("file_name", "size_bytes")
     assert rows_of(files) == sorted((name, int(name == "a")) for name in names)
     tree = scan_file_tree(spark, str(tmp_path), readers=1).select("file_path")
     assert rows_of(tree) == sorted(zip([*names, "sub/deeper/inner"]))

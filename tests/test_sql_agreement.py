@@ -23,7 +23,7 @@ from strainloom.plans.protocols import steps as protocol_steps
 from strainloom.plans.quality import codes, integrity, text
 from strainloom.plans.quality import sql as quality_sql
 from strainloom.plans.quality import steps as text_steps
-from strainloom.plans.reports import estimates, summaries
+from strainloom.plans.reports import summaries
 from strainloom.plans.reports import sql as reports_sql
 from strainloom.plans.xrefs import audit, groups, links
 from strainloom.plans.xrefs import sql as xrefs_sql
@@ -49,6 +49,7 @@ STATEMENTS = {
     groups.peer_member_positions: xrefs_sql.OWNER_LIST_POSITIONS,
     groups.peer_pairs: xrefs_sql.PEER_PAIRS,
     audit.stored_xref_audit: xrefs_sql.STORED_LINK_VERDICTS,
+    audit.xref_rebuild_dry_run: xrefs_sql.PENDING_LINK_CHANGES,
     reconcile.genotype_files: protocols_sql.STRAIN_PROTOCOLS,
     reconcile.genotype_file_audit: protocols_sql.ENTRY_OUTCOMES,
     reconcile.genotype_file_dry_run: protocols_sql.PENDING_FILE_CHANGES,
@@ -84,6 +85,9 @@ STATEMENTS = {
     genotypes.frequent_allele_sets: network_sql.FREQUENT_ALLELE_SETS,
     duplicates.similar_strain_names: curation_sql.SIMILAR_NAMES,
     feed_steps.stored_strains: feed_sql.STORED_STRAINS,
+    feed_steps.broken_lines: feed_sql.BROKEN_LINES,
+    examples.snapshot_day: feed_sql.FEED_SNAPSHOT,
+    protocol_steps.saved_strains: protocols_sql.SAVED_STRAINS,
     feed_steps.source_fields: feed_sql.SOURCE_FIELDS,
     feed_steps.publishable_strains: feed_sql.PUBLISHABLE_STRAINS,
     link_steps.linkable_strains: xrefs_sql.LINKABLE_STRAINS,
@@ -91,6 +95,8 @@ STATEMENTS = {
     link_steps.linking_alleles: xrefs_sql.LINKING_ALLELES,
     feed_steps.orderable_forms: feed_sql.ORDERABLE_FORMS,
     protocol_steps.protocol_entries: protocols_sql.PROTOCOL_ENTRIES,
+    feed_steps.corrected_fields: feed_sql.CORRECTED_FEED,
+    examples.expired_snapshots_on_day: feed_sql.EXPIRED_SNAPSHOTS,
     feed_steps.complete_chains: feed_sql.COMPLETE_CHAINS,
     feed_steps.held_forms: feed_sql.HELD_FORMS,
     feed_steps.published_states: feed_sql.PUBLISHED_STATES,
