@@ -1,4 +1,4 @@
-"""Column expressions built from Spark's own functions. Each takes columns or column names."""
+"""Column expressions built from Spark's own functions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,8 +81,9 @@ def _is_tidy(text: ColumnOrName) -> Column:
     return F.rlike(text, F.lit(pattern))
 
 
-def clean_text(text: ColumnOrName) -> Column:
-    """Apply all cleaning steps once, in the order that the registry feed depends on.
+@cache
+def clean_text(text: str) -> Column:
+    """Apply all cleaning steps to the named column, once and in the order that the registry feed depends on.
 
     Most values are tidy, and for those plain replacement does the same in a third of the time.
     """

@@ -15,7 +15,10 @@ from strainloom.sources.workspace import scratch_path
 
 
 def strain_documents(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write one JSON line per publishable strain, with its alleles and forms, and return them as read back."""
+    """Write one JSON line per publishable strain, with its alleles and forms, and return them as read back.
+
+    Repeated links are removed before the lists are gathered, so a list holds only what its document shows.
+    """
     catalog = open_catalog(spark, source)
     catalog.require(*FEED_TABLES)
     strains = strain_fields(catalog["strains"])

@@ -63,7 +63,10 @@ def peers_at(place: Column) -> Column:
 
 
 def united_peers(members: DataFrame, max_bytes: int) -> DataFrame:
-    """For each id, the sorted array `peers` of the other whole ids on all lists that hold it."""
+    """For each id, the sorted array `peers` of the other whole ids on all lists that hold it.
+
+    Only distinct, byte-limited lists are gathered, and every id in them ends up in that id's one output value.
+    """
     distinct = members.where("public_id <> ''").select("group_id", "public_id").distinct()
     heads = list_heads(distinct, ["group_id"], "public_id", max_bytes).where("fitting_count > 1")
     listed = heads.selectExpr("slice(head, 1, fitting_count) AS ids").withColumn("public_id", F.explode("ids"))

@@ -23,8 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A rebuilt link list can reach 100 kB, so the default batch of 4,096 rows is too large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Jobs add no session artifacts. Without a class loader per session, generated code is compiled once and reused.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative and batchwise jobs repeat more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

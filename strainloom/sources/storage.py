@@ -11,6 +11,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +28,9 @@ class Storage:
         return location.getFileSystem(self._settings), location
 
     def uri(self, path: str) -> str:
-        """The path in absolute form, with its scheme."""
+        """The path as an absolute URI."""
         system, location = self._locate(path)
-        return system.makeQualified(location).toUri().toString()
+        return urlsplit(system.makeQualified(location).toUri().toString()).geturl()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at the path."""

@@ -21,16 +21,19 @@ def _comparable(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
 
 
-def refuse_overwriting(target: str, *inputs: DataFrame) -> None:
-    """Raise `ValueError` if the target is a file of an input table or a folder that holds one."""
-    folder = _comparable(Storage(inputs[0].sparkSession).uri(target))
-    if any(_comparable(file).startswith(folder) for rows in inputs for file in rows.inputFiles()):
-        raise ValueError(f"target {target} would overwrite the input")
+def refuse_overwriting(target: str, rows: DataFrame) -> None:
+    """Raise `ValueError` if the target is a file that the rows are read from, or a folder that holds one."""
+    storage = Storage(rows.sparkSession)
+    if storage.exists(target):
+        folder = _comparable(storage.uri(target))
+        if any(_comparable(file).startswith(folder) for file in rows.inputFiles()):
+            raise ValueError(f"target {target} would overwrite the input")
 
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at `path` once the new one is complete, and return it as read back."""
     spark = rows.sparkSession
+    refuse_overwriting(path, rows)
     with Storage(spark).staged(path) as staging:
         rows.write.format(file_format).save(staging)
     return spark.read.format(file_format).schema(rows.schema).option("mode", "FAILFAST").load(path)

@@ -2,7 +2,6 @@
 
 import os
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +11,7 @@ from strainloom import open_catalog
 from strainloom.sources.batches import KeyedTable
 from strainloom.sources.folders import scan_file_manifest, scan_file_tree
 from strainloom.sources.schemas import SchemaError
+from strainloom.sources.storage import Storage
 from strainloom.sources.tables import SnapshotTable, VersionedTable, write_table
 from strainloom.sources.text_files import read_lines, sort_lines, write_lines
 from strainloom.sources.workspace import materialize, scratch_scope, shared_folder
@@ -112,14 +112,12 @@ def test_an_empty_folder_has_no_entries_and_a_missing_one_is_an_error(spark, tmp
         scan_file_manifest(spark, str(tmp_path / "missing"))
 
 
-@pytest.mark.alone
 def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    outside = materialize(spark.range(3))
-    before = set(shared.iterdir())
+    storage, outside = Storage(spark), materialize(spark.range(3))
     with scratch_scope(spark):
-        assert str(shared) in materialize(spark.range(3)).inputFiles()[0]
-    assert set(shared.iterdir()) == before
+        file = materialize(spark.range(3)).inputFiles()[0]
+        assert storage.uri(file).startswith(storage.uri(shared_folder(spark)))
+    assert not storage.exists(file)
     assert outside.count() == 3
 
 
