@@ -49,5 +49,4 @@ def list_items(id_list: ColumnOrName) -> Column:
 
 def leave_one_out(items: ColumnOrName, position: ColumnOrName) -> Column:
     """The array without the item at a 1-based position. Equal items elsewhere stay."""
-    position = as_column(position)
-    return F.concat(F.slice(items, 1, position - 1), F.slice(items, position + 1, F.array_size(items)))
+    return F.filter(items, lambda _, index: index != as_column(position) - 1)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom import rules
-from strainloom.functions.text import ascii_upper, clean_text, strip_prefix
+from strainloom.functions.text import ascii_upper, clean_text
 from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.joins import join_skewed
-from strainloom.plans.selections import carried_alleles
+from strainloom.plans.selections import carried_alleles, cleaned
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.schemas import CATALOG_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 from strainloom.sources.tables import write_table
@@ -77,21 +79,21 @@ def identifier_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     catalog = open_catalog(spark, source)
     catalog.require("strains", "alleles", "genes")
     rows = union_all(
-        catalog[table].select(
+        cleaned(catalog, table).select(
             F.lit(entity).alias("entity"),
-            strip_prefix(strip_prefix(ascii_upper(clean_text(column)), prefix), "0").alias("identifier"),
+            F.regexp_replace(ascii_upper(column), rf"\A(?:{re.escape(prefix)})*+0*", "").alias("identifier"),
             F.col(PRIMARY_KEYS[table]).alias("key"),
-            clean_text(label).alias("label"),
+            F.col(label).alias("label"),
         )
         for entity, (table, column, prefix, label) in IDENTIFIERS.items()
     )
     identifiers = rows.groupBy("entity", "identifier").agg(
-        F.count("*").alias("row_count"),
+        F.count_if(F.col("identifier") != "").alias("row_count"),
         F.min("key").alias("first_id"),
         F.max("key").alias("last_id"),
         F.count_distinct(F.nullif("label", F.lit(""))).alias("label_count"),
     )
-    return identifiers.where("row_count > 1 AND identifier <> ''")
+    return identifiers.where("row_count > 1")
 
 
 def suggest_allele_links(spark: SparkSession, source: Source) -> DataFrame:
