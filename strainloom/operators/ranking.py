@@ -11,6 +11,9 @@ from strainloom.sources.workspace import materialize, materialize_all
 
 NEIGHBOURS_PER_ROW = 1_024
 
+# Iterations in one plan share the shuffles of the static tables; much longer plans are slow to optimize.
+ITERATIONS_PER_PLAN = 4
+
 
 def _adjacency(edges: DataFrame, node: str, size: str, neighbour: str) -> DataFrame:
     """Each node's `neighbours` in arrays of bounded length, so that an iteration joins nodes, not edges."""
@@ -18,32 +21,43 @@ def _adjacency(edges: DataFrame, node: str, size: str, neighbour: str) -> DataFr
     return edges.groupBy(node, size, chunk).agg(F.collect_list(neighbour).alias("neighbours")).drop("chunk")
 
 
-def rank_members(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The `score` of each `member` that shares a group, from stored, distinct memberships.
+def _routes(memberships: DataFrame) -> list[DataFrame]:
+    """The groups that each member pays a portion into, and the members that each pool pays its `rate` to.
 
-    A member divides its score equally among its shared groups, and each portion equally among that group's
-    other members, so the scores add up to 1. Portions are pooled per group, and each member hands back the
-    `own_share` of its score that the pools would return to it.
+    Each group is a pool. That would return part of their own portion to its members, so each member also pays
+    into a private pool, whose negative rate cancels exactly this part.
     """
     shared = materialize(in_shared_groups(memberships))
     members = shared.groupBy("member").agg(
-        F.count("*").alias("group_count"), F.expr("avg(1 / (group_size - 1))").alias("own_share")
+        F.count("*").alias("group_count"), F.expr("-sum(1 / (group_size - 1))").alias("rate")
     )
-    members, groups_of, members_of = materialize_all(
-        members,
-        _adjacency(join_skewed(shared, members, "member"), "member", "group_count", "group"),
-        _adjacency(shared, "group", "group_size", "member"),
+    payers = _adjacency(join_skewed(shared, members, "member"), "member", "group_count", "group")
+    group_pools = _adjacency(shared, "group", "group_size", "member").selectExpr(
+        "group AS pool", "false AS is_private", "neighbours", "1 / (group_size - 1) AS rate"
     )
+    private_pools = members.selectExpr("member AS pool", "true AS is_private", "array(member) AS neighbours", "rate")
+    return materialize_all(payers, group_pools.unionByName(private_pools))
+
+
+def rank_members(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The `score` of each `member` that shares a group, from stored, distinct memberships with integer keys.
+
+    A member divides its score equally among its shared groups, and each portion equally among that group's
+    other members, so the scores add up to 1.
+    """
+    payers, payees = _routes(memberships)
+    members = payees.where("is_private").selectExpr("pool AS member")
     uniform = 1 / max(members.count(), 1)
-    scores = members.select("member", "own_share", F.lit(uniform).alias("score"))
-    pooled, own_share = F.sum("portion").alias("pooled"), F.sum("own_share").alias("own_share")
-    score = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
-    for _ in range(iterations):
-        senders = join_skewed(groups_of, scores, "member")
-        pools = senders.selectExpr("explode(neighbours) AS group", "score / group_count AS portion").groupBy("group")
-        received = join_skewed(members_of, pools.agg(pooled), "group").selectExpr(
-            "explode(neighbours) AS member", "0D AS own_share", "pooled / (group_size - 1) AS amount"
+    scores = members.withColumn("score", F.lit(uniform))
+    pool, pooled = ["pool", "is_private"], F.sum("portion").alias("pooled")
+    score = ((1 - damping) * uniform + damping * F.expr("sum(rate * pooled)")).alias("score")
+    for iteration in range(1, iterations + 1):
+        paid_in = join_skewed(payers, scores, "member").selectExpr(
+            "posexplode(array_prepend(neighbours, member)) AS (place, pool)", "score / group_count AS portion"
         )
-        handed_back = scores.selectExpr("member", "own_share", "-own_share * score AS amount")
-        scores = materialize(received.unionByName(handed_back).groupBy("member").agg(own_share, score))
-    return scores.drop("own_share")
+        pools = paid_in.selectExpr("*", "place = 0 AS is_private").groupBy(*pool).agg(pooled)
+        paid_out = join_skewed(payees, pools, pool).selectExpr("explode(neighbours) AS member", "rate", "pooled")
+        scores = paid_out.groupBy("member").agg(score)
+        if iteration % ITERATIONS_PER_PLAN == 0 and iteration < iterations:
+            scores = materialize(scores)
+    return scores

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -86,6 +84,4 @@ def written_bytes(path: str | Path) -> bytes:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan as text. After a `collect`, it shows what adaptive execution chose."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()

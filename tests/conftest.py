@@ -1,7 +1,7 @@
 """Fixtures that all tests share, and running the independent tests side by side.
 
 A Spark job on a few rows mostly waits for planning, on one core. Tests therefore share the session from a
-few threads, unless they use a fixture that changes global state or are marked `alone`. Those run first.
+few threads, unless they use a fixture that changes global state. Those run first.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ STATEFUL_FIXTURES = {"configure", "monkeypatch", "capsys"}
 
 
 def is_independent(item: pytest.Item) -> bool:
-    is_stateful = STATEFUL_FIXTURES.intersection(item.fixturenames) or item.get_closest_marker("alone")
-    return item.path.parent == Path(__file__).parent and not is_stateful
+    return item.path.parent == Path(__file__).parent and STATEFUL_FIXTURES.isdisjoint(item.fixturenames)
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:

@@ -60,7 +60,6 @@ def test_joining_a_hot_key_to_its_own_aggregate_is_split(spark, configure, key):
     assert "skew=true" in physical_plan(result)
 
 
-@pytest.mark.alone
 def test_top_rows_are_limited_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
     assert rows_of(top) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]

@@ -2,7 +2,7 @@
 
 import os
 from datetime import date
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,7 +121,12 @@ def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master):
+        return Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("yarn"))
+    local = session("local[4]")
+    shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()

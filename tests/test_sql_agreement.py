@@ -28,7 +28,7 @@ from strainloom.plans.reports import sql as reports_sql
 from strainloom.plans.xrefs import audit, groups, links
 from strainloom.plans.xrefs import sql as xrefs_sql
 from strainloom.plans.xrefs import steps as link_steps
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 STATEMENTS = {
     records.strain_feed: feed_sql.STRAIN_FEED,
@@ -157,5 +157,6 @@ CASES = [
 
 @pytest.mark.parametrize(("job", "catalog"), CASES)
 def test_job_agrees_with_sql(spark, folders, job, catalog):
-    row_count = assert_matches_sql(job(spark, folders[catalog]), STATEMENTS[job], folders[catalog])
-    assert row_count > 0 or catalog == "empty"
+    result = job(spark, folders[catalog])
+    assert assert_matches_sql(result, STATEMENTS[job], folders[catalog]) > 0 or catalog == "empty"
+    assert not any(step in physical_plan(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
