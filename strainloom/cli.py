@@ -204,7 +204,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = build_session()
     with scratch_scope(spark):
         result = _run(spark, options)
         if options.result:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -65,6 +65,14 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     return connection.sql("SELECT count(*) FROM actual").fetchall()[0][0]
 
 
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session of its own with some settings changed, which other tests do not see."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of a few rows, passed through Arrow so that no Python worker has to start."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

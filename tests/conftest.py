@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import inspect
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from strainloom.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from tests.catalogs import WORKED_EXAMPLE, awkward_tables, write_catalog
 
 TESTS_AT_ONCE = 7
-STATEFUL_FIXTURES = {"configure", "monkeypatch", "capsys"}
+STATEFUL_FIXTURES = {"monkeypatch", "capsys"}
 
 
 def is_independent(item: pytest.Item) -> bool:
@@ -80,23 +80,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change session settings for one test."""
-    original = {}
-
-    def change(name: str, value: object) -> None:
-        original.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in original.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="session")
 def small_sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -1,8 +1,11 @@
-"""Loading and repairing old exports. The broken lines are made up for the tests."""
+"""Loading, repairing and expiring old exports. The broken lines are made up for the tests."""
 
+import os
 from datetime import date
 from itertools import groupby
 
+from strainloom.functions.times import midnight
+from strainloom.plans.archive.retention import expired_exports
 from strainloom.plans.archive.snapshots import latest_snapshot, load_feed_archive, repair_broken_records
 from tests.catalogs import awkward_tables, write_catalog
 from tests.comparison import rows_of, written_bytes
@@ -42,3 +45,14 @@ def test_repair_equals_reading_each_export_line_by_line(spark, awkward):
                 piece = []
     assert any(piece[-1] for piece in expected)
     assert rows_of(repair_broken_records(spark, awkward)) == expected
+
+
+def test_retention_counts_whole_days_on_a_real_folder_and_deletes_nothing(spark, empty, tmp_path):
+    as_of = midnight(date(2024, 7, 1))
+    ages = {"a/em_due": 91 * 86_400, "a/em_almost": 91 * 86_400 - 1, "em_old/log": 200 * 86_400}
+    for name, seconds in ages.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+        os.utime(tmp_path / name, (0, as_of.timestamp() - seconds))
+    assert rows_of(expired_exports(spark, empty, as_of, folder=str(tmp_path))) == [("a/em_due", "em_due", 91, 0)]
+    assert all((tmp_path / name).exists() for name in ages)

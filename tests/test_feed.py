@@ -13,7 +13,7 @@ from strainloom.plans.feed.records import feed_records, strain_feed
 from strainloom.plans.feed.validation import feed_validation
 from strainloom.sources.schemas import SchemaError
 from tests.catalogs import WORKED_EXAMPLE, write_catalog
-from tests.comparison import physical_plan, rows_of, written_bytes
+from tests.comparison import configured, physical_plan, rows_of, written_bytes
 
 DAY = date(2024, 7, 1)
 
@@ -92,8 +92,8 @@ def test_valid_and_quarantined_records_add_up_to_the_feed(spark, example, tmp_pa
     assert rows_of(quarantine) == [(2, 21, ["bad_accession"]), (5, 23, several), (5, 24, several)]
 
 
-def test_the_feed_stays_in_the_jvm_and_reads_only_what_it_needs(spark, configure, example):
-    configure("spark.sql.maxMetadataStringLength", 1_000)
+def test_the_feed_stays_in_the_jvm_and_reads_only_what_it_needs(spark, example):
+    spark = configured(spark, {"spark.sql.maxMetadataStringLength": 1_000})
     plan = physical_plan(strain_feed(spark, example))
     assert "In(str_access, [P,p])" in plan
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "owner_xref", "SinglePartition"))

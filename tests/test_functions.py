@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strainloom.functions import codes, files, lines, links, text, times, visibility
 from tests.catalogs import DIRTY_TEXTS, NEW_YEAR
-from tests.comparison import evaluate, frame
+from tests.comparison import configured, evaluate, frame
 
 
 def check(spark, function, cases):
@@ -118,8 +118,8 @@ def test_a_null_field_keeps_its_place_in_the_line(spark):
     check(spark, lambda value: lines.format_feed_line([value, F.lit("x")]), {None: "\tx", " a": " a\tx"})
 
 
-def test_times_are_floored_in_utc_whatever_the_session_zone(spark, configure):
-    configure("spark.sql.session.timeZone", "Pacific/Auckland")
+def test_times_are_floored_in_utc_whatever_the_session_zone(spark):
+    spark = configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"})
     offsets = [timedelta(microseconds=-1), timedelta(days=91, microseconds=-1), timedelta(days=91)]
     instants = frame(spark, "at timestamp", [(NEW_YEAR + offset,) for offset in offsets])
     result = instants.select(times.elapsed(F.lit(NEW_YEAR), "at", times.DAY), times.utc_day("at")).collect()

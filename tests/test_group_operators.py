@@ -11,12 +11,12 @@ from strainloom.operators.frames import top_per_group
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.ordered import MIN_BLOCK_ROWS_SETTING, Nearest, OrderedGroups, Sum
 from strainloom.operators.updates import last_write_wins, update_by_key
-from tests.comparison import frame, in_order, physical_plan, rows_of
+from tests.comparison import configured, frame, in_order, physical_plan, rows_of
 
 
 @pytest.mark.parametrize("block_rows", [10, 100_000])
-def test_scans_equal_a_loop_over_each_sorted_group(spark, configure, block_rows):
-    configure(MIN_BLOCK_ROWS_SETTING, block_rows)
+def test_scans_equal_a_loop_over_each_sorted_group(spark, block_rows):
+    spark = configured(spark, {MIN_BLOCK_ROWS_SETTING: block_rows})
     chance = random.Random(2)
     keys = chance.choices(["hot", "warm", None, *map(str, range(40))], [60, 10, 5, *[1] * 40], k=1_500)
     tiers, mostly_null = [None, "a", "b"], [3, *[None] * 80]
@@ -37,9 +37,8 @@ def test_scans_equal_a_loop_over_each_sorted_group(spark, configure, block_rows)
     assert rows_of(scanned) == in_order(expected)
 
 
-def test_one_huge_group_is_scanned_by_many_tasks(spark, configure):
-    configure(MIN_BLOCK_ROWS_SETTING, 100)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_one_huge_group_is_scanned_by_many_tasks(spark):
+    spark = configured(spark, {MIN_BLOCK_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
     table = spark.range(40_000).withColumn("key", F.expr("id div 40000"))
     scanned = OrderedGroups(table, ["key"], ["id"]).scan(table, before=Sum(F.lit(1)))
     per_task = scanned.where("before = id").groupBy(F.spark_partition_id()).count().collect()
@@ -48,12 +47,15 @@ def test_one_huge_group_is_scanned_by_many_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("key", ["IF(id % 3 = 0, 0, id)", "string(IF(id % 3 = 0, 0, id))"])
-def test_joining_a_hot_key_to_its_own_aggregate_is_split(spark, configure, key):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.shuffle.partitions", 32)
-    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+def test_joining_a_hot_key_to_its_own_aggregate_is_split(spark, key):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    spark = configured(spark, settings)
     rows = spark.range(30_000, numPartitions=8).selectExpr("xxhash64(id) AS payload", f"{key} AS key")
     result = join_skewed(rows, rows.groupBy("key").count(), "key").groupBy("key", "count").agg(F.max("payload"))
     assert len(result.collect()) == 20_001

@@ -18,6 +18,7 @@ from strainloom.plans.protocols.sql import MATCHED_STRAINS
 from strainloom.plans.xrefs.sql import ALLELE_LINKS, OWNER_LINKS
 from strainloom.sources.database import Database
 from strainloom.sources.schemas import CATALOG_TABLES
+from tests.catalogs import change, write_rows
 from tests.comparison import assert_matches_sql, frame, rows_of
 
 
@@ -100,6 +101,16 @@ def test_the_command_line_chains_jobs_through_saved_versions(spark, example, tmp
     assert spark.read.parquet(result).isEmpty()
 
 
+def test_the_command_line_runs_a_stream_against_a_database(spark, example, tmp_path):
+    write_rows(tmp_path / "inbox" / "strain_changes" / "0.parquet", "strain_changes", [change(7, 3, 1, status=None)])
+    (tmp_path / "jdbc.json").write_text('{"fetchsize": "5"}')
+    paths = [f"--{name}={tmp_path / name}" for name in ("inbox", "store", "result")]
+    source = database_of(spark, example, ["strains"]).url
+    cli.main(["stream-strain-upserts", "--source", source, "--jdbc-properties", str(tmp_path / "jdbc.json"), *paths])
+    deleted = spark.read.parquet(str(tmp_path / "result")).where("is_deleted").select("id_str", "last_change_id")
+    assert rows_of(deleted) == [(3, 7)]
+
+
 def test_the_command_line_reads_typed_options():
     parser = cli.build_parser()
     options = parser.parse_args(["backfill-feed-snapshots", "--source", "a", "--store", "b", "--dates", "2024-02-01"])

@@ -15,7 +15,7 @@ from strainloom.sources.storage import Storage
 from strainloom.sources.tables import SnapshotTable, VersionedTable, write_table
 from strainloom.sources.text_files import read_lines, sort_lines, write_lines
 from strainloom.sources.workspace import materialize, scratch_scope, shared_folder
-from tests.comparison import frame, rows_of, written_bytes
+from tests.comparison import configured, frame, rows_of, written_bytes
 
 
 def failing(spark):
@@ -63,9 +63,12 @@ def test_a_snapshot_replaces_its_own_date_only_even_when_empty(spark, tmp_path):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_lines_round_trip_in_order_across_pieces_and_splits(spark, configure, tmp_path, single_file):
-    configure("spark.sql.files.maxPartitionBytes", 700)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_lines_round_trip_in_order_across_pieces_and_splits(spark, tmp_path, single_file):
+    settings = {
+        "spark.sql.files.maxPartitionBytes": 700,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    spark = configured(spark, settings)
     texts = [["", f' "é{number}" \r', f"a\t{number}\nb\n"][number % 3] for number in range(900)]
     rows = frame(spark, "place long, line_text string", enumerate(texts)).repartition(5)
     write_lines(sort_lines(rows, ["place"], single_file), str(tmp_path / "out.dat"), single_file)
