@@ -24,18 +24,25 @@ STATEFUL_FIXTURES = {"monkeypatch", "capsys"}
 
 
 def is_independent(item: pytest.Item) -> bool:
-    return item.path.parent == Path(__file__).parent and STATEFUL_FIXTURES.isdisjoint(item.fixturenames)
+    return item.path.is_relative_to(Path(__file__).parent) and STATEFUL_FIXTURES.isdisjoint(item.fixturenames)
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    items.sort(key=is_independent)
+    items.sort(key=lambda item: (is_independent(item), item.path.parent))
     for item in filter(is_independent, items):
-        item.fixturenames.append("started_tests")
+        item.fixturenames.append("outcome")
 
 
 @pytest.fixture(scope="session")
-def started_tests(request: pytest.FixtureRequest, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    """Start all selected independent tests."""
+def started_tests() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(TESTS_AT_ONCE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request: pytest.FixtureRequest, started_tests, tmp_path_factory) -> Future:
+    """The run of this test. The first independent test of a folder starts all that are selected there."""
 
     def argument(item: pytest.Item, name: str) -> object:
         parameters = item.callspec.params if hasattr(item, "callspec") else {}
@@ -43,12 +50,12 @@ def started_tests(request: pytest.FixtureRequest, tmp_path_factory) -> Iterator[
             return parameters[name]
         return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
 
-    pool, started = ThreadPoolExecutor(TESTS_AT_ONCE), {}
+    pool, started = started_tests
     for item in filter(is_independent, request.session.items):
-        arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
-        started[item.nodeid] = pool.submit(item.function, **arguments)
-    yield started
-    pool.shutdown(cancel_futures=True)
+        if item.path.parent == request.path.parent and item.nodeid not in started:
+            arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+            started[item.nodeid] = pool.submit(item.function, **arguments)
+    return started[request.node.nodeid]
 
 
 @pytest.hookimpl(tryfirst=True)
@@ -56,10 +63,16 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     """Report the outcome of a test that was started early, instead of calling it again."""
     if not is_independent(pyfuncitem):
         return None
-    pyfuncitem.funcargs["started_tests"][pyfuncitem.nodeid].result()
+    pyfuncitem.funcargs["outcome"].result()
     return True
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
@@ -82,12 +95,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
