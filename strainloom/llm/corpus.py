@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.llm.arrays import offsets_of
+from strainloom.sources.workspace import materialize
 
 Model = TypeVar("Model")
 
 BLOCK_BYTES = 2 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokenizer_file(name: str) -> str:
@@ -36,6 +38,18 @@ def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder, where they outlive any executor, and free the shuffles that made them."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        if before != "true":
+            settings.set(SHUFFLE_CLEANUP, before)
+
+
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size with the code of its class. A task calls the result to get a copy."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))

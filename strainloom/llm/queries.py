@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from strainloom.llm import quality
 from strainloom.llm.bpe import encode_texts, load_byte_bpe
 from strainloom.llm.corpus import tokenizer_file
+from strainloom.llm.decontamination import find_contamination
 from strainloom.llm.language_id import identify_languages, learn_languages
+from strainloom.llm.language_model import score_documents
+from strainloom.llm.near_duplicates import near_duplicates
+from strainloom.llm.privacy import PATTERNS, find_personal_data
+from strainloom.llm.repeats import remove_repeats
 from strainloom.llm.token_counts import count_tokens, load_prefix_counter
 from strainloom.llm.url_filter import ALLOW, BLOCK, build_url_index, judge_urls
 
@@ -35,6 +40,17 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl policy allows each page, and by which rule. Pages that no rule fits are allowed."""
     rules = spark.range(1).select(F.explode(F.lit([list(rule) for rule in URL_RULES])).alias("rule"))
@@ -42,6 +58,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), index)
 
 
+def attention_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under models that learned from four fifths of the documents."""
+    vocabulary = load_byte_bpe(tokenizer_file(BYTE_VOCABULARY))
+    return score_documents(read_table(spark, folder), vocabulary, held_out=in_fold(1, 5))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
     report = (quality.N_WORDS, quality.WORD_CHARS, quality.N_SYMBOLS, quality.N_DUP_LINES, quality.N_REPEAT_WORDS)
@@ -53,6 +75,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document leaks items of the benchmark, and which."""
+    return find_contamination(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and how much of it fits into one context."""
     counter = load_prefix_counter(tokenizer_file(PIECE_VOCABULARY))
@@ -66,6 +93,28 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates(read_table(spark, folder))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How many entities of each kind every document holds, and all spans to mask as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return find_personal_data(read_table(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(joined(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
+
+
 def with_digests(encoded: DataFrame) -> DataFrame:
     """Encoded and decoded documents with the SHA-256 of the ids and of the decoded text, and without that text."""
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
