@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strainloom.functions.visibility import DEFAULT_POLICY, Policy
 from strainloom.plans.archive import history as export_history
 from strainloom.plans.archive import retention, snapshots
 from strainloom.plans.changes import backfill, incremental, merge
@@ -129,9 +130,20 @@ def _instant(value: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _limit(value: str) -> int | None:
+    """A number, or "none" for no limit."""
+    return None if value == "none" else int(value)
+
+
+def _policy(path: str) -> Policy:
+    """The default policy with the fields of a JSON file changed."""
+    return Policy(**json.loads(Path(path).read_text()))
+
+
 # How a parameter is read from the command line, by its annotation. Any other is a plain text.
 OPTION_FORMS = {
     "int": {"type": int},
+    "int | None": {"type": _limit, "metavar": "N|none"},
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -143,14 +155,24 @@ OPTION_FORMS = {
 }
 
 
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for parameter in inspect.signature(function).parameters.values():
+        if parameter.annotation == "LinkOptions":
+            _add_options(command, links.LinkOptions)
+        elif parameter.annotation not in ("SparkSession", "Policy"):
+            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            form = OPTION_FORMS.get(parameter.annotation, {})
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **form, **presence)
+
+
 def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     command.set_defaults(job=job)
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        form = OPTION_FORMS.get(parameter.annotation, {})
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **form, **presence)
+    _add_options(command, job)
+    command.add_argument(
+        "--policy", type=_policy, default=DEFAULT_POLICY, metavar="FILE", help="JSON with other access and status codes"
+    )
     command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="read a table elsewhere")
     command.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with the user, password and so on")
     command.add_argument("--result", metavar="PATH", help="save the returned rows as Parquet instead of showing a few")
@@ -182,13 +204,23 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     return catalog.replacing(**{table: scan_table(spark, path, table) for table, path in elsewhere})
 
 
+def _call(function: Callable, spark: SparkSession, options: argparse.Namespace):
+    """Call a job, or a class of settings, with the options that `_add_options` offers for it."""
+    built = {
+        "SparkSession": lambda: spark,
+        "Source": lambda: _catalog(spark, options).under(options.policy),
+        "Database": lambda: _database(spark, options.database, options),
+        "LinkOptions": lambda: _call(links.LinkOptions, spark, options),
+    }
+    arguments = {
+        name: built[parameter.annotation]() if parameter.annotation in built else getattr(options, name)
+        for name, parameter in inspect.signature(function).parameters.items()
+    }
+    return function(**arguments)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    arguments = {name: getattr(options, name) for name in list(inspect.signature(options.job).parameters)[1:]}
-    if "source" in arguments:
-        arguments["source"] = _catalog(spark, options)
-    if "database" in arguments:
-        arguments["database"] = _database(spark, options.database, options)
-    outcome = options.job(spark, **arguments)
+    outcome = _call(options.job, spark, options)
     if not isinstance(outcome, StreamJob):
         return outcome
     if options.every:

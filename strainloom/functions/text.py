@@ -161,8 +161,3 @@ def cut_to_bytes(text: ColumnOrName, max_bytes: int) -> Column:
     last_is_cut = F.octet_length(F.left(text, characters_begun)) > max_bytes
     cut = F.left(text, characters_begun - last_is_cut.cast("int"))
     return F.when(F.octet_length(text) <= max_bytes, text).otherwise(cut)
-
-
-def character_ngrams(text: ColumnOrName, size: int) -> Column:
-    """Every run of `size` consecutive code points, in order and without padding."""
-    return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1)

@@ -23,6 +23,7 @@ class Policy:
     arriving_status: Sequence[str] = rules.ARRIVING_STATUS
     unlisted_status: Sequence[str] = rules.UNLISTED_STATUS
     early_release_phrases: Sequence[str] = rules.EARLY_RELEASE_PHRASES
+    background_allele: str = rules.BACKGROUND_ALLELE
     case_sensitive: bool = False
 
 

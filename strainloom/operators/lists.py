@@ -15,6 +15,7 @@ from strainloom.operators.frames import total
 from strainloom.operators.ordered import OrderedGroups, Sum
 from strainloom.session import shuffle_partitions
 
+LARGEST_VALUE = 2**31
 MERGE_FAN_IN = 256
 MEMBERS_PER_TILE = 128
 TOTALS = ("member_count", "value_count", "listed")
@@ -60,7 +61,7 @@ def _thin_out(members: DataFrame, part: Sequence[str], value: str, max_bytes: in
     return members.withColumns(columns).where("is_kept")
 
 
-def list_heads(members: DataFrame, keys: Sequence[str], value: str, max_bytes: int) -> DataFrame:
+def list_heads(members: DataFrame, keys: Sequence[str], value: str, max_bytes: int | None) -> DataFrame:
     """One row per group, with the beginning of its list and exact figures about the whole of it.
 
     `head` holds the `fitting_count` values that end within `max_bytes` and the first one that does not.
@@ -68,8 +69,10 @@ def list_heads(members: DataFrame, keys: Sequence[str], value: str, max_bytes: i
     the uncut list.
 
     Groups are salted, since a value beyond the limit among some members is beyond it among all. What is left
-    of the salted parts is merged a bounded number at a time, and collected only in the last merge.
+    of the salted parts is merged a bounded number at a time, and collected only in the last merge. Without a
+    limit a group is one value, which Spark bounds at 2 GB; `group_concat` has no such bound.
     """
+    max_bytes = LARGEST_VALUE if max_bytes is None else max_bytes
     salts = shuffle_partitions(members.sparkSession)
     own_totals = (F.lit(1), F.isnotnull(value).cast("int"), listed_bytes(value))
     # The partition number spreads even a group that repeats a single value.
@@ -90,11 +93,11 @@ def list_heads(members: DataFrame, keys: Sequence[str], value: str, max_bytes: i
     return groups.withColumn("fitting_count", fitting).withColumn("head", F.expr("slice(head, 1, fitting_count + 1)"))
 
 
-def capped_group_concat(members: DataFrame, keys: Sequence[str], value: str, max_bytes: int) -> DataFrame:
-    """`list_heads` plus `id_list`: the list cut to `max_bytes`, even inside a value; null without values."""
+def capped_group_concat(members: DataFrame, keys: Sequence[str], value: str, max_bytes: int | None) -> DataFrame:
+    """`list_heads` plus `id_list`: the list, cut to any `max_bytes` even inside a value; null without values."""
     text = F.when(F.col("value_count") > 0, F.array_join("head", ","))
     lists = list_heads(members, keys, value, max_bytes).withColumn("id_list", text)
-    return lists.withColumn("id_list", cut_to_bytes("id_list", max_bytes))
+    return lists if max_bytes is None else lists.withColumn("id_list", cut_to_bytes("id_list", max_bytes))
 
 
 def group_concat(members: DataFrame, keys: Sequence[str], value: str, tie_break: str, piece_bytes: int) -> DataFrame:

@@ -22,11 +22,12 @@ def reset_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(rows.schema[name].dataType) for name in columns})
 
 
-def update_by_key(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def update_by_key(rows: DataFrame, updates: DataFrame, key: str, hot_keys: bool = False) -> DataFrame:
     """Give every row the values of the update with its key, nulls included.
 
     `updates` has one row per key and the columns to set. No row is added or removed, a null key matches
-    nothing, and a column that the table lacks is added as null on the rows without an update.
+    nothing, and a column that the table lacks is added as null on the rows without an update. With
+    `hot_keys`, many rows may share a key, and the join is given shuffles of its own that Spark can split.
     """
     columns = [name for name in updates.columns if name != key]
     packed = updates.where(F.col(key).isNotNull()).select(key, F.struct(*columns).alias("_update"))
@@ -35,4 +36,5 @@ def update_by_key(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
         name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name) if name in rows.columns else None)
         for name in columns
     }
-    return join_skewed(rows, packed, key, "left").withColumns(values).drop("_update")
+    joined = join_skewed(rows, packed, key, "left") if hot_keys else rows.join(packed, key, "left")
+    return joined.withColumns(values).select(*(f"`{name}`" for name in dict.fromkeys([*rows.columns, *columns])))

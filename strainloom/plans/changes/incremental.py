@@ -6,135 +6,203 @@ and a batch that was interrupted before it is redone from the state that it firs
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.functions.links import list_items
-from strainloom.functions.nulls import change_effect
+from strainloom.functions.nulls import change_effect, holds
 from strainloom.functions.text import byte_length
 from strainloom.functions.times import utc_day
 from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.plans.changes.log import LiveStrains
 from strainloom.plans.feed.records import FEED_TABLES, PreparedFeed
-from strainloom.plans.xrefs.groups import owned_members
-from strainloom.plans.xrefs.links import LinkOptions, attach_links, deciding_places, ranked_lists
+from strainloom.plans.selections import join_owners
+from strainloom.plans.xrefs.groups import owned_strains, shared_lists
+from strainloom.plans.xrefs.links import LinkOptions, attach_links
 from strainloom.rules import FEED_COLUMNS
-from strainloom.sources.batches import KeyedTable
+from strainloom.session import in_parallel
+from strainloom.sources.batches import History, KeyedTable, Keys
 from strainloom.sources.catalog import Catalog, Source, open_catalog
-from strainloom.sources.workspace import materialize, scratch_path
+from strainloom.sources.workspace import materialize, scratch_path, scratch_scope
+
+
+class _Store(ABC):
+    """A result that follows the change log. It remembers each change that it has taken in, whenever that arrived."""
+
+    def __init__(self, catalog: Catalog, root: str, result: KeyedTable):
+        self._catalog, self._result = catalog, result
+        self._applied = History(catalog.spark, f"{root}/applied", "change_id long", "change_id")
+        self._strains = LiveStrains(catalog.spark, f"{root}/strains")
+        self._strains.seed(catalog["strains"])
+
+    def pending(self, log: DataFrame) -> DataFrame:
+        """The changes of a log that no finished batch has held, as a stored table."""
+        return materialize(log.join(self._applied.read(before=self._result.next_batch()), "change_id", "left_anti"))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Take in the next batch. Changes that are repeated, or older than what is stored, have no effect."""
+        batch, spark = self._result.next_batch(), self._catalog.spark
+        steps = (
+            lambda: self._strains.apply(batch, changes),
+            lambda: self._applied.append(batch, changes.select("change_id").distinct()),
+        )
+        with scratch_scope(spark):
+            changed, _ = in_parallel(spark, lambda step: step(), steps)
+            self._refresh(batch, changed)
 
+    @abstractmethod
+    def _refresh(self, batch: int, changed: DataFrame) -> None:
+        """Bring the result in line with the versions that have taken effect."""
 
-class IncrementalFeed:
+
+class IncrementalFeed(_Store):
     """A stored feed in which a batch of changes replaces the records of the changed strains only."""
 
     def __init__(self, catalog: Catalog, root: str):
         strains, *_ = catalog.require(*FEED_TABLES)
-        self._prepared = PreparedFeed(catalog, f"{root}/prepared")
-        self._strains = LiveStrains(catalog.spark, f"{root}/strains")
-        self._strains.seed(strains)
         self.records = KeyedTable(catalog.spark, f"{root}/records", ["id_str"])
-        self.records.seed(self._prepared.records(strains))
+        super().__init__(catalog, root, self.records)
+        self._prepared = PreparedFeed(catalog, f"{root}/prepared")
+        if not self.records.is_seeded():
+            self.records.seed(self._prepared.records(strains))
 
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Take in a batch, unless that or a later one is finished. Batch numbers rise and may have gaps."""
-        if not self.records.has_reached(batch):
-            changed = self._strains.apply(batch, changes)
-            self.records.upsert(batch, self._prepared.records(changed), removed=changed)
+    def _refresh(self, batch: int, changed: DataFrame) -> None:
+        self.records.upsert(batch, self._prepared.records(changed), removed=changed)
 
     def difference(self) -> DataFrame:
         """The records whose number of copies differs from the first feed, with `copies_delta`."""
         strains, current = self.records.changed()
-        first = join_skewed(self.records.initial(), strains, "id_str", "left_semi")
+        first = join_skewed(self.records.initial, strains, "id_str", "left_semi")
         signed = union_all([current.withColumn("sign", F.lit(1)), first.withColumn("sign", F.lit(-1))])
         return signed.groupBy(*FEED_COLUMNS).agg(F.sum("sign").alias("copies_delta")).where("copies_delta <> 0")
 
 
-def monthly_batches(changes: DataFrame) -> list[tuple[int, DataFrame]]:
-    """The log by UTC month of arrival.
-
-    A batch is numbered by its last arrival, so a month that has grown since the last run counts as new.
-    """
+def monthly_batches(changes: DataFrame) -> Iterator[DataFrame]:
+    """The changes by UTC month of arrival, as ranges of time that a scan can apply."""
     arrival = F.unix_micros("received_at")
     months = changes.groupBy(F.trunc(utc_day("received_at"), "month")).agg(F.min(arrival), F.max(arrival))
-    batches = []
-    for _, first, last in sorted(months.collect()):
-        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
-        batches.append((last, changes.where(F.col("received_at").between(*bounds))))
-    return batches
+    for _, *bounds in sorted(months.collect()):
+        yield changes.where(F.col("received_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in bounds)))
 
 
 def incremental_feed_refresh(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Bring a stored feed up to date with the log, month by month, and return the net difference to send."""
     catalog = open_catalog(spark, source)
-    changes, *_ = catalog.require("strain_changes", *FEED_TABLES)
+    log, *_ = catalog.require("strain_changes", *FEED_TABLES)
     feed = IncrementalFeed(catalog, store or scratch_path(spark, "incremental-feed"))
-    for batch, rows in monthly_batches(changes):
-        feed.apply(batch, rows)
+    for changes in monthly_batches(feed.pending(log)):
+        feed.apply(changes)
     return feed.difference()
 
 
-class IncrementalOwnerLinks:
-    """Stored owner links in which a batch of changes rewrites only the values that it alters."""
+def _differing(new: DataFrame, old: DataFrame) -> DataFrame:
+    """A stored table of the distinct rows that only one side has, with `sign` 1 if they are new and -1 if old."""
+    signed = union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
+    return materialize(signed.groupBy(*new.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
+
+
+def _patch(table: KeyedTable, batch: int, new: DataFrame, old: DataFrame) -> DataFrame:
+    """Exchange old rows of a table for new ones, writing only those that are `_differing`, and return these."""
+    differing = _differing(new, old)
+    table.upsert(batch, differing.where("sign > 0").drop("sign"), removed=differing.where("sign < 0"))
+    return differing
+
+
+def _holders(strains: DataFrame) -> DataFrame:
+    return strains.select("public_id", "id_str").dropna()
+
+
+def _listings(lists: DataFrame) -> DataFrame:
+    return lists.select(F.explode(F.array_distinct(list_items("id_list"))).alias("public_id"), "group_id")
 
-    def __init__(self, catalog: Catalog, root: str):
-        strains, self._people = catalog.require("strains", "people")
-        self._options = LinkOptions()
-        self._strains = LiveStrains(catalog.spark, f"{root}/strains")
-        self._lists = KeyedTable(catalog.spark, f"{root}/lists", ["group_id"])
-        self.links = KeyedTable(catalog.spark, f"{root}/links", ["id_str"])
-        if not self.links.is_seeded():
-            self._strains.seed(strains)
-            self._lists.seed(self._lists_of(strains, self._people))
-            first = self._linked(strains.select("id_str", "public_id"), self._lists.initial())
-            self.links.seed(first.selectExpr("id_str", "owner_xref", "sha256", "string(NULL) AS previous_sha256"))
-
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Take in a batch, unless that or a later one is finished. Batch numbers rise and may have gaps."""
-        if self.links.has_reached(batch):
-            return
-        changed = self._strains.apply(batch, changes)
-        strains = self._strains.current()
-        altered_ids = self._refresh_lists(batch, strains, changed)
-        on_altered_lists = join_skewed(strains, altered_ids, "public_id", "left_semi")
-        affected = union_all(
-            rows.select("id_str", "public_id") for rows in (on_altered_lists, changed.where("NOT is_deleted"))
-        )
-        stored = self.links.read(before=batch).selectExpr("id_str", "sha256 AS previous_sha256", "true AS is_stored")
-        relinked = self._linked(affected.distinct().join(stored, "id_str", "left"), self._lists.read())
-        updates = relinked.where("is_stored IS NULL OR sha256 IS DISTINCT FROM previous_sha256")
-        self.links.upsert(batch, updates, removed=changed.where("is_deleted"))
 
-    def _lists_of(self, strains: DataFrame, people: DataFrame) -> DataFrame:
-        members = owned_members(strains, people, self._options.excluded_owners)
-        return ranked_lists(members, self._options.max_bytes)
+class IncrementalOwnerLinks(_Store):
+    """Stored owner links in which a batch of changes reads and rewrites only what it affects.
+
+    The store keeps each step from a change to the links in key order: the `members` of every owner, their `lists`,
+    the `listings` of every id on those, and the `holders` of every id.
+    """
+
+    def __init__(self, catalog: Catalog, root: str, options: LinkOptions = LinkOptions()):
+        if options.corrected:
+            raise ValueError("only the established links can be refreshed incrementally")
+        strains, people = catalog.require("strains", "people")
+        spark, self._options = catalog.spark, options
+        self.links = KeyedTable(spark, f"{root}/links", ["id_str"])
+        super().__init__(catalog, root, self.links)
+        self._members = KeyedTable(spark, f"{root}/members", ["group_id", "id_str"])
+        self._lists = KeyedTable(spark, f"{root}/lists", ["group_id"])
+        self._listings = KeyedTable(spark, f"{root}/listings", ["public_id", "group_id"])
+        self._holders = KeyedTable(spark, f"{root}/holders", ["public_id", "id_str"])
+        if not self.links.is_seeded():
+            self._holders.seed(_holders(strains))
+            self._members.seed(self._members_among(strains, people))
+            self._lists.seed(self._lists_of(self._members.initial))
+            self._listings.seed(_listings(self._lists.initial))
+            first = self._linked(strains.select("id_str", "public_id"), self._lists.initial).drop("public_id")
+            self.links.seed(first.withColumn("previous_sha256", F.expr("string(NULL)")), is_sorted=True)
+
+    def _members_among(self, strains: DataFrame, people: DataFrame) -> DataFrame:
+        owned = owned_strains(strains, self._catalog.policy, self._options.excluded_owners)
+        return join_owners(owned, people).withColumnRenamed("per_id_per", "group_id")
+
+    def _lists_of(self, members: DataFrame) -> DataFrame:
+        """The ranked lists. One that is cut after its first id also has the `cut_id`, beyond which nothing matters."""
+        cut_id = "IF(fitting_count > 0, get(head, fitting_count), NULL) AS cut_id"
+        lists = shared_lists(members, self._options.max_bytes)
+        return lists.selectExpr("group_id", "get(head, 0) AS first_id", "id_list", cut_id)
 
     def _linked(self, strains: DataFrame, lists: DataFrame) -> DataFrame:
         """Render the links. Their digest is stored too, so that later batches need not read the text."""
-        linked = attach_links(strains, {"owner_xref": deciding_places(lists)}, self._options)
+        linked = attach_links(strains, {"owner_xref": lists}, self._options, lambda rows: rows.sort("id_str"))
         return linked.withColumn("sha256", F.sha2("owner_xref", 256))
 
-    def _refresh_lists(self, batch: int, strains: DataFrame, changed: DataFrame) -> DataFrame:
-        """Rebuild the lists of the changed strains' old and new owners; return the ids on those that differ."""
-        owners = changed.selectExpr("explode(array(per_id_per, before.per_id_per)) AS id_per").distinct()
-        old = self._lists.read(before=batch).join(owners.toDF("group_id"), "group_id", "left_semi")
-        new = self._lists_of(strains, self._people.join(owners, "id_per", "left_semi"))
-        signed = union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
-        altered = materialize(signed.groupBy(*new.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
-        self._lists.upsert(batch, altered.where("sign > 0").drop("sign"), removed=altered.where("sign < 0"))
-        return altered.select(F.explode(list_items("id_list")).alias("public_id")).distinct()
+    def _refresh_lists(self, batch: int, new: DataFrame, old: DataFrame) -> DataFrame:
+        """Rebuild the lists that strains enter or leave before the cut, and return the lists that differ."""
+        owners = union_all([new, old]).selectExpr("per_id_per AS id_per")
+        people = Keys(owners, "id_per").pick(self._catalog["people"])
+        moves = _patch(self._members, batch, self._members_among(new, people), self._members_among(old, people))
+        touched = materialize(self._lists.read(Keys(moves, "group_id"), before=batch))
+        moves = join_skewed(moves, touched.select("group_id", "cut_id"), "group_id", "left")
+        stale = Keys(materialize(moves.where(~holds(F.col("public_id") > F.col("cut_id")))), "group_id")
+        lists = _patch(self._lists, batch, self._lists_of(self._members.read(stale)), stale.pick(touched))
+        _patch(self._listings, batch, _listings(lists.where("sign > 0")), _listings(lists.where("sign < 0")))
+        return lists
+
+    def _refresh(self, batch: int, changed: DataFrame) -> None:
+        new, old = changed.where("NOT is_deleted"), changed.select("id_str", "before.*")
+        steps = (
+            lambda: self._refresh_lists(batch, new, old),
+            lambda: _patch(self._holders, batch, _holders(new), _holders(old)),
+        )
+        altered, _ = in_parallel(self._catalog.spark, lambda step: step(), steps)
+        peers = self._holders.read(Keys(_listings(altered), "public_id"))
+        affected = materialize(peers.unionByName(new.select("public_id", "id_str")).distinct())
+
+        listed = materialize(self._listings.read(Keys(affected, "public_id")))
+        lists = materialize(self._lists.read(Keys(listed, "group_id")))
+        stored = self.links.read(Keys(affected, "id_str"))
+        stored = stored.selectExpr("id_str", "sha256 AS previous_sha256", "true AS is_stored")
+        relinked = self._linked(affected.join(stored, "id_str", "left"), lists)
+        updates = relinked.where("is_stored IS NULL OR sha256 IS DISTINCT FROM previous_sha256")
+        self.links.upsert(batch, updates, removed=changed.where("is_deleted"))
 
 
-def incremental_owner_xrefs(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
+def incremental_owner_xrefs(
+    spark: SparkSession, source: Source, store: str | None = None, links: LinkOptions = LinkOptions()
+) -> DataFrame:
     """Bring stored owner links up to date with the log, and return the updates that this run made."""
     catalog = open_catalog(spark, source)
-    changes, *_ = catalog.require("strain_changes", "strains", "people")
-    owner_links = IncrementalOwnerLinks(catalog, store or scratch_path(spark, "incremental-links"))
-    finished = owner_links.links.last_batch()
-    last_arrival = changes.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    if last_arrival is not None:
-        owner_links.apply(last_arrival, changes)
-    _, updates = owner_links.links.changed(after=finished)
+    log, *_ = catalog.require("strain_changes", "strains", "people")
+    owner_links = IncrementalOwnerLinks(catalog, store or scratch_path(spark, "incremental-links"), links)
+    batch, changes = owner_links.links.next_batch(), owner_links.pending(log)
+    if not changes.isEmpty():
+        owner_links.apply(changes)
+    _, updates = owner_links.links.changed(since=batch)
     return updates.where("sha256 IS DISTINCT FROM previous_sha256").select(
         "id_str",
         change_effect("previous_sha256", "sha256").alias("effect"),

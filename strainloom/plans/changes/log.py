@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.operators.updates import last_write_wins
-from strainloom.sources.batches import KeyedTable
+from strainloom.sources.batches import KeyedTable, Keys
 from strainloom.sources.schemas import STRAIN_VALUES
 
 # The order in which changes take effect, whenever they arrive.
@@ -49,13 +49,9 @@ class LiveStrains:
 
     def apply(self, batch: int, changes: DataFrame) -> DataFrame:
         """Take in a batch and return the versions that took effect, each with the values `before` it."""
-        stored = self._table.look_up(changes, before=batch).select(
+        stored = self._table.read(Keys(changes, "id_str"), before=batch).select(
             "id_str", F.struct(*CHANGE_ORDER).alias("stored_order"), F.struct(*STRAIN_VALUES).alias("before")
         )
         is_newer = F.isnull("stored_order") | (F.struct(*CHANGE_ORDER) > F.col("stored_order"))
         accepted = latest_versions(changes).join(stored, "id_str", "left").where(is_newer)
         return self._table.upsert(batch, accepted.drop("stored_order"))
-
-    def current(self) -> DataFrame:
-        """The strains that exist now."""
-        return self._table.read().where("NOT is_deleted").select("id_str", *STRAIN_VALUES)

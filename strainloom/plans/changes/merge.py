@@ -9,25 +9,25 @@ from strainloom.functions.nulls import holds
 from strainloom.operators.updates import last_write_wins, update_by_key
 from strainloom.plans.changes.log import CHANGE_ORDER, is_deletion, latest_versions
 from strainloom.sources.catalog import Source, open_catalog
-from strainloom.sources.schemas import DERIVED_VALUES, STRAIN_VALUES
+from strainloom.sources.schemas import STRAIN_VALUES
 from strainloom.sources.tables import write_updated_table
 from strainloom.sources.workspace import materialize, scratch_path
 
 
 def merge_changes(strains: DataFrame, changes: DataFrame) -> DataFrame:
-    """All columns of `strains` after the changes, plus `last_change_id`. Derived columns keep their values."""
-    latest = latest_versions(changes).select(
-        "id_str", "is_deleted", F.col("change_id").alias("last_change_id"), F.struct(*STRAIN_VALUES).alias("changed")
-    )
-    values = [F.expr(f"IF(changed IS NULL, {name}, changed.{name})").alias(name) for name in STRAIN_VALUES]
-    merged = strains.join(latest, "id_str", "full").where(~holds("is_deleted"))
-    return merged.select("id_str", *values, *DERIVED_VALUES, "last_change_id")
+    """All columns of `strains` after the changes, plus `last_change_id`. Those that the log lacks keep their values."""
+    latest = latest_versions(changes).select("id_str", F.struct("*").alias("_new"))
+    values = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in STRAIN_VALUES}
+    merged = strains.join(latest, "id_str", "full").where(~holds("_new.is_deleted"))
+    return merged.withColumns(values | {"last_change_id": F.col("_new.change_id")}).drop("_new")
 
 
 def merge_strain_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Insert, update and delete strains as the log says, and save the table as a new version."""
-    merged = merge_changes(*open_catalog(spark, source).require("strains", "strain_changes"))
-    return write_updated_table(merged, target or scratch_path(spark, "strains")).drop("owner_xref", "mutation_xref")
+    catalog = open_catalog(spark, source)
+    merged = merge_changes(catalog.whole("strains"), catalog["strain_changes"])
+    saved = write_updated_table(merged, target or scratch_path(spark, "strains"))
+    return saved.select("id_str", *STRAIN_VALUES, "genotype_file", "last_change_id")
 
 
 def status_corrections(changes: DataFrame) -> DataFrame:
@@ -38,10 +38,13 @@ def status_corrections(changes: DataFrame) -> DataFrame:
 
 def update_status_by_public_id(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Correct statuses by published id, without adding or removing strains, and save a new version."""
-    strains, changes = open_catalog(spark, source).require("strains", "strain_changes")
+    catalog = open_catalog(spark, source)
+    strains, changes = catalog.require("strains", "strain_changes")
     corrections = materialize(status_corrections(changes))
-    updated = update_by_key(strains.withColumn("stored_status", F.col("str_status")), corrections, "public_id")
-    write_updated_table(updated.select(strains.columns), target or scratch_path(spark, "strains"))
+    whole = update_by_key(catalog.whole("strains"), corrections.drop("change_id"), "public_id", hot_keys=True)
+    write_updated_table(whole, target or scratch_path(spark, "strains"))
+    stored = strains.withColumn("stored_status", F.col("str_status"))
+    updated = update_by_key(stored, corrections, "public_id", hot_keys=True)
     return updated.selectExpr(
         "id_str", "public_id", "str_status", "change_id", "str_status IS DISTINCT FROM stored_status AS is_changed"
     )

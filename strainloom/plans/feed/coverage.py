@@ -28,17 +28,18 @@ def _strains_with_link_counts(catalog: Catalog) -> DataFrame:
 
 def feed_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """For every strain, the first condition of the feed that it fails, or `listed`."""
+    catalog = open_catalog(spark, source)
     reason = (
-        F.when(~holds(has_public_access()), "access")
-        .when(~holds(is_archived() | is_arriving()), "status")
-        .when(~holds(is_publishable()), "name")
+        F.when(~holds(has_public_access(catalog.policy)), "access")
+        .when(~holds(is_archived(catalog.policy) | is_arriving(catalog.policy)), "status")
+        .when(~holds(is_publishable(catalog.policy)), "name")
         .when(F.col("link_count") == 0, "no_link")
         .when(F.col("mutation_count") == 0, "no_mutation")
         .when(F.col("allele_count") == 0, "no_allele")
         .when(F.col("complete_count") == 0, "no_gene")
         .otherwise("listed")
     )
-    strains = _strains_with_link_counts(open_catalog(spark, source))
+    strains = _strains_with_link_counts(catalog)
     return strains.select("id_str", reason.alias("reason"), "link_count", "complete_count")
 
 
@@ -52,7 +53,7 @@ def registry_withdrawals(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("archived_records"))
         .where("strain_id <> ''")
     )
-    is_public = holds(is_publishable())
+    is_public = holds(is_publishable(catalog.policy))
     current = (
         _strains_with_link_counts(catalog)
         .groupBy(clean_text("public_id").alias("strain_id"))

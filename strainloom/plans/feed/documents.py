@@ -21,7 +21,7 @@ def strain_documents(spark: SparkSession, source: Source, target: str | None = N
     """
     catalog = open_catalog(spark, source)
     catalog.require(*FEED_TABLES)
-    strains = strain_fields(catalog["strains"])
+    strains = strain_fields(catalog["strains"], catalog.policy)
 
     genes = cleaned(catalog, "genes").selectExpr("id_gene AS gen_id_gene", "symbol AS gene_symbol", "chromosome")
     alleles = cleaned(catalog, "alleles").join(genes, "gen_id_gene", "left").fillna("")

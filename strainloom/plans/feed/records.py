@@ -15,13 +15,13 @@ from strainloom.functions.codes import (
     recode_mutation_type,
 )
 from strainloom.functions.text import clean_text, flatten_separators, has_separator
+from strainloom.functions.visibility import Policy
 from strainloom.operators.joins import join_skewed
 from strainloom.plans.feed.availability import attach_state, strain_states
 from strainloom.plans.selections import filter_publishable, join_catalog, mutation_chains, mutation_links
 from strainloom.rules import FEED_COLUMNS
+from strainloom.sources.batches import Keys, stored_once
 from strainloom.sources.catalog import Catalog, Source, open_catalog
-from strainloom.sources.storage import Storage
-from strainloom.sources.tables import write_table
 
 CHAIN_TABLES = ("mutations_strains", "mutations", "alleles", "genes")
 AVAILABILITY_TABLES = ("availabilities_strains", "cv_availabilities")
@@ -32,9 +32,9 @@ FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_COLUMNS)
 SOURCE_KEYS = ("public_id", "id_str", "mut_id")
 
 
-def strain_fields(strains: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def strain_fields(strains: DataFrame, policy: Policy, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned fields of the publishable strains. The uncleaned `public_id` stays, as the sort key."""
-    return filter_publishable(strains).select(
+    return filter_publishable(strains, policy).select(
         "id_str",
         "public_id",
         *keep,
@@ -71,7 +71,7 @@ def _on_one_line(records: DataFrame) -> DataFrame:
 
 def records_of(catalog: Catalog, strains: DataFrame, corrected: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The records of any strain rows, after their `SOURCE_KEYS` and the strain columns to `keep`."""
-    with_state = attach_state(strain_fields(strains, keep), strain_states(catalog, corrected))
+    with_state = attach_state(strain_fields(strains, catalog.policy, keep), strain_states(catalog, corrected))
     records = combine_fields(catalog, with_state, corrected)
     if corrected:
         records = _on_one_line(records.withColumn("strain_type", default_unknown("strain_type")))
@@ -87,21 +87,22 @@ def feed_records(catalog: Catalog, corrected: bool = False) -> DataFrame:
 class PreparedFeed:
     """All of the feed that does not come from `strains`, joined and cleaned once and saved at `path`.
 
-    The records of a batch of strains then take one join, in which a small batch leaves the saved table unshuffled.
+    It is kept in order of strain, so the records of a small batch take one join with a few pages of it.
     """
 
     def __init__(self, catalog: Catalog, path: str):
-        if Storage(catalog.spark).exists(path):
-            self._links = catalog.spark.read.parquet(path)
-        else:
+        def prepare() -> DataFrame:
             catalog.require(*CHAIN_TABLES, *AVAILABILITY_TABLES)
             links = join_skewed(mutation_links(catalog), strain_states(catalog), "id_str", "left")
             links = links.select("id_str", "mut_id", default_state("state").alias("state"))
-            self._links = write_table(join_skewed(links, mutation_fields(catalog), "mut_id"), path)
+            return join_skewed(links, mutation_fields(catalog), "mut_id").sort("id_str", "mut_id")
+
+        self._links, self._policy = stored_once(catalog.spark, path, prepare), catalog.policy
 
     def records(self, strains: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The same as `records_of`."""
-        records = _settle_strain_type(join_skewed(self._links, strain_fields(strains, keep), "id_str"))
+        """The same as `records_of`, for stored strain rows."""
+        links = Keys(strains, "id_str").narrow(self._links)
+        records = _settle_strain_type(join_skewed(links, strain_fields(strains, self._policy, keep), "id_str"))
         return records.select(*SOURCE_KEYS, *keep, *FEED_COLUMNS)
 
 

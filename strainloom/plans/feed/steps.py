@@ -13,6 +13,7 @@ from strainloom.plans.feed.availability import attach_state, strain_states
 from strainloom.plans.feed.export import write_feed
 from strainloom.plans.feed.records import SOURCE_KEYS, combine_fields, feed_records, project_feed, strain_fields
 from strainloom.sources.catalog import Source, open_catalog
+from strainloom.sources.text_files import read_lines
 from strainloom.sources.workspace import scratch_path
 
 
@@ -23,7 +24,8 @@ def stored_strains(spark: SparkSession, source: Source) -> DataFrame:
 
 def publishable_strains(spark: SparkSession, source: Source) -> DataFrame:
     """The strains that may go to the registry, with the values that decide it."""
-    strains = selections.filter_publishable(stored_strains(spark, source))
+    catalog = open_catalog(spark, source)
+    strains = selections.filter_publishable(catalog["strains"], catalog.policy)
     return strains.select("id_str", "public_id", "name", "str_access", "str_status")
 
 
@@ -38,7 +40,8 @@ def complete_chains(spark: SparkSession, source: Source) -> DataFrame:
 def source_fields(spark: SparkSession, source: Source) -> DataFrame:
     """The thirteen stored values behind each feed record, before any cleaning."""
     catalog = open_catalog(spark, source)
-    strains = selections.filter_publishable(catalog["strains"]).select("id_str", "public_id", "name", "str_type")
+    strains = selections.filter_publishable(catalog["strains"], catalog.policy)
+    strains = strains.select("id_str", "public_id", "name", "str_type")
     records = selections.join_catalog(strains, selections.mutation_links(catalog), selections.mutation_chains(catalog))
     return records.drop("mut_id", "id_allel", "id_gene")
 
@@ -67,7 +70,7 @@ def recorded_states(spark: SparkSession, source: Source) -> DataFrame:
 def published_states(spark: SparkSession, source: Source) -> DataFrame:
     """The state that each publishable strain's records carry."""
     catalog = open_catalog(spark, source)
-    strains = attach_state(strain_fields(catalog["strains"]), strain_states(catalog))
+    strains = attach_state(strain_fields(catalog["strains"], catalog.policy), strain_states(catalog))
     return strains.select("id_str", "strain_id", "state")
 
 
@@ -80,7 +83,7 @@ def translated_mutations(spark: SparkSession, source: Source) -> DataFrame:
 def record_strain_types(spark: SparkSession, source: Source) -> DataFrame:
     """The strain's own type and the published one on each record. They differ for congenic mutations."""
     catalog = open_catalog(spark, source)
-    strains = strain_fields(catalog["strains"]).withColumn("own_type", F.col("strain_type"))
+    strains = strain_fields(catalog["strains"], catalog.policy).withColumn("own_type", F.col("strain_type"))
     return combine_fields(catalog, strains).select("id_str", "mut_id", "main_type", "own_type", "strain_type")
 
 
@@ -119,4 +122,4 @@ def broken_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Write the feed on trial, and return the lines that a reader of the file could not take for a record."""
     path = scratch_path(spark, "trial-feed")
     write_feed(feed_records(open_catalog(spark, source)), path)
-    return spark.read.text(path, lineSep="\n").toDF("line_text").where(~is_record("line_text"))
+    return read_lines(spark, path).select("line_text").where(~is_record("line_text"))

@@ -14,10 +14,12 @@ from strainloom.plans.feed.publication import FeedStore
 from strainloom.plans.feed.records import feed_records
 from strainloom.plans.protocols.reconcile import match_files
 from strainloom.plans.xrefs.links import LINK_GAPS, LinkOptions, rebuild_links
+from strainloom.session import shuffle_partitions
 from strainloom.sources.catalog import Catalog, Source, open_catalog, scan_table
+from strainloom.sources.folders import require_folder, scan_file_manifest
 from strainloom.sources.schemas import CATALOG_TABLES, DERIVED_VALUES
 from strainloom.sources.storage import Storage
-from strainloom.sources.tables import VersionedTable
+from strainloom.sources.tables import Buckets, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -29,15 +31,29 @@ class NightlyRun:
     that table's path, so a restart skips it and carries on from there.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, root: str, run_date: date):
-        self._spark, self._run_date = spark, run_date
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        root: str,
+        run_date: date,
+        links: LinkOptions = LinkOptions(),
+        protocol_folder: str | None = None,
+        single_file: bool = False,
+        import_archive: bool = False,
+    ):
+        self._spark, self._run_date, self._links = spark, run_date, links
+        self._protocol_folder, self._single_file, self._import_archive = protocol_folder, single_file, import_archive
         self._source = open_catalog(spark, source)
-        self._source.require(*CATALOG_TABLES, "protocol_files", "feed_archive")
+        optional = {"protocol_files": not protocol_folder, "feed_archive": import_archive}
+        self._source.require(*CATALOG_TABLES, *(table for table, is_needed in optional.items() if is_needed))
+        if protocol_folder:
+            require_folder(protocol_folder)
         self._storage = Storage(spark)
         self._records = f"{root}/runs/{run_date.isoformat()}"
         self._strains = VersionedTable(spark, f"{root}/strains")
         self._feeds = FeedStore(spark, f"{root}/feed")
-        self._stages: dict[str, Callable[[Catalog], dict[str, str]]] = {
+        self._stages: dict[str, Callable[[Catalog], dict]] = {
             "links": self._rebuild_links,
             "protocols": self._match_protocols,
             "publication": self._publish,
@@ -68,19 +84,43 @@ class NightlyRun:
         ]
         return union_all(row.unpivot([], row.columns, "measure", "total") for row in counts)
 
-    def _rebuild_links(self, catalog: Catalog) -> dict[str, str]:
-        return {"strains": self._strains.save(rebuild_links(catalog, list(LINK_GAPS), LinkOptions()))}
-
-    def _match_protocols(self, catalog: Catalog) -> dict[str, str]:
-        return {"strains": self._strains.save(match_files(catalog["strains"], catalog["protocol_files"]))}
-
-    def _publish(self, catalog: Catalog) -> dict[str, str]:
-        self._feeds.import_archive(catalog["feed_archive"], before=self._run_date)
-        self._feeds.publish(feed_records(catalog), self._run_date)
+    def _rebuild_links(self, catalog: Catalog) -> dict:
+        """The version is saved in buckets, so that the next stage joins it without shuffling the links' text."""
+        buckets = Buckets(["id_str"], shuffle_partitions(self._spark))
+        rebuilt = rebuild_links(catalog, list(LINK_GAPS), self._links, buckets.arrange)
+        return {"strains": self._strains.save(rebuilt, buckets), "buckets": buckets.count}
+
+    def linked_strains(self) -> DataFrame:
+        """The table that the finished first stage saved, in its buckets."""
+        record = self._storage.read_record(f"{self._records}/links.json")
+        return Buckets(["id_str"], record["buckets"]).read(self._spark, record["strains"])
+
+    def _match_protocols(self, catalog: Catalog) -> dict:
+        folder = self._protocol_folder
+        listing = scan_file_manifest(self._spark, folder) if folder else catalog["protocol_files"]
+        return {"strains": self._strains.save(match_files(self.linked_strains(), listing))}
+
+    def _publish(self, catalog: Catalog) -> dict:
+        if self._import_archive:
+            self._feeds.import_archive(catalog["feed_archive"], before=self._run_date)
+        self._feeds.publish(feed_records(catalog), self._run_date, self._single_file)
         return {"feed": self._feeds.file_path(self._run_date)}
 
 
-def nightly_catalog_run(spark: SparkSession, source: Source, root: str, run_date: date) -> DataFrame:
-    """Run or resume the day's maintenance, and report what it wrote."""
-    nightly = NightlyRun(spark, source, root, run_date)
+def nightly_catalog_run(
+    spark: SparkSession,
+    source: Source,
+    root: str,
+    run_date: date,
+    links: LinkOptions = LinkOptions(),
+    protocol_folder: str | None = None,
+    single_file: bool = False,
+    import_archive: bool = False,
+) -> DataFrame:
+    """Run or resume the day's maintenance, and report what it wrote.
+
+    Protocols come from `protocol_folder` if one is given, and otherwise from the listing table `protocol_files`.
+    With `import_archive`, the earlier exports in `feed_archive` are taken over as snapshots.
+    """
+    nightly = NightlyRun(spark, source, root, run_date, links, protocol_folder, single_file, import_archive)
     return nightly.totals(nightly.run())

@@ -9,7 +9,7 @@ from strainloom import rules
 from strainloom.functions.files import extract_file_key
 from strainloom.functions.nulls import change_effect, holds
 from strainloom.operators.joins import join_skewed
-from strainloom.operators.updates import reset_columns, update_by_key
+from strainloom.operators.updates import last_write_wins, reset_columns, update_by_key
 from strainloom.sources.catalog import Source, open_catalog
 from strainloom.sources.folders import scan_file_manifest
 from strainloom.sources.tables import write_updated_table
@@ -29,7 +29,8 @@ def keyed_protocols(listing: DataFrame, pattern: str = rules.PROTOCOL_NAME) -> D
 
 def chosen_protocols(listing: DataFrame, pattern: str = rules.PROTOCOL_NAME) -> DataFrame:
     """One `genotype_file` per `id_str`. The greatest name wins, so the order of the listing is irrelevant."""
-    return keyed_protocols(listing, pattern).groupBy("id_str").agg(F.max("file_name").alias("genotype_file"))
+    names = keyed_protocols(listing, pattern).selectExpr("id_str", "file_name AS genotype_file")
+    return last_write_wins(names, ["id_str"], ["genotype_file"])
 
 
 def match_files(strains: DataFrame, listing: DataFrame, pattern: str = rules.PROTOCOL_NAME) -> DataFrame:
@@ -57,7 +58,7 @@ def genotype_files(
     """
     catalog = open_catalog(spark, source)
     listing = scan_file_manifest(spark, folder) if folder else catalog["protocol_files"]
-    rebuilt = match_files(catalog["strains"], listing, pattern)
+    rebuilt = match_files(catalog.whole("strains"), listing, pattern)
     saved = write_updated_table(rebuilt, target or scratch_path(spark, "strains"))
     return saved.select("id_str", "public_id", "genotype_file")
 

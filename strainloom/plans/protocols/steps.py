@@ -42,5 +42,6 @@ def topped_up_strains(spark: SparkSession, source: Source) -> DataFrame:
 
 def saved_strains(spark: SparkSession, source: Source) -> DataFrame:
     """All columns of the version that a trial reconciliation saves, to check that nothing else changes."""
-    matched = match_files(*open_catalog(spark, source).require("strains", "protocol_files"))
+    catalog = open_catalog(spark, source)
+    matched = match_files(catalog.whole("strains"), catalog["protocol_files"])
     return write_updated_table(matched, scratch_path(spark, "strains"))

@@ -28,7 +28,8 @@ def approx_chromosome_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct strains, owners and alleles that the feed covers, per chromosome and overall."""
     catalog = open_catalog(spark, source)
     strains, *_ = catalog.require("strains", *CHAIN_TABLES)
-    records = join_catalog(filter_publishable(strains), mutation_links(catalog), mutation_chains(catalog, clean=True))
+    published = filter_publishable(strains, catalog.policy)
+    records = join_catalog(published, mutation_links(catalog), mutation_chains(catalog, clean=True))
     sketches = records.groupBy("chromosome").agg(
         F.count("*").alias("records"),
         *(F.hll_sketch_agg(key, SKETCH_PRECISION).alias(name) for name, key in REACH_COLUMNS.items()),

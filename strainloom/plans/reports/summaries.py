@@ -32,7 +32,7 @@ def feed_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = open_catalog(spark, source)
     strains, *_ = catalog.require("strains", *CHAIN_TABLES)
-    records = combine_fields(catalog, strain_fields(strains))
+    records = combine_fields(catalog, strain_fields(strains, catalog.policy))
     dimensions, entity = list(CUBE_LETTERS), ["is_strain", "id"]
     finest = records.selectExpr(*dimensions, "stack(2, true, id_str, false, id_gene) AS (is_strain, id)")
     cells = finest.groupBy(*dimensions, *entity).count()
@@ -66,9 +66,9 @@ def gene_resource_summary(spark: SparkSession, source: Source) -> DataFrame:
     catalog.require(*FEED_TABLES)
     held = [F.bool_or(F.col("code") == code).alias(name) for code, name in FORM_COUNTS.items()]
     forms = distributable_forms(catalog).groupBy("id_str").agg(*held)
-    strains = catalog["strains"].select("id_str", is_publishable().alias("is_public")).join(forms, "id_str", "left")
+    strains = catalog["strains"].select("id_str", is_publishable(catalog.policy).alias("is_public"))
     carriers = (
-        _gene_carriers(catalog, strains)
+        _gene_carriers(catalog, strains.join(forms, "id_str", "left"))
         .groupBy("id_gene")
         .agg(
             F.count("*").alias("strain_count"),
@@ -85,7 +85,7 @@ def top_genes_per_chromosome(spark: SparkSession, source: Source, limit: int = 1
     """The genes with the most published strains on each chromosome, and their share of the chromosome."""
     catalog = open_catalog(spark, source)
     strains, *_ = catalog.require("strains", *CHAIN_TABLES)
-    carriers = _gene_carriers(catalog, filter_publishable(strains).select("id_str"))
+    carriers = _gene_carriers(catalog, filter_publishable(strains, catalog.policy).select("id_str"))
     counted = carriers.groupBy("id_gene").agg(F.count("*").alias("strain_count")).join(catalog["genes"], "id_gene")
     genes = materialize(
         counted.select(clean_text("chromosome").alias("chromosome"), "id_gene", "symbol", "strain_count")
@@ -112,7 +112,7 @@ def owner_portfolio(spark: SparkSession, source: Source) -> DataFrame:
     resources = union_all([protocols, forms]).groupBy("id_str").agg(*flags)
     is_public = F.col("is_public")
     counts = (
-        strains.select("id_str", F.col("per_id_per").alias("id_per"), is_publishable().alias("is_public"))
+        strains.select("id_str", F.col("per_id_per").alias("id_per"), is_publishable(catalog.policy).alias("is_public"))
         .join(resources, "id_str", "left")
         .groupBy("id_per")
         .agg(

@@ -44,11 +44,9 @@ def exclude_owners(strains: DataFrame, owners: Sequence[int] = rules.EXCLUDED_OW
     return strains.where(owner.isNotNull() & ~owner.isin(list(owners)))
 
 
-def exclude_allele_form(
-    alleles: DataFrame, symbol: str = rules.BACKGROUND_ALLELE, case_sensitive: bool = False
-) -> DataFrame:
+def exclude_allele_form(alleles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The alleles that have a symbol other than the marker of a genetic background."""
-    return alleles.where(~is_one_of("alls_form", [symbol], case_sensitive))
+    return alleles.where(~is_one_of("alls_form", [policy.background_allele], policy.case_sensitive))
 
 
 def filter_distributable(forms: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ def mutation_chains(catalog: Catalog, clean: bool = False) -> DataFrame:
 
 def join_catalog(strains: DataFrame, links: DataFrame, mutations: DataFrame) -> DataFrame:
     """One row per link, repeats included, with the columns of its strain and of its mutation."""
-    return join_skewed(join_skewed(links, strains, "id_str"), mutations, "mut_id")
+    return join_skewed(links.join(strains, "id_str"), mutations, "mut_id")
 
 
 def join_strain_alleles(catalog: Catalog, strains: DataFrame, alleles: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from strainloom.sources.catalog import Source, open_catalog
 
 def stored_xref_audit(spark: SparkSession, source: Source) -> DataFrame:
     """One row per stored link, saying whether it leads to the strain itself, nowhere, or to a withheld strain."""
-    strains = open_catalog(spark, source)["strains"]
+    catalog = open_catalog(spark, source)
+    strains = catalog["strains"]
     stored = strains.unpivot(["id_str", "public_id"], ["owner_xref", "mutation_xref"], "column_name", "links")
     links = stored.select(
         "id_str", "public_id", "column_name", F.posexplode(link_targets("links")).alias("index", "target_id")
     )
     targets = strains.groupBy(F.col("public_id").alias("target_id")).agg(
-        F.bool_or(holds(is_linkable())).alias("is_linkable")
+        F.bool_or(holds(is_linkable(catalog.policy))).alias("is_linkable")
     )
     verdict = (
         F.when(F.col("target_id") == F.col("public_id"), "self")
@@ -34,9 +35,9 @@ def stored_xref_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def xref_rebuild_dry_run(spark: SparkSession, source: Source) -> DataFrame:
+def xref_rebuild_dry_run(spark: SparkSession, source: Source, links: LinkOptions = LinkOptions()) -> DataFrame:
     """The stored link values that a rebuild would add, clear or replace. Nothing is written."""
-    rebuilt = rebuild_beside_stored(open_catalog(spark, source), LinkOptions())
+    rebuilt = rebuild_beside_stored(open_catalog(spark, source), links)
     columns = [f"struct('{name}' AS column_name, stored_{name} AS old, sha2({name}, 256) AS new)" for name in LINK_GAPS]
     values = rebuilt.select("id_str", F.inline(F.array(*map(F.expr, columns)))).where("old IS DISTINCT FROM new")
     return values.select("id_str", "column_name", change_effect("old", "new").alias("effect"))

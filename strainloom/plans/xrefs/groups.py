@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strainloom import rules
 from strainloom.functions.nulls import holds
 from strainloom.functions.text import byte_length
+from strainloom.functions.visibility import Policy
 from strainloom.operators import lists
 from strainloom.operators.frames import union_all
 from strainloom.operators.ordered import Sum, member_position
@@ -25,21 +26,23 @@ from strainloom.sources.catalog import Catalog, Source, open_catalog
 XREF_TABLES = ("strains", "people", "mutations_strains", "mutations", "alleles")
 
 
-def owned_members(strains: DataFrame, people: DataFrame, excluded_owners: Sequence[int]) -> DataFrame:
-    """The linkable strains of existing owners, as `group_id`, `id_str` and `public_id`."""
-    members = join_owners(exclude_owners(filter_linkable(strains), excluded_owners), people)
-    return members.selectExpr("per_id_per AS group_id", "id_str", "public_id")
+def owned_strains(strains: DataFrame, policy: Policy, excluded_owners: Sequence[int]) -> DataFrame:
+    """The linkable strains that name an owner who is not excluded, as `per_id_per`, `id_str` and `public_id`."""
+    return exclude_owners(filter_linkable(strains, policy), excluded_owners).select("per_id_per", "id_str", "public_id")
 
 
 def owner_members(catalog: Catalog, excluded_owners: Sequence[int] = rules.EXCLUDED_OWNERS) -> DataFrame:
-    """The `owned_members` of a whole catalogue."""
-    return owned_members(*catalog.require("strains", "people"), excluded_owners)
+    """The `owned_strains` of the owners that exist, with the owner as `group_id`."""
+    strains, people = catalog.require("strains", "people")
+    members = join_owners(owned_strains(strains, catalog.policy, excluded_owners), people)
+    return members.withColumnRenamed("per_id_per", "group_id")
 
 
 def allele_members(catalog: Catalog) -> DataFrame:
     """One row per link from a linkable strain to an allele, as `group_id`, `id_str` and `public_id`."""
     strains, alleles, *_ = catalog.require("strains", "alleles", "mutations", "mutations_strains")
-    members = join_strain_alleles(catalog, filter_linkable(strains), exclude_allele_form(alleles))
+    linkable, linking = filter_linkable(strains, catalog.policy), exclude_allele_form(alleles, catalog.policy)
+    members = join_strain_alleles(catalog, linkable, linking)
     return members.selectExpr("id_allel AS group_id", "id_str", "public_id")
 
 
@@ -50,7 +53,7 @@ def all_members(catalog: Catalog) -> DataFrame:
     return union_all(members.withColumn("group_kind", F.lit(kind)) for kind, members in kinds.items())
 
 
-def shared_lists(members: DataFrame, max_bytes: int, keys: Sequence[str] = ("group_id",)) -> DataFrame:
+def shared_lists(members: DataFrame, max_bytes: int | None, keys: Sequence[str] = ("group_id",)) -> DataFrame:
     """The byte-limited id list of every group with several members. Members without an id count."""
     return lists.capped_group_concat(members, keys, "public_id", max_bytes).where("member_count > 1")
 

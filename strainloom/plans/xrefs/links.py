@@ -1,13 +1,13 @@
 """Rebuilding the two HTML link columns of `strains`.
 
-Link text is many times larger than the ids behind it. Only id lists are shuffled; the HTML is rendered in
-the last stage, on its way into the saved table.
+Link text is many times larger than the ids behind it. So ids are ranked without their lists, each list
+is shuffled once, and the HTML is rendered in the last stage, on its way into the saved table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from strainloom.operators.joins import join_skewed, never_broadcast
 from strainloom.operators.lists import list_heads, split_members
 from strainloom.plans.xrefs.groups import XREF_TABLES, allele_members, owner_members, shared_lists
 from strainloom.sources.catalog import Catalog, Source, open_catalog
+from strainloom.sources.schemas import SCHEMAS
 from strainloom.sources.tables import write_updated_table
-from strainloom.sources.workspace import scratch_path
+from strainloom.sources.workspace import materialize_all, scratch_path
 
 # The white space before an anchor's target attribute in each link column, as readers of the table know it.
 LINK_GAPS = {"owner_xref": " ", "mutation_xref": "  "}
@@ -32,11 +33,12 @@ class LinkOptions:
     """Settings of a rebuild.
 
     The established links take a strain's peers from one group only, keep repeats and may end in half an
-    id. `corrected` links unite all its groups, name each peer once and whole, and escape the ids.
+    id. `corrected` links unite all its groups, name each peer once and whole, and escape the ids. A group's
+    id list is cut at `max_bytes`, unless that is None.
     """
 
     address: str = rules.LINK_ADDRESS
-    max_bytes: int = rules.LIST_LIMIT_BYTES
+    max_bytes: int | None = rules.LIST_LIMIT_BYTES
     excluded_owners: Sequence[int] = rules.EXCLUDED_OWNERS
     corrected: bool = False
 
@@ -45,7 +47,7 @@ class LinkOptions:
         return LinkTemplate(self.address, LINK_GAPS[column], escaped=self.corrected)
 
 
-def ranked_lists(members: DataFrame, max_bytes: int) -> DataFrame:
+def ranked_lists(members: DataFrame, max_bytes: int | None) -> DataFrame:
     """Each shared group's `id_list`, and its smallest id `first_id`, which ranks the groups."""
     return shared_lists(members, max_bytes).select("group_id", F.get("head", 0).alias("first_id"), "id_list")
 
@@ -53,8 +55,15 @@ def ranked_lists(members: DataFrame, max_bytes: int) -> DataFrame:
 def deciding_places(lists: DataFrame) -> DataFrame:
     """For each id on any of the `ranked_lists`, its last `place` on the highest-ranking one."""
     order = [F.desc(name) for name in ("first_id", "group_id", "member_pos")]
-    places = top_per_group(split_members(lists), ["member_id"], order, 1)
-    return places.selectExpr("member_id AS public_id", "struct(id_list, member_pos) AS place")
+    places = top_per_group(split_members(lists).drop("id_list"), ["member_id"], order, 1)
+    return places.selectExpr("member_id AS public_id", "struct(group_id, member_pos) AS place")
+
+
+def with_lists(rows: DataFrame, place: str, lists: DataFrame, key: str) -> DataFrame:
+    """Add its `id_list` to each place in a column. Rows without a place are spread over the tasks by their `key`."""
+    group = F.coalesce(F.col(place)["group_id"], F.xxhash64(key))
+    joined = rows.join(lists.selectExpr("group_id AS _group", "id_list AS _list"), group == F.col("_group"), "left")
+    return joined.withColumn(place, F.col(place).withField("id_list", F.col("_list"))).drop("_group", "_list")
 
 
 def peers_at(place: Column) -> Column:
@@ -62,45 +71,59 @@ def peers_at(place: Column) -> Column:
     return leave_one_out(list_items(place["id_list"]), place["member_pos"])
 
 
-def united_peers(members: DataFrame, max_bytes: int) -> DataFrame:
+def united_peers(members: DataFrame, max_bytes: int | None) -> DataFrame:
     """For each id, the sorted array `peers` of the other whole ids on all lists that hold it.
 
-    Only distinct, byte-limited lists are gathered, and every id in them ends up in that id's one output value.
+    Peers are gathered one by one into a set, so an id on many lists never takes more room than its output value.
     """
     distinct = members.where("public_id <> ''").select("group_id", "public_id").distinct()
     heads = list_heads(distinct, ["group_id"], "public_id", max_bytes).where("fitting_count > 1")
     listed = heads.selectExpr("slice(head, 1, fitting_count) AS ids").withColumn("public_id", F.explode("ids"))
-    united = F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids"))))
-    return listed.groupBy("public_id").agg(F.array_remove(united, F.col("public_id")).alias("peers"))
+    pairs = listed.select("public_id", F.explode("ids").alias("peer")).where("peer <> public_id")
+    return pairs.groupBy("public_id").agg(F.sort_array(F.collect_set("peer")).alias("peers"))
 
 
-def attach_links(strains: DataFrame, lookups: dict[str, DataFrame], options: LinkOptions) -> DataFrame:
-    """Overwrite link columns on every strain, given `deciding_places` or `united_peers` for each column.
+def attach_links(
+    strains: DataFrame,
+    groups: dict[str, DataFrame],
+    options: LinkOptions,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Overwrite link columns on every strain, given stored `ranked_lists` or `united_peers` for each column.
 
-    Links belong to a published id, so all strains with that id get them, and all others get null.
+    Links belong to a published id, so all strains with that id get them, and all others get null. `arrange` can
+    sort or partition the rows while they are still small.
     """
     combined = None
-    for column, lookup in lookups.items():
+    for column, lookup in groups.items():
+        lookup = lookup if options.corrected else deciding_places(lookup)
         lookup = never_broadcast(lookup.toDF("public_id", f"_{column}"))
         combined = lookup if combined is None else never_broadcast(combined.join(lookup, "public_id", "full"))
-    rendered = {}
-    for column in lookups:
-        found = F.col(f"_{column}")
-        rendered[column] = concat_peer_links(found if options.corrected else peers_at(found), options.template(column))
-    joined = join_skewed(strains, combined, "public_id", "left")
-    return joined.withColumns(rendered).drop(*(f"_{column}" for column in lookups))
-
-
-def rebuild_links(catalog: Catalog, columns: Sequence[str], options: LinkOptions) -> DataFrame:
+    joined, rendered = join_skewed(strains, combined, "public_id", "left"), {}
+    for column, lists in groups.items():
+        peers = F.col(f"_{column}")
+        if not options.corrected:
+            joined, peers = with_lists(joined, f"_{column}", lists, "id_str"), peers_at(peers)
+        rendered[column] = concat_peer_links(peers, options.template(column))
+    return arrange(joined).withColumns(rendered).drop(*(f"_{column}" for column in groups))
+
+
+def rebuild_links(
+    catalog: Catalog,
+    columns: Sequence[str],
+    options: LinkOptions,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The whole `strains` table with the given link columns rebuilt. Their stored values play no part."""
-    lookups = {}
-    for column in columns:
-        members = owner_members(catalog, options.excluded_owners) if column == "owner_xref" else allele_members(catalog)
-        if options.corrected:
-            lookups[column] = united_peers(members, options.max_bytes)
-        else:
-            lookups[column] = deciding_places(ranked_lists(members, options.max_bytes))
-    return attach_links(catalog["strains"], lookups, options)
+    members = [
+        owner_members(catalog, options.excluded_owners) if column == "owner_xref" else allele_members(catalog)
+        for column in columns
+    ]
+    if options.corrected:
+        groups = [united_peers(rows, options.max_bytes) for rows in members]
+    else:
+        groups = materialize_all(*(ranked_lists(rows, options.max_bytes) for rows in members))
+    return attach_links(catalog.whole("strains"), dict(zip(columns, groups)), options, arrange)
 
 
 def rebuild_beside_stored(catalog: Catalog, options: LinkOptions) -> DataFrame:
@@ -122,41 +145,43 @@ def _with_peer_count(saved: DataFrame, column: str) -> DataFrame:
     return saved.select("id_str", peer_count.alias("peer_count"), column)
 
 
-def owner_xrefs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def owner_xrefs(
+    spark: SparkSession, source: Source, target: str | None = None, links: LinkOptions = LinkOptions()
+) -> DataFrame:
     """Rebuild each strain's links to the other strains of its owner, and save the table as a new version."""
-    saved = _save(open_catalog(spark, source), target, ["owner_xref"], LinkOptions())
+    saved = _save(open_catalog(spark, source), target, ["owner_xref"], links)
     return saved.select("id_str", "public_id", "owner_xref")
 
 
-def mutation_xrefs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def mutation_xrefs(
+    spark: SparkSession, source: Source, target: str | None = None, links: LinkOptions = LinkOptions()
+) -> DataFrame:
     """Rebuild each strain's links to the other carriers of an allele, and save the table as a new version."""
-    saved = _save(open_catalog(spark, source), target, ["mutation_xref"], LinkOptions())
+    saved = _save(open_catalog(spark, source), target, ["mutation_xref"], links)
     return saved.select("id_str", "public_id", "mutation_xref")
 
 
-def owner_xrefs_corrected(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def owner_xrefs_corrected(
+    spark: SparkSession, source: Source, target: str | None = None, links: LinkOptions = LinkOptions()
+) -> DataFrame:
     """Rebuild and save owner links without self-links, repeats, half ids or unescaped markup."""
-    saved = _save(open_catalog(spark, source), target, ["owner_xref"], LinkOptions(corrected=True))
+    saved = _save(open_catalog(spark, source), target, ["owner_xref"], replace(links, corrected=True))
     return _with_peer_count(saved, "owner_xref")
 
 
-def mutation_xrefs_corrected(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def mutation_xrefs_corrected(
+    spark: SparkSession, source: Source, target: str | None = None, links: LinkOptions = LinkOptions()
+) -> DataFrame:
     """Rebuild and save allele links as the union over all of a strain's alleles rather than the last one."""
-    saved = _save(open_catalog(spark, source), target, ["mutation_xref"], LinkOptions(corrected=True))
+    saved = _save(open_catalog(spark, source), target, ["mutation_xref"], replace(links, corrected=True))
     return _with_peer_count(saved, "mutation_xref")
 
 
 def rebuild_strain_xrefs(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    address: str = rules.LINK_ADDRESS,
-    max_bytes: int = rules.LIST_LIMIT_BYTES,
-    excluded_owners: Sequence[int] = rules.EXCLUDED_OWNERS,
-    corrected: bool = False,
+    spark: SparkSession, source: Source, target: str | None = None, links: LinkOptions = LinkOptions()
 ) -> DataFrame:
     """Rebuild both link columns and save them in one version. Digests stand for the long texts in the result."""
     catalog = open_catalog(spark, source)
     catalog.require(*XREF_TABLES)
-    saved = _save(catalog, target, list(LINK_GAPS), LinkOptions(address, max_bytes, excluded_owners, corrected))
+    saved = _save(catalog, target, list(LINK_GAPS), links).select(SCHEMAS["strains"].fieldNames())
     return saved.withColumns({f"{column}_sha256": F.sha2(column, 256) for column in LINK_GAPS}).drop(*LINK_GAPS)

@@ -11,14 +11,15 @@ from strainloom.operators.ordered import member_position, number_rows
 from strainloom.operators.updates import reset_columns
 from strainloom.plans import selections
 from strainloom.plans.xrefs.groups import all_members, allele_members, owner_members
-from strainloom.plans.xrefs.links import LINK_GAPS, deciding_places, peers_at, ranked_lists
+from strainloom.plans.xrefs.links import LINK_GAPS, deciding_places, peers_at, ranked_lists, with_lists
 from strainloom.sources.catalog import Source, open_catalog
 from strainloom.sources.workspace import materialize
 
 
 def linkable_strains(spark: SparkSession, source: Source) -> DataFrame:
     """The strains that may be linked to, with the values that decide it."""
-    strains = selections.filter_linkable(open_catalog(spark, source)["strains"])
+    catalog = open_catalog(spark, source)
+    strains = selections.filter_linkable(catalog["strains"], catalog.policy)
     return strains.select("id_str", "public_id", "str_access", "str_status")
 
 
@@ -35,7 +36,8 @@ def strains_of_known_owners(spark: SparkSession, source: Source) -> DataFrame:
 
 def linking_alleles(spark: SparkSession, source: Source) -> DataFrame:
     """The alleles that give rise to links."""
-    return selections.exclude_allele_form(open_catalog(spark, source)["alleles"]).select("id_allel", "alls_form")
+    catalog = open_catalog(spark, source)
+    return selections.exclude_allele_form(catalog["alleles"], catalog.policy).select("id_allel", "alls_form")
 
 
 def allele_links(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +82,8 @@ def allele_list_items(spark: SparkSession, source: Source) -> DataFrame:
 
 def owner_peers(spark: SparkSession, source: Source) -> DataFrame:
     """For each published id on an owner's list, the array of ids that it links to."""
-    places = deciding_places(ranked_lists(owner_members(open_catalog(spark, source)), rules.LIST_LIMIT_BYTES))
+    ranked = materialize(ranked_lists(owner_members(open_catalog(spark, source)), rules.LIST_LIMIT_BYTES))
+    places = with_lists(deciding_places(ranked), "place", ranked, "public_id")
     return places.select("public_id", peers_at(places["place"]).alias("peers"))
 
 

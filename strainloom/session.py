@@ -21,6 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep an entry per strain or change, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A rebuilt link list can reach 100 kB, so the default batch of 4,096 rows is too large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Iterative and batchwise jobs repeat more stages than the default cache of generated classes holds.

@@ -2,141 +2,229 @@
 
 A batch appears whole or not at all, and writing a number again replaces that batch. A job that derives a
 batch only from the batches before it can therefore be stopped anywhere and simply run again.
+
+Tables that batches look keys up in are stored in key order and in small pages. A batch's keys are pushed into
+the scan, where Parquet's statistics skip all other files, row groups and pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+import operator
+import re
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
-from strainloom.operators.updates import last_write_wins
 from strainloom.sources.storage import Storage
-from strainloom.sources.tables import numbered_folders, write_table
+from strainloom.sources.tables import numbered_folders
+from strainloom.sources.workspace import materialize
 
 BATCH = "batch"
 REMOVED = "is_removed"
+SMALL_PAGES = {"parquet.page.row.count.limit": 1_000, "parquet.block.size": 32 << 20}
+MAX_LISTED_KEYS = 200
+# Spark hands a list of up to ten values to Parquet one by one, and of a longer list only its range.
+KEYS_PER_LIST = 10
+
+
+class Keys:
+    """The values of some columns in a stored batch, for picking the rows that have them out of a larger table."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self.columns = list(columns)
+        self._rows = rows.select(*columns).distinct()
+
+    @cached_property
+    def _condition(self) -> Column:
+        """What a scan can test: the values of the first column if they are few, and otherwise their range."""
+        key = F.col(self.columns[0])
+        values = self._rows.select(key).dropna().distinct()
+        listed = [value for (value,) in values.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) > MAX_LISTED_KEYS:
+            return key.between(*values.agg(F.min(key), F.max(key)).first())
+        return reduce(operator.or_, (key.isin(*some) for some in batched(listed, KEYS_PER_LIST)), F.lit(False))
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The table without the rows that its scan can rule out."""
+        return table.where(self._condition)
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that have any of the keys."""
+        return join_skewed(self.narrow(table), self._rows, self.columns, "left_semi")
+
+
+def _write_pages(rows: DataFrame, path: str) -> None:
+    with Storage(rows.sparkSession).staged(path) as staging:
+        rows.write.options(**SMALL_PAGES).parquet(staging)
+
+
+def stored_once(spark: SparkSession, path: str, sorted_rows: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`, which is written for lookups from rows in key order if it is not there yet."""
+    if not Storage(spark).exists(path):
+        _write_pages(sorted_rows(), path)
+    return spark.read.parquet(path)
+
+
+def _with_batch(schema: StructType | str) -> StructType:
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType([*columns, StructField(BATCH, LongType())])
 
 
 class AppendTable:
-    """A table that grows by one folder `batch=N` at a time."""
+    """Output that grows by one folder `batch=N` at a time, with subfolders for any `partitions` columns."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partitions: Sequence[str] = ()):
         self.spark = spark
         self.root = root
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _with_batch(schema)
+        self.partitions = list(partitions)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The ascending numbers of the complete batches."""
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Save the rows as a batch."""
+        with Storage(self.spark).staged(f"{self.root}/{BATCH}={batch}") as staging:
+            rows.select(self.schema.fieldNames()[:-1]).write.parquet(staging, partitionBy=self.partitions)
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches, with the column `batch`."""
         numbers = numbered_folders(Storage(self.spark), self.root, f"{BATCH}=")
-        return [number for number in numbers if before is None or number < before]
+        paths, reader = [f"{self.root}/{BATCH}={number}" for number in numbers], self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.root).parquet(*paths) if paths else reader.parquet()
+
+
+class _Segment(NamedTuple):
+    """A folder with the batches from `first` to `last`, made by `level` merges."""
+
+    last: int
+    level: int
+    first: int
+
+    def __str__(self) -> str:
+        return f"batches_{self.first}_to_{self.last}_level_{self.level}"
+
+
+class History:
+    """The rows of all batches so far, kept for looking up by `key`.
+
+    Whenever `fan_in` folders of one level have gathered, they are merged into one of the next, through `condense`.
+    So a lookup opens, and a row is rewritten, a number of times that grows with the logarithm of the batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: str,
+        fan_in: int = 8,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._spark, self._root, self._schema = spark, root, _with_batch(schema)
+        self._key, self._fan_in, self._condense = key, fan_in, condense
+
+    def _segments(self, before: int | None) -> list[_Segment]:
+        """The fewest folders that hold all batches before the given one, newest first."""
+        names = Storage(self._spark).children(self._root)
+        found = (re.fullmatch(r"batches_(\d+)_to_(\d+)_level_(\d+)", name) for name in names)
+        chosen = []
+        for segment in sorted((_Segment(*map(int, match.group(2, 3, 1))) for match in found if match), reverse=True):
+            if before is None or segment.last < before:
+                chosen.append(segment)
+                before = segment.first
+        return chosen
+
+    def _read(self, segments: Sequence[_Segment], keys: Keys | None = None) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._root}/{segment}" for segment in segments))
+        if not segments:
+            return rows.limit(0)
+        rows = keys.pick(rows) if keys else rows
+        return self._condense(rows) if len(segments) > 1 else rows
+
+    def _write(self, segment: _Segment, rows: DataFrame) -> None:
+        # Sorting reads its input twice. The second key lets it divide the rows of a hot first one.
+        rows = materialize(rows.select(self._schema.fieldNames()), self._spark)
+        _write_pages(rows.sort(self._key, F.xxhash64(*rows.columns)), f"{self._root}/{segment}")
+
+    def last_batch(self) -> int | None:
+        """The number of the newest complete batch, if there is one."""
+        return next((segment.last for segment in self._segments(None)), None)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Save the rows as a batch and return them as read back."""
-        with Storage(self.spark).staged(f"{self.root}/{BATCH}={batch}") as staging:
-            rows.select(self.schema.fieldNames()).write.parquet(staging)
-        return self.read([batch]).drop(BATCH)
+        """Save the rows as a batch, numbered from 0 up, and return them as read back."""
+        newest = written = _Segment(batch, 0, batch)
+        self._write(written, rows.withColumn(BATCH, F.lit(batch).cast("long")))
+        for peers in batched(self._segments(before=batch), self._fan_in - 1):
+            if [peer.level for peer in peers] != [newest.level] * (self._fan_in - 1):
+                break
+            merged = self._read([newest, *peers])
+            self._write(newest := _Segment(batch, newest.level + 1, peers[-1].first), merged)
+        return self._read([written]).drop(BATCH)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with the column `batch`."""
-        paths = [f"{self.root}/{BATCH}={number}" for number in (self.batches() if batches is None else batches)]
-        reader = self.spark.read.schema(StructType([*self.schema, StructField(BATCH, LongType())]))
-        return reader.option("basePath", self.root).parquet(*paths) if paths else reader.parquet()
+    def read(self, keys: Keys | None = None, before: int | None = None) -> DataFrame:
+        """All rows or those with the keys, from all batches or those before one, with the column `batch`."""
+        return self._read(self._segments(before), keys)
 
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it mentions.
 
-    A batch writes only those keys, so its cost does not grow with the table, and readers overlay the
-    batches on the last full copy. Every `compact_after` batches, a new full copy is saved.
+    A batch writes only those keys, and readers overlay the `History` of the batches on the first contents.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], fan_in: int = 8):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._initial: DataFrame | None = None
+        self.fan_in = fan_in
 
     def is_seeded(self) -> bool:
         """Whether the table has its first contents."""
         return Storage(self.spark).exists(f"{self.root}/initial")
 
-    def seed(self, rows: DataFrame) -> None:
+    def seed(self, rows: DataFrame, is_sorted: bool = False) -> None:
         """Give the table its first contents, and with them its schema, unless it has them already."""
         if not self.is_seeded():
-            self._initial = write_table(rows, f"{self.root}/initial")
+            _write_pages(rows if is_sorted else rows.sort(self.keys), f"{self.root}/initial")
 
+    @cached_property
     def initial(self) -> DataFrame:
         """The contents before any batch."""
-        if self._initial is None:
-            self._initial = self.spark.read.parquet(f"{self.root}/initial")
-        return self._initial
-
-    @cached_property
-    def _changes(self) -> AppendTable:
-        schema = StructType([*self.initial().schema, StructField(REMOVED, BooleanType())])
-        return AppendTable(self.spark, f"{self.root}/changes", schema)
+        return self.spark.read.parquet(f"{self.root}/initial")
 
     @cached_property
-    def _copies(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/compacted", self.initial().schema)
+    def _changes(self) -> History:
+        schema = StructType([*self.initial.schema, StructField(REMOVED, BooleanType())])
+        return History(self.spark, f"{self.root}/changes", schema, self.keys[0], self.fan_in, self._newest)
 
-    def last_batch(self) -> int | None:
-        """The number of the newest complete batch, if there is one."""
-        return max(self._changes.batches(), default=None)
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        return join_skewed(changes, newest, [*self.keys, BATCH], "left_semi")
 
-    def has_reached(self, batch: int) -> bool:
-        """Whether this batch or a later one is complete."""
-        return any(number >= batch for number in self._changes.batches())
+    def next_batch(self) -> int:
+        """The lowest number after those of all complete batches."""
+        last = self._changes.last_batch()
+        return 0 if last is None else last + 1
 
     def upsert(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Replace the rows of the keys in `rows` or in `removed` by `rows`, and return those as read back."""
         parts = [rows.withColumn(REMOVED, F.lit(False))]
         if removed is not None:
             parts.append(removed.select(*self.keys, F.lit(True).alias(REMOVED)))
-        written = self._changes.append(batch, union_all(parts))
-        base, pending = self._layers(before=batch)
-        if len(pending) + 1 >= self.compact_after:
-            self._copies.append(batch, self._overlay(base, [*pending, batch]))
-        return written.where(~F.col(REMOVED)).drop(REMOVED)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current contents, or those that the batch `before` found."""
-        return self._overlay(*self._layers(before))
-
-    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
-        """What the batch `before` found for the keys in `wanted`, in a table that has one row per key."""
-        base, batches = self._layers(before)
-        layers = union_all([base, self._changes.read(batches)])
-        found = layers.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
-        return last_write_wins(found, self.keys, [BATCH]).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, BATCH)
-
-    def changed(self, after: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The keys that any batch, or any batch later than `after`, mentions, and their current rows."""
-        return self._net_effect([number for number in self._changes.batches() if after is None or number > after])
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The last full copy, and the batches that are not in it."""
-        copies, batches = self._copies.batches(before), self._changes.batches(before)
-        if not copies:
-            return self.initial(), batches
-        return self._copies.read(copies[-1:]).drop(BATCH), [number for number in batches if number > copies[-1]]
-
-    def _net_effect(self, batches: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-        changes = self._changes.read(batches)
-        newest = changes.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        if len(batches) > 1:
-            changes = join_skewed(changes, newest, [*self.keys, BATCH], "left_semi")
-        return newest.select(self.keys), changes.where(~F.col(REMOVED)).drop(REMOVED, BATCH)
-
-    def _overlay(self, base: DataFrame, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return base
-        keys, rows = self._net_effect(batches)
-        return join_skewed(base, keys, self.keys, "left_anti").unionByName(rows)
+        return self._changes.append(batch, union_all(parts)).where(~F.col(REMOVED)).drop(REMOVED)
+
+    def read(self, keys: Keys | None = None, before: int | None = None) -> DataFrame:
+        """The current contents or those that the batch `before` found; with `keys`, only the rows that have them."""
+        changes = self._changes.read(keys, before)
+        unchanged = join_skewed(keys.pick(self.initial) if keys else self.initial, changes, self.keys, "left_anti")
+        return unchanged.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED, BATCH))
+
+    def changed(self, since: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The keys that the batches from `since` on mention, and their current rows."""
+        changes = self._changes.read().where(F.col(BATCH) >= since)
+        return changes.select(self.keys).distinct(), changes.where(~F.col(REMOVED)).drop(REMOVED, BATCH)

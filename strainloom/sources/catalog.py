@@ -8,12 +8,13 @@ from collections.abc import Callable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from strainloom.functions.visibility import DEFAULT_POLICY, Policy
 from strainloom.session import in_parallel
 from strainloom.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 
 def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet data as the named input table.
+    """Read Parquet data as the named input table, with any further columns that it has.
 
     The stored schema is checked rather than overridden, because Spark would fill a missing column
     with nulls and the jobs would then publish empty fields.
@@ -23,35 +24,52 @@ def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     except AnalysisException as error:
         raise SchemaError(f"table {table} cannot be read at {path}") from error
     check_schema(table, stored.schema)
-    declared = SCHEMAS[table].fieldNames()
-    return stored if stored.columns == declared else stored.select(declared)
+    return stored
 
 
 class Catalog:
-    """A set of input tables from one place, looked up as `catalog["strains"]`."""
+    """A set of input tables from one place, and the policy by which every job reads their codes.
+
+    `catalog["strains"]` has the declared columns only, so that no other can clash with a job's own. Jobs that
+    save a table take it `whole`.
+    """
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], tables: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        tables: Mapping[str, DataFrame] | None = None,
+        policy: Policy = DEFAULT_POLICY,
     ):
         self.spark = spark
+        self.policy = policy
         self._read = read
         self._tables = dict(tables or {})
 
-    def __getitem__(self, table: str) -> DataFrame:
+    def whole(self, table: str) -> DataFrame:
+        """A table with all its stored columns, declared or not."""
         if table not in self._tables:
             self._tables[table] = self._read(table)
         return self._tables[table]
 
+    def __getitem__(self, table: str) -> DataFrame:
+        stored, declared = self.whole(table), SCHEMAS[table].fieldNames()
+        return stored if stored.columns == declared else stored.select(declared)
+
     def require(self, *tables: str) -> list[DataFrame]:
         """Open the tables now, so that a bad one stops a job before it writes anything."""
-        in_parallel(self.spark, self.__getitem__, [table for table in tables if table not in self._tables])
+        in_parallel(self.spark, self.whole, [table for table in tables if table not in self._tables])
         return [self[table] for table in tables]
 
     def replacing(self, **tables: DataFrame) -> Catalog:
         """The same catalogue with some tables exchanged, such as for the output of an earlier job."""
         for table, rows in tables.items():
             check_schema(table, rows.schema)
-        return Catalog(self.spark, self.__getitem__, tables)
+        return Catalog(self.spark, self.whole, tables, self.policy)
+
+    def under(self, policy: Policy) -> Catalog:
+        """The same tables under another policy."""
+        return Catalog(self.spark, self.whole, policy=policy)
 
 
 Source = str | os.PathLike | Catalog

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote, urlsplit
 
@@ -39,6 +42,42 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     return spark.read.format(file_format).schema(rows.schema).option("mode", "FAILFAST").load(path)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A layout of a table in `count` hash buckets, which a join on the `keys` reads without a shuffle."""
+
+    keys: Sequence[str]
+    count: int
+
+    @staticmethod
+    @contextmanager
+    def _external_table(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
+        """A passing name, since Spark knows buckets only of named tables. Dropping it leaves the files alone."""
+        name = f"buckets_{uuid.uuid4().hex}"
+        try:
+            yield name, unquote(Storage(spark).uri(path))
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with one partition per bucket."""
+        return rows.repartition(self.count, *self.keys)
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new path. If they have been arranged, each bucket is one file."""
+        with self._external_table(rows.sparkSession, path) as (name, location):
+            rows.write.bucketBy(self.count, *self.keys).saveAsTable(name, "parquet", path=location)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """What `write` has written at a path."""
+        columns, keys = spark.read.parquet(path).schema.toDDL(), ", ".join(self.keys)
+        with self._external_table(spark, path) as (name, location):
+            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+            layout = f"CLUSTERED BY ({keys}) INTO {self.count} BUCKETS LOCATION '{quoted}'"
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
+            return spark.table(name)
+
+
 def numbered_folders(storage: Storage, root: str, prefix: str) -> list[int]:
     """The ascending numbers of the entries of `root` that are named `prefix` and a number."""
     matches = (re.fullmatch(rf"{re.escape(prefix)}(-?[0-9]+)", name) for name in storage.children(root))
@@ -57,7 +96,7 @@ class VersionedTable:
         versions = numbered_folders(self._storage, self.root, "v")
         return f"{self.root}/v{versions[-1]}" if versions else None
 
-    def save(self, rows: DataFrame) -> str:
+    def save(self, rows: DataFrame, buckets: Buckets | None = None) -> str:
         """Add a version and return its path. The rows may be derived from an earlier version.
 
         A root that holds anything but versions, as an input table or its catalogue does, is refused.
@@ -66,7 +105,10 @@ class VersionedTable:
             raise ValueError(f"target {self.root} is not a folder of versions and could overwrite the input")
         path = f"{self.root}/v{max(numbered_folders(self._storage, self.root, 'v'), default=0) + 1}"
         with self._storage.own_folder(self.root, "_staging") as staging:
-            rows.write.parquet(f"{staging}/output")
+            if buckets:
+                buckets.write(rows, f"{staging}/output")
+            else:
+                rows.write.parquet(f"{staging}/output")
             self._storage.move(f"{staging}/output", path)
         return path
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from strainloom.sources.storage import Storage
+from strainloom.sources.workspace import materialize
 
 LINE_SCHEMA = "line_no bigint, line_text string"
+# The endings of the files that Spark decompresses, whose size says nothing about their lines.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def sort_lines(rows: DataFrame, order: Sequence[str], single_file: bool = False) -> DataFrame:
@@ -32,21 +36,54 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
             storage.move(f"{folder}/{piece}", staging)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines at `path` as `line_no`, from 1, and `line_text`. Only a line feed ends a line.
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The physical lines at `path` as `line_text`, with the `split` of a file that each is from.
 
-    Lines are numbered within each input split, and only the splits' line counts are added up in order.
+    Only a line feed ends a line. Splits sort in reading order.
     """
-    split = ["piece_no", "piece", "split_start"]
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "coalesce(try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1) AS bigint), 0) AS piece_no",
-        "_metadata.file_name AS piece",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line_text",
+    number = "coalesce(try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1) AS bigint), 0) AS number"
+    split = f"struct({number}, _metadata.file_path, _metadata.file_size, _metadata.file_block_start) AS split"
+    return reader.text(path, lineSep="\n").selectExpr(split, "value AS line_text")
+
+
+def with_read_order(lines: DataFrame) -> DataFrame:
+    """Add `read_order`, which rises by one from each line of a split to the next."""
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """One row per split. The driver plans with a list of all splits anyway, so these are safe to broadcast."""
+    splits = lines.groupBy("split").agg(
+        F.count("*").alias("lines"),
+        F.min("read_order").alias("first"),
+        F.sum(F.octet_length("line_text") + 1).alias("bytes"),
     )
-    lines_so_far = F.sum("count").over(Window.orderBy(*split))
-    offsets = lines.groupBy(*split).count().select(*split, (lines_so_far - F.col("count")).alias("offset"))
-    place_in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    numbered = lines.withColumn("place", place_in_split).join(offsets, split)
-    return numbered.select((F.col("offset") + F.col("place")).alias("line_no"), "line_text")
+    earlier_lines = F.sum("lines").over(Window.orderBy("split")) - F.col("lines")
+    return splits.withColumn("shift", earlier_lines + 1 - F.col("first"))
+
+
+def number_lines(texts: DataFrame) -> DataFrame:
+    """The physical lines of checkpointed, ordered `line_text` as a file of them would have them, with `line_no`."""
+    physical = F.explode(F.split("line_text", "\n")).alias("line_text")
+    lines = with_read_order(texts.select(physical)).withColumn("split", F.spark_partition_id())
+    return lines.join(F.broadcast(_splits(lines)), "split").selectExpr("read_order + shift AS line_no", "line_text")
+
+
+def exact_lines(lines: DataFrame) -> DataFrame:
+    """`split`, `line_no` and `line_text`, from the stored `scan_lines` of whole files `with_read_order`.
+
+    Spark drops a U+FEFF at the start of a file as a byte order mark. It is put back where the lines fall short of
+    the file's size, which takes no second look at the file.
+    """
+    is_short = F.sum("bytes").over(Window.partitionBy("split.file_path")) < F.col("split.file_size")
+    lost_mark = is_short & (F.col("split.file_block_start") == 0) & ~F.col("split.file_path").rlike(COMPRESSED)
+    joined = lines.join(F.broadcast(_splits(lines).withColumn("lost_mark", lost_mark)), "split")
+    mark = F.when(F.expr("lost_mark AND read_order = first"), "\ufeff").otherwise("")
+    return joined.select(
+        "split", F.expr("read_order + shift").alias("line_no"), F.concat(mark, "line_text").alias("line_text")
+    )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines at `path`, byte for byte, as `line_no`, from 1, and `line_text`. No text is shuffled."""
+    return exact_lines(materialize(with_read_order(scan_lines(spark.read, path)))).drop("split")

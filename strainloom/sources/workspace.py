@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="strainloom-"))
+    own_folder = tempfile.mkdtemp(prefix="strainloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -59,3 +64,31 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` several tables at the same time."""
     return in_parallel(tables[0].sparkSession, materialize, tables)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame | None]) -> DataFrame:
+    """Apply `step(state, number)`, numbered from 1, until it returns None, and return the last state.
+
+    Each state is materialized. The scratch data of a pass is removed once the next pass is complete, so a long
+    loop takes no more room than a short one.
+    """
+    spark = state.sparkSession
+    with ExitStack() as previous:
+        for number in count(1):
+            with ExitStack() as current:
+                token = _scope.set(current.enter_context(Storage(spark).own_folder(shared_folder(spark), "pass")))
+                try:
+                    following = step(state, number)
+                    state = state if following is None else materialize(following)
+                finally:
+                    _scope.reset(token)
+                if following is None:
+                    return materialize(state)
+                previous.close()
+                previous.enter_context(current.pop_all())

@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from strainloom.functions.files import dated_name, export_date
 from strainloom.operators.frames import union_all
 from strainloom.plans.archive.snapshots import malformed_lines, parse_records
-from strainloom.streaming.job import StreamJob
+from strainloom.plans.feed.records import FEED_SCHEMA
+from strainloom.sources.batches import AppendTable
+from strainloom.sources.text_files import exact_lines, scan_lines, with_read_order
+from strainloom.streaming.job import BatchwiseJob
 
 
-class ArchiveIngest(StreamJob):
+def _export_date() -> Column:
+    return export_date("split.file_path", in_pieces=True)
+
+
+class ArchiveIngest(BatchwiseJob):
     """Watch `inbox/exports` and append each line to `records` or `quarantine`, partitioned by its export's date.
 
-    Spark's file sink logs every file that it commits, so each line is loaded exactly once. Files that are
+    A batch that is repeated replaces its own output, so each line is loaded exactly once. Files that are
     not named like an export, and are not pieces in a folder that is, are ignored.
     """
 
     def open_tables(self) -> None:
-        files = self.reader().text(f"{self.inbox}/exports", lineSep="\n")
-        lines = files.select(
-            export_date("_metadata.file_path", in_pieces=True).alias("snapshot_date"), F.col("value").alias("line_text")
-        ).where("snapshot_date IS NOT NULL")
-        self.streams = {"records": parse_records(lines), "quarantine": malformed_lines(lines)}
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {
-            name: rows.writeStream.format("parquet").partitionBy("snapshot_date").option("path", f"{self.store}/{name}")
-            for name, rows in self.streams.items()
-        }
-
-    def table(self, name: str) -> DataFrame:
-        """The committed rows of `records` or `quarantine`."""
-        return self.spark.read.schema(self.streams[name].schema).parquet(f"{self.store}/{name}")
+        self.records, self.quarantine = (
+            AppendTable(self.spark, f"{self.store}/{name}", f"snapshot_date date, {columns}", ["snapshot_date"])
+            for name, columns in (("records", FEED_SCHEMA), ("quarantine", "line_text string, field_count long"))
+        )
+
+    def stream(self) -> DataFrame:
+        return scan_lines(self.reader(), f"{self.inbox}/exports").where(_export_date().isNotNull())
+
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        lines = exact_lines(self.land(with_read_order(rows))).select(_export_date().alias("snapshot_date"), "line_text")
+        self.records.append(batch, parse_records(lines))
+        self.quarantine.append(batch, malformed_lines(lines))
 
     def result(self) -> DataFrame:
-        dates = union_all(map(self.table, self.streams)).groupBy("snapshot_date")
+        dates = union_all([self.records.read(), self.quarantine.read()]).groupBy("snapshot_date")
         return dates.agg(
             dated_name("snapshot_date").alias("file_name"),
             F.count("strain_id").alias("record_count"),

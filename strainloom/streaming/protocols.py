@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from strainloom.functions.times import shifted
 from strainloom.functions.visibility import is_archived
 from strainloom.operators.frames import literal_rows, union_all
-from strainloom.operators.joins import join_skewed
 from strainloom.operators.ordered import Nearest, OrderedGroups, Sum
 from strainloom.plans.changes.log import is_deletion
 from strainloom.plans.protocols.reconcile import keyed_protocols
-from strainloom.sources.batches import BATCH, AppendTable, KeyedTable
+from strainloom.sources.batches import BATCH, History, KeyedTable, Keys, stored_once
 from strainloom.streaming.job import BatchwiseJob
 
 FOLLOW_UP_TIME = timedelta(days=14)
@@ -29,7 +28,8 @@ class GenotypeFiles(BatchwiseJob):
     output_mode = "update"
 
     def open_tables(self) -> None:
-        self.strains = self.catalog["strains"].select("id_str")
+        strains = self.catalog["strains"].select("id_str")
+        self.strains = stored_once(self.spark, f"{self.store}/strains", lambda: strains.sort("id_str"))
         self.files = KeyedTable(self.spark, f"{self.store}/files", ["id_str"])
         columns = "id_str long, genotype_file string, file_count long, last_modified_at timestamp"
         self.files.seed(literal_rows(self.spark, [], columns))
@@ -46,7 +46,8 @@ class GenotypeFiles(BatchwiseJob):
         )
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        self.files.upsert(batch, self.strains.join(self.land(rows), "id_str"))
+        files = self.land(rows)
+        self.files.upsert(batch, Keys(files, "id_str").narrow(self.strains).join(files, "id_str"))
 
     def result(self) -> DataFrame:
         return self.files.read()
@@ -64,7 +65,7 @@ class ProtocolFollowUp(BatchwiseJob):
 
     def open_tables(self) -> None:
         events = "id_str long, at timestamp, event int, file_name string, change_id long"
-        self.timeline = AppendTable(self.spark, f"{self.store}/timeline", events)
+        self.timeline = History(self.spark, f"{self.store}/timeline", events, "id_str")
         self.follow_ups = KeyedTable(self.spark, f"{self.store}/follow_ups", ["id_str"])
         columns = "change_id long, id_str long, changed_at timestamp, file_count long, first_file string"
         self.follow_ups.seed(literal_rows(self.spark, [], columns))
@@ -79,10 +80,10 @@ class ProtocolFollowUp(BatchwiseJob):
         return union_all([waits, files])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        touched = self.timeline.append(batch, rows).select("id_str").distinct()
-        timeline = self.timeline.read().drop(BATCH)
+        touched = Keys(self.timeline.append(batch, rows), "id_str")
+        timeline = self.land(self.timeline.read(touched).drop(BATCH).distinct())
         scanned = OrderedGroups(timeline, ["id_str"], self.order).scan(
-            join_skewed(timeline, touched, "id_str", "left_semi").distinct(),
+            timeline,
             files_so_far=Sum((F.col("event") == FILE_ARRIVES).cast("long")),
             next_file=Nearest("file_name", after=True),
         )

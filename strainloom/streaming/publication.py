@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainloom.functions.nulls import holds
-from strainloom.functions.visibility import is_publishable
+from strainloom.functions.visibility import Policy, is_publishable
 from strainloom.operators.frames import literal_rows
-from strainloom.operators.joins import join_skewed
 from strainloom.operators.ordered import Nearest, OrderedGroups
 from strainloom.plans.changes.log import CHANGE_ORDER, as_versions, first_versions, is_deletion
 from strainloom.plans.feed.records import FEED_SCHEMA, PreparedFeed
 from strainloom.plans.selections import filter_publishable
-from strainloom.sources.batches import BATCH, AppendTable, KeyedTable
+from strainloom.sources.batches import BATCH, AppendTable, History, KeyedTable, Keys, stored_once
 from strainloom.streaming.job import BatchwiseJob
 
 
@@ -28,7 +27,8 @@ class FeedRecords(BatchwiseJob):
         self.records = AppendTable(self.spark, f"{self.store}/records", f"change_id long, id_str long, {FEED_SCHEMA}")
 
     def stream(self) -> DataFrame:
-        return filter_publishable(self.arrivals("strain_changes").where(~is_deletion())).dropDuplicates(["change_id"])
+        changes = self.arrivals("strain_changes").where(~is_deletion())
+        return filter_publishable(changes, self.catalog.policy).dropDuplicates(["change_id"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         self.records.append(batch, self.prepared.records(self.land(rows), keep=["change_id"]))
@@ -37,8 +37,8 @@ class FeedRecords(BatchwiseJob):
         return self.records.read().drop(BATCH)
 
 
-def _visibility(versions: DataFrame) -> DataFrame:
-    return versions.select("id_str", *CHANGE_ORDER, holds(is_publishable()).alias("is_public"))
+def _visibility(versions: DataFrame, policy: Policy) -> DataFrame:
+    return versions.select("id_str", *CHANGE_ORDER, holds(is_publishable(policy)).alias("is_public"))
 
 
 class PublicationEvents(BatchwiseJob):
@@ -49,21 +49,21 @@ class PublicationEvents(BatchwiseJob):
     """
 
     def open_tables(self) -> None:
-        self.strains = self.catalog["strains"]
+        first = _visibility(first_versions(self.catalog["strains"]), self.catalog.policy)
+        self.first = stored_once(self.spark, f"{self.store}/first", lambda: first.where("is_public").sort("id_str"))
         change = "change_id long, id_str long, changed_at timestamp"
-        self.outcomes = AppendTable(self.spark, f"{self.store}/outcomes", f"{change}, is_public boolean")
+        self.outcomes = History(self.spark, f"{self.store}/outcomes", f"{change}, is_public boolean", "id_str")
         self.events = KeyedTable(self.spark, f"{self.store}/events", ["id_str"])
         self.events.seed(literal_rows(self.spark, [], f"{change}, event_kind string"))
 
     def stream(self) -> DataFrame:
-        return _visibility(as_versions(self.arrivals("strain_changes")))
+        return _visibility(as_versions(self.arrivals("strain_changes")), self.catalog.policy)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         touched = self.outcomes.append(batch, rows).select("id_str").distinct()
-        outcomes = self.outcomes.read().drop(BATCH)
-        everything = outcomes.unionByName(_visibility(first_versions(self.strains)))
-        history = join_skewed(everything, touched, "id_str", "left_semi").distinct()
-        scanned = OrderedGroups(outcomes, ["id_str"], CHANGE_ORDER).scan(history, was_public=Nearest("is_public"))
+        keys = Keys(touched, "id_str")
+        history = self.land(self.outcomes.read(keys).drop(BATCH).unionByName(keys.pick(self.first)).distinct())
+        scanned = OrderedGroups(history, ["id_str"], CHANGE_ORDER).scan(history, was_public=Nearest("is_public"))
         flips = scanned.where(F.isnotnull("change_id") & (F.col("is_public") != holds("was_public")))
         events = flips.withColumn("event_kind", F.when(F.col("is_public"), "published").otherwise("withdrawn"))
         self.events.upsert(batch, events, removed=touched)

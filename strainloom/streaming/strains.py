@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from strainloom import rules
 from strainloom.functions.times import SECOND, elapsed, utc_day
+from strainloom.functions.visibility import Policy
 from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.lists import list_length, listed_bytes
 from strainloom.plans.changes.log import LiveStrains, first_versions, latest_versions
 from strainloom.plans.selections import filter_linkable
-from strainloom.sources.batches import AppendTable, KeyedTable
+from strainloom.sources.batches import AppendTable, History, KeyedTable, Keys
 from strainloom.sources.schemas import SCHEMAS, STRAIN_VALUES
 from strainloom.streaming.job import BatchwiseJob
 
@@ -43,9 +44,9 @@ class StrainUpserts(BatchwiseJob):
         return self.strains.read().selectExpr("id_str", *STRAIN_VALUES, "change_id AS last_change_id", "is_deleted")
 
 
-def _contributions(strains: DataFrame, sign: int) -> DataFrame:
+def _contributions(strains: DataFrame, policy: Policy, sign: int) -> DataFrame:
     """What each linkable strain adds to its owner's totals, or takes from them."""
-    return filter_linkable(strains.where("per_id_per IS NOT NULL")).select(
+    return filter_linkable(strains.where("per_id_per IS NOT NULL"), policy).select(
         F.col("per_id_per").alias("id_per"),
         F.lit(sign).cast("long").alias("member_count"),
         (sign * listed_bytes("public_id")).alias("listed"),
@@ -69,15 +70,16 @@ class OwnerGroupSizes(BatchwiseJob):
         self.strains = LiveStrains(self.spark, f"{self.store}/strains")
         self.strains.seed(strains)
         self.totals = KeyedTable(self.spark, f"{self.store}/totals", ["id_per"])
-        self.totals.seed(_owner_totals(_contributions(strains, 1)))
+        self.totals.seed(_owner_totals(_contributions(strains, self.catalog.policy, 1)))
 
     def stream(self) -> DataFrame:
         return self.arrivals("strain_changes")
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        changed = self.strains.apply(batch, self.land(rows))
-        differences = union_all([_contributions(changed, 1), _contributions(changed.select("before.*"), -1)])
-        self.totals.upsert(batch, _owner_totals(self.totals.look_up(differences, before=batch), differences))
+        new, policy = self.strains.apply(batch, self.land(rows)), self.catalog.policy
+        differences = union_all([_contributions(new, policy, 1), _contributions(new.select("before.*"), policy, -1)])
+        stored = self.totals.read(Keys(differences, "id_per"), before=batch)
+        self.totals.upsert(batch, _owner_totals(stored, differences))
 
     def result(self) -> DataFrame:
         owners = self.totals.read().where("member_count > 0").join(self.people, "id_per", "left_semi")
@@ -89,11 +91,10 @@ class OwnerGroupSizes(BatchwiseJob):
 class DailyActivity(BatchwiseJob):
     """Count changes and delivery delays per day, and keep the changes that are far too late in `set_aside`.
 
-    The stream must come in order of arrival, give or take `disorder`. A repeated delivery carries the time
-    of the first, so a watermark on that time bounds the state that removes repeats.
+    Repeated deliveries are recognised by a stored table of the ids seen. A watermark would bound that table, but
+    would also discard changes that come out of order.
     """
 
-    disorder = "1 day"
     keys = ("change_day", "change_kind")
 
     def open_tables(self) -> None:
@@ -101,15 +102,16 @@ class DailyActivity(BatchwiseJob):
         self.counts = KeyedTable(self.spark, f"{self.store}/counts", self.keys)
         self.counts.seed(literal_rows(self.spark, [], columns))
         self.set_aside = AppendTable(self.spark, f"{self.store}/set_aside", SCHEMAS["strain_changes"])
+        self.seen = History(self.spark, f"{self.store}/seen", "change_id long", "change_id")
 
     def stream(self) -> DataFrame:
-        changes = self.arrivals("strain_changes").withWatermark("received_at", self.disorder)
-        return changes.dropDuplicates(["change_id", "received_at"])
+        return self.arrivals("strain_changes")
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        changes = self.land(rows)
-        if changes.isEmpty():
-            return
+        delivered = self.land(rows)
+        seen = self.seen.read(Keys(delivered, "change_id"), before=batch)
+        changes = self.land(delivered.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti"))
+        self.seen.append(batch, changes)
         delay = elapsed("changed_at", "received_at", SECOND)
         is_counted = delay <= SET_ASIDE_AFTER // SECOND
         self.set_aside.append(batch, changes.where(~is_counted))
@@ -120,7 +122,7 @@ class DailyActivity(BatchwiseJob):
             (delay > LATE_AFTER // SECOND).cast("long").alias("late_count"),
             delay.alias("max_delay_seconds"),
         )
-        days = union_all([self.counts.look_up(arrived, before=batch), arrived]).groupBy(*self.keys)
+        days = union_all([self.counts.read(Keys(arrived, *self.keys), before=batch), arrived]).groupBy(*self.keys)
         sums = [F.sum(name).alias(name) for name in ("change_count", "late_count")]
         self.counts.upsert(batch, days.agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds")))
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from strainloom import open_catalog
 from strainloom.plans.feed.availability import strain_states
-from strainloom.plans.feed.export import export_feed
+from strainloom.plans.feed.export import export_feed, strain_feed_corrected
 from strainloom.plans.feed.publication import FeedStore, publish_feed
 from strainloom.plans.feed.records import feed_records, strain_feed
 from strainloom.plans.feed.validation import feed_validation
 from strainloom.sources.schemas import SchemaError
-from tests.catalogs import WORKED_EXAMPLE, write_catalog
+from tests.catalogs import WORKED_EXAMPLE, carrying, strain, write_catalog
 from tests.comparison import configured, physical_plan, rows_of, written_bytes
 
 DAY = date(2024, 7, 1)
@@ -97,3 +97,20 @@ def test_the_feed_stays_in_the_jvm_and_reads_only_what_it_needs(spark, example):
     plan = physical_plan(strain_feed(spark, example))
     assert "In(str_access, [P,p])" in plan
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "owner_xref", "SinglePartition"))
+
+
+def test_an_id_that_begins_with_a_zero_width_space_survives_export_and_publication(spark, tmp_path):
+    marked = "\ufeffEM:1"
+    source = write_catalog(tmp_path / "source", **carrying({1: [10]}) | {"strains": [strain(1, public_id=marked)]})
+    assert export_feed(spark, source, str(tmp_path), DAY).first().line_text.startswith(f"{marked}\t")
+    assert strain_feed_corrected(spark, source).first().strain_id == marked
+    publish_feed(spark, source, str(tmp_path / "store"), DAY)
+    assert FeedStore(spark, str(tmp_path / "store")).snapshots.read().first().line_text.startswith(f"{marked}\t")
+
+
+def test_the_snapshot_has_the_lines_of_the_file(spark, awkward, tmp_path):
+    spark = configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    publish_feed(spark, awkward, str(tmp_path), DAY)
+    store = FeedStore(spark, str(tmp_path))
+    lines = written_bytes(store.file_path(DAY)).decode().split("\n")[:-1]
+    assert rows_of(store.snapshots.read().drop("snapshot_date")) == list(enumerate(lines, 1))

@@ -7,12 +7,19 @@ import pytest
 
 from strainloom import open_catalog
 from strainloom.plans.changes.backfill import backfill_feed_snapshots
-from strainloom.plans.changes.incremental import IncrementalFeed, IncrementalOwnerLinks
+from strainloom.plans.changes.incremental import (
+    IncrementalFeed,
+    IncrementalOwnerLinks,
+    incremental_feed_refresh,
+    incremental_owner_xrefs,
+)
 from strainloom.plans.changes.sql import CURRENT_STRAINS
+from strainloom.plans.xrefs.links import LinkOptions, rebuild_links
 from strainloom.plans.xrefs.sql import owner_links_of
 from strainloom.sources.schemas import SCHEMAS
 from tests.catalogs import carrying, change, write_catalog
 from tests.comparison import assert_matches_sql, frame, rows_of
+from tests.test_sql_agreement import STATEMENTS
 
 
 def changes(spark, *rows):
@@ -25,12 +32,13 @@ def test_the_feed_resumes_an_interrupted_batch_and_ignores_late_and_repeated_cha
     feed = IncrementalFeed(catalog, store)
     feed.records.upsert = Mock(side_effect=OSError("disk full"))
     with pytest.raises(OSError, match="disk full"):
-        feed.apply(1, deletion)
+        feed.apply(deletion)
 
     feed = IncrementalFeed(catalog, store)
-    feed.apply(1, deletion)
-    feed.apply(1, changes(spark, change(2, key=1, day=30, status=None)))
-    feed.apply(2, deletion.unionByName(changes(spark, change(3, key=2, day=10, delay=30))))
+    assert feed.pending(deletion).count() == 1
+    feed.apply(deletion)
+    assert feed.pending(deletion).isEmpty()
+    feed.apply(deletion.unionByName(changes(spark, change(3, key=2, day=10, delay=30))))
     assert rows_of(feed.records.read().select("strain_id")) == [("EM:00001",), ("EM:00003",)]
     assert rows_of(feed.difference().select("strain_id", "copies_delta")) == [("EM:00002", -1)] * 2
 
@@ -39,11 +47,31 @@ def test_owner_links_after_batches_in_any_order_equal_a_full_rebuild(spark, awkw
     catalog = open_catalog(spark, awkward)
     for batch in range(2):
         owner_links = IncrementalOwnerLinks(catalog, str(tmp_path))
-        owner_links.apply(batch, catalog["strain_changes"].where(f"pmod(change_id, 2) = {batch}"))
+        owner_links.apply(catalog["strain_changes"].where(f"pmod(change_id, 2) = {batch}"))
     rebuilt = f"SELECT id_str, owner_xref FROM ({owner_links_of(CURRENT_STRAINS)})"
     assert_matches_sql(owner_links.links.read().select("id_str", "owner_xref"), rebuilt, awkward)
 
 
+@pytest.mark.parametrize("job", [incremental_feed_refresh, incremental_owner_xrefs])
+def test_a_reused_store_takes_in_changes_with_an_equal_or_earlier_arrival(spark, tmp_path, job):
+    tables, store = carrying({key: [10] for key in range(1, 6)}), str(tmp_path / "store")
+    log = [change(key, key=key, day=day, status=None) for key, day in ((1, 50), (2, 50), (3, 5))]
+    job(spark, write_catalog(tmp_path / "first", **tables, strain_changes=log[:1]), store)
+    source = write_catalog(tmp_path / "later", **tables, strain_changes=log)
+    assert_matches_sql(job(spark, source, store), STATEMENTS[job], source)
+
+
+def test_links_follow_changes_on_both_sides_of_the_cut(spark, tmp_path):
+    catalog = open_catalog(spark, write_catalog(tmp_path / "source", **carrying({key: [] for key in range(1, 7)})))
+    options, log = LinkOptions(max_bytes=25), [change(key, key=key, day=1, status=None) for key in (4, 2)]
+    owner_links = IncrementalOwnerLinks(catalog, str(tmp_path / "store"), options)
+    for deletion in log:
+        owner_links.apply(changes(spark, deletion))
+    remaining = catalog.replacing(strains=catalog["strains"].where("id_str NOT IN (2, 4)"))
+    rebuilt = rebuild_links(remaining, ["owner_xref"], options).select("id_str", "owner_xref")
+    assert rows_of(owner_links.links.read().select("id_str", "owner_xref")) == rows_of(rebuilt)
+
+
 def test_a_backfill_skips_complete_dates_and_sees_only_earlier_changes(spark, tmp_path):
     log = [change(1, key=1, day=31, status="EVAL"), change(2, key=2, day=30.9, status=None, delay=90)]
     source = write_catalog(tmp_path / "source", **carrying({1: [10], 2: [10]}), strain_changes=log)

@@ -1,15 +1,19 @@
 """The jobs that rebuild columns of `strains` and save it as a new version."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from strainloom import open_catalog
 from strainloom.functions.links import link_targets
+from strainloom.plans.changes.merge import merge_strain_changes, update_status_by_public_id
+from strainloom.plans.operations.nightly import nightly_catalog_run
 from strainloom.plans.protocols.reconcile import genotype_file_dry_run, genotype_files
-from strainloom.plans.xrefs.links import LinkOptions, rebuild_links, rebuild_strain_xrefs
+from strainloom.plans.xrefs.links import LinkOptions, mutation_xrefs_corrected, rebuild_links, rebuild_strain_xrefs
 from strainloom.sources.catalog import scan_table
-from tests.catalogs import WORKED_EXAMPLE, carrying, strain, write_catalog
+from tests.catalogs import WORKED_EXAMPLE, carrying, change, strain, write_catalog
 from tests.comparison import rows_of
 
 
@@ -69,3 +73,39 @@ def test_protocols_from_a_real_folder_leave_nothing_for_a_dry_run(spark, example
     assert rows_of(result) == [(1, "EM1_geno.pdf"), (2, "E2_geno.pdf"), (6, "EMM6_geno.pdf")]
     updated = open_catalog(spark, example).replacing(strains=scan_table(spark, f"{target}/v1", "strains"))
     assert genotype_file_dry_run(spark, updated).isEmpty()
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_without_a_limit_every_peer_is_linked(spark, tmp_path, corrected):
+    ids = [f"EM:{key:0200d}" for key in range(80)]
+    strains = [strain(key, public_id=public_id) for key, public_id in enumerate(ids)]
+    catalog = open_catalog(spark, write_catalog(tmp_path, strains=strains, people=[(1,)]))
+    rebuilt = rebuild_links(catalog, ["owner_xref"], LinkOptions(max_bytes=None, corrected=corrected))
+    assert peers(rebuilt, "owner_xref") == {key: ids[:key] + ids[key + 1 :] for key in range(80)}
+
+
+def nightly(spark, catalog, target):
+    return nightly_catalog_run(spark, catalog, str(Path(target).parent), date(2024, 7, 1))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        genotype_files,
+        rebuild_strain_xrefs,
+        mutation_xrefs_corrected,
+        merge_strain_changes,
+        update_status_by_public_id,
+        nightly,
+    ],
+)
+def test_undeclared_columns_are_saved_but_not_returned(spark, tmp_path, job):
+    source = write_catalog(tmp_path / "source", **WORKED_EXAMPLE, strain_changes=[change(1, key=2, day=1)])
+    catalog, extras = open_catalog(spark, source), ["curator note", "change_id", "group_id", "state", "mut_id"]
+    wider = catalog["strains"].withColumns({name: F.concat(F.lit(name), "id_str") for name in extras})
+    wider.write.parquet(str(tmp_path / "wider"))
+    catalog = catalog.replacing(strains=scan_table(spark, str(tmp_path / "wider"), "strains"))
+    assert "curator note" not in job(spark, catalog, str(tmp_path / "strains")).columns
+    saved = spark.read.parquet(str(max((tmp_path / "strains").glob("v*"))))
+    assert saved.columns[: len(wider.columns)] == wider.columns
+    assert rows_of(saved.select("id_str", *extras)) == rows_of(wider.select("id_str", *extras))

@@ -4,6 +4,7 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from strainloom import cli, open_catalog
 from strainloom.plans.operations import nightly
@@ -18,7 +19,7 @@ from strainloom.plans.protocols.sql import MATCHED_STRAINS
 from strainloom.plans.xrefs.sql import ALLELE_LINKS, OWNER_LINKS
 from strainloom.sources.database import Database
 from strainloom.sources.schemas import CATALOG_TABLES
-from tests.catalogs import change, write_rows
+from tests.catalogs import WORKED_EXAMPLE, change, write_catalog, write_rows
 from tests.comparison import assert_matches_sql, frame, rows_of
 
 
@@ -85,14 +86,42 @@ def test_a_failed_stage_stops_the_night_and_a_restart_redoes_only_the_rest(spark
     day = date(2024, 7, 1)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(nightly, "match_files", fail)
-        nightly.nightly_catalog_run(spark, example, str(tmp_path), day)
+        nightly.nightly_catalog_run(spark, example, str(tmp_path), day, import_archive=True)
     assert not (tmp_path / "feed").exists()
 
     monkeypatch.setattr(nightly, "rebuild_links", fail)
-    assert_matches_sql(nightly.nightly_catalog_run(spark, example, str(tmp_path), day), NIGHTLY_TOTALS, example)
+    totals = nightly.nightly_catalog_run(spark, example, str(tmp_path), day, import_archive=True)
+    assert_matches_sql(totals, NIGHTLY_TOTALS, example)
     assert sorted(path.name for path in (tmp_path / "strains").iterdir()) == ["v1", "v2"]
 
 
+def test_the_night_runs_from_eight_tables_and_a_folder_with_its_own_settings(spark, tmp_path):
+    for table in CATALOG_TABLES:
+        write_rows(tmp_path / "source" / f"{table}.parquet", table, WORKED_EXAMPLE[table])
+    (tmp_path / "protocol-folder").mkdir()
+    (tmp_path / "protocol-folder" / "EM1_geno.pdf").touch()
+    (tmp_path / "policy").write_text('{"public_access": ["R"]}')
+    paths = [f"--{name}={tmp_path / name}" for name in ("source", "root", "protocol-folder", "policy", "result")]
+    settings = ["--address=https://mice.example/find", "--max-bytes=none", "--single-file"]
+    cli.main(["nightly-catalog-run", "--run-date=2024-07-01", *paths, *settings])
+
+    saved = spark.read.parquet(str(tmp_path / "root" / "strains" / "v2")).where("id_str = 1").first()
+    assert saved.genotype_file == "EM1_geno.pdf"
+    for links in (saved.owner_xref, saved.mutation_xref):
+        assert links.startswith('<a href="https://mice.example/find?')
+    (line,) = (tmp_path / "root" / "feed" / "files" / "em_2024_07_01.dat").read_text().splitlines()
+    assert line.startswith("EM:00006\trestricted")
+
+
+def test_database_reads_are_spread_however_the_keys_lie(spark, tmp_path):
+    keys = [97 * number + 1 for number in range(800)] + [2**62]
+    source = write_catalog(tmp_path, people=zip(keys), mutations_strains=[(key, 1) for key in [*keys, None]])
+    database = database_of(spark, source, ["people", "mutations_strains"], connections=4)
+    for table, rows in (("people", 801), ("mutations_strains", 802)):
+        counts = [count for _, count in database.read(table).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(counts) == rows and max(counts) < 300
+
+
 def test_the_command_line_chains_jobs_through_saved_versions(spark, example, tmp_path, capsys):
     cli.main(["genotype-files", "--source", example, "--target", str(tmp_path / "strains")])
     assert "EMM6_geno.pdf" in capsys.readouterr().out

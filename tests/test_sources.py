@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from strainloom import open_catalog
-from strainloom.sources.batches import KeyedTable
+from strainloom.sources.batches import History, KeyedTable, Keys
 from strainloom.sources.folders import scan_file_manifest, scan_file_tree
 from strainloom.sources.schemas import SchemaError
 from strainloom.sources.storage import Storage
 from strainloom.sources.tables import SnapshotTable, VersionedTable, write_table
 from strainloom.sources.text_files import read_lines, sort_lines, write_lines
-from strainloom.sources.workspace import materialize, scratch_scope, shared_folder
+from strainloom.sources.workspace import iterate, materialize, scratch_scope, shared_folder
 from tests.comparison import configured, frame, rows_of, written_bytes
 
 
@@ -70,6 +70,7 @@ def test_lines_round_trip_in_order_across_pieces_and_splits(spark, tmp_path, sin
     }
     spark = configured(spark, settings)
     texts = [["", f' "é{number}" \r', f"a\t{number}\nb\n"][number % 3] for number in range(900)]
+    texts[:500] = [f"\ufeff{text}" for text in texts[:500]]
     rows = frame(spark, "place long, line_text string", enumerate(texts)).repartition(5)
     write_lines(sort_lines(rows, ["place"], single_file), str(tmp_path / "out.dat"), single_file)
     assert (tmp_path / "out.dat").is_file() == single_file
@@ -81,7 +82,7 @@ def test_a_keyed_table_overlays_batches_across_compactions_and_repeats(spark, tm
     def rows(*pairs):
         return frame(spark, "key long, value string", pairs)
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2)
     table.seed(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
     table.upsert(0, rows((1, "e")), removed=rows((2, None)))
     table.upsert(5, rows((4, "abandoned")))
@@ -90,11 +91,26 @@ def test_a_keyed_table_overlays_batches_across_compactions_and_repeats(spark, tm
 
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     reopened.seed(rows((9, "ignored")))
-    assert (tmp_path / "compacted" / "batch=5").exists()
+    assert (tmp_path / "changes" / "batches_0_to_5_level_1").exists()
     assert rows_of(reopened.read()) == [(2, "f"), (2, "f"), (3, "d")]
     assert rows_of(reopened.read(before=5)) == [(1, "e"), (3, "d")]
-    assert rows_of(reopened.look_up(rows((1, None), (2, None)), before=5)) == [(1, "e")]
-    assert reopened.has_reached(6) and not reopened.has_reached(8)
+    assert rows_of(reopened.read(Keys(rows((1, None), (2, None)), "key"), before=5)) == [(1, "e")]
+    assert reopened.next_batch() == 8
+
+
+def test_a_history_is_merged_into_few_folders_and_a_lookup_reads_few_pages(spark, tmp_path):
+    spark = configured(spark, {"spark.sql.adaptive.enabled": False})
+    history = History(spark, str(tmp_path), "id long", "id", fan_in=2)
+    for batch in range(5):
+        history.append(batch, spark.range(batch, 200_000, 5))
+    assert len({file.rpartition("/")[0] for file in history.read().inputFiles()}) == 2
+    assert history.read(before=3).count() == 120_000
+
+    wanted = list(range(7, 200_000, 16_001))
+    found = Keys(frame(spark, "id long", zip(wanted)), "id").narrow(history.read())
+    assert rows_of(found) == [(key, key % 5) for key in wanted]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
 
 
 def test_listings_keep_empty_hidden_and_oddly_named_files(spark, tmp_path):
@@ -102,13 +118,21 @@ def test_listings_keep_empty_hidden_and_oddly_named_files(spark, tmp_path):
     (tmp_path / "sub" / "deeper").mkdir(parents=True)
     for name in [*names, "sub/deeper/inner"]:
         (tmp_path / name).write_text("x" if name == "a" else "")
-    entries = scan_file_manifest(spark, tmp_path.as_uri(), readers=3)
+    entries = scan_file_manifest(spark, tmp_path.as_uri())
     files = entries.where("NOT is_dir").select("file_name", "size_bytes")
     assert rows_of(files) == sorted((name, int(name == "a")) for name in names)
-    tree = scan_file_tree(spark, str(tmp_path), readers=1).select("file_path")
+    tree = scan_file_tree(spark, str(tmp_path)).select("file_path")
     assert rows_of(tree) == sorted(zip([*names, "sub/deeper/inner"]))
 
 
+def test_the_entries_of_one_large_folder_are_examined_by_several_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / str(number)).touch()
+    entries = scan_file_manifest(spark, str(tmp_path))
+    counts = [count for _, count in entries.groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 400 and max(counts) <= 100
+
+
 def test_an_empty_folder_has_no_entries_and_a_missing_one_is_an_error(spark, tmp_path):
     assert scan_file_manifest(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -124,6 +148,17 @@ def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_passes(spark):
+    files = []
+
+    def double(state, number):
+        files.extend(state.inputFiles()[:1])
+        assert not any(map(Storage(spark).exists, files[:-1]))
+        return state.selectExpr("2 * id AS id") if number <= 3 else None
+
+    assert rows_of(iterate(spark.range(1, 2), double)) == [(8,)]
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     def session(master):
         return Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))

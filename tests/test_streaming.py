@@ -28,12 +28,11 @@ STATEMENTS = {
 DELIVERIES = 3
 
 
-def deliver(inbox: Path, index: int, by_arrival: bool) -> None:
+def deliver(inbox: Path, index: int) -> None:
     """Put one third of each streamed table into the inbox."""
     tables = awkward_tables()
     for table in ("strain_changes", "protocol_files"):
         rows = random.Random(8).sample(tables[table], len(tables[table]))
-        rows = sorted(rows, key=lambda row: row[-1]) if by_arrival else rows
         share = rows[index * len(rows) // DELIVERIES : (index + 1) * len(rows) // DELIVERIES]
         write_rows(inbox / table / f"{index}.parquet", table, share)
     exports = defaultdict(str, {"notes.txt": "not an export\n"})
@@ -56,7 +55,7 @@ def forget_last_commit(store: Path) -> None:
 def test_nothing_is_lost_or_doubled_across_restarts(spark, awkward, tmp_path, job):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
     for index in range(DELIVERIES):
-        deliver(inbox, index, by_arrival=job is DailyActivity)
+        deliver(inbox, index)
         if index == DELIVERIES - 1:
             forget_last_commit(store)
         running = job(spark, awkward, str(inbox), str(store))
@@ -71,3 +70,26 @@ def test_changes_delayed_beyond_two_weeks_are_set_aside_once(spark, empty, tmp_p
     job.catch_up()
     assert rows_of(job.set_aside.read().select("change_id")) == [(2,)]
     assert rows_of(job.result().select("change_count", "max_delay_seconds")) == [(1, 14 * 86_400)]
+
+
+def test_daily_counts_do_not_depend_on_the_order_or_batching_of_files(spark, empty, tmp_path):
+    repeated = change(9, key=1, day=5, delay=20)
+    for number, day in enumerate([90, 10, 50]):
+        rows = [change(number, key=1, day=day), change(0, key=1, day=90), repeated]
+        write_rows(tmp_path / "inbox" / "strain_changes" / f"{number}.parquet", "strain_changes", rows)
+    jobs = [DailyActivity(spark, empty, str(tmp_path / "inbox"), str(tmp_path / str(size)), size) for size in (1, 99)]
+    for job in jobs:
+        job.catch_up()
+        assert [row.change_count for row in job.result().collect()] == [1, 1, 1]
+        assert rows_of(job.set_aside.read().select("change_id")) == [(9,)]
+    assert rows_of(jobs[0].result()) == rows_of(jobs[1].result())
+
+
+def test_an_id_that_begins_a_file_with_a_zero_width_space_is_ingested_as_it_is(spark, empty, tmp_path):
+    exports, fields = tmp_path / "inbox" / "exports", "\t" * 11
+    exports.mkdir(parents=True)
+    (exports / "em_2024_03_01.dat").write_bytes(f"\ufeffEM:1{fields}\nEM:1{fields}".encode())
+    (exports / "em_2024_03_02.dat").write_bytes(f"EM:2{fields}".encode())
+    job = ArchiveIngest(spark, empty, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    job.catch_up()
+    assert rows_of(job.records.read().select("strain_id")) == [("EM:1",), ("EM:2",), ("\ufeffEM:1",)]
