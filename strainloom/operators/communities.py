@@ -7,13 +7,15 @@ communities, so in between, whole communities merge where that raises the modula
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainloom.operators.frames import total, union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.memberships import in_shared_groups
-from strainloom.sources.workspace import materialize
+from strainloom.sources.workspace import iterate, materialize
 
 
 def _choose(ties: DataFrame, side: str, labels: DataFrame, other_side: str, chance: float) -> DataFrame:
@@ -34,14 +36,22 @@ def _choose(ties: DataFrame, side: str, labels: DataFrame, other_side: str, chan
     return materialize(chosen.select(side, "strength", "best.label", "best.inside"))
 
 
+def _volumes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each `label`, the strength of its `members` and of its `groups`, and the tie weight `inside` it."""
+    sides = [
+        members.selectExpr("label", "strength AS members", "inside"),
+        groups.selectExpr("label", "strength AS groups"),
+    ]
+    return union_all(sides).groupBy("label").agg(*(total(name).alias(name) for name in ("members", "groups", "inside")))
+
+
 def _best_partners(ties: DataFrame, members: DataFrame, groups: DataFrame, chance: float) -> DataFrame:
     """For each `label`, the `partner` that it would gain most by merging with, if it would gain at all."""
     labelled = join_skewed(ties, members.select("member", "label"), "member")
     crossing = join_skewed(labelled, groups.selectExpr("group", "label AS partner"), "group").where("label <> partner")
     both_ways = crossing.selectExpr("stack(2, label, partner, partner, label) AS (label, partner)", "weight")
     pairs = both_ways.groupBy("label", "partner").agg(F.sum("weight").alias("weight"))
-    sides = [members.selectExpr("label", "strength AS members"), groups.selectExpr("label", "strength AS groups")]
-    volumes = union_all(sides).groupBy("label").agg(total("members"), total("groups"))
+    volumes = _volumes(members, groups).drop("inside")
     for end in ("label", "partner"):
         pairs = join_skewed(pairs, volumes.toDF(end, f"{end}_members", f"{end}_groups"), end)
     expected = chance * F.expr("double(label_members) * partner_groups + double(label_groups) * partner_members")
@@ -59,22 +69,34 @@ def _merge(groups: DataFrame, wishes: DataFrame) -> DataFrame:
     return materialize(moved.selectExpr("group", "strength", "coalesce(partner, label) AS label"))
 
 
-def find_communities(memberships: DataFrame, merges: int = 3, resolution: float = 1.0) -> DataFrame:
+def find_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFrame:
     """`member`, `label` and `cohesion`, the share of its ties inside its community, for each tied member.
 
     Sharing a small group says more than sharing a large one, so ties weigh 1 / log2 of the group's size.
-    Weights are scaled to integers, which makes sums and thus the result independent of partitioning. Each
-    of the `merges` about doubles the size of communities, and a higher `resolution` keeps them smaller.
+    Weights are scaled to integers, which makes sums and thus the result independent of partitioning. Merging
+    goes on for as long as the modularity rises, and a higher `resolution` makes that end at smaller communities.
     """
     ties = in_shared_groups(memberships).withColumn("weight", F.expr("bigint(1000 / log2(group_size))"))
     strengths = ties.groupBy("member").agg(F.sum("weight").alias("member_strength"))
     ties = materialize(join_skewed(ties, strengths, "member").selectExpr("*", "weight * group_size AS group_strength"))
     chance = resolution / (ties.agg(F.sum("weight")).first()[0] or 1)
     groups = ties.selectExpr("group", "group_strength AS strength", "xxhash64(group) AS label").distinct()
-    members = _choose(ties, "member", groups, "group", chance)
-    for _ in range(merges):
+    reached = -math.inf
+
+    def sides(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return labels.where("group IS NULL").drop("group"), labels.where("group IS NOT NULL").drop("member")
+
+    def merge_once(labels: DataFrame, _: int) -> DataFrame | None:
+        nonlocal reached
+        members, groups = sides(labels)
         groups = _merge(groups, _best_partners(ties, members, groups, chance))
         members = _choose(ties, "member", groups, "group", chance)
+        products = F.sum(F.col("members").cast("decimal(19, 0)") * F.col("groups").cast("decimal(18, 0)"))
+        inside, expected = _volumes(members, groups).agg(F.sum("inside"), products).fillna(0).first()
+        before, reached = reached, inside - chance * int(expected)
+        return union_all([members, groups]) if reached > before else None
+
+    members, _ = sides(iterate(union_all([_choose(ties, "member", groups, "group", chance), groups]), merge_once))
     groups = _choose(ties, "group", members, "member", chance)
     members = _choose(ties, "member", groups, "group", chance)
     return members.selectExpr("member", "label", "inside / strength AS cohesion")

@@ -6,11 +6,11 @@ Here sets grow level by level, and only from frequent ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainloom.operators.frames import top_per_group
-from strainloom.operators.joins import join_skewed
+from strainloom.operators.joins import join_skewed, pairs_within
 from strainloom.operators.memberships import in_shared_groups
 from strainloom.sources.workspace import materialize
 
@@ -32,10 +32,8 @@ def _wide_pairs(items: DataFrame, narrow_pairs: DataFrame, min_members: int) ->
     """
     widest = top_per_group(items, ["item"], [F.desc("width"), "member"], min_members - 1)
     proposers = items.join(widest, ["member", "item"], "left_anti")
-    proposed = proposers.selectExpr("member", "item AS first").join(
-        proposers.selectExpr("member", "item AS second"), "member"
-    )
-    candidates = proposed.where("first < second").unionByName(narrow_pairs).select("first", "second").distinct()
+    proposed = pairs_within(proposers, ["member"], "item", "width").toDF("member", "first", "second")
+    candidates = proposed.unionByName(narrow_pairs).select("first", "second").distinct()
     with_first = join_skewed(candidates, items.selectExpr("member", "item AS first"), "first")
     return with_first.join(items.selectExpr("member", "item AS second"), ["member", "second"], "left_semi")
 
@@ -57,7 +55,8 @@ def frequent_sets(memberships: DataFrame, min_members: int, narrow_member: int =
     member_count, is_frequent = F.count("*").alias("member_count"), F.col("member_count") >= min_members
     pairs = held.groupBy("first", "second").agg(member_count).where(is_frequent)
     held = materialize(join_skewed(held, pairs, ["first", "second"]))
-    extended = held.join(held.selectExpr("member", "first", "second AS third"), ["member", "first"])
-    triples = extended.where("second < third").groupBy(F.array("first", "second", "third").alias("items"))
+    sized = held.withColumn("seconds", F.count("*").over(Window.partitionBy("member", "first")))
+    extended = pairs_within(sized.where("seconds > 1"), ["member", "first"], "second", "seconds")
+    triples = extended.groupBy(F.array("first", "low", "high").alias("items"))
     frequent_pairs = held.selectExpr("array(first, second) AS items", "member_count").distinct()
     return frequent_pairs.unionByName(triples.agg(member_count).where(is_frequent))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from strainloom.session import shuffle_partitions
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join rows with hot keys to a lookup table, in a form that adaptive execution can split.
@@ -30,3 +32,15 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is much larger than Spark estimates, as after exploding a list."""
     return rows.hint("merge")
+
+
+def pairs_within(rows: DataFrame, keys: Sequence[str], value: str, size: str, tile_rows: int = 64) -> DataFrame:
+    """The keys with every two values of their group, as `low` and `high`; the column `size` bounds a group's rows.
+
+    A group is dealt out in strips of about `tile_rows` of its rows, so that no task forms all its pairs.
+    """
+    strips = F.ceil(F.col(size) / tile_rows)
+    low = rows.select(*keys, F.col(value).alias("low"), F.pmod(F.xxhash64(value), strips).alias("_strip"))
+    high = rows.select(*keys, F.col(value).alias("high"), F.explode(F.sequence(F.lit(0), strips - 1)).alias("_strip"))
+    low = low.repartition(shuffle_partitions(rows.sparkSession), *keys, "_strip")
+    return low.join(never_broadcast(high), [*keys, "_strip"]).where("low < high").drop("_strip")

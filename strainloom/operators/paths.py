@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainloom.operators.components import connected_components
-from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
-from strainloom.sources.workspace import materialize
-
-DEEP_SEARCH_HOPS = 16
-REGION_ROWS = 500_000
+from strainloom.sources.workspace import iterate, materialize, scratch_path
 
 
 def _next_level(state: DataFrame) -> DataFrame:
@@ -26,54 +17,21 @@ def _next_level(state: DataFrame) -> DataFrame:
     return join_skewed(unreached, reached, "member", "left")
 
 
-def _search_small_regions(state: DataFrame, hops: int, region_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Finish each connected region of at most `region_rows` rows in a task; return that and the other regions."""
-
-    def search(region: pa.Table) -> pa.Table:
-        groups_of, members_of, frontier = defaultdict(list), defaultdict(list), {}
-        for row in region.to_pylist():
-            groups_of[row["member"]].append(row["group"])
-            members_of[row["group"]].append(row["member"])
-            if row["source"] is not None:
-                frontier[row["member"]] = row["source"]
-        # A queue that starts in order of source stays so within each level, so the smallest source comes first.
-        queue = [(member, hops, frontier[member]) for member in sorted(frontier, key=frontier.get)]
-        seen = set(frontier)
-        for member, distance, source in queue:
-            for group in groups_of[member]:
-                found = set(members_of.pop(group, ())) - seen
-                seen |= found
-                queue.extend((neighbour, distance + 1, source) for neighbour in found)
-        columns = [pa.array(column, pa.int64()) for column in zip(*queue)]
-        return pa.table(columns, names=["member", "hops", "source"]).slice(len(frontier))
-
-    located = materialize(join_skewed(state, connected_components(state), "member"))
-    regions = located.groupBy("component").agg(F.count("*").alias("rows"), F.count("source").alias("frontier_rows"))
-    open_regions = join_skewed(located, regions.where("frontier_rows > 0"), "component")
-    is_small = F.col("rows") <= region_rows
-    small = open_regions.where(is_small).select("component", *state.columns).groupBy("component")
-    finished = small.applyInArrow(search, "member bigint, hops bigint, source bigint")
-    return finished, open_regions.where(~is_small).select(state.columns)
-
-
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, deep_hops: int = DEEP_SEARCH_HOPS, region_rows: int = REGION_ROWS
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """`hops` to the nearest source, and the smallest `source` that near, for each `member` that reaches one.
 
-    The search runs from all sources at once, one hop per pass, over the members not yet reached. What is
-    left after `deep_hops` passes is mostly long, thin tails. It is then split into connected regions, and
-    those of a checked size are finished separately, so that a long chain does not cost a pass per link.
+    The search runs from all sources at once, one hop per pass, over the members not yet reached, until the
+    frontier is empty.
     """
-    sources = sources.selectExpr("member", "member AS source").distinct()
-    levels = [sources.withColumn("hops", F.lit(0).cast("long"))]
-    state = materialize(join_skewed(memberships, sources, "member", "left"))
-    for hops in count(1):
-        state = materialize(_next_level(state))
+    spark = memberships.sparkSession
+    levels = scratch_path(spark, "levels")
+
+    def advance(state: DataFrame, number: int) -> DataFrame | None:
         frontier = state.where("source IS NOT NULL")
-        if frontier.isEmpty():
-            return union_all(levels).distinct()
-        levels.append(frontier.select("member", "source", F.lit(hops).cast("long").alias("hops")))
-        if hops % deep_hops == 0:
-            finished, state = _search_small_regions(state, hops, region_rows)
-            levels = [materialize(union_all([*levels, finished]))]
+        frontier.select("member", "source").write.parquet(f"{levels}/hops={number - 1}")
+        return None if frontier.isEmpty() else _next_level(state)
+
+    sources = sources.selectExpr("member", "member AS source").distinct()
+    iterate(materialize(join_skewed(memberships, sources, "member", "left")), advance)
+    sources = sources.withColumn("hops", F.lit(0).cast("long"))
+    return spark.read.schema(sources.schema).parquet(levels).unionByName(sources).distinct()

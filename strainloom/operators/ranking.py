@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.memberships import in_shared_groups
-from strainloom.sources.workspace import materialize, materialize_all
+from strainloom.session import shuffle_partitions
+from strainloom.sources.tables import Buckets
+from strainloom.sources.workspace import iterate, materialize, scratch_path
 
 NEIGHBOURS_PER_ROW = 1_024
 
 
-def _adjacency(edges: DataFrame, node: str, size: str, neighbour: str) -> DataFrame:
-    """Each node's `neighbours` in arrays of bounded length, so that an iteration joins nodes, not edges."""
-    chunk = F.pmod(F.xxhash64(neighbour), F.ceil(F.col(size) / NEIGHBOURS_PER_ROW)).alias("chunk")
-    return edges.groupBy(node, size, chunk).agg(F.collect_list(neighbour).alias("neighbours")).drop("chunk")
+def _chunks(size: str) -> Column:
+    return F.ceil(F.col(size) / NEIGHBOURS_PER_ROW)
+
+
+def _adjacency(edges: DataFrame, node: str, size: str, *neighbour: str) -> DataFrame:
+    """Each node's `neighbours` in chunks of bounded length, stored in buckets so that no iteration shuffles them."""
+    spark = edges.sparkSession
+    buckets, path = Buckets([node, "chunk"], shuffle_partitions(spark)), scratch_path(spark, "edges")
+    chunked = buckets.arrange(edges.withColumn("chunk", F.pmod(F.xxhash64(*neighbour), _chunks(size))))
+    buckets.write(chunked.groupBy(node, "chunk").agg(F.collect_list(F.struct(*neighbour)).alias("neighbours")), path)
+    return buckets.read(spark, path)
+
+
+def _send(amounts: DataFrame, adjacency: DataFrame, node: str, size: str) -> DataFrame:
+    """One row per neighbour of each node, with the node's `amount`."""
+    copies = amounts.select(node, "amount", F.explode(F.sequence(F.lit(0), _chunks(size) - 1)).alias("chunk"))
+    return adjacency.join(copies, [node, "chunk"]).select(F.inline("neighbours"), "amount")
 
 
 def rank_members(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -29,21 +45,19 @@ def rank_members(memberships: DataFrame, iterations: int, damping: float) -> Dat
     members = shared.groupBy("member").agg(
         F.count("*").alias("group_count"), F.expr("avg(1 / (group_size - 1))").alias("own_share")
     )
-    members, groups_of, members_of = materialize_all(
-        members,
-        _adjacency(join_skewed(shared, members, "member"), "member", "group_count", "group"),
-        _adjacency(shared, "group", "group_size", "member"),
-    )
+    members = materialize(members)
+    groups_of = _adjacency(join_skewed(shared, members, "member"), "member", "group_count", "group", "group_size")
+    members_of = _adjacency(shared, "group", "group_size", "member")
     uniform = 1 / max(members.count(), 1)
-    scores = members.select("member", "own_share", F.lit(uniform).alias("score"))
-    pooled, own_share = F.sum("portion").alias("pooled"), F.sum("own_share").alias("own_share")
-    score = ((1 - damping) * uniform + damping * F.sum("amount")).alias("score")
-    for _ in range(iterations):
-        senders = join_skewed(groups_of, scores, "member")
-        pools = senders.selectExpr("explode(neighbours) AS group", "score / group_count AS portion").groupBy("group")
-        received = join_skewed(members_of, pools.agg(pooled), "group").selectExpr(
-            "explode(neighbours) AS member", "0D AS own_share", "pooled / (group_size - 1) AS amount"
-        )
-        handed_back = scores.selectExpr("member", "own_share", "-own_share * score AS amount")
-        scores = materialize(received.unionByName(handed_back).groupBy("member").agg(own_share, score))
-    return scores.drop("own_share")
+    fixed = [F.max(name).alias(name) for name in ("group_count", "own_share")]
+
+    def spread(scores: DataFrame, number: int) -> DataFrame | None:
+        if number > iterations:
+            return None
+        portions = _send(scores.withColumn("amount", F.expr("score / group_count")), groups_of, "member", "group_count")
+        pools = portions.groupBy("group", "group_size").agg(F.expr("sum(amount) / (group_size - 1)").alias("amount"))
+        handed_back = scores.withColumn("amount", F.expr("-own_share * score"))
+        received = union_all([_send(pools, members_of, "group", "group_size"), handed_back]).groupBy("member")
+        return received.agg(*fixed, ((1 - damping) * uniform + damping * F.sum("amount")).alias("score"))
+
+    return iterate(members.withColumn("score", F.lit(uniform)), spread).select("member", "score")

@@ -21,7 +21,7 @@ from strainloom.sources.workspace import materialize
 
 def _for_all_linkable(catalog: Catalog, members: DataFrame) -> DataFrame:
     """One row per linkable strain, with its columns of `members` or nulls."""
-    strains = filter_linkable(catalog["strains"]).select("id_str")
+    strains = filter_linkable(catalog["strains"], catalog.policy).select("id_str")
     return strains.join(members.withColumnRenamed("member", "id_str"), "id_str", "left")
 
 
@@ -53,7 +53,7 @@ def strain_link_rank(spark: SparkSession, source: Source, iterations: int = 20,
     return scores.withColumnRenamed("member", "id_str")
 
 
-def strain_communities(spark: SparkSession, source: Source, merges: int = 3, resolution: float = 1.0) -> DataFrame:
+def strain_communities(spark: SparkSession, source: Source, resolution: float = 1.0) -> DataFrame:
     """Split the network of owner and allele links into closely knit collections for browsing.
 
     One row per linkable strain. `community_id` is the collection's smallest `id_str`, and `cohesion` the
@@ -61,7 +61,7 @@ def strain_communities(spark: SparkSession, source: Source, merges: int = 3, res
     """
     catalog = open_catalog(spark, source)
     ties = all_members(catalog).selectExpr("id_str AS member", "xxhash64(group_kind, group_id) AS group")
-    members = find_communities(materialize(ties.distinct()), merges, resolution)
+    members = find_communities(materialize(ties.distinct()), resolution)
     communities = members.groupBy("label").agg(F.min("member").alias("first"), F.count("*").alias("size"))
     return _for_all_linkable(catalog, join_skewed(members, communities, "label")).selectExpr(
         "id_str", "coalesce(first, id_str) AS community_id", "coalesce(size, 1) AS community_size", "cohesion"

@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strainloom.operators.communities import find_communities
 from strainloom.operators.components import connected_components
 from strainloom.operators.itemsets import frequent_sets
+from strainloom.operators.joins import pairs_within
 from strainloom.operators.overlap import Overlaps
 from strainloom.operators.paths import nearest_sources
 from strainloom.operators.similarity import similar_texts
@@ -40,12 +42,10 @@ def test_components_of_a_long_chain_hubs_and_loners(spark):
     assert rows_of(connected_components(frame(spark, MEMBERSHIPS, rows))) == expected
 
 
-def test_nearest_sources_along_chains_far_longer_than_the_passes_made(spark):
-    rows = chain(range(301)) + chain(range(1_000, 1_040)) + chain(range(2_000, 2_010))
-    sources = [0, 300, 1_000, 5_000]
-    result = nearest_sources(
-        frame(spark, MEMBERSHIPS, rows), frame(spark, "member long", zip(sources)), deep_hops=2, region_rows=590
-    )
+def test_nearest_sources_along_long_chains(spark):
+    rows = chain(range(41)) + chain(range(1_000, 1_020)) + chain(range(2_000, 2_010))
+    sources = [0, 40, 1_000, 5_000]
+    result = nearest_sources(frame(spark, MEMBERSHIPS, rows), frame(spark, "member long", zip(sources)))
     expected = sorted((member, *found) for member, found in brute_force.nearest_sources(rows, sources).items())
     assert rows_of(result.select("member", "hops", "source")) == expected
 
@@ -103,3 +103,16 @@ def test_communities_follow_planted_circles_despite_a_group_that_spans_them(spar
     planted = {(a, b) for a, b in combinations(range(240), 2) if a // 12 == b // 12}
     assert together <= planted
     assert len(together) >= 0.9 * len(planted)
+
+
+def test_communities_that_take_many_merges_are_found_whole(spark):
+    rows = chain(range(150)) + chain(range(1_000, 1_150))
+    labels = dict(rows_of(find_communities(frame(spark, MEMBERSHIPS, rows), resolution=0.001).drop("cohesion")))
+    assert sorted(Counter(labels.values()).values()) == [150, 150]
+
+
+def test_the_pairs_of_one_wide_member_are_formed_in_several_tasks(spark):
+    wide = frame(spark, "member long, item long, width long", [(1, item, 1_500) for item in range(1_500)])
+    tasks = pairs_within(wide, ["member"], "item", "width").groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in tasks.collect()]
+    assert sum(counts) == 1_500 * 1_499 // 2 and max(counts) < 0.4 * sum(counts)
