@@ -28,7 +28,8 @@ def test_clusters_follow_chains_of_equal_ids_and_names(spark, awkward):
     assert rows_of(duplicate_strain_clusters(spark, awkward)) == sorted(expected)
 
 
-def test_planted_second_deposits_are_merged_and_sister_lines_are_not(spark, tmp_path):
+def planted_deposits():
+    """Strains and genotypes of 300 lines, of which the first 80 have a second deposit and every second a sister."""
     chance = random.Random(9)
 
     def word(length):
@@ -50,10 +51,15 @@ def test_planted_second_deposits_are_merged_and_sister_lines_are_not(spark, tmp_
             genotypes[1_000 + key] = chance.choice([genotypes[key]] * 5 + [[]])
         if key % 2:
             sister = chance.choice([f"{stem}/{word(7)}"] * 3 + [None, "not yet named"])
-            strains.append(strain(2_000 + key, key % 20, sister, public_id=f"EM:{key:05d}" if key % 10 == 1 else None))
+            reused_id = f"EM:{key:05d}" if key % 10 == 1 and "/" in str(sister) else None
+            strains.append(strain(2_000 + key, key % 20, sister, public_id=reused_id))
             genotypes[2_000 + key] = genotypes[key]
     strains[0] = (0, None, strains[0][2], "?", "P", "ARCHD", None)
+    return strains, genotypes
+
 
+def test_planted_second_deposits_are_merged_and_sister_lines_are_not(spark, tmp_path):
+    strains, genotypes = planted_deposits()
     source = write_catalog(tmp_path / "source", **carrying(genotypes) | {"strains": strains})
     records = resolve_duplicate_deposits(spark, source, str(tmp_path / "target")).collect()
     found = {(row.line_id, row.id_str) for row in records if row.line_id != row.id_str}
@@ -64,6 +70,28 @@ def test_planted_second_deposits_are_merged_and_sister_lines_are_not(spark, tmp_
     assert spark.read.parquet(str(tmp_path / "target" / "merged")).count() == len(found)
 
 
+def test_endings_missing_names_and_intervening_records_and_the_model_decides(spark, tmp_path):
+    strains, genotypes = planted_deposits()
+    cases = [
+        ("K7-Qrs<tm2>/J-Harwell", 31, None, 7_001),
+        ("K7-Qrs<tm2>/J-Orleans", 32, None, 7_002),
+        ("K7-Tuv<tm2>/Örb", 33, None, 7_003),
+        ("K7-Tuv<tm2>/Åke", 34, None, 7_004),
+        ("K7-Wxy<tm1>/Lund", 35, "EM:77001", 7_005),
+        (None, 35, "EM:77001", 7_005),
+        ("K7-Ab<tm1>/Kade", 36, "EM:77002", 7_006),
+        ("K7-Ab<tm1>/Kmmmmmm", 36, "EM:77002", 7_006),
+        ("K7-Ab<tm1>/Kzde", 36, "EM:77002", 7_006),
+    ]
+    for key, (name, owner, public_id, allele) in enumerate(cases, 5_000):
+        strains.append(strain(key, owner, name, public_id))
+        genotypes[key] = [allele]
+    source = write_catalog(tmp_path, **carrying(genotypes) | {"strains": strains})
+    lines = resolve_duplicate_deposits(spark, source).where("id_str >= 5000").select("id_str", "line_id")
+    assert rows_of(lines) == [(5_004, 5_004), (5_005, 5_004), (5_006, 5_006), (5_008, 5_006)]
+    assert resolve_duplicate_deposits(spark, source, min_probability=1.01).isEmpty()
+
+
 @pytest.mark.parametrize(("job", "floor"), [(predict_mutation_type, 0.75), (predict_strain_type, 0.65)])
 def test_held_out_accuracy(spark, medium_sample, tmp_path, job, floor):
     rows = job(spark, medium_sample, str(tmp_path)).collect()
