@@ -130,7 +130,8 @@ class AttentionModel:
 
     def log_probabilities(self, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The log10 probability of each window's targets, with zero for those that do not count."""
-        found, (targets, cells, counts) = self._forward(self.rows.take(windows[:, :-1])), self._targets(windows, counted)
+        found = self._forward(self.rows.take(windows[:, :-1]))
+        targets, cells, counts = self._targets(windows, counted)
         logs = np.log10(found.odds.take(cells) / found.totals) + self.within.take(targets)
         return (logs * counts).reshape(len(windows), -1)
 
@@ -172,8 +173,8 @@ class AttentionModel:
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         windows, counted, window_offsets = self.windows(ids, offsets)
-        logs = [self.log_probabilities(windows[part], counted[part]).sum(axis=1) for part in self._batches(len(windows))]
-        return sums(np.concatenate(logs), window_offsets)
+        logs = (self.log_probabilities(windows[part], counted[part]) for part in self._batches(len(windows)))
+        return sums(np.concatenate([batch.sum(axis=1) for batch in logs]), window_offsets)
 
     def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Learn from every token of some blocks of texts once, by Adam, and return how many there were."""

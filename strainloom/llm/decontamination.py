@@ -9,24 +9,24 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from strainloom.llm.arrays import packed, unpacked
 from strainloom.llm.corpus import map_blocks, stage, texts_of, whole_text
 from strainloom.llm.latent import STRIDE, TERM_TYPE, LatentIndex, Passages, fit_latent_index
 from strainloom.llm.words import Words, fold, split_words
+from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.joins import join_skewed
 
 MAX_TERMS = np.iinfo(TERM_TYPE).max
-LEAKS = pa.schema(
-    {"key": pa.string(), "item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
-)
+LEAKS = "key string, item_id long, cosine double, overlap double, has_answer boolean"
 
 
 @dataclass(frozen=True)
@@ -108,15 +108,19 @@ class _Shard:
 def _shards(benchmark: DataFrame, test: LeakTest) -> Iterator[_Shard]:
     """The benchmark in parts of checked size, collected one at a time."""
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer")).distinct()
-    parts = 1 + (items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0] or 0) // test.shard_bytes
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
+    (n_bytes,) = items.agg(total(F.octet_length("text") + F.octet_length("answer") + 8)).first()
+    parts = 1 + n_bytes // test.shard_bytes
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).toArrow()
-        if len(rows) and len((shard := _Shard(rows.sort_by([(name, "ascending") for name in items.columns]), test)).terms):
+        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).distinct().toArrow()
+        shard = _Shard(rows.sort_by([(name, "ascending") for name in items.columns]), test)
+        if len(shard.terms):
             yield shard
 
 
 def _leaks_of(texts: DataFrame, shard: _Shard) -> DataFrame:
+    columns = to_arrow_schema(StructType.fromDDL(LEAKS))
+
     def number(vocabulary: pa.Array, block: pa.RecordBatch) -> dict:
         words = _terms(block["text"])
         return {"key": block["key"], "terms": packed(_numbered(words, vocabulary), words.offsets)}
@@ -128,12 +132,11 @@ def _leaks_of(texts: DataFrame, shard: _Shard) -> DataFrame:
         for row, item, begin, cosine in sorted(candidates, key=lambda candidate: -candidate[3]):
             if (row, item) not in leaks and (found := items.check(item, terms[offsets[row] : offsets[row + 1]], begin)):
                 leaks[row, item] = (block["key"][row].as_py(), items.ids[item], min(cosine, 1.0), *found)
-        return {field.name: pa.array([leak[at] for leak in leaks.values()], field.type) for at, field in enumerate(LEAKS)}
+        return dict(zip(columns.names, pa.array(list(leaks.values()), pa.struct(columns)).flatten()))
 
     corpus = stage(map_blocks(texts, shard.vocabulary, number, "key string, terms binary"))
     index = fit_latent_index(corpus, shard.terms, shard.offsets, shard.test.rank)
-    schema = texts.sparkSession.createDataFrame(LEAKS.empty_table()).schema
-    return stage(map_blocks(corpus, (shard, index), search, schema, column="terms"))
+    return stage(map_blocks(corpus, (shard, index), search, LEAKS, column="terms"))
 
 
 def _key() -> Column:
@@ -144,7 +147,7 @@ def _key() -> Column:
 def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
     texts = docs.select(_key().alias("key"), whole_text().alias("text"))
     found = (_leaks_of(texts, shard) for shard in _shards(benchmark, test))
-    return reduce(DataFrame.union, found, docs.sparkSession.createDataFrame(LEAKS.empty_table()))
+    return union_all([literal_rows(docs.sparkSession, [], LEAKS), *found])
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:

@@ -107,7 +107,7 @@ def learn_languages(labelled: DataFrame, passages: int = 200, passage_chars: int
     of a language before the shuffle, and one task per language builds the automaton.
     """
     cut = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{passage_chars}}}"), 0)
-    pieces = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), F.explode(cut).alias("text"))
+    pieces = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), F.explode(cut).alias("text"))
     drawn = pieces.where(F.col("text").rlike(LETTER)).withColumn("draw", F.xxhash64("text"))
 
     def thin(batches):

@@ -38,7 +38,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             words = split_words(block["text"])
             yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
-    return texts.select("text").mapInArrow(tally, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    tallies = texts.select("text").mapInArrow(tally, "word string, count long")
+    return tallies.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _id_type(vocabulary: ByteBpe) -> str:
@@ -61,7 +62,7 @@ def _encoded(texts: DataFrame, vocabulary: ByteBpe, frequent: pa.Table) -> DataF
             "ids": packed(ids, word_offsets[offsets]),
         }
 
-    schema = "doc_id long, held_out boolean, draw long, n_words long, frequent_logs double, rare array<string>, ids binary"
+    schema = f"{texts.drop('text').schema.toDDL()}, n_words long, frequent_logs double, rare array<string>, ids binary"
     return map_blocks(texts, (vocabulary, frequent), encode, schema, max_bytes=WORD_BLOCK_BYTES)
 
 
@@ -109,7 +110,8 @@ def score_documents(
     held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     texts = texts_of(docs, held_out).withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(PHASE_ENDS[-1])))
     counts = stage(_word_counts(texts.where("NOT held_out")))
-    n_ends, (n_words, n_distinct) = texts.where("NOT held_out").count(), counts.agg(F.sum("count"), F.count("*")).first()
+    n_ends = texts.where("NOT held_out").count()
+    n_words, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
     n_tokens, n_distinct = (n_words or 0) + n_ends, n_distinct + (n_ends > 0)
 
     is_frequent = (F.col("count") > n_tokens // frequent_words) & (F.octet_length("word") <= MAX_FREQUENT_BYTES)

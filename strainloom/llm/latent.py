@@ -106,7 +106,7 @@ class LatentIndex(NamedTuple):
     items: np.ndarray
     starts: np.ndarray
 
-    def search(self, passages: Passages, min_cosine: float, min_presence: float) -> Iterator[tuple[int, int, int, float]]:
+    def search(self, passages: Passages, min_cosine: float, min_presence: float) -> Iterator[tuple]:
         """Text, item, the word at which the item would begin, and cosine, for all pairs of similar passages.
 
         A passage with hardly any known term can point the right way by chance. So its projection on the
@@ -167,6 +167,7 @@ def fit_latent_index(corpus: DataFrame, terms: np.ndarray, offsets: np.ndarray,
     basis = idf * np.linalg.qr(idf * sampled).Q.astype(np.float32)
 
     projected = _row_sums(own, basis)
-    small = corpus_weight * sum_over_blocks(corpus, basis, gram, (basis.shape[1],) * 2, "terms") + projected.T @ projected
+    small = projected.T @ projected
+    small += corpus_weight * sum_over_blocks(corpus, basis, gram, small.shape, "terms")
     rotation = np.linalg.eigh(small).eigenvectors[:, ::-1][:, :rank].astype(np.float32)
     return LatentIndex(basis @ rotation, projected @ rotation, items, starts)

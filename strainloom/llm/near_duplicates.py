@@ -36,7 +36,8 @@ def _signatures(docs: DataFrame, forest: Forest) -> DataFrame:
         sizes, digests = list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))
         return {"node": block["doc_id"], "size": sizes, "digest": digests, "head": heads, "tail": tails}
 
-    return map_blocks(texts_of(docs), forest, sign, "node long, size long, digest binary, head array<long>, tail array<long>")
+    schema = "node long, size long, digest binary, head array<long>, tail array<long>"
+    return map_blocks(texts_of(docs), forest, sign, schema)
 
 
 def _shared_entries(nodes: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def _contenders(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFra
     needed = F.min(F.expr(f"(size + smallest) * {forest.percent} div {100 + forest.percent}")).alias("needed")
     nodes = members.groupBy("node", "component").agg(needed).join(texts, "node")
     shingles = stage(map_blocks(nodes, forest, spell, "node long, component long, needed long, shingle long"))
-    foreign = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("foreign")).where("foreign")
-    counted = join_skewed(shingles, foreign, "shingle").groupBy("node", "needed").count()
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
+    counted = join_skewed(shingles, spread.where("crosses"), "shingle").groupBy("node", "needed").count()
     return counted.where("count >= needed").select("node")
 
 
@@ -129,7 +130,8 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
         join_skewed(nodes, layout, "cluster")
         .withColumn("block", F.when(is_major, minor + one_of(major)).otherwise(one_of(minor)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)))
-        .selectExpr("node", "component", "block", "cluster", "least(block, other) AS low", "greatest(block, other) AS high")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("node", "component", "block", "cluster", "low", "high")
     )
 
 
@@ -160,8 +162,9 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_shingles: i
     """
     signed = stage(_signatures(docs, forest))
     linkable = signed.where("size > 0 AND node IS NOT NULL")
-    originals = linkable.groupBy("digest").agg(F.min("node").alias("partner"), F.count("*").alias("rows")).where("rows > 1")
-    copies = stage(join_skewed(linkable, originals, "digest").where("node != partner").select("node", "digest", "partner"))
+    originals = linkable.groupBy("digest").agg(F.min("node").alias("partner"), F.count("*").alias("rows"))
+    copies = join_skewed(linkable, originals.where("rows > 1"), "digest").where("node != partner")
+    copies = stage(copies.select("node", "digest", "partner"))
     nodes = linkable.join(copies, ["node", "digest"], "left_anti").dropDuplicates(["node", "digest"])
 
     entries = stage(_shared_entries(nodes))

@@ -81,7 +81,8 @@ KINDS = (*PATTERNS, GENERALISED, REMOVED)
 
 def _span(start: Column, end: Column, kind: str) -> Column:
     """A span that sorts by its start and then by the order of `KINDS`."""
-    return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+    rank = F.lit(KINDS.index(kind))
+    return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
 
 
 def _find(text: Column, regex: str, span: Callable[[Column, Column, Column], Column]) -> Column:
@@ -177,12 +178,11 @@ def _with_terms(text: Column, spans: Column, risks: Column, limits: Disclosure)
         return F.when(risk >= limits.remove_at, removed).when(risk.isNotNull(), generalised)
 
     def outside_entities(ordered: Column) -> Column:
-        def uncovered(reached: Column) -> Column:
-            return F.filter(
-                ordered, lambda span, at: span["kind"].isin(*PATTERNS) | (at == 0) | (span["end"] > F.get(reached, at - 1))
-            )
+        def stays(span: Column, covered_to: Column) -> Column:
+            return span["kind"].isin(*PATTERNS) | (span["end"] > F.coalesce(covered_to, F.lit(0)))
 
-        return let(running(ordered["end"], F.greatest), uncovered)
+        reached = running(ordered["end"], F.greatest)
+        return let(reached, lambda ends: F.filter(ordered, lambda span, at: stays(span, F.get(ends, at - 1))))
 
     merged = let(F.sort_array(F.concat(spans, _find(text, TERM, term_span))), outside_entities)
     return F.when(risks.isNull(), spans).otherwise(merged)
@@ -200,7 +200,8 @@ def _masked(text: Column, spans: Column) -> Column:
     def rewrite(characters: Column, reached: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            return F.when(span["end"] > done, F.concat(_between(characters, done, span["start"]), label(characters, span)))
+            before = _between(characters, done, span["start"])
+            return F.when(span["end"] > done, F.concat(before, label(characters, span)))
 
         rest = _between(characters, F.array_max(reached), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)

@@ -70,9 +70,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     short, repetitive = (
         rule.rejects(F.col(rule.measure.name), F.col("n_words")) for rule in (quality.TOO_SHORT, quality.REPETITIVE)
     )
-    return quality.judge_quality(read_table(spark, folder), report=report).select(
-        "doc_id", *(measure.name for measure in report), (short | repetitive).alias("base_failed"), "kept", "failed_rule"
-    )
+    judged = quality.judge_quality(read_table(spark, folder), report=report)
+    counts = [measure.name for measure in report]
+    return judged.select("doc_id", *counts, (short | repetitive).alias("base_failed"), "kept", "failed_rule")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def joined(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return find_personal_data(read_table(spark, folder)).select(
         "doc_id",

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from strainloom.llm.arrays import packed, unpacked
 from strainloom.llm.corpus import Model, blocks, share
 
+Shape = tuple[int, ...]
+
 SLICE_VALUES = 1 << 14
 SLICES = "part long, numbers binary"
 
 
 def sum_over_tasks(
-    rows: DataFrame, model: Model, compute: Callable[[Model, Iterable[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame, model: Model, compute: Callable[[Model, Iterable[pa.RecordBatch]], np.ndarray], shape: Shape
 ) -> np.ndarray:
     """The sum of what `compute` makes of each partition.
 
@@ -29,7 +31,8 @@ def sum_over_tasks(
 
     def contribute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if np.any(values := compute(load(), batches)):
-            yield pa.record_batch({"part": np.arange(len(bounds) - 1), "numbers": packed(np.ravel(values).astype("<f8"), bounds)})
+            slices = packed(np.ravel(values).astype("<f8"), bounds)
+            yield pa.record_batch({"part": np.arange(len(slices)), "numbers": slices})
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -47,7 +50,7 @@ def sum_over_tasks(
 
 
 def sum_over_blocks(
-    rows: DataFrame, model: Model, compute: Callable[[Model, pa.RecordBatch], np.ndarray], shape: tuple[int, ...], column: str
+    rows: DataFrame, model: Model, compute: Callable[[Model, pa.RecordBatch], np.ndarray], shape: Shape, column: str
 ) -> np.ndarray:
     """The sum of what `compute` makes of each block of one column."""
 

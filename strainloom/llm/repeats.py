@@ -92,10 +92,11 @@ def _merged(windows: Windows, pieces: pa.Table) -> list[Suffixes]:
 
 def _next_exchange(pieces: DataFrame, load: Callable[[], Windows], network: _Network, level: int) -> DataFrame:
     def relay(received: pa.Table) -> pa.Table:
-        windows, node, nothing = load(), received["node"][0].as_py(), pa.nulls(len(received), pa.binary())
-        dealt = [windows.deal(run, network.targets(node, windows.routes(run), level)) for run in _merged(windows, received)]
-        forwarded = pa.table({"node": received["node"], "heads": nothing, "text": nothing, "settled": received["settled"]})
-        return pa.concat_tables([forwarded, *map(pa.table, dealt)])
+        windows, node = load(), received["node"][0].as_py()
+        passed_on = [received.select(["node", "settled"])]
+        for run in _merged(windows, received):
+            passed_on.append(pa.table(windows.deal(run, network.targets(node, windows.routes(run), level))))
+        return pa.concat_tables([received[:0], *passed_on], promote_options="default")
 
     return pieces.groupBy("node").applyInArrow(relay, PIECES)
 

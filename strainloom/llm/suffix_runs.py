@@ -102,7 +102,9 @@ class Windows:
         lead, length, shared = (heads[name][:, None] for name in ("lead", "length", "shared"))
         return np.hstack([before <= lead, (after >= shared) & (after < length)])
 
-    def anchored(self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, variants: np.ndarray) -> Iterator[Suffixes]:
+    def anchored(
+        self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, variants: np.ndarray
+    ) -> Iterator[Suffixes]:
         """The suffixes that cover all windows of some texts, a few thousand at a time."""
         for start in range(0, len(data) - self.length + 1, CHUNK_BYTES):
             chunk = data[start : start + CHUNK_BYTES + self.length - 1]

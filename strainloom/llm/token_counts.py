@@ -160,7 +160,8 @@ class PrefixCounter:
         The encoder puts a blank before a text, which here takes the place of the empty prefix. No piece reaches
         across the blank before a word, so each distinct word is counted once.
         """
-        data, byte_offsets = flat_bytes(pc.binary_join_element_wise(" ", pc.replace_substring(texts, WORD_MARK, " "), ""))
+        normalized = pc.binary_join_element_wise(" ", pc.replace_substring(texts, WORD_MARK, " "), "")
+        data, byte_offsets = flat_bytes(normalized)
         starts = (data == ord(" ")) & (np.roll(data, 1) != ord(" "))
         starts[byte_offsets[:-1]] = True
         bounds = run_offsets(starts)

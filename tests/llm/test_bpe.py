@@ -15,7 +15,8 @@ from strainloom.llm.queries import bpe_round_trip
 from tests.comparison import frame, in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, stored_rows
 
-FRAGMENTS = ["'s", "'", "'re", "'ll", "l", "the", " ", "  ", "\n", "\xa0", "\x1c", "1", "²", "é", "😀", "!", "<|endoftext|>"]
+FRAGMENTS = ["'s", "'", "'re", "'ll", "l", "the", " ", "  ", "\n", "\xa0", "\x1c", "1", "²", "é", "😀", "!"]
+FRAGMENTS.append("<|endoftext|>")
 
 
 def packed_ids(library: Tokenizer, text: str | None) -> bytes:
@@ -58,5 +59,5 @@ def test_report_holds_the_digests(spark, small_sample, byte_library):
     expected = []
     for key, text in stored_rows(small_sample, "SELECT doc_id, text FROM documents").fetchall():
         ids = packed_ids(byte_library, text)
-        expected.append((key, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
+        expected.append((key, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))))
     assert rows_of(bpe_round_trip(spark, small_sample)) == in_order(expected)

@@ -1,4 +1,4 @@
-"""Planted leaks, the subsequence against its table, and the randomised SVD against a dense one."""
+"""Planted leaks, the subsequence against its table, and the latent space against planted topics."""
 
 import random
 
@@ -45,8 +45,8 @@ def test_sparse_products_equal_dense_ones():
 def test_terms_that_the_corpus_uses_together_come_to_lie_together(spark):
     draw = np.random.default_rng(1)
     rows = [((1 + 30 * (n % 3) + draw.integers(0, 30, 200)).astype(TERM_TYPE).tobytes(),) for n in range(90)]
-    terms = np.arange(1, 91, dtype=TERM_TYPE)
-    vectors = fit_latent_index(frame(spark, "terms binary", rows).repartition(3), terms, np.arange(91), rank=3).term_vectors[1:]
+    corpus, terms = frame(spark, "terms binary", rows).repartition(3), np.arange(1, 91, dtype=TERM_TYPE)
+    vectors = fit_latent_index(corpus, terms, np.arange(91), rank=3).term_vectors[1:]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     assert np.abs(vectors @ vectors.T - np.kron(np.eye(3), np.ones((30, 30)))).mean() < 0.15
 

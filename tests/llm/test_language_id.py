@@ -5,7 +5,13 @@ import random
 import pyarrow as pa
 
 from strainloom.llm.arrays import flat_bytes
-from strainloom.llm.language_id import STRETCH_BYTES, build_automaton, count_phrases, identify_languages, learn_languages
+from strainloom.llm.language_id import (
+    STRETCH_BYTES,
+    build_automaton,
+    count_phrases,
+    identify_languages,
+    learn_languages,
+)
 from strainloom.llm.queries import language_predictions
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, write_table

@@ -75,7 +75,10 @@ def test_attention_learns_what_only_an_earlier_token_tells():
 @pytest.mark.parametrize("frequent_words", [300, 1 << 21])
 def test_baseline_equals_plain_counting(spark, byte_bpe, frequent_words):
     rows = [(n, prose(n, 3 * n).title() + f" only{n}") for n in range(40)] + odd_rows()
-    texts = [(key, key is not None and zlib.crc32(str(key).encode()) % 5 == 1, [*lower_words(text), None]) for key, text in rows]
+    texts = [
+        (key, key is not None and zlib.crc32(str(key).encode()) % 5 == 1, [*lower_words(text), None])
+        for key, text in rows
+    ]
     counts = Counter(token for _, held_out, tokens in texts if not held_out for token in tokens)
     scale = counts.total() + 0.5 * (len(counts) + 1)
     expected = in_order(
@@ -93,7 +96,8 @@ def test_held_out_text_scores_better_in_its_order_than_reversed(spark, byte_bpe)
     sentence = "the quick brown fox jumps over a lazy dog and runs home"
     rows = [(n, " ".join([sentence] * 300)) for n in range(200)]
     rows += [(-1, sentence), (-2, " ".join(reversed(sentence.split())))]
-    backwards, forwards = rows_of(score_documents(documents(spark, rows), byte_bpe, F.col("doc_id") < 0).where("held_out"))
+    scored = score_documents(documents(spark, rows), byte_bpe, F.col("doc_id") < 0)
+    backwards, forwards = rows_of(scored.where("held_out"))
     assert forwards[5] == pytest.approx(backwards[5]) and forwards[6] > backwards[6] + 5
 
 

@@ -33,7 +33,8 @@ def by_plain_patterns(text: str | None) -> tuple:
         if accepts(match[0])
     )
     joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
-    return *(sum(span[3] == kind for span in spans) for kind in PLAIN_PATTERNS), hashlib.sha256(joined.encode()).hexdigest()
+    counts = [sum(span[3] == kind for span in spans) for kind in PLAIN_PATTERNS]
+    return *counts, hashlib.sha256(joined.encode()).hexdigest()
 
 
 def test_entities_are_those_of_the_plain_patterns(spark, tmp_path):

@@ -33,7 +33,7 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return in_order(results)
 
 
-def sorted_runs(runs: list[list[bytes]], kind: type[Strings] = Strings) -> tuple[list[bytes], Strings, np.ndarray, np.ndarray]:
+def sorted_runs(runs: list[list[bytes]], kind: type[Strings] = Strings) -> tuple:
     flat = [value for run in runs for value in sorted(run)]
     matrix = np.array([list(value.ljust(12, b"\0")) for value in flat], np.uint8)
     shared = np.array([len(os.path.commonprefix(pair)) for pair in zip([b"", *flat], flat)])
@@ -64,7 +64,8 @@ def test_no_known_prefix_is_compared_again():
             return common, smaller
 
     draw = random.Random(1)
-    _, strings, shared, runs = sorted_runs([[b"same start" + draw.randbytes(2) for _ in range(30)] for _ in range(8)], Counting)
+    alike = [[b"same start" + draw.randbytes(2) for _ in range(30)] for _ in range(8)]
+    _, strings, shared, runs = sorted_runs(alike, Counting)
     _, common = merge_runs(strings, shared, runs)
     assert sum(matched) == common.sum() - shared[np.append(False, np.diff(runs) == 0)].sum()
 
@@ -79,7 +80,8 @@ def test_overlapping_and_periodic_repeats(spark, length, run_suffixes, fan_out):
         return source[draw.randrange(20) :][: draw.randrange(120)] + prose(draw.random(), draw.randrange(3))
 
     rows = [(key, "".join(excerpt() for _ in range(draw.randrange(6)))) for key in draw.sample(range(-99, 999), 150)]
-    assert rows_of(remove_repeats(documents(spark, rows), length, run_suffixes, fan_out)) == by_brute_force(rows, length)
+    cleaned = remove_repeats(documents(spark, rows), length, run_suffixes, fan_out)
+    assert rows_of(cleaned) == by_brute_force(rows, length)
 
 
 def test_odd_rows(spark):
@@ -105,5 +107,6 @@ def test_copies_travel_once_and_crowded_seeds_are_spread():
 
 def test_report(spark, small_sample):
     stored = stored_rows(small_sample, "SELECT doc_id, text FROM documents").fetchall()
-    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in by_brute_force(stored, 50)]
+    cleaned = by_brute_force(stored, 50)
+    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in cleaned]
     assert rows_of(repeated_bytes(spark, small_sample)) == expected

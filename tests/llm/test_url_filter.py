@@ -18,7 +18,8 @@ def test_sharded_index_finds_the_longest_rule_despite_collisions(spark, tmp_path
     draw = random.Random(1)
 
     def address(labels: int, steps: int) -> tuple[str, str]:
-        return ".".join(draw.choices(["a", "b", "ab", "é"], k=labels)), "".join(draw.choices(["/x", "/", "/ü"], k=steps))
+        host = ".".join(draw.choices(["a", "b", "ab", "é"], k=labels))
+        return host, "".join(draw.choices(["/x", "/", "/ü"], k=steps))
 
     rules = {address(draw.randint(1, 3), draw.randint(1, 3)): draw.choice(["allow", "block"]) for _ in range(120)}
     urls = [address(draw.randint(1, 5), draw.randrange(5)) for _ in range(600)]
@@ -59,7 +60,8 @@ def test_odd_rules_and_empty_tables(spark):
     odd = [("A.org", None, "allow"), ("a.org", "", "block"), (None, "/", "block"), ("a.org", "/x", None)]
     index = build_url_index(documents(spark, odd, RULES))
     assert rows_of(judge_urls(pages, index)) == [(1, "a.org", "/x", "a.org", "block")]
-    assert rows_of(judge_urls(pages, build_url_index(documents(spark, [], RULES)))) == [(1, "a.org", "/x", None, "allow")]
+    no_rules = build_url_index(documents(spark, [], RULES))
+    assert rows_of(judge_urls(pages, no_rules)) == [(1, "a.org", "/x", None, "allow")]
     assert judge_urls(documents(spark, [], PAGES), index).collect() == []
     assert rows_of(judge_urls(documents(spark, [(1, None)], PAGES), index)) == [(1, "", "", None, "allow")]
 
