@@ -12,17 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strainloom.sources.schemas import SCHEMAS
-
 
 def connect(folder: str | Path):
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
