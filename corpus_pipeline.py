@@ -1,10 +1,16 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask and encode.
 
 Every stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
+
+Stages read whole texts of any length, make nothing of an empty table, and until the last pass on all columns,
+whatever they are called. Null and empty texts end at the first stage; given to a later one, they pass and have no
+tokens. Of rows that repeat an id, the second stage keeps one, and rows with a null id are never taken for copies.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +21,8 @@ from strainloom.llm.near_duplicates import drop_near_duplicates
 from strainloom.llm.privacy import mask_personal_data
 from strainloom.llm.quality import filter_quality
 from strainloom.llm.queries import BYTE_VOCABULARY, read_table, with_digests
+from strainloom.session import build_session
+from strainloom.sources.workspace import scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the token ids")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
