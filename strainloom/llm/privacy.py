@@ -25,6 +25,7 @@ from strainloom.operators.joins import join_skewed, never_broadcast
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERM = f"[{TERM_CHARACTERS}]+"
+CHUNK = 128
 GENERALISED, REMOVED = "generalised", "removed"
 
 
@@ -107,27 +108,34 @@ def entity_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(of_kind(kind, pattern) for kind, pattern in PATTERNS.items())))
 
 
-def _between(characters: Column, start: Column, end: Column) -> Column:
-    """Part of a text that was split into characters. `substring` would walk the text from its start each time."""
+def _chunks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), 0)
+
+
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """Part of a text that was cut into `_chunks`. On the text itself, `substring` would walk from its start."""
     start = F.greatest(start, F.lit(0))
-    return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+    length = F.greatest(end - start, F.lit(0))
+    covering = F.slice(chunks, (start / CHUNK).cast("int") + 1, (length / CHUNK).cast("int") + 2)
+    return F.substring(F.array_join(covering, ""), start % CHUNK + 1, length)
 
 
 def _mentions(texts: DataFrame, window: int) -> DataFrame:
     """`content`, `entity` and the `terms` around it, for every entity span."""
 
-    def mention(characters: Column, span: Column) -> Column:
+    def mention(chunks: Column, span: Column) -> Column:
         start, end = span["start"] + 1, span["end"] + 1
-        value = _between(characters, start, end)
+        value = _between(chunks, start, end)
         value = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-        around = F.concat_ws(" ", _between(characters, start - window, start), _between(characters, end, end + window))
+        around = F.concat_ws(" ", _between(chunks, start - window, start), _between(chunks, end, end + window))
         uncut = f"(?<=[^{TERM_CHARACTERS}]){TERM}+(?!\\z)"
         terms = F.regexp_extract_all(F.lower(around), F.lit(uncut), 0)
         return F.struct(F.xxhash64(span["kind"], value).alias("entity"), terms.alias("terms"))
 
     def mentions(spans: Column) -> Column:
-        characters = F.split(F.concat(F.lit(" "), "text", F.lit(" ")), "")
-        return F.when(F.size(spans) > 0, let(characters, lambda split: F.transform(spans, lambda s: mention(split, s))))
+        padded = _chunks(F.concat(F.lit(" "), "text", F.lit(" ")))
+        found = let(padded, lambda chunks: F.transform(spans, lambda span: mention(chunks, span)))
+        return F.when(F.size(spans) > 0, found)
 
     return texts.select("content", F.inline(let(entity_spans(F.col("text")), mentions)))
 
@@ -191,23 +199,23 @@ def _with_terms(text: Column, spans: Column, risks: Column, limits: Disclosure)
 def _masked(text: Column, spans: Column) -> Column:
     """The text with a label for each span, and none of the characters that any span covers."""
 
-    def label(characters: Column, span: Column) -> Column:
-        term = _between(characters, span["start"], span["end"])
+    def label(chunks: Column, span: Column) -> Column:
+        term = _between(chunks, span["start"], span["end"])
         general = F.when(term.rlike(r"\p{N}"), "[NUMBER]").when(term.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[TERM]")
         entity = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         return F.when(span["kind"] == REMOVED, "").when(span["kind"] == GENERALISED, general).otherwise(entity)
 
-    def rewrite(characters: Column, reached: Column) -> Column:
+    def rewrite(chunks: Column, reached: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            before = _between(characters, done, span["start"])
-            return F.when(span["end"] > done, F.concat(before, label(characters, span)))
+            before = _between(chunks, done, span["start"])
+            return F.when(span["end"] > done, F.concat(before, label(chunks, span)))
 
-        rest = _between(characters, F.array_max(reached), F.size(characters))
+        rest = _between(chunks, F.array_max(reached), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
     reached = running(spans["end"], F.greatest)
-    rewritten = let(F.split(text, ""), lambda characters: let(reached, lambda ends: rewrite(characters, ends)))
+    rewritten = let(_chunks(text), lambda chunks: let(reached, lambda ends: rewrite(chunks, ends)))
     return F.when(F.size(spans) == 0, text).otherwise(rewritten)
 
 
@@ -228,7 +236,8 @@ def find_personal_data(docs: DataFrame, limits: Disclosure = Disclosure()) -> Da
     An entity becomes a label such as [EMAIL], a generalised term [NAME], [NUMBER] or [TERM], and a removed term
     nothing. Spans of different kinds may overlap, and ties in `start` follow the order of `KINDS`. A null text has
     no spans and stays null, texts of any length are searched whole, and rows with a null or repeated `doc_id` are
-    treated like any other, though equal texts are evidence only once. No rows give no rows.
+    treated like any other, though equal texts are evidence only once. Other columns are ignored, and no rows
+    give no rows.
     """
     spans = F.transform("spans", lambda span: span.dropFields("rank"))
     return _examined(docs.select("doc_id", "text"), limits).select("row.doc_id", spans.alias("spans"), "text")
