@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainloom.llm.arrays import flat_bytes, listed, owners, packed, run_starts, sums
+from strainloom.llm.arrays import flat_bytes, listed, packed, run_starts, sums
 from strainloom.llm.corpus import blocks, map_blocks, share, stage
-from strainloom.llm.suffix_runs import CROWDED_BITS, Suffixes, Windows, substring_hashes, unpack_heads
+from strainloom.llm.suffix_runs import CROWDED_BITS, Suffixes, Windows, occurrences, substring_hashes, unpack_heads
 from strainloom.operators.joins import join_skewed
 
 PIECES = "node long, heads binary, text binary, settled binary"
@@ -102,7 +102,7 @@ def _next_exchange(pieces: DataFrame, load: Callable[[], Windows], network: _Net
 
 
 def _repeated_spans(texts: DataFrame, n_bytes: int, length: int, run_suffixes: int, fan_out: int) -> DataFrame:
-    """`doc`, `variant` and `spans`: overlapping byte ranges, each as its start times 2^32 plus its end."""
+    """`doc`, `variant` and `spans`: overlapping ranges as start times 2^32 plus end, negated if echoed."""
     # Seeds grow with the corpus, so that few unrelated suffixes share one.
     shape = Windows(length, min(length, max(12, round(math.log2(n_bytes + 1) / 2) - 3)))
     load = share(texts.sparkSession, Windows(length, shape.seed, _crowded_seeds(texts, shape, run_suffixes // 4 + 1)))
@@ -116,6 +116,7 @@ def _repeated_spans(texts: DataFrame, n_bytes: int, length: int, run_suffixes: i
         heads = np.concatenate([*settled, *map(windows.repeats, _merged(windows, received))])
         position = heads["position"].astype(np.int64)
         span = (position - heads["lead"]) << 32 | (position + heads["length"])
+        span[heads["echoed"]] *= -1
         return pa.table({"doc": heads["doc"].copy(), "variant": heads["variant"].copy(), "span": span})
 
     pieces = _first_exchange(texts, load, network, run_suffixes)
@@ -125,11 +126,20 @@ def _repeated_spans(texts: DataFrame, n_bytes: int, length: int, run_suffixes: i
     return spans.groupBy("doc", "variant").agg(F.collect_list("span").alias("spans"))
 
 
-def _cut_out(block: pa.RecordBatch) -> pa.RecordBatch:
+def _with_echoes(data: np.ndarray, spans: np.ndarray, length: int) -> np.ndarray:
+    """The starts and ends of a text's spans. An echoed one counts wherever its first or last window is."""
+    bounds = np.array(np.divmod(np.abs(spans), 1 << 32))
+    if not (echoed := spans < 0).any():
+        return bounds
+    starts = occurrences(data, np.append(bounds[0, echoed], bounds[1, echoed] - length), length)
+    return np.hstack([bounds, [starts, starts + length]])
+
+
+def _cut_out(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(block["text"])
-    spans, span_offsets = block["spans"].flatten().to_numpy(), block["spans"].offsets.to_numpy()
-    rows = owners(span_offsets)
-    starts, ends = (np.sort(offsets[rows] + bound) for bound in (spans >> 32, spans & 0xFFFFFFFF))
+    texts = zip(offsets, offsets[1:], block["spans"].to_numpy(zero_copy_only=False))
+    starts, ends = np.sort(np.hstack([at + _with_echoes(data[at:end], spans, length) for at, end, spans in texts]))
+    rows = np.searchsorted(offsets, starts, "right") - 1
     opens = run_starts(rows) | (starts > np.roll(ends, 1))
     rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
 
@@ -155,7 +165,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, run_suffixes: int = 1 << 1
     Returns `doc_id`, `n_bytes`, `n_removed`, the maximal removed `spans` and the `kept` UTF-8 bytes for every input
     row; a cut can fall inside a character. Repeats are judged on the input and never cross documents. A null text
     is empty, and texts of any length are read whole. Rows with equal ids tie, so neither removes anything from the
-    other, and a null id counts as the largest. No rows give no rows.
+    other, and a null id counts as the largest. Other columns are ignored, and no rows give no rows.
 
     A task holds about `run_suffixes` suffixes at once, and cuts a run into at most `fan_out` pieces.
     """
@@ -174,7 +184,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, run_suffixes: int = 1 << 1
         join_skewed(texts, spans, ["doc", "variant"], "left")
         .select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
         .mapInArrow(
-            lambda batches: map(_cut_out, blocks(batches)),
+            lambda batches: (_cut_out(block, length) for block in blocks(batches)),
             "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary",
         )
     )

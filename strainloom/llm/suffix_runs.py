@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -23,10 +24,11 @@ CHUNK_BYTES = 1 << 16
 CROWDED_BITS = 24
 CROWDED = np.uint32(1 << 31)
 # `lead` bytes before `position` and `length` from it are kept; `shared` is the common prefix with the suffix before.
+# An `echoed` suffix also stands for equal ones elsewhere in its text.
 HEAD = np.dtype(
     {
-        "names": ["doc", "variant", "position", "lead", "length", "shared", "crowded"],
-        "formats": ["<i8", "<i8", "<i4", "u1", "u1", "u1", "?"],
+        "names": ["doc", "variant", "position", "lead", "length", "shared", "crowded", "echoed"],
+        "formats": ["<i8", "<i8", "<i4", "u1", "u1", "u1", "?", "?"],
     }
 )
 
@@ -52,9 +54,21 @@ def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _is_later(classes: pa.Array, docs: np.ndarray) -> np.ndarray:
-    """Whether each row has an equal value in a row with a smaller document."""
-    codes = classes.dictionary_encode().indices.to_numpy()
+def occurrences(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Every position in a text whose `length` bytes equal those at one of the given starts."""
+    hashes, windows = substring_hashes(data, length), sliding_window_view(data, length).view(f"V{length}")[:, 0]
+    wanted = np.unique(windows[starts])
+    suspects = np.flatnonzero(pc.is_in(hashes, pa.array(hashes[starts])).to_numpy(zero_copy_only=False))
+    parts = ((at, windows[at]) for at in np.array_split(suspects, len(suspects) // CHUNK_BYTES + 1))
+    return np.concatenate([at[wanted.take(wanted.searchsorted(found), mode="clip") == found] for at, found in parts])
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _is_later(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each row's code is also that of a row with a smaller document."""
     first = np.full(len(codes), np.iinfo(np.int64).max)
     np.minimum.at(first, codes, docs)
     return docs > first[codes]
@@ -145,12 +159,18 @@ class Windows:
     def deal(self, run: Suffixes, targets: np.ndarray) -> pa.RecordBatch:
         """Cut a sorted run into one front-coded run per target.
 
-        A suffix that an earlier document of the run has too, with all its surroundings, is settled as a repeat
-        and travels without its bytes. So a group of copies costs one text per run, however large it is.
+        Of suffixes that are equal with all their surroundings, a text sends only one. If an earlier document of
+        the run has it too, it is settled as a repeat and travels without its bytes. So neither a group of copies
+        nor a periodic text can swamp a target.
         """
         whole = np.column_stack([run.text, run.heads["lead"], run.heads["length"]])
-        settled = _is_later(packed(whole.ravel(), np.arange(len(whole) + 1) * whole.shape[1]), run.heads["doc"])
-        order = np.lexsort((settled, targets))
+        codes = _codes(packed(whole.ravel(), np.arange(len(whole) + 1) * whole.shape[1]))
+        settled, by_code = _is_later(codes, run.heads["doc"]), np.argsort(codes, kind="stable")
+        is_first = run_starts(codes[by_code], run.heads["doc"][by_code], run.heads["variant"][by_code])
+        sent = by_code[is_first]
+        run.heads["echoed"][sent] |= ~np.roll(is_first, -1)[is_first]
+        sent.sort()
+        order = sent[np.lexsort((settled[sent], targets[sent]))]
         run, targets, settled = run.take(order), targets[order], settled[order]
         opens = run_starts(targets)
         run.heads["shared"] = self.strings(run).common_prefixes(np.arange(len(order))) * ~(opens | settled)
@@ -197,7 +217,7 @@ class Windows:
         for lead in range(self.reach + 1):
             rows = np.flatnonzero((least <= lead) & (lead <= most))
             intervals = np.cumsum(after < self.length - lead)[rows] << 32 | np.cumsum(before < lead)[places[rows]]
-            rows = rows[_is_later(pa.array(intervals), docs[rows])]
+            rows = rows[_is_later(_codes(pa.array(intervals)), docs[rows])]
             nearest[rows], farthest[rows] = np.minimum(nearest[rows], lead), lead
         heads["lead"], heads["length"] = farthest, self.length - nearest
         return heads[farthest >= 0]

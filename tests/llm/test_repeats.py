@@ -13,8 +13,8 @@ from strainloom.llm.loser_trees import Strings, merge_runs
 from strainloom.llm.queries import repeated_bytes
 from strainloom.llm.repeats import remove_repeats
 from strainloom.llm.suffix_runs import CROWDED_BITS, Windows, unpack_heads
-from tests.comparison import in_order, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tests.comparison import in_order, rows_of, sql_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -91,7 +91,7 @@ def test_odd_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_copies_travel_once_and_crowded_seeds_are_spread():
+def test_copies_and_periods_travel_once_and_crowded_seeds_are_spread():
     def run_of(windows: Windows, texts: list[bytes]):
         data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
         return windows.sort(list(windows.anchored(data, offsets, np.arange(len(texts)), np.zeros(len(texts)))))
@@ -100,13 +100,16 @@ def test_copies_travel_once_and_crowded_seeds_are_spread():
     copies = run_of(plain, [prose(1, 40).encode()] * 100)
     (piece,) = plain.deal(copies, np.zeros(len(copies.heads), np.int64)).to_pylist()
     assert set(unpack_heads(piece["heads"])["doc"]) == {0}
+    periodic = run_of(plain, [b"-" * 10_000])
+    (piece,) = plain.deal(periodic, plain.routes(periodic)).to_pylist()
+    assert unpack_heads(piece["heads"])["echoed"].tolist() == [True]
     variants = [b"%04d and then the very same forty-six bytes, again" % number for number in range(500)]
     assert np.unique_counts(plain.routes(run_of(plain, variants))).counts.max() > 250
     assert np.unique_counts(wary.routes(run_of(wary, variants))).counts.max() == 1
 
 
 def test_report(spark, small_sample):
-    stored = stored_rows(small_sample, "SELECT doc_id, text FROM documents").fetchall()
+    stored = sql_rows("SELECT doc_id, text FROM documents", small_sample)
     cleaned = by_brute_force(stored, 50)
     expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in cleaned]
     assert rows_of(repeated_bytes(spark, small_sample)) == expected
