@@ -1,13 +1,14 @@
 """Heuristic quality rules, evaluated as a short-circuit cascade of built-in expressions.
 
-A sample tells how much work each rule takes and what it rejects. The rules are then put in the order that rejects
-most for the least work, and a document leaves at the first that it fails. The order never changes who is kept.
+A sample tells how long each rule takes and what it rejects. The rules are then put in the order that rejects
+most in the least time, and a document leaves at the first that it fails. The order never changes who is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,10 @@ INSULTS = (
 
 @dataclass(frozen=True)
 class Measure:
-    """A count over a text and its array of words, with its rough cost in nanoseconds per byte and per word."""
+    """A count over a text and its array of words."""
 
     name: str
     count: Callable[[Column, Column], Column]
-    per_byte: float = 0
-    per_word: float = 0
 
 
 @dataclass(frozen=True)
@@ -86,9 +85,14 @@ def _surplus_lines(text: Column, size: Callable[[Column], Column]) -> Column:
     return let(lines, lambda kept: size(kept) - size(F.array_distinct(kept)))
 
 
+def _dup_line_percent(text: Column, _: Column) -> Column:
+    surplus = _surplus_lines(text, lambda lines: F.octet_length(F.array_join(lines, "")))
+    return F.floor(surplus / (F.octet_length(text) + 1) * 100)
+
+
 def matches(name: str, pattern: str) -> Measure:
     """The measure that counts the matches of a regular expression."""
-    return Measure(name, lambda text, _: F.regexp_count(text, F.lit(pattern)), per_byte=15)
+    return Measure(name, lambda text, _: F.regexp_count(text, F.lit(pattern)))
 
 
 def listed_words(name: str, terms: Collection[str]) -> Measure:
@@ -97,21 +101,15 @@ def listed_words(name: str, terms: Collection[str]) -> Measure:
     def count(text: Column, _: Column) -> Column:
         return F.size(F.array_intersect(F.split(F.lower(text), r"\P{L}+"), F.lit(sorted(terms))))
 
-    return Measure(name, count, per_byte=40, per_word=100)
+    return Measure(name, count)
 
 
 N_WORDS = Measure("n_words", lambda _, words: F.size(words))
-WORD_CHARS = Measure("word_chars", lambda _, words: F.length(F.array_join(words, "")), per_byte=3, per_word=20)
+WORD_CHARS = Measure("word_chars", lambda _, words: F.length(F.array_join(words, "")))
 N_SYMBOLS = matches("n_symbols", "[#*$%&|<>]")
-N_DUP_LINES = Measure("n_dup_lines", lambda text, _: _surplus_lines(text, F.size), per_byte=8)
-DUP_LINE_PERCENT = Measure(
-    "dup_line_percent",
-    lambda text, _: F.floor(
-        _surplus_lines(text, lambda lines: F.octet_length(F.array_join(lines, ""))) / (F.octet_length(text) + 1) * 100
-    ),
-    per_byte=8,
-)
-N_REPEAT_WORDS = Measure("n_repeat_words", _repeat_words, per_word=600)
+N_DUP_LINES = Measure("n_dup_lines", lambda text, _: _surplus_lines(text, F.size))
+DUP_LINE_PERCENT = Measure("dup_line_percent", _dup_line_percent)
+N_REPEAT_WORDS = Measure("n_repeat_words", _repeat_words)
 
 TOO_SHORT = Rule("too_short", N_WORDS, lambda count, _: count < 50)
 REPETITIVE = Rule("repetitive", N_REPEAT_WORDS, lambda count, n_words: 2 * count > n_words)
@@ -127,42 +125,53 @@ RULES = (
 )
 
 
-def plan_cascade(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, known: Collection[Measure] = (), sample_rows: int = 2000
-) -> list[Rule]:
-    """The rules in the order of most rejections per cost, estimated on about `sample_rows` documents.
+class Outcome(NamedTuple):
+    """Sampled documents that fail the same rules: which those are, how many documents, and each rule's median time."""
 
-    Each next rule is judged on the sampled documents that the earlier ones let through, so rules that overlap are
-    not credited twice. A measure costs what it scans there, and nothing if it is `known` anyway. Rules that tie
-    go cheapest first, then in the given order.
-    """
-    sample = texts_of(docs).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).select("text")
+    rejected: Sequence[bool]
+    docs: int
+    nanoseconds: Sequence[float]
 
-    def outcome(words: Column) -> Column:
-        rejected = F.array(*(_rejects(rule, F.col("text"), words) for rule in rules))
-        return F.struct(rejected.alias("rejected"), F.size(words).alias("words"), F.octet_length("text").alias("bytes"))
 
-    groups = (
-        sample.select(F.inline(F.transform(F.array(_words(F.col("text"))), outcome)))
-        .groupBy("rejected")
-        .agg(F.count("*").alias("docs"), F.sum("words").alias("words"), F.sum("bytes").alias("bytes"))
-        .collect()
-    )
+def try_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Outcome]:
+    """Apply every rule to about `sample_rows` documents, reading the JVM's clock before and after each."""
+    text, words, clock = F.col("text"), F.col("words"), F.expr("bigint(reflect('java.lang.System', 'nanoTime'))")
+    trials = [
+        F.struct(clock.alias("start"), _rejects(rule, text, words).alias("rejected"), clock.alias("end"))
+        for rule in rules
+    ]
+    medians = [F.expr(f"percentile_approx(trials[{at}].end - trials[{at}].start, 0.5)") for at in range(len(rules))]
+    sample = texts_of(docs).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    tried = sample.withColumn("words", _words(text)).select(F.array(*trials).alias("trials"))
+    return [Outcome(*row) for row in tried.groupBy("trials.rejected").agg(F.count("*"), F.array(*medians)).collect()]
+
+
+def order_rules(rules: Sequence[Rule], outcomes: Sequence[Outcome], known: Collection[Measure] = ()) -> list[Rule]:
+    """The rules in the order of most rejections per cost.
+
+    Each next rule is judged on the documents that the earlier ones let through, so rules that overlap are not
+    credited twice. A measure costs nothing if it is `known` anyway. Rules that tie go cheapest first, then in the
+    given order.
+    """
 
     def merit(number: int) -> tuple[float, float]:
-        measure = rules[number].measure
-        work = sum(measure.per_byte * group.bytes + measure.per_word * group.words for group in groups)
-        cost = 1 + (0 if measure in known else work)
-        return sum(group.docs for group in groups if group.rejected[number]) / cost, -cost
+        spent = sum(outcome.docs * outcome.nanoseconds[number] for outcome in outcomes)
+        cost = 1 + (0 if rules[number].measure in known else spent)
+        return sum(outcome.docs for outcome in outcomes if outcome.rejected[number]) / cost, -cost
 
     waiting, cascade = list(range(len(rules))), []
     while waiting:
         waiting.remove(best := max(waiting, key=merit))
         cascade.append(rules[best])
-        groups = [group for group in groups if not group.rejected[best]]
+        outcomes = [outcome for outcome in outcomes if not outcome.rejected[best]]
     return cascade
 
 
+def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, known: Collection[Measure] = ()) -> list[Rule]:
+    """The rules in the order that suits a sample of these documents."""
+    return order_rules(rules, try_rules(docs, rules), known) if rules else []
+
+
 def _rejects(rule: Rule, text: Column, words: Column, value: Column | None = None) -> Column:
     value = rule.measure.count(text, words).cast("long") if value is None else value
     return let(value, lambda count: rule.rejects(count, F.size(words).cast("long")))
@@ -179,10 +188,10 @@ def _first_failure(cascade: Sequence[Rule], text: Column, words: Column, known:
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[Measure] = ()) -> DataFrame:
     """`doc_id`, the measures to `report`, `kept` and `failed_rule` for every input row.
 
-    `failed_rule` is the first that rejects in the planned order, so among several it depends on the sample. Words
+    `failed_rule` is the first that rejects in the planned order, so among several it can differ between runs. Words
     lie between ASCII white space. A null text has none and is too short, and a text of any length is measured whole.
     A count exactly at a limit passes unless the rule says otherwise. Rows with a null or repeated `doc_id` are
-    judged like any other, and no rows give no rows.
+    judged like any other. Other columns are ignored, and no rows give no rows.
     """
     cascade, text, words = plan_cascade(docs, rules, report), F.col("text"), F.col("words")
     measured = (

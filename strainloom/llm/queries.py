@@ -72,7 +72,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
     judged = quality.judge_quality(read_table(spark, folder), report=report)
     counts = [measure.name for measure in report]
-    return judged.select("doc_id", *counts, (short | repetitive).alias("base_failed"), "kept", "failed_rule")
+    return judged.select("doc_id", *counts, (short | repetitive).alias("base_failed"), "kept")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,20 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from strainloom.llm.quality import RULES, TOO_SHORT, Measure, Rule, filter_quality, judge_quality, plan_cascade
+from strainloom.llm.quality import (
+    RULES,
+    TOO_SHORT,
+    Measure,
+    Outcome,
+    Rule,
+    filter_quality,
+    judge_quality,
+    order_rules,
+    plan_cascade,
+)
 from strainloom.llm.queries import quality_verdicts
-from tests.comparison import in_order, physical_plan, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows, words_of, write_table
+from tests.comparison import in_order, physical_plan, rows_of, sql_rows
+from tests.llm.corpora import documents, odd_rows, prose, words_of, write_table
 
 
 def measured(text: str | None) -> tuple:
@@ -22,9 +32,10 @@ def measured(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
-def containing(letter: str, cost: float) -> Rule:
-    measure = Measure(letter, lambda text, _: F.instr(text, letter), per_byte=cost)
-    return Rule(letter, measure, lambda position, _: position > 0)
+def containing(letter: str, copies: int = 1) -> Rule:
+    """Rejects the texts with a letter, after work that grows with `copies`."""
+    measure = Measure(letter, lambda text, _: F.regexp_count(F.repeat(text, copies), F.lit(letter)))
+    return Rule(letter, measure, lambda count, _: count > 0)
 
 
 def test_measures_equal_plain_loops(spark, tmp_path):
@@ -34,7 +45,7 @@ def test_measures_equal_plain_loops(spark, tmp_path):
     judged = quality_verdicts(spark, write_table(tmp_path, "documents", "doc_id long, text string", rows))
     found = rows_of(judged)
     assert [row[:7] for row in found] == in_order((key, *measured(text)) for key, text in rows)
-    assert not any(failed and kept for *_, failed, kept, _ in found)
+    assert not any(failed and kept for *_, failed, kept in found)
     assert not re.search("Python|Pandas|Arrow", physical_plan(judged))
 
 
@@ -57,11 +68,17 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         assert [row[1:] for row in rows_of(judged)] == [(False, name) for name in junk] + [(True, None)] * 2
 
 
-def test_rules_are_ordered_by_new_rejections_per_cost(spark):
-    docs = documents(spark, enumerate(["ab--"] * 50 + ["c---"] * 10 + ["d---"] * 30 + ["----"] * 10))
-    rules = [containing("d", 100), containing("c", 1), containing("b", 2), containing("a", 1)]
-    assert [rule.name for rule in plan_cascade(docs, rules)] == ["a", "c", "d", "b"]
-    assert plan_cascade(docs, rules, known=[rules[0].measure])[0].name == "d"
+def test_rules_are_ordered_by_new_rejections_per_cost():
+    rules, costs = [containing(letter) for letter in "dcba"], [100, 1, 2, 1]
+    sample = {"ab": 50, "c": 10, "d": 30, "": 10}
+    outcomes = [Outcome([rule.name in text for rule in rules], docs, costs) for text, docs in sample.items()]
+    assert [rule.name for rule in order_rules(rules, outcomes)] == ["a", "c", "d", "b"]
+    assert order_rules(rules, outcomes, known=[rules[0].measure])[0].name == "d"
+
+
+def test_a_rule_that_is_measured_to_be_slow_goes_last_although_it_rejects_more(spark):
+    docs = documents(spark, enumerate(["s---"] * 50 + ["f---"] * 20 + ["----"] * 30))
+    assert [rule.name for rule in plan_cascade(docs, [containing("s", 20_000), containing("f")])] == ["f", "s"]
 
 
 def test_a_rejected_document_never_reaches_a_later_rule(spark, monkeypatch):
@@ -82,7 +99,7 @@ def test_filter_keeps_whole_rows_and_takes_empty_tables(spark):
 
 def test_labelled_sample(spark, medium_sample):
     judged = {row.doc_id: row for row in quality_verdicts(spark, medium_sample).collect()}
-    labels = stored_rows(medium_sample, "SELECT doc_id, quality, toxic FROM labels").fetchall()
+    labels = sql_rows("SELECT doc_id, quality, toxic FROM labels", medium_sample)
     clean = [judged[key].kept for key, good, toxic in labels if good and not toxic and not judged[key].base_failed]
     junk = [judged[key].kept for key, good, _ in labels if not good]
     assert sum(clean) >= 0.99 * len(clean) and sum(junk) <= 0.05 * len(junk)
