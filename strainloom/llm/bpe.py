@@ -211,7 +211,8 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, decode: bool = False) ->
 
     With `decode`, the column `decoded` holds the text that the ids spell. No token is added, but a special token
     that is written out in a text becomes its id. A null text is empty and has no ids, a text of any length is
-    encoded whole, and rows with a null or repeated `doc_id` are encoded like any other. No rows give no rows.
+    encoded whole, and rows with a null or repeated `doc_id` are encoded like any other. Other columns are ignored,
+    and no rows give no rows.
     """
 
     def encode(bpe: ByteBpe, block: pa.RecordBatch) -> dict:

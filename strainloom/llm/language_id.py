@@ -142,8 +142,8 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, Automaton]) -> Da
 
     The score is the winner's probability if each bit that a language needs less doubles its odds. A tie goes to the
     language that sorts first. A null text, a text without a letter, and any text if no language was learned, is
-    `und` with score 0 and null bits. Rows with a null or repeated `doc_id` are judged like any other, and no rows
-    give no rows.
+    `und` with score 0 and null bits. Rows with a null or repeated `doc_id` are judged like any other. Other
+    columns are ignored, and no rows give no rows.
     """
     names = sorted(automata)
 

@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_shingles: i
     Words lie between ASCII white space and ignore the case of A to Z. A similarity exactly at the threshold links.
     A null text or one without words has no shingles and no links, and texts of any length are compared whole. Rows
     with one id are versions of one document and share its component. A row with a null id cannot be referred to,
-    so it has a null component and is kept. No rows give no rows.
+    so it has a null component and is kept. Other columns are ignored, and no rows give no rows.
     """
     signed = stage(_signatures(docs, forest))
     linkable = signed.where("size > 0 AND node IS NOT NULL")

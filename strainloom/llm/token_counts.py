@@ -213,7 +213,7 @@ def count_tokens(docs: DataFrame, counter: PrefixCounter, budget: int, truncate:
     That prefix has `fit_chars` characters and `fit_tokens` tokens; with `truncate` it is returned as `text`. Counts
     can fall as a word is completed, so of all prefixes that fit, the longest is taken. No begin or end token is
     counted. A null text is empty and has no tokens, a text of any length is counted whole, and rows with a null or
-    repeated `doc_id` are counted like any other. No rows give no rows.
+    repeated `doc_id` are counted like any other. Other columns are ignored, and no rows give no rows.
     """
     if budget < 0:
         raise ValueError("budget must not be negative")

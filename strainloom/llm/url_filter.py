@@ -138,7 +138,8 @@ def judge_urls(pages: DataFrame, index: UrlIndex, default: str = ALLOW, copy: bo
     A rule fits its host and all subdomains if the URL's path starts with its own. The longest rule wins, and of
     two equally long ones that with the longer host. Without a fitting rule, `rule` is null and the verdict is
     `default`. A null URL or one without "://" has an empty host and path. Hosts ignore the case of A to Z, paths
-    do not. Rows with a null or repeated `page_id` are judged like any other, and no rows give no rows.
+    do not. Rows with a null or repeated `page_id` are judged like any other. Other columns are ignored, and no
+    rows give no rows.
 
     Shards on a mounted file system are mapped where they are, unless `copy` is set. Others Spark copies to each
     executor once, so they have to stay in place for as long as the session lasts.

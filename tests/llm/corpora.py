@@ -8,7 +8,6 @@ import string
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.comparison import frame, in_order, rows_of
+from tests.comparison import frame
 
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -72,19 +71,3 @@ def write_table(folder: Path, name: str, schema: str, rows: Iterable[Sequence])
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
     pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
-
-
-def stored_rows(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """The result of DuckDB SQL over the corpus tables of a folder."""
-    connection = duckdb.connect()
-    for name in ("documents", "pages", "benchmark", "labels"):
-        if (path := Path(folder, f"{name}.parquet")).exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
-    return connection.sql(sql)
-
-
-def assert_starts_like_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Assert that the result's first columns are those of the SQL, with the same rows."""
-    expected = stored_rows(folder, sql)
-    assert result.columns[: len(expected.columns)] == expected.columns
-    assert rows_of(result.select(expected.columns)) == in_order(expected.fetchall())

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from strainloom.llm.bpe import decode_ids, encode_texts, load_byte_bpe
 from strainloom.llm.corpus import tokenizer_file
 from strainloom.llm.queries import bpe_round_trip
-from tests.comparison import frame, in_order, rows_of
-from tests.llm.corpora import documents, odd_rows, stored_rows
+from tests.comparison import frame, in_order, rows_of, sql_rows
+from tests.llm.corpora import documents, odd_rows
 
 FRAGMENTS = ["'s", "'", "'re", "'ll", "l", "the", " ", "  ", "\n", "\xa0", "\x1c", "1", "²", "é", "😀", "!"]
 FRAGMENTS.append("<|endoftext|>")
@@ -57,7 +57,7 @@ def test_another_kind_of_tokenizer_is_refused():
 
 def test_report_holds_the_digests(spark, small_sample, byte_library):
     expected = []
-    for key, text in stored_rows(small_sample, "SELECT doc_id, text FROM documents").fetchall():
+    for key, text in sql_rows("SELECT doc_id, text FROM documents", small_sample):
         ids = packed_ids(byte_library, text)
         expected.append((key, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))))
     assert rows_of(bpe_round_trip(spark, small_sample)) == in_order(expected)

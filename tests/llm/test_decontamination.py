@@ -7,8 +7,8 @@ import numpy as np
 from strainloom.llm.decontamination import LeakTest, common_subsequence, find_contamination
 from strainloom.llm.latent import STRIDE, TERM_TYPE, Passages, fit_latent_index
 from strainloom.llm.queries import benchmark_leaks
-from tests.comparison import frame, in_order, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tests.comparison import frame, in_order, rows_of, sql_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 ITEMS = "item_id long, text string, answer string"
 
@@ -87,6 +87,6 @@ def test_odd_rows_and_items(spark):
 
 def test_report_finds_the_verbatim_leaks_and_little_else(spark, medium_sample):
     verbatim = "SELECT doc_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
-    expected = set(stored_rows(medium_sample, verbatim).fetchall())
+    expected = set(sql_rows(verbatim, medium_sample))
     found = set(rows_of(benchmark_leaks(spark, medium_sample).where("contaminated").select("doc_id")))
     assert expected and expected <= found and len(found) <= 1.25 * len(expected)

@@ -13,8 +13,8 @@ from strainloom.llm.language_id import (
     learn_languages,
 )
 from strainloom.llm.queries import language_predictions
-from tests.comparison import rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows, write_table
+from tests.comparison import rows_of, sql_rows
+from tests.llm.corpora import documents, odd_rows, prose, write_table
 
 LABELLED = "doc_id long, text string, lang string"
 SYLLABLES = {"aa": "ba de ki lo mu na", "bb": "ba de sch ung ö eit", "cc": "да не ко ли мы"}
@@ -62,7 +62,7 @@ def test_odd_rows_ties_and_empty_tables(spark):
 
 
 def test_held_out_documents_are_recognised_and_teach_nothing(spark, small_sample, tmp_path):
-    stored = stored_rows(small_sample, "SELECT doc_id, text, lang FROM documents ORDER BY 1").fetchall()
+    stored = sql_rows("SELECT doc_id, text, lang FROM documents ORDER BY 1", small_sample)
     found = rows_of(language_predictions(spark, small_sample))
     right = [row[2] == lang for row, (_, _, lang) in zip(found, stored) if row[1]]
     assert len(right) > 30 and sum(right) >= 0.95 * len(right)

@@ -8,8 +8,8 @@ import pytest
 
 from strainloom.llm.queries import token_counts
 from strainloom.llm.token_counts import count_tokens, longest_fit, prefix_token_counts
-from tests.comparison import in_order, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows
+from tests.comparison import in_order, rows_of, sql_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 FRAGMENTS = ["the", "inter", "nation", "al", "s", " ", "   ", "▁", "\n", "12", "é", "日本", "🦜", "\x00", "<s>", "==", "-"]
 
@@ -46,6 +46,6 @@ def test_odd_rows_are_counted(spark, counter, piece_library):
 
 
 def test_report_flags_documents_over_the_limit(spark, small_sample, piece_library):
-    stored = stored_rows(small_sample, "SELECT doc_id, text FROM documents ORDER BY 1").fetchall()
+    stored = sql_rows("SELECT doc_id, text FROM documents ORDER BY 1", small_sample)
     expected = [(key, count := len(piece_library.encode(text)), count > 4096) for key, text in stored]
     assert rows_of(token_counts(spark, small_sample).select("doc_id", "n_tokens", "over_limit")) == expected

@@ -7,8 +7,8 @@ import pytest
 from strainloom.llm import sql
 from strainloom.llm.queries import url_verdicts
 from strainloom.llm.url_filter import build_url_index, judge_urls
-from tests.comparison import rows_of
-from tests.llm.corpora import assert_starts_like_sql, documents, write_table
+from tests.comparison import assert_matches_sql, rows_of
+from tests.llm.corpora import documents, write_table
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
 
@@ -67,4 +67,4 @@ def test_odd_rules_and_empty_tables(spark):
 
 
 def test_report_agrees_with_sql(spark, medium_sample):
-    assert_starts_like_sql(url_verdicts(spark, medium_sample), sql.URL_VERDICTS, medium_sample)
+    assert assert_matches_sql(url_verdicts(spark, medium_sample), sql.URL_VERDICTS, medium_sample) > 0
