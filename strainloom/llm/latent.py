@@ -99,27 +99,38 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 
 
 class LatentIndex(NamedTuple):
-    """Latent vectors of terms, IDF included, and of the benchmark's passages with their items and first words."""
+    """Latent vectors of terms, IDF included, and of the benchmark's passages that are searched for.
+
+    Each of those has its `terms`, their `shares` of its IDF, its item, and the word of the item that it starts at.
+    """
 
     term_vectors: np.ndarray
     vectors: np.ndarray
+    terms: np.ndarray
+    shares: np.ndarray
     items: np.ndarray
     starts: np.ndarray
 
     def search(self, passages: Passages, min_cosine: float, min_presence: float) -> Iterator[tuple]:
         """Text, item, the word at which the item would begin, and cosine, for all pairs of similar passages.
 
-        A passage with hardly any known term can point the right way by chance. So its projection on the
-        benchmark passage also has to reach the share `min_presence` of that passage's length.
+        A passage with a few common words can point the right way by chance. So it also has to hold the share
+        `min_presence` of the benchmark passage, both along its latent vector and by the IDF of its words.
         """
-        queries, lengths = passages.times(self.term_vectors), _norms(self.vectors)
+        queries, terms, lengths = passages.times(self.term_vectors), passages.terms(), _norms(self.vectors)
         scaled, query_lengths = (self.vectors / lengths[:, None] ** 2).T.copy(), _norms(queries)
+        holds = np.zeros((CACHED_ROWS, len(self.term_vectors)), bool)
         for start in range(0, len(queries), CACHED_ROWS):
-            presence = queries[start : start + CACHED_ROWS] @ scaled
+            presence, held = queries[start : start + CACHED_ROWS] @ scaled, terms[start : start + CACHED_ROWS]
             hits = np.flatnonzero(presence >= min_presence)
             rows, found = np.divmod(hits, len(lengths))
             cosines = presence.ravel()[hits] * lengths[found] / query_lengths[start + rows]
-            rows, found, cosines = (column[cosines >= min_cosine] for column in (start + rows, found, cosines))
+            np.put_along_axis(holds[: len(held)], held, held > 0, axis=1)
+            in_words = np.einsum("ij,ij->i", holds[rows[:, None], self.terms[found]], self.shares[found])
+            np.put_along_axis(holds[: len(held)], held, False, axis=1)
+
+            similar = (cosines >= min_cosine) & (in_words >= min_presence)
+            rows, found, cosines = start + rows[similar], found[similar], cosines[similar]
             begins = passages.starts[rows] - self.starts[found]
             yield from zip(passages.texts[rows].tolist(), self.items[found].tolist(), begins.tolist(), cosines.tolist())
 
@@ -141,8 +152,15 @@ def _frequencies(passages: np.ndarray, n_terms: int) -> np.ndarray:
     return np.append(len(passages), np.bincount(ordered.ravel(), minlength=n_terms)[1:])
 
 
+def _right_singular_vectors(gram: np.ndarray, product: np.ndarray) -> np.ndarray:
+    """Those of Q'A, for an orthonormal basis Q of the sampled range Y, from the small matrices Y'Y and A'Y alone."""
+    values, directions = np.linalg.eigh(gram)
+    spanning = values > 1e-7 * values[-1]
+    return np.linalg.svd(product @ (directions[:, spanning] / np.sqrt(values[spanning])), full_matrices=False).U
+
+
 def fit_latent_index(corpus: DataFrame, terms: np.ndarray, offsets: np.ndarray, rank: int) -> LatentIndex:
-    """Index the items with these terms, in three passes over all of a corpus with packed `terms`."""
+    """Index the items with these terms, in two passes over all of a corpus with packed `terms`."""
     n_terms, (own, items, starts) = int(terms.max()) + 1, _item_passages(terms, offsets)
 
     def count(_: None, block: pa.RecordBatch) -> np.ndarray:
@@ -152,22 +170,14 @@ def fit_latent_index(corpus: DataFrame, terms: np.ndarray, offsets: np.ndarray,
         passages = Passages.in_block(block)
         return passages.transposed_times(passages.times(weighted), n_terms)
 
-    def gram(weighted: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
-        projected = Passages.in_block(block).times(weighted)
-        return projected.T @ projected
-
     frequencies = sum_over_blocks(corpus, None, count, (n_terms,), "terms")
     corpus_weight = len(own) / max(frequencies[0], 1)
     frequencies += _frequencies(own, n_terms)
-    idf = np.append(0, 1 + np.log((1 + frequencies[0]) / (1 + frequencies[1:]))).astype(np.float32)[:, None]
+    idf = np.append(0, np.log((1 + frequencies[0]) / frequencies[1:])).astype(np.float32)[:, None]
 
     probes = idf * np.random.default_rng(0).standard_normal((n_terms, min(rank + OVERSAMPLING, n_terms)), np.float32)
     sampled = corpus_weight * sum_over_blocks(corpus, probes, sketch, probes.shape, "terms")
     sampled += _term_sums(own, _row_sums(own, probes), n_terms)
-    basis = idf * np.linalg.qr(idf * sampled).Q.astype(np.float32)
-
-    projected = _row_sums(own, basis)
-    small = projected.T @ projected
-    small += corpus_weight * sum_over_blocks(corpus, basis, gram, small.shape, "terms")
-    rotation = np.linalg.eigh(small).eigenvectors[:, ::-1][:, :rank].astype(np.float32)
-    return LatentIndex(basis @ rotation, projected @ rotation, items, starts)
+    vectors = idf * _right_singular_vectors(probes.T @ sampled, idf * sampled)[:, :rank].astype(np.float32)
+    shares = idf[own, 0] / (idf[own, 0].sum(axis=1, keepdims=True) + np.float32(1e-12))
+    return LatentIndex(vectors, _row_sums(own, vectors), own, shares, items, starts)
