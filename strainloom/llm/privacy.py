@@ -158,23 +158,32 @@ def _suspects(mentions: DataFrame, min_evidence: int) -> DataFrame:
     return join_skewed(pairs, entities, "entity").drop("entity").distinct()
 
 
-def _revealing_terms(texts: DataFrame, limits: Disclosure) -> DataFrame:
-    """`key` and `risks`, a map from the hash of a term to its disclosure, for the rows that hold a revealing term."""
-    suspects = stage(_suspects(stage(_mentions(texts, limits.window)), limits.min_evidence))
-    wanted = suspects.select("term").distinct()
-    wanted = F.broadcast(wanted) if suspects.count() <= limits.max_broadcast else never_broadcast(wanted)
+def _uses(texts: DataFrame, wanted: DataFrame, max_broadcast: int) -> DataFrame:
+    """`key`, `content` and `term` for every occurrence of the terms of a stored table."""
+    is_small, wanted = wanted.count() <= max_broadcast, wanted.select("term").distinct()
     terms = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)).alias("term")
     uses = texts.select("key", "content", terms).withColumn("term", F.xxhash64("term"))
-    uses = stage(join_skewed(uses, wanted, "term").distinct())
+    return join_skewed(uses, F.broadcast(wanted) if is_small else never_broadcast(wanted), "term")
+
+
+def _revealing_terms(texts: DataFrame, limits: Disclosure) -> DataFrame:
+    """`key` and `risks`, a map from the hash of a term to its disclosure, for the rows that hold a revealing term.
 
+    Most suspects are common words. A sketch of their texts, which tasks merge, clears those that would be harmless
+    at even half its estimate. Only for the others are the texts listed and counted exactly.
+    """
+    suspects = stage(_suspects(stage(_mentions(texts, limits.window)), limits.min_evidence))
     information = F.log(F.lit(texts.count() + 1) / F.col("entity_texts"))
     disclosure = 1 + F.log(F.least(F.col("evidence") / F.col("term_texts"), F.lit(1.0))) / information
-    risks = (
-        join_skewed(suspects, uses.groupBy("term").agg(F.count_distinct("content").alias("term_texts")), "term")
-        .groupBy("term")
-        .agg(F.max(disclosure).alias("disclosure"))
-        .where(F.col("disclosure") >= limits.generalise_at)
-    )
+
+    def revealing(uses: DataFrame, term_texts: Column) -> DataFrame:
+        counted = join_skewed(suspects, uses.groupBy("term").agg(term_texts.alias("term_texts")), "term")
+        worst = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+        return worst.where(F.col("disclosure") >= limits.generalise_at)
+
+    doubtful = stage(revealing(_uses(texts, suspects, limits.max_broadcast), F.approx_count_distinct("content") / 2))
+    uses = stage(_uses(texts, doubtful, limits.max_broadcast).distinct())
+    risks = revealing(uses, F.count_distinct("content"))
     entries = F.collect_set(F.struct("term", "disclosure"))
     return stage(join_skewed(uses, risks, "term").groupBy("key").agg(F.map_from_entries(entries).alias("risks")))
 
