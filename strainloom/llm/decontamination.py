@@ -24,6 +24,8 @@ from strainloom.llm.latent import STRIDE, TERM_TYPE, LatentIndex, Passages, fit_
 from strainloom.llm.words import Words, fold, split_words
 from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.joins import join_skewed
+from strainloom.sources.tables import write_table
+from strainloom.sources.workspace import scratch_path, scratch_scope
 
 MAX_TERMS = np.iinfo(TERM_TYPE).max
 LEAKS = "key string, item_id long, cosine double, overlap double, has_answer boolean"
@@ -134,9 +136,11 @@ def _leaks_of(texts: DataFrame, shard: _Shard) -> DataFrame:
                 leaks[row, item] = (block["key"][row].as_py(), items.ids[item], min(cosine, 1.0), *found)
         return dict(zip(columns.names, pa.array(list(leaks.values()), pa.struct(columns)).flatten()))
 
-    corpus = stage(map_blocks(texts, shard.vocabulary, number, "key string, terms binary"))
-    index = fit_latent_index(corpus, shard.terms, shard.offsets, shard.test.rank)
-    return stage(map_blocks(corpus, (shard, index), search, LEAKS, column="terms"))
+    target = scratch_path(texts.sparkSession, "leaks")
+    with scratch_scope(texts.sparkSession):
+        corpus = stage(map_blocks(texts, shard.vocabulary, number, "key string, terms binary"))
+        index = fit_latent_index(corpus, shard.terms, shard.offsets, shard.test.rank)
+        return write_table(map_blocks(corpus, (shard, index), search, LEAKS, column="terms"), target)
 
 
 def _key() -> Column:
@@ -156,7 +160,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, test: LeakTest = L
     `has_answer` says whether an answer is given away. The benchmark has `item_id`, `text` and perhaps `answer`; null
     values there are empty, and an empty benchmark finds nothing. Of equal items, all are listed. A null or empty text
     is clean, texts of any length are searched whole, and rows with a null or repeated `doc_id` are each judged on
-    their own text. No rows give no rows.
+    their own text. Other columns are ignored, and no rows give no rows.
     """
     leaks = (
         _leaks(docs, benchmark, test)
