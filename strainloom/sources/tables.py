@@ -67,6 +67,12 @@ class Buckets:
         """Write rows to a new path. If they have been arranged, each bucket is one file."""
         with self._external_table(rows.sparkSession, path) as (name, location):
             rows.write.bucketBy(self.count, *self.keys).saveAsTable(name, "parquet", path=location)
+        storage = Storage(rows.sparkSession)
+        if not any(name.startswith("part-") for name in storage.children(path)):
+            # Without rows Spark writes no bucket. An empty file under the name of the first one keeps the schema.
+            rows.limit(0).write.parquet(path, mode="append")
+            (empty,) = (name for name in storage.children(path) if name.startswith("part-"))
+            storage.move(f"{path}/{empty}", f"{path}/part-00000_00000.parquet")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """What `write` has written at a path."""

@@ -50,3 +50,8 @@ def test_every_linkable_strain_is_in_one_community(spark, awkward):
     for key, community, size, cohesion in rows:
         assert community <= key and size == sizes[community]
         assert (cohesion is None and size == 1) or 0 < cohesion <= 1
+
+
+@pytest.mark.parametrize("job", [hops_to_live_stock, strain_communities, strain_link_rank])
+def test_a_network_without_strains_has_no_rows(spark, empty, job):
+    assert job(spark, empty).collect() == []
