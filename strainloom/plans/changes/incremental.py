@@ -7,7 +7,7 @@ and a batch that was interrupted before it is redone from the state that it firs
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +143,8 @@ class IncrementalOwnerLinks(_Store):
             self._members.seed(self._members_among(strains, people))
             self._lists.seed(self._lists_of(self._members.initial))
             self._listings.seed(_listings(self._lists.initial))
-            first = self._linked(strains.select("id_str", "public_id"), self._lists.initial).drop("public_id")
+            ids = strains.select("id_str", "public_id")
+            first = self._linked(ids, self._lists.initial, lambda rows: rows.sort("id_str")).drop("public_id")
             self.links.seed(first.withColumn("previous_sha256", F.expr("string(NULL)")), is_sorted=True)
 
     def _members_among(self, strains: DataFrame, people: DataFrame) -> DataFrame:
@@ -156,9 +157,9 @@ class IncrementalOwnerLinks(_Store):
         lists = shared_lists(members, self._options.max_bytes)
         return lists.selectExpr("group_id", "get(head, 0) AS first_id", "id_list", cut_id)
 
-    def _linked(self, strains: DataFrame, lists: DataFrame) -> DataFrame:
+    def _linked(self, strains: DataFrame, lists: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Render the links. Their digest is stored too, so that later batches need not read the text."""
-        linked = attach_links(strains, {"owner_xref": lists}, self._options, lambda rows: rows.sort("id_str"))
+        linked = attach_links(strains, {"owner_xref": lists}, self._options, arrange)
         return linked.withColumn("sha256", F.sha2("owner_xref", 256))
 
     def _refresh_lists(self, batch: int, new: DataFrame, old: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ class IncrementalOwnerLinks(_Store):
         lists = materialize(self._lists.read(Keys(listed, "group_id")))
         stored = self.links.read(Keys(affected, "id_str"))
         stored = stored.selectExpr("id_str", "sha256 AS previous_sha256", "true AS is_stored")
-        relinked = self._linked(affected.join(stored, "id_str", "left"), lists)
+        relinked = self._linked(affected.join(stored, "id_str", "left"), lists, lambda rows: rows)
         updates = relinked.where("is_stored IS NULL OR sha256 IS DISTINCT FROM previous_sha256")
         self.links.upsert(batch, updates, removed=changed.where("is_deleted"))
 

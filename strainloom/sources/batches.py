@@ -41,15 +41,19 @@ class Keys:
         self.columns = list(columns)
         self._rows = rows.select(*columns).distinct()
 
+    @cached_property
+    def _listed(self) -> list | None:
+        """The values of the first column, if they are few."""
+        rows = self._rows.select(self.columns[0]).dropna().distinct().take(MAX_LISTED_KEYS + 1)
+        return [value for (value,) in rows] if len(rows) <= MAX_LISTED_KEYS else None
+
     @cached_property
     def _condition(self) -> Column:
-        """What a scan can test: the values of the first column if they are few, and otherwise their range."""
+        """What a scan can test: the listed values, or else their range."""
         key = F.col(self.columns[0])
-        values = self._rows.select(key).dropna().distinct()
-        listed = [value for (value,) in values.take(MAX_LISTED_KEYS + 1)]
-        if len(listed) > MAX_LISTED_KEYS:
-            return key.between(*values.agg(F.min(key), F.max(key)).first())
-        return reduce(operator.or_, (key.isin(*some) for some in batched(listed, KEYS_PER_LIST)), F.lit(False))
+        if self._listed is None:
+            return key.between(*self._rows.agg(F.min(key), F.max(key)).first())
+        return reduce(operator.or_, (key.isin(*some) for some in batched(self._listed, KEYS_PER_LIST)), F.lit(False))
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The table without the rows that its scan can rule out."""
@@ -57,6 +61,8 @@ class Keys:
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The rows of a table that have any of the keys."""
+        if len(self.columns) == 1 and self._listed is not None:
+            return self.narrow(table)
         return join_skewed(self.narrow(table), self._rows, self.columns, "left_semi")
 
 
@@ -146,11 +152,6 @@ class History:
         rows = keys.pick(rows) if keys else rows
         return self._condense(rows) if len(segments) > 1 else rows
 
-    def _write(self, segment: _Segment, rows: DataFrame) -> None:
-        # Sorting reads its input twice. The second key lets it divide the rows of a hot first one.
-        rows = materialize(rows.select(self._schema.fieldNames()), self._spark)
-        _write_pages(rows.sort(self._key, F.xxhash64(*rows.columns)), f"{self._root}/{segment}")
-
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, if there is one."""
         return next((segment.last for segment in self._segments(None)), None)
@@ -158,12 +159,15 @@ class History:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Save the rows as a batch, numbered from 0 up, and return them as read back."""
         newest = written = _Segment(batch, 0, batch)
-        self._write(written, rows.withColumn(BATCH, F.lit(batch).cast("long")))
+        rows = rows.withColumn(BATCH, F.lit(batch).cast("long")).select(self._schema.fieldNames())
+        _write_pages(rows.sortWithinPartitions(self._key), f"{self._root}/{written}")
         for peers in batched(self._segments(before=batch), self._fan_in - 1):
             if [peer.level for peer in peers] != [newest.level] * (self._fan_in - 1):
                 break
-            merged = self._read([newest, *peers])
-            self._write(newest := _Segment(batch, newest.level + 1, peers[-1].first), merged)
+            # The second key lets the sort divide the rows of a hot first one.
+            merged = self._read([newest, *peers]).sort(self._key, F.xxhash64(*rows.columns))
+            newest = _Segment(batch, newest.level + 1, peers[-1].first)
+            _write_pages(merged, f"{self._root}/{newest}")
         return self._read([written]).drop(BATCH)
 
     def read(self, keys: Keys | None = None, before: int | None = None) -> DataFrame:
