@@ -24,7 +24,6 @@ from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.sources.storage import Storage
 from strainloom.sources.tables import numbered_folders
-from strainloom.sources.workspace import materialize
 
 BATCH = "batch"
 REMOVED = "is_removed"

@@ -52,7 +52,7 @@ def with_read_order(lines: DataFrame) -> DataFrame:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """One row per split. The driver plans with a list of all splits anyway, so these are safe to broadcast."""
+    """One row per split. Spark plans the scan with a list of all splits anyway, so these are safe to broadcast."""
     splits = lines.groupBy("split").agg(
         F.count("*").alias("lines"),
         F.min("read_order").alias("first"),
