@@ -47,7 +47,7 @@ def odd_rows(long_words: int = 60_000) -> list[tuple[int | None, str | None]]:
         (9000, None),
         (9001, ""),
         (9002, " \t\n\x0b\x0c\r "),
-        (9003, "﻿Été 日本語 😀 \x00 nul İß"),
+        (9003, "\ufeffÉté\u00a0日本語 😀 \x00 nul\u2028İß"),
         (9004, prose("long", long_words)),
         (9005, "x" * 30_001),
         (9006, prose("twice", 70)),

@@ -64,9 +64,9 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, max_broad
 
 
 def test_masking_covers_overlaps_and_keeps_all_else(spark):
-    rows = [(1, "﻿é 1.2.3.4@a.example, +1 202.555.0.147."), (2, "+3056 9309 0259 04"), (3, "😀 a@b.c, " * 3000)]
+    rows = [(1, "\ufeffé 1.2.3.4@a.example, +1 202.555.0.147."), (2, "+3056 9309 0259 04"), (3, "😀 a@b.c, " * 3000)]
     docs = documents(spark, [*rows, *odd_rows()])
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns
-    expected = [(1, "﻿é [EMAIL], [PHONE]."), (2, "[PHONE]"), (3, "😀 [EMAIL], " * 3000), *odd_rows()]
+    expected = [(1, "\ufeffé [EMAIL], [PHONE]."), (2, "[PHONE]"), (3, "😀 [EMAIL], " * 3000), *odd_rows()]
     assert rows_of(masked.select("doc_id", "text", "spans")) == in_order((*row, "extra") for row in expected)
