@@ -19,6 +19,7 @@ from strainloom.llm.arrays import offsets_of, ranges, sums
 
 # Logits are in bits, and are clipped so that their powers neither overflow nor vanish.
 MAX_LOGIT = 40
+FLOAT32_BIAS, FLOAT32_FRACTION_BITS = 127, 23
 BATCH_TOKENS = 4096
 
 
@@ -40,17 +41,31 @@ class Architecture:
 
 
 class _Activations(NamedTuple):
+    """One forward pass. `attention` and `odds` are not normalised; their factors are `spread` and `1 / totals`."""
+
     inputs: np.ndarray
+    current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    features: np.ndarray
+    spread: np.ndarray
+    read: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
 
 
 def _powers(logits: np.ndarray) -> np.ndarray:
-    return np.exp2(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    """Two to the power of the logits, which are overwritten.
+
+    In single precision, a logit is written straight into the bits of a float. That interpolates linearly between
+    whole powers, at a fifth of the cost. Probabilities are normalised afterwards, so they still add up to one.
+    """
+    np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp2(logits, out=logits)
+    logits += FLOAT32_BIAS
+    logits *= 1 << FLOAT32_FRACTION_BITS
+    return logits.astype(np.int32).view(np.float32)
 
 
 class AttentionModel:
@@ -72,16 +87,16 @@ class AttentionModel:
             "position": (sizes.context, sizes.width),
             "query": (sizes.width, sizes.width),
             "recency": (sizes.stride, sizes.context),
-            "inner": (sizes.hidden, 2 * sizes.width),
-            "outer": (len(class_shares), sizes.hidden),
-            "bias": (len(class_shares), 1),
+            "from_token": (sizes.hidden, sizes.width),
+            "from_read": (sizes.hidden, sizes.width),
+            "output": (len(class_shares), sizes.hidden + 1),
         }
         size = sum(map(math.prod, self.shapes.values()))
         self.parameters = 0.2 * np.random.default_rng(0).standard_normal(size, np.float32)
         distances = np.arange(sizes.context - sizes.stride, sizes.context)[:, None] - np.arange(sizes.context)
         self.visible = (distances >= 0).astype(np.float32)
         named = self.named(self.parameters)
-        named["recency"][:], named["bias"][:, 0] = -np.abs(distances - 1), np.log2(class_shares)
+        named["recency"][:], named["output"][:, -1] = -np.abs(distances - 1), np.log2(class_shares)
 
     def named(self, values: np.ndarray) -> dict[str, np.ndarray]:
         """The parts of a vector that is laid out like the parameters, as views."""
@@ -114,13 +129,17 @@ class AttentionModel:
         attention += weights["recency"]
         attention = _powers(attention)
         attention *= self.visible
-        attention /= (attention.reshape(-1, context) @ np.ones(context, attention.dtype)).reshape(-1, stride, 1)
-        features = np.vstack([current.T, (attention @ inputs).reshape(current.shape).T])
-        hidden = np.maximum(weights["inner"] @ features, 0)
-        logits = weights["outer"] @ hidden
-        logits += weights["bias"]
-        odds = _powers(logits)
-        return _Activations(inputs, queries, attention, features, hidden, odds, odds.sum(axis=0))
+        spread = 1 / (attention.reshape(-1, context) @ np.ones(context, attention.dtype))
+        read = (attention @ inputs).reshape(current.shape)
+
+        # From here on, tokens are columns, and the last row of the hidden layer is the constant that carries the bias.
+        hidden = np.empty((self.sizes.hidden + 1, len(read)), read.dtype)
+        np.matmul(weights["from_read"], read.T, out=hidden[:-1])
+        hidden[:-1] *= spread
+        hidden[:-1] += weights["from_token"] @ current.T
+        hidden[-1] = 1
+        odds = _powers(weights["output"] @ np.maximum(hidden, 0, out=hidden))
+        return _Activations(inputs, current, queries, attention, spread, read, hidden, odds, odds.sum(axis=0))
 
     def _targets(self, windows: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The target tokens, the cell of each one's class in the flat odds, and whether it counts."""
@@ -138,36 +157,38 @@ class AttentionModel:
     def gradient(self, windows: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the counted targets' mean cost in bits."""
         rows, (_, cells, counts) = self.rows.take(windows[:, :-1]), self._targets(windows, counted)
-        inputs, queries, attention, features, hidden, odds, totals = self._forward(rows)
+        inputs, current, queries, attention, spread, read, hidden, odds, totals = self._forward(rows)
         weights, result, width = self.named(self.parameters), np.empty_like(self.parameters), self.sizes.width
-        slopes, scale = self.named(result), (counts / counts.sum()).astype(odds.dtype)
-
-        by_logit = np.multiply(odds, scale / totals, out=odds)
-        by_logit.ravel()[cells] -= scale
-        slopes["bias"][:, 0], slopes["outer"][:] = by_logit.sum(axis=1), by_logit @ hidden.T
-        by_hidden = weights["outer"].T @ by_logit
-        by_hidden *= hidden > 0
-        slopes["inner"][:] = by_hidden @ features.T
-        by_current, by_read = by_hidden.T @ weights["inner"][:, :width], by_hidden.T @ weights["inner"][:, width:]
-
-        expected = np.einsum("ij,ji->i", by_read, features[width:]).reshape(len(rows), -1, 1)
+        slopes = self.named(result)
+
+        odds.ravel()[cells] -= totals
+        by_logit = np.multiply(odds, counts / (totals * int(counted.sum())), out=odds)
+        by_hidden = weights["output"][:, :-1].T @ by_logit
+        by_hidden *= hidden[:-1] > 0
+        slopes["output"][:], slopes["from_token"][:] = by_logit @ hidden.T, by_hidden @ current
+        by_current = by_hidden.T @ weights["from_token"]
+        by_hidden *= spread
+        slopes["from_read"][:], by_read = by_hidden @ read, by_hidden.T @ weights["from_read"]
+
+        expected = ((by_read * read) @ np.ones(width, read.dtype) * spread).reshape(len(rows), -1, 1)
         by_read = by_read.reshape(queries.shape)
-        by_score = by_read @ inputs.transpose(0, 2, 1)
-        by_score -= expected
+        by_score = (math.log(2) * by_read) @ inputs.transpose(0, 2, 1)
+        by_score -= math.log(2) * expected
         by_score *= attention
-        by_score *= math.log(2)
         by_query = (by_score @ inputs).reshape(-1, width)
-        slopes["recency"][:], slopes["query"][:] = by_score.sum(axis=0), features[:width] @ by_query
+        slopes["recency"][:], slopes["query"][:] = by_score.sum(axis=0), current.T @ by_query
 
-        by_input = attention.transpose(0, 2, 1) @ by_read + by_score.transpose(0, 2, 1) @ queries
-        by_input[:, -self.sizes.stride :] += (by_current + by_query @ weights["query"].T).reshape(queries.shape)
+        by_input = attention.transpose(0, 2, 1) @ by_read
+        by_input += by_score.transpose(0, 2, 1) @ queries
+        by_current += by_query @ weights["query"].T
+        by_input[:, -self.sizes.stride :] += by_current.reshape(queries.shape)
         slopes["position"][:] = by_input.sum(axis=0)
         for column, values in zip(slopes["embedding"].T, by_input.reshape(-1, width).T):
             column[:] = np.bincount(rows.ravel(), values, len(column))
         return result
 
-    def _batches(self, count: int) -> Iterator[slice]:
-        step = max(1, BATCH_TOKENS // self.sizes.stride)
+    def _batches(self, count: int, tokens: int = BATCH_TOKENS) -> Iterator[slice]:
+        step = max(1, tokens // self.sizes.stride)
         return (slice(start, start + step) for start in range(0, count, step))
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -176,13 +197,13 @@ class AttentionModel:
         logs = (self.log_probabilities(windows[part], counted[part]) for part in self._batches(len(windows)))
         return sums(np.concatenate([batch.sum(axis=1) for batch in logs]), window_offsets)
 
-    def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
-        """Learn from every token of some blocks of texts once, by Adam, and return how many there were."""
+    def train(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, batch: int = BATCH_TOKENS) -> int:
+        """Learn once from every token of some blocks of texts, by Adam in steps of `batch`, and count them."""
         momentum, variance, steps, tokens = np.zeros_like(self.parameters), np.zeros_like(self.parameters), 0, 0
         for ids, offsets in texts:
             windows, counted, _ = self.windows(ids, offsets)
             order, tokens = np.random.default_rng(steps).permutation(len(windows)), tokens + int(counted.sum())
-            for part in self._batches(len(windows)):
+            for part in self._batches(len(windows), batch):
                 slope, steps = self.gradient(windows[order[part]], counted[order[part]]), steps + 1
                 momentum += 0.1 * (slope - momentum)
                 variance += 0.01 * (slope * slope - variance)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainloom.llm.arrays import listed, packed, pick, sums, unpacked
+from strainloom.llm.arrays import flat_bytes, listed, packed, sums, unpacked
 from strainloom.llm.attention import Architecture, AttentionModel
 from strainloom.llm.bpe import ByteBpe
 from strainloom.llm.corpus import blocks, map_blocks, stage, texts_of
@@ -25,6 +25,8 @@ from strainloom.operators.joins import join_skewed
 
 # Where each phase of training ends, in sixteenths of the documents. Early averages keep the tasks' models alike.
 PHASE_ENDS = (1, 3, 8, 16)
+# From phase to phase, batches grow and the learning rate falls.
+FIRST_BATCH_TOKENS = 2048
 # Larger blocks than usual repeat fewer words, which saves counting and encoding them again.
 WORD_BLOCK_BYTES = 6 << 20
 MAX_FREQUENT_BYTES = 32
@@ -46,14 +48,27 @@ def _id_type(vocabulary: ByteBpe) -> str:
     return "<u2" if vocabulary.size <= 1 << 16 else "<u4"
 
 
-def _encoded(texts: DataFrame, vocabulary: ByteBpe, frequent: pa.Table) -> DataFrame:
-    """Each text as subword `ids`, with the baseline's sum over its frequent words and the list of its `rare` ones."""
+def _subwords(bpe: ByteBpe, words: pa.Array) -> pa.Array:
+    """The packed ids of each word with a blank before it."""
+    ids, offsets = bpe.encode_words(pc.binary_join_element_wise("", words, " "))
+    return packed(ids.astype(_id_type(bpe)), offsets)
+
+
+def _encoded(texts: DataFrame, vocabulary: ByteBpe, frequent: DataFrame) -> DataFrame:
+    """Each text as subword `ids`, with the baseline's sum over its frequent words and the list of its `rare` ones.
+
+    The frequent words are encoded once for all tasks.
+    """
+
+    def spell(bpe: ByteBpe, block: pa.RecordBatch) -> dict:
+        return {"word": block["word"], "count": block["count"], "ids": _subwords(bpe, block["word"])}
 
     def encode(model: tuple[ByteBpe, pa.Table], block: pa.RecordBatch) -> dict:
         (bpe, known), (codes, offsets, words) = model, split_words(block["text"])
-        ids, id_offsets = bpe.encode_words(pc.binary_join_element_wise("", words, " "))
-        ids, word_offsets = pick(ids.astype(_id_type(bpe)), id_offsets, codes)
-        counts = known["count"].take(pc.index_in(words, known["word"])).fill_null(0).to_numpy()
+        entries = known.select(["count", "ids"]).take(pc.index_in(words, known["word"]))
+        counts, spellings = entries["count"].fill_null(0).to_numpy(), entries["ids"].combine_chunks()
+        spellings = pc.replace_with_mask(spellings, counts == 0, _subwords(bpe, words.filter(counts == 0)))
+        ids, word_offsets = flat_bytes(spellings.take(codes))
         rare = np.flatnonzero((counts == 0).take(codes))
         return {name: block[name] for name in ("doc_id", "held_out", "draw")} | {
             "n_words": np.diff(offsets),
@@ -63,7 +78,8 @@ def _encoded(texts: DataFrame, vocabulary: ByteBpe, frequent: pa.Table) -> DataF
         }
 
     schema = f"{texts.drop('text').schema.toDDL()}, n_words long, frequent_logs double, rare array<string>, ids binary"
-    return map_blocks(texts, (vocabulary, frequent), encode, schema, max_bytes=WORD_BLOCK_BYTES)
+    spelled = map_blocks(frequent, vocabulary, spell, "word string, count long, ids binary", "word").toArrow()
+    return map_blocks(texts, (vocabulary, spelled.combine_chunks()), encode, schema, max_bytes=WORD_BLOCK_BYTES)
 
 
 def _trained_model(training: DataFrame, vocabulary: ByteBpe, sizes: Architecture) -> AttentionModel:
@@ -72,16 +88,15 @@ def _trained_model(training: DataFrame, vocabulary: ByteBpe, sizes: Architecture
     def count(_: None, block: pa.RecordBatch) -> np.ndarray:
         return np.append(np.bincount(unpacked(block["ids"], id_type)[0], minlength=n_ids), len(block))
 
-    def descend(start: tuple[AttentionModel, float], batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        local, rate = start
-        tokens = local.train((unpacked(block["ids"], id_type) for block in blocks(batches, "ids")), rate)
+    def descend(start: tuple[AttentionModel, int], batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        (local, phase), texts = start, (unpacked(block["ids"], id_type) for block in blocks(batches, "ids"))
+        tokens = local.train(texts, sizes.learning_rate / math.sqrt(phase), FIRST_BATCH_TOKENS * phase)
         return tokens * np.append(local.parameters.astype(np.float64), 1)
 
     model = AttentionModel(sum_over_blocks(training, None, count, (n_ids + 1,), "ids"), sizes)
     for phase, (first, end) in enumerate(zip((0, *PHASE_ENDS), PHASE_ENDS), 1):
         rows = training.where(F.col("draw").between(first, end - 1)).select("ids")
-        rate = sizes.learning_rate / math.sqrt(phase)
-        weighted = sum_over_tasks(rows, (model, rate), descend, (len(model.parameters) + 1,))
+        weighted = sum_over_tasks(rows, (model, phase), descend, (len(model.parameters) + 1,))
         if weighted[-1]:
             model.parameters[:] = weighted[:-1] / weighted[-1]
     return model
@@ -102,7 +117,7 @@ def score_documents(
 
     A null text is empty and has only its end, and texts of any length are scored whole. Every row counts, also
     with a null or repeated `doc_id`, and a null `held_out` is false. Without training rows the models are untrained
-    and every base score is 0. No rows give no rows.
+    and every base score is 0. Other columns are ignored, and no rows give no rows.
 
     Words with over one in `frequent_words` of the tokens, of which there are fewer than that, are broadcast. The
     others are joined, so the hot words never meet a shuffle.
@@ -115,7 +130,7 @@ def score_documents(
     n_tokens, n_distinct = (n_words or 0) + n_ends, n_distinct + (n_ends > 0)
 
     is_frequent = (F.col("count") > n_tokens // frequent_words) & (F.octet_length("word") <= MAX_FREQUENT_BYTES)
-    encoded = _encoded(texts, vocabulary, counts.where(is_frequent).toArrow().combine_chunks())
+    encoded = _encoded(texts, vocabulary, counts.where(is_frequent))
     encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         join_skewed(encoded.select("row", F.explode("rare").alias("word")), counts, "word")

@@ -30,8 +30,8 @@ def token_by_token(model: AttentionModel, ids: list[int]) -> float:
         seen = [*[model.end] * lead, *ids][at - at % SMALL.stride : at + lead]
         inputs = weights["embedding"][model.rows[seen]] + weights["position"][: len(seen)]
         attention = 2 ** (inputs @ (inputs[-1] @ weights["query"]) + weights["recency"][at % SMALL.stride, : len(seen)])
-        hidden = np.maximum(weights["inner"] @ np.append(inputs[-1], attention @ inputs / attention.sum()), 0)
-        odds = 2 ** (weights["outer"] @ hidden + weights["bias"][:, 0])
+        hidden = weights["from_token"] @ inputs[-1] + weights["from_read"] @ (attention @ inputs / attention.sum())
+        odds = 2 ** (weights["output"] @ np.append(np.maximum(hidden, 0), 1))
         total += math.log10(odds[model.classes[target]] / odds.sum()) + model.within[target]
     return total
 
@@ -43,9 +43,12 @@ def test_batched_windows_score_each_token_once_from_earlier_ones_only():
     assert scores == pytest.approx([token_by_token(model, ids) for ids in texts])
 
 
-def test_probabilities_of_the_next_token_add_up_to_one():
-    windows = np.array([[1, 2, 3, 4, 5, 6, last] for last in range(10)])
-    assert (10 ** small_model().log_probabilities(windows, np.full(10, 4))[:, -1]).sum() == pytest.approx(1)
+def test_probabilities_add_up_to_one_and_single_precision_stays_close():
+    model, windows = small_model(), np.array([[1, 2, 3, 4, 5, 6, last] for last in range(10)])
+    exact = 10 ** model.log_probabilities(windows, np.full(10, 4))[:, -1]
+    model.parameters = model.parameters.astype(np.float32)
+    fast = 10 ** model.log_probabilities(windows, np.full(10, 4))[:, -1]
+    assert [exact.sum(), fast.sum()] == pytest.approx([1, 1]) and fast == pytest.approx(exact, rel=0.1)
 
 
 def test_gradient_equals_finite_differences():
