@@ -3,7 +3,8 @@
 Tasks sort the anchored suffixes of their texts and exchange them as front-coded runs. Each receiving node merges
 its runs with loser trees and reads the repeats off the common prefixes. There are as many nodes as the corpus needs
 for each to hold about one run. Where a run would fall into too many pieces, it reaches its nodes in several
-exchanges, each fixing one digit of the node's number, and is merged and thinned on the way.
+exchanges, each fixing one digit of the node's number, and is merged and thinned on the way. The suffixes then
+go in as many waves as there are exchanges, so that the disks never hold more than one copy of them all.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from strainloom.llm.arrays import flat_bytes, listed, packed, run_starts, sums
 from strainloom.llm.corpus import blocks, map_blocks, share, stage
 from strainloom.llm.suffix_runs import CROWDED_BITS, Suffixes, Windows, occurrences, substring_hashes, unpack_heads
+from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 
 PIECES = "node long, heads binary, text binary, settled binary"
@@ -28,12 +30,20 @@ SAMPLE_HITS = 32
 
 
 class _Network(NamedTuple):
-    """`base ** levels` nodes. The exchange of a level sets that digit of a suffix's node to the digit of its route."""
+    """The `base ** levels` nodes of one wave."""
 
     base: int
     levels: int
+    wave: int
+
+    def admitted(self, windows: Windows, suffixes: Suffixes) -> Suffixes:
+        """The suffixes of this wave."""
+        if self.levels == 1:
+            return suffixes
+        return suffixes.take(np.flatnonzero((windows.routes(suffixes) >> 48) % self.levels == self.wave))
 
     def targets(self, node: int, routes: np.ndarray, level: int) -> np.ndarray:
+        """Where suffixes go from a node: a level sets its digit of the node's number to that of the route."""
         unit = self.base**level
         return node % self.base**self.levels + (routes // unit % self.base - node // unit % self.base) * unit
 
@@ -73,8 +83,8 @@ def _first_exchange(texts: DataFrame, load: Callable[[], Windows], network: _Net
         for block in blocks(batches):
             source, docs, variants = block["source"][0].as_py(), block["doc"].to_numpy(), block["variant"].to_numpy()
             for part in windows.anchored(*flat_bytes(block["text"]), docs, variants):
-                parts.append(part)
-                if (held := held + len(part.heads)) >= run_suffixes:
+                parts.append(network.admitted(windows, part))
+                if (held := held + len(parts[-1].heads)) >= run_suffixes:
                     held = 0
                     yield flush()
         if held:
@@ -108,7 +118,6 @@ def _repeated_spans(texts: DataFrame, n_bytes: int, length: int, run_suffixes: i
     load = share(texts.sparkSession, Windows(length, shape.seed, _crowded_seeds(texts, shape, run_suffixes // 4 + 1)))
     nodes = 1 + 2 * n_bytes // (shape.reach + 2) // run_suffixes
     levels = max(1, math.ceil(math.log(nodes, fan_out)))
-    network = _Network(math.ceil(nodes ** (1 / levels)), levels)
 
     def resolve(received: pa.Table) -> pa.Table:
         windows = load()
@@ -119,11 +128,16 @@ def _repeated_spans(texts: DataFrame, n_bytes: int, length: int, run_suffixes: i
         span[heads["echoed"]] *= -1
         return pa.table({"doc": heads["doc"].copy(), "variant": heads["variant"].copy(), "span": span})
 
-    pieces = _first_exchange(texts, load, network, run_suffixes)
-    for level in range(1, levels):
-        pieces = _next_exchange(pieces, load, network, level)
-    spans = pieces.groupBy("node").applyInArrow(resolve, "doc long, variant long, span long")
-    return spans.groupBy("doc", "variant").agg(F.collect_list("span").alias("spans"))
+    def wave_spans(wave: int) -> DataFrame:
+        network = _Network(math.ceil((nodes / levels) ** (1 / levels)), levels, wave)
+        pieces = _first_exchange(texts, load, network, run_suffixes)
+        for level in range(1, levels):
+            pieces = _next_exchange(pieces, load, network, level)
+        spans = pieces.groupBy("node").applyInArrow(resolve, "doc long, variant long, span long")
+        return stage(spans.groupBy("doc", "variant").agg(F.collect_list("span").alias("spans")))
+
+    waves = union_all(map(wave_spans, range(levels))).groupBy("doc", "variant")
+    return waves.agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def _with_echoes(data: np.ndarray, spans: np.ndarray, length: int) -> np.ndarray:
@@ -179,7 +193,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, run_suffixes: int = 1 << 1
     texts = texts.withColumn("variant", F.xxhash64("text") if most_rows > 1 else F.lit(0).cast("long"))
     distinct = texts.drop("doc_id").distinct() if most_rows > 1 else texts.drop("doc_id")
 
-    spans = stage(_repeated_spans(distinct, n_bytes, length, run_suffixes, fan_out))
+    spans = _repeated_spans(distinct, n_bytes, length, run_suffixes, fan_out)
     return (
         join_skewed(texts, spans, ["doc", "variant"], "left")
         .select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
