@@ -14,6 +14,7 @@ from strainloom.llm.arrays import offsets_of, ranges, run_offsets, run_starts
 
 RANGE_STRINGS = 256
 OVERSAMPLING = 16
+PAIRS_AT_ONCE = 1 << 13
 EXHAUSTED = -1
 
 
@@ -46,7 +47,8 @@ class Strings:
 
     def common_prefixes(self, order: np.ndarray) -> np.ndarray:
         """How many bytes each string shares with the one before it in the given order."""
-        return np.append(0, self.compare(order[:-1], order[1:], 0)[0])[: len(order)]
+        parts = (order[start : start + PAIRS_AT_ONCE + 1] for start in range(0, len(order), PAIRS_AT_ONCE))
+        return np.concatenate([[0], *(self.compare(part[:-1], part[1:], 0)[0] for part in parts)])[: len(order)]
 
 
 def _key_ranges(strings: Strings) -> np.ndarray:

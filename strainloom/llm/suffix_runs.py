@@ -156,6 +156,15 @@ class Windows:
         hashes[crowded] = np.einsum("ij,j->i", text[crowded], weights)
         return (scramble(hashes) >> 1).astype(np.int64)
 
+    def _classes(self, run: Suffixes) -> np.ndarray:
+        """A row number for each suffix of a sorted run, which is the same for those that are equal in all bytes."""
+        classes = np.arange(len(run.heads))
+        follows_equal = self.strings(run).common_prefixes(classes) == run.heads["length"]
+        heads, text = run.take(rows := np.flatnonzero(follows_equal | np.roll(follows_equal, -1)))
+        whole = np.column_stack([text, heads["lead"], heads["length"]])
+        classes[rows] = rows[_codes(packed(whole.ravel(), np.arange(len(whole) + 1) * whole.shape[1]))]
+        return classes
+
     def deal(self, run: Suffixes, targets: np.ndarray) -> pa.RecordBatch:
         """Cut a sorted run into one front-coded run per target.
 
@@ -163,8 +172,7 @@ class Windows:
         the run has it too, it is settled as a repeat and travels without its bytes. So neither a group of copies
         nor a periodic text can swamp a target.
         """
-        whole = np.column_stack([run.text, run.heads["lead"], run.heads["length"]])
-        codes = _codes(packed(whole.ravel(), np.arange(len(whole) + 1) * whole.shape[1]))
+        codes = self._classes(run)
         settled, by_code = _is_later(codes, run.heads["doc"]), np.argsort(codes, kind="stable")
         is_first = run_starts(codes[by_code], run.heads["doc"][by_code], run.heads["variant"][by_code])
         sent = by_code[is_first]
