@@ -13,6 +13,8 @@ from strainloom.operators.joins import join_skewed
 def last_write_wins(updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in `order`. Tasks pick their own winners before the shuffle."""
     values = [name for name in updates.columns if name not in keys]
+    if len(values) == 1 and values == list(order):
+        return updates.groupBy(*keys).agg(F.max(*values).alias(*values))
     winner = F.max_by(F.struct(*values), F.struct(*order))
     return updates.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
 

@@ -24,7 +24,7 @@ from strainloom.plans.selections import join_owners
 from strainloom.plans.xrefs.groups import owned_strains, shared_lists
 from strainloom.plans.xrefs.links import LinkOptions, attach_links
 from strainloom.rules import FEED_COLUMNS
-from strainloom.session import in_parallel
+from strainloom.session import side_by_side
 from strainloom.sources.batches import History, KeyedTable, Keys
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.workspace import materialize, scratch_path, scratch_scope
@@ -51,7 +51,7 @@ class _Store(ABC):
             lambda: self._applied.append(batch, changes.select("change_id").distinct()),
         )
         with scratch_scope(spark):
-            changed, _ = in_parallel(spark, lambda step: step(), steps)
+            changed, _ = side_by_side(spark, *steps)
             self._refresh(batch, changed)
 
     @abstractmethod
@@ -180,7 +180,7 @@ class IncrementalOwnerLinks(_Store):
             lambda: self._refresh_lists(batch, new, old),
             lambda: _patch(self._holders, batch, _holders(new), _holders(old)),
         )
-        altered, _ = in_parallel(self._catalog.spark, lambda step: step(), steps)
+        altered, _ = side_by_side(self._catalog.spark, *steps)
         peers = self._holders.read(Keys(_listings(altered), "public_id"))
         affected = materialize(peers.unionByName(new.select("public_id", "id_str")).distinct())
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -19,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rendering links multiplies a partition's size, so even small ones are worth a core of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -42,6 +45,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, on a fixed number of cores."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session, which is also how many ways a hot key is split."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,3 +63,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(len(items)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in started]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps `in_parallel`."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from strainloom.session import is_local
 from strainloom.sources.storage import Storage
 from strainloom.sources.workspace import materialize
 
@@ -70,7 +71,7 @@ def number_lines(texts: DataFrame) -> DataFrame:
 
 
 def exact_lines(lines: DataFrame) -> DataFrame:
-    """`split`, `line_no` and `line_text`, from the stored `scan_lines` of whole files `with_read_order`.
+    """`split`, `line_no` and `line_text`, from repeatable `scan_lines` of whole files `with_read_order`.
 
     Spark drops a U+FEFF at the start of a file as a byte order mark. It is put back where the lines fall short of
     the file's size, which takes no second look at the file.
@@ -85,5 +86,11 @@ def exact_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines at `path`, byte for byte, as `line_no`, from 1, and `line_text`. No text is shuffled."""
-    return exact_lines(materialize(with_read_order(scan_lines(spark.read, path)))).drop("split")
+    """The physical lines at `path`, byte for byte, as `line_no`, from 1, and `line_text`. No text is shuffled.
+
+    The lines are read twice, and have to be split alike both times. By default a cluster splits files by the
+    cores that it has at the moment, so there they are stored first.
+    """
+    lines = with_read_order(scan_lines(spark.read, path))
+    splits_alike = is_local(spark) or spark.conf.get("spark.sql.files.minPartitionNum", None)
+    return exact_lines(lines if splits_alike else materialize(lines)).drop("split")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
@@ -14,9 +13,12 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainloom.session import in_parallel
+from strainloom.session import in_parallel, is_local
 from strainloom.sources.storage import Storage
 
+# A scratch table is read only after its write has returned, so it needs no marker of success.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="strainloom-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -57,7 +59,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
