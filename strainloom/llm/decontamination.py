@@ -1,14 +1,16 @@
 """Finding the documents that leak benchmark items, word for word or paraphrased.
 
-Passages of all documents are searched by cosine in a latent semantic index of the benchmark. Each candidate is then
+Passages of all documents are searched by cosine in a latent semantic index of the benchmark. A paraphrase without the
+item's rare words can lie far from it there, so every occurrence of an answer is a candidate too. Each candidate is then
 checked on the words themselves: by the longest common subsequence with the item, and by whether its answer is given.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strainloom.llm.arrays import packed, unpacked
+from strainloom.llm.arrays import offsets_of, owners, packed, pick, run_offsets, run_starts, unpacked
 from strainloom.llm.corpus import map_blocks, stage, texts_of, whole_text
-from strainloom.llm.latent import STRIDE, TERM_TYPE, LatentIndex, Passages, fit_latent_index
+from strainloom.llm.latent import CACHED_ROWS, STRIDE, TERM_TYPE, LatentIndex, Passages, fit_latent_index
 from strainloom.llm.words import Words, fold, split_words
 from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.joins import join_skewed
@@ -28,6 +30,8 @@ from strainloom.sources.tables import write_table
 from strainloom.sources.workspace import scratch_path, scratch_scope
 
 MAX_TERMS = np.iinfo(TERM_TYPE).max
+# Half of the bits in a word of `_places`.
+CELLS = 32
 LEAKS = "key string, item_id long, cosine double, overlap double, has_answer boolean"
 
 
@@ -43,7 +47,6 @@ class LeakTest:
 
     rank: int = 128
     min_cosine: float = 0.3
-    min_presence: float = 0.4
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_run: int = 13
@@ -79,6 +82,38 @@ def _runs(terms: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
     return zip(*(terms[start:] for start in range(length)))
 
 
+def _occurrences(phrases: Iterable[Sequence[int]], terms: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """For each phrase, all places in `terms` from which one text holds it, found by way of its rarest term."""
+    order, counts, texts = np.argsort(terms, kind="stable"), np.bincount(terms), owners(offsets)
+    bounds = offsets_of(counts)
+    for phrase in phrases:
+        if max(phrase) >= len(counts):
+            yield order[:0]
+            continue
+        rarest = counts.take(phrase).argmin()
+        starts = order[bounds[phrase[rarest]] : bounds[phrase[rarest] + 1]] - rarest
+        starts = starts[(starts >= 0) & (starts + len(phrase) <= len(terms))]
+        for at, term in enumerate(phrase):
+            starts = starts[terms[starts + at] == term]
+        yield starts[texts[starts] == texts[starts + len(phrase) - 1]]
+
+
+def _places(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_terms: int) -> tuple[np.ndarray, ...]:
+    """`bits`, `rows` and `masks` such that `bits[rows[i] + term] & masks[i]` is not 0 if stretch i holds the term.
+
+    A bit stands for a cell of some words, so a term just outside a stretch can count too. The rows overlap by half,
+    and the cells are so wide that every stretch lies within one row.
+    """
+    first, width = starts.min(), max(-(-(ends - starts).max() // CELLS), STRIDE // 2)
+    held = terms[first : ends.max()]
+    rows, cells = np.divmod(np.arange(len(held)) // width, CELLS)
+    bits, flags = np.zeros((rows[-1] + 2) * n_terms, np.int64), 1 << cells
+    np.bitwise_or.at(bits, (rows + 1) * n_terms + held, flags)
+    np.bitwise_or.at(bits, rows * n_terms + held, flags << CELLS)
+    low, high = (starts - first) // width, (ends - 1 - first) // width
+    return bits, (low // CELLS + 1) * n_terms, ((2 << (high - low)) - 1) << (low & (CELLS - 1))
+
+
 class _Shard:
     """Part of a benchmark, as numbered terms. An item's words are those of its text followed by its answer."""
 
@@ -87,15 +122,71 @@ class _Shard:
         words = _terms(pc.binary_join_element_wise(items["text"].combine_chunks(), answers, " "))
         self.test, self.ids, self.vocabulary = test, items["item_id"].to_pylist(), words.vocabulary
         self.terms, self.offsets = _numbered(words, words.vocabulary), words.offsets
-        self.answer_words = [count or test.answer_words for count in np.diff(_terms(answers).offsets).tolist()]
-
-    def check(self, item: int, document: np.ndarray, begin: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if the item leaks from about the word `begin`."""
-        test, words = self.test, self.terms[self.offsets[item] : self.offsets[item + 1]].tolist()
+        self.lengths, answer_words = np.diff(words.offsets), np.diff(_terms(answers).offsets)
+        self.answer_words = np.minimum(np.where(answer_words > 0, answer_words, test.answer_words), self.lengths)
+        self.slack = STRIDE // 2 + self.lengths // 4
+        self.widths = STRIDE + self.lengths + 2 * self.slack
+        self.by_answer = defaultdict(list)
+        for item in np.flatnonzero(self.lengths >= max(test.min_words, 1)).tolist():
+            self.by_answer[tuple(self.words(item)[-self.answer_words[item] :])].append(item)
+
+    def words(self, item: int) -> list[int]:
+        return self.terms[self.offsets[item] : self.offsets[item + 1]].tolist()
+
+    def similar(self, index: LatentIndex, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The `candidates` around all passages that lie near one of an item."""
+        for texts, items, begins, cosines in index.search(Passages.of(terms, offsets), self.test.min_cosine):
+            starts = offsets[texts] + begins - self.slack[items]
+            yield from self.candidates(terms, offsets, texts, items, starts, cosines)
+
+    def answered(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The `candidates` that end with an item's answer, have it in the middle or begin with it, without a cosine."""
+        found = list(_occurrences(self.by_answer, terms, offsets))
+        if not any(map(len, found)):
+            return
+        places, groups = np.concatenate(found), list(self.by_answer.values())
+        answers, places = owners(offsets_of(list(map(len, found))))[np.argsort(places)], np.sort(places)
+        members, bounds = np.concatenate(groups), offsets_of(list(map(len, groups)))
+        for low, high in pairwise(run_offsets(run_starts(places // (CACHED_ROWS * STRIDE)))):
+            items, runs = pick(members, bounds, answers[low:high])
+            at = np.repeat(places[low:high], np.diff(runs))
+            texts, spare = np.searchsorted(offsets, at, "right") - 1, self.widths[items] - self.answer_words[items]
+            starts = np.concatenate([at - spare, at - spare // 2, at])
+            texts, items = np.tile(texts, 3), np.tile(items, 3)
+            yield from self.candidates(terms, offsets, texts, items, starts, np.full(len(starts), None))
+
+    def candidates(self, terms: np.ndarray, offsets: np.ndarray, *hits: np.ndarray) -> Iterator[tuple]:
+        """Text, item, the bounds in `terms` of the stretch to check, and cosine, for the hits that could be leaks."""
+        texts, items, starts, cosines = hits
+        starts, ends = np.maximum(starts, offsets[texts]), np.minimum(starts + self.widths[items], offsets[texts + 1])
+        kept = np.flatnonzero(self.could_leak(items, terms, starts, ends))
+        return zip(*(column[kept].tolist() for column in (texts, items, starts, ends, cosines)))
+
+    def could_leak(self, items: np.ndarray, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each stretch would leak its item if its words were in the best order. No other can pass `check`.
+
+        All pairs advance together through the words of their items, and the shortest leave first.
+        """
+        test, order = self.test, np.argsort(self.lengths[items])
+        items, lengths = items[order], self.lengths[items[order]]
+        bits, rows, masks = _places(terms, starts[order], ends[order], min(len(self.vocabulary), MAX_TERMS) + 1)
+        firsts = self.offsets[items]
+        count, run, longest = np.zeros((3, len(items)), np.min_scalar_type(lengths[-1]))
+        for at, done in enumerate(np.searchsorted(lengths, np.arange(lengths[-1]), "right").tolist()):
+            held = (bits.take(rows[done:] + self.terms[at:].take(firsts[done:])) & masks[done:]) != 0
+            count[done:] += held
+            run[done:] = (run[done:] + 1) * held
+            np.maximum(longest[done:], run[done:], out=longest[done:])
+        with_answer = (run >= self.answer_words[items]) & (count >= lengths * test.min_overlap_with_answer)
+        possible = np.empty(len(items), bool)
+        possible[order] = with_answer | (count >= lengths * test.min_overlap) | (longest >= test.min_run)
+        return possible
+
+    def check(self, item: int, stretch: list[int]) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is there, if this stretch of a document leaks the item."""
+        test, words = self.test, self.words(item)
         if len(words) < test.min_words:
             return None
-        slack = STRIDE // 2 + len(words) // 4
-        stretch = document[max(begin - slack, 0) : begin + STRIDE + len(words) + slack].tolist()
         common, answer = common_subsequence(words, stretch), tuple(words[-self.answer_words[item] :])
         if common < test.min_words:
             return None
@@ -129,10 +220,10 @@ def _leaks_of(texts: DataFrame, shard: _Shard) -> DataFrame:
 
     def search(model: tuple[_Shard, LatentIndex], block: pa.RecordBatch) -> dict:
         (items, index), (terms, offsets) = model, unpacked(block["terms"], TERM_TYPE)
-        candidates = index.search(Passages.of(terms, offsets), items.test.min_cosine, items.test.min_presence)
-        leaks = {}
-        for row, item, begin, cosine in sorted(candidates, key=lambda candidate: -candidate[3]):
-            if (row, item) not in leaks and (found := items.check(item, terms[offsets[row] : offsets[row + 1]], begin)):
+        similar, leaks = sorted(items.similar(index, terms, offsets), key=lambda candidate: -candidate[4]), {}
+        for row, item, start, end, cosine in chain(similar, items.answered(terms, offsets)):
+            if (row, item) not in leaks and (found := items.check(item, terms[start:end].tolist())):
+                cosine = index.best_cosine(item, terms[start:end]) if cosine is None else cosine
                 leaks[row, item] = (block["key"][row].as_py(), items.ids[item], min(cosine, 1.0), *found)
         return dict(zip(columns.names, pa.array(list(leaks.values()), pa.struct(columns)).flatten()))
 

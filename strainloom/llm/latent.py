@@ -101,38 +101,30 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 class LatentIndex(NamedTuple):
     """Latent vectors of terms, IDF included, and of the benchmark's passages that are searched for.
 
-    Each of those has its `terms`, their `shares` of its IDF, its item, and the word of the item that it starts at.
+    Each of those has its item, and the word of the item that it starts at.
     """
 
     term_vectors: np.ndarray
     vectors: np.ndarray
-    terms: np.ndarray
-    shares: np.ndarray
     items: np.ndarray
     starts: np.ndarray
 
-    def search(self, passages: Passages, min_cosine: float, min_presence: float) -> Iterator[tuple]:
-        """Text, item, the word at which the item would begin, and cosine, for all pairs of similar passages.
-
-        A passage with a few common words can point the right way by chance. So it also has to hold the share
-        `min_presence` of the benchmark passage, both along its latent vector and by the IDF of its words.
-        """
-        queries, terms, lengths = passages.times(self.term_vectors), passages.terms(), _norms(self.vectors)
-        scaled, query_lengths = (self.vectors / lengths[:, None] ** 2).T.copy(), _norms(queries)
-        holds = np.zeros((CACHED_ROWS, len(self.term_vectors)), bool)
+    def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Texts, items, the words at which the items would begin, and cosines of all similar passages, in batches."""
+        queries, directions = passages.times(self.term_vectors), (self.vectors / _norms(self.vectors)[:, None]).T.copy()
+        queries /= _norms(queries)[:, None]
         for start in range(0, len(queries), CACHED_ROWS):
-            presence, held = queries[start : start + CACHED_ROWS] @ scaled, terms[start : start + CACHED_ROWS]
-            hits = np.flatnonzero(presence >= min_presence)
-            rows, found = np.divmod(hits, len(lengths))
-            cosines = presence.ravel()[hits] * lengths[found] / query_lengths[start + rows]
-            np.put_along_axis(holds[: len(held)], held, held > 0, axis=1)
-            in_words = np.einsum("ij,ij->i", holds[rows[:, None], self.terms[found]], self.shares[found])
-            np.put_along_axis(holds[: len(held)], held, False, axis=1)
+            cosines = (queries[start : start + CACHED_ROWS] @ directions).ravel()
+            if len(hits := np.flatnonzero(cosines >= min_cosine)):
+                rows, found = np.divmod(hits, len(self.items))
+                rows += start
+                yield passages.texts[rows], self.items[found], passages.starts[rows] - self.starts[found], cosines[hits]
 
-            similar = (cosines >= min_cosine) & (in_words >= min_presence)
-            rows, found, cosines = start + rows[similar], found[similar], cosines[similar]
-            begins = passages.starts[rows] - self.starts[found]
-            yield from zip(passages.texts[rows].tolist(), self.items[found].tolist(), begins.tolist(), cosines.tolist())
+    def best_cosine(self, item: int, terms: np.ndarray) -> float:
+        """The highest cosine between a passage of an item and one of a text."""
+        queries = Passages.of(terms, np.array([0, len(terms)])).times(self.term_vectors)
+        vectors = self.vectors[self.items == item]
+        return float((queries @ vectors.T / np.outer(_norms(queries), _norms(vectors))).max())
 
 
 def _item_passages(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,5 +171,4 @@ def fit_latent_index(corpus: DataFrame, terms: np.ndarray, offsets: np.ndarray,
     sampled = corpus_weight * sum_over_blocks(corpus, probes, sketch, probes.shape, "terms")
     sampled += _term_sums(own, _row_sums(own, probes), n_terms)
     vectors = idf * _right_singular_vectors(probes.T @ sampled, idf * sampled)[:, :rank].astype(np.float32)
-    shares = idf[own, 0] / (idf[own, 0].sum(axis=1, keepdims=True) + np.float32(1e-12))
-    return LatentIndex(vectors, _row_sums(own, vectors), own, shares, items, starts)
+    return LatentIndex(vectors, _row_sums(own, vectors), items, starts)

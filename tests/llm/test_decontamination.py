@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from strainloom.llm.decontamination import LeakTest, common_subsequence, find_contamination
+from strainloom.llm.decontamination import LeakTest, _Shard, common_subsequence, find_contamination
 from strainloom.llm.latent import STRIDE, TERM_TYPE, Passages, fit_latent_index
 from strainloom.llm.queries import benchmark_leaks
 from tests.comparison import frame, in_order, rows_of, sql_rows
@@ -75,6 +76,35 @@ def test_copies_paraphrases_and_excerpts_are_found_in_every_shard(spark):
     assert rows_of(found.select("doc_id", "contaminated", "item_ids")) == expected
 
 
+def test_a_paraphrase_that_keeps_only_common_words_and_the_answer_is_found(spark):
+    draw, common = random.Random(1), [f"common{n}" for n in range(24)]
+    frames = [draw.sample(common, 14) for _ in range(10)]
+
+    def worded(words: list[str], rare: str) -> str:
+        return " ".join(f"{word} {rare}x{at}" if at % 2 else word for at, word in enumerate(words[:-2]))
+
+    items = [(n, worded(words, f"rare{n}"), " ".join(words[-2:])) for n, words in enumerate(frames)]
+    rows = [(n, hidden(f"{worded(words, 'other')} {items[n][2]}", n + 1)) for n, words in enumerate(frames)]
+    rows += [(n, " ".join(draw.sample(common, 6))) for n in range(10, 1000)]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS)).where("contaminated")
+    assert rows_of(found.select("doc_id", "item_ids")) == [(n, [n]) for n in range(10)]
+
+
+def test_the_bound_lets_every_leak_through_to_the_check():
+    draw = np.random.default_rng(1)
+    for longest in (12, 40, 400):
+        texts = [" ".join(map(str, draw.integers(0, 3 * longest, draw.integers(8, longest)))) for _ in range(20)]
+        shard = _Shard(pa.table({"item_id": range(20), "text": texts, "answer": ["", "7 8"] * 10}), LeakTest())
+        terms = np.concatenate([shard.terms * (draw.random(len(shard.terms)) < kept) for kept in (0.55, 0.75, 1)])
+        items, copies = draw.integers(0, 20, 3000), draw.integers(0, 3, 3000)
+        starts = np.maximum(copies * len(shard.terms) + shard.offsets[items] + draw.integers(-longest, 8, 3000), 0)
+        ends = np.minimum(starts + draw.integers(1, 2 * longest, 3000), len(terms))
+        stretches = (terms[start:end].tolist() for start, end in zip(starts, ends))
+        leaks = np.array([bool(shard.check(item, stretch)) for item, stretch in zip(items, stretches)])
+        possible = shard.could_leak(items, terms, starts, ends)
+        assert leaks.any() and possible[leaks].all() and not possible.all()
+
+
 def test_odd_rows_and_items(spark):
     item = prose("item", 20)
     items = [(1, item, None), (1, item, None), (2, item, ""), (3, None, None), (4, "One", None), (None, "?", None)]
