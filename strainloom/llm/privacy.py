@@ -25,6 +25,8 @@ from strainloom.operators.joins import join_skewed, never_broadcast
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERM = f"[{TERM_CHARACTERS}]+"
+# A short number between white space, such as a page number, that is no part of a card or phone number.
+LONE_NUMBER = r"[0-9](?<!\S.)(?<![0-9().-]\s.)[0-9]{0,8}+(?!\S|\s++[0-9().-])"
 CHUNK = 128
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -34,8 +36,8 @@ class Disclosure:
     """When a term gives an entity away.
 
     A term accompanies an entity within `window` characters. The evidence for a pair is the number of different
-    texts, and of different neighbours of the term, that it is seen with, so copies of one passage count once. Pairs
-    below `min_evidence` are taken for chance. Up to `max_broadcast` suspects are broadcast, at eight bytes each.
+    texts that it is seen in. Texts that are equal but for lone numbers are copies, and count once in every probability.
+    Pairs below `min_evidence` are taken for chance. Up to `max_broadcast` suspects are broadcast, at eight bytes each.
     """
 
     generalise_at: float = 0.9
@@ -142,16 +144,10 @@ def _mentions(texts: DataFrame, window: int) -> DataFrame:
 
 def _suspects(mentions: DataFrame, min_evidence: int) -> DataFrame:
     """`term` (a hash), `evidence` and `entity_texts` for the pairs of a term and an entity with enough evidence."""
-    terms = F.col("terms")
-
-    def usage(term: Column, at: Column) -> Column:
-        wording = F.xxhash64(F.get(terms, at - 1), term, F.get(terms, at + 1))
-        return F.struct(F.xxhash64(term).alias("term"), wording.alias("wording"))
-
     pairs = (
-        mentions.select("entity", "content", F.inline(F.transform(terms, usage)))
-        .groupBy("entity", "term")
-        .agg(F.least(F.count_distinct("content"), F.count_distinct("wording")).alias("evidence"))
+        mentions.select("entity", "content", F.explode("terms").alias("term"))
+        .groupBy("entity", F.xxhash64("term").alias("term"))
+        .agg(F.count_distinct("content").alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
     )
     entities = mentions.groupBy("entity").agg(F.count_distinct("content").alias("entity_texts"))
@@ -173,7 +169,7 @@ def _revealing_terms(texts: DataFrame, limits: Disclosure) -> DataFrame:
     at even half its estimate. Only for the others are the texts listed and counted exactly.
     """
     suspects = stage(_suspects(stage(_mentions(texts, limits.window)), limits.min_evidence))
-    information = F.log(F.lit(texts.count() + 1) / F.col("entity_texts"))
+    information = F.log(F.lit(texts.select("content").distinct().count() + 1) / F.col("entity_texts"))
     disclosure = 1 + F.log(F.least(F.col("evidence") / F.col("term_texts"), F.lit(1.0))) / information
 
     def revealing(uses: DataFrame, term_texts: Column) -> DataFrame:
@@ -232,7 +228,8 @@ def _examined(docs: DataFrame, limits: Disclosure) -> DataFrame:
     """The other columns of each row as `row`, its `spans`, and its masked `text`, which stays null if it was."""
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
     rows = docs.select(others.alias("row"), F.isnull("text").alias("missing"), whole_text().alias("text"))
-    rows = rows.withColumn("content", F.xxhash64("text")).withColumn("key", F.xxhash64("row.doc_id", "content"))
+    content = F.xxhash64(F.regexp_replace("text", LONE_NUMBER, "0"))
+    rows = rows.withColumns({"content": content, "key": F.xxhash64("row.doc_id", F.xxhash64("text"))})
     text = F.col("text")
     found = let(entity_spans(text), lambda spans: _with_terms(text, spans, F.col("risks"), limits))
     joined = join_skewed(rows, _revealing_terms(rows, limits), "key", "left").withColumn("spans", found)
@@ -245,7 +242,7 @@ def find_personal_data(docs: DataFrame, limits: Disclosure = Disclosure()) -> Da
     An entity becomes a label such as [EMAIL], a generalised term [NAME], [NUMBER] or [TERM], and a removed term
     nothing. Spans of different kinds may overlap, and ties in `start` follow the order of `KINDS`. A null text has
     no spans and stays null, texts of any length are searched whole, and rows with a null or repeated `doc_id` are
-    treated like any other, though equal texts are evidence only once. Other columns are ignored, and no rows
+    treated like any other, though copies are evidence only once. Other columns are ignored, and no rows
     give no rows.
     """
     spans = F.transform("spans", lambda span: span.dropFields("rank"))

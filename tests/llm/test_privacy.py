@@ -63,6 +63,17 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, max_broad
     assert all(found[key].text == text and not found[key].spans for key, text in rows[:300])
 
 
+def test_the_name_in_a_fixed_signature_is_masked_however_often_texts_are_copied(spark):
+    # The signature is made up for the test.
+    rows = [(n, f"{prose(n, 30)}. Contact Jane Quillfeather at qf@mail.example") for n in range(100)]
+    rows += [(100 + n, f"Contact Jane at noon. {prose(n, 30)}") for n in range(100)]
+    rows += [(200 + n, f"The Quillfeather inn, page {n}") for n in range(100)]
+    found = {row.doc_id: row.text for row in find_personal_data(documents(spark, rows)).collect()}
+    assert all(found[n] == f"{prose(n, 30)}. Contact Jane [NAME] at [EMAIL]" for n in range(100))
+    assert all(found[key] == text for key, text in rows[100:200])
+    assert found[200] == "The [NAME] inn, page 0"
+
+
 def test_masking_covers_overlaps_and_keeps_all_else(spark):
     rows = [(1, "\ufeffé 1.2.3.4@a.example, +1 202.555.0.147."), (2, "+3056 9309 0259 04"), (3, "😀 a@b.c, " * 3000)]
     docs = documents(spark, [*rows, *odd_rows()])
