@@ -96,10 +96,10 @@ def matches(name: str, pattern: str) -> Measure:
 
 
 def listed_words(name: str, terms: Collection[str]) -> Measure:
-    """The measure that counts how many of some lower-case terms occur, in any case and next to any punctuation."""
+    """The measure that counts every occurrence of some lower-case terms, in any case and next to any punctuation."""
 
     def count(text: Column, _: Column) -> Column:
-        return F.size(F.array_intersect(F.split(F.lower(text), r"\P{L}+"), F.lit(sorted(terms))))
+        return F.size(F.filter(F.split(F.lower(text), r"\P{L}+"), lambda word: word.isin(sorted(terms))))
 
     return Measure(name, count)
 

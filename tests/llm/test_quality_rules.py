@@ -68,6 +68,14 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         assert [row[1:] for row in rows_of(judged)] == [(False, name) for name in junk] + [(True, None)] * 2
 
 
+def test_abuse_is_judged_by_its_density_at_every_length(spark):
+    # Abusive text, made up for the test.
+    cases = [(100, 1, None), (100, 4, "abusive"), (5000, 5, None), (5000, 6, "abusive"), (25_000, 50, "abusive")]
+    rows = [(n, prose(n, words) + " Idiot!" * insults) for n, (words, insults, _) in enumerate(cases)]
+    judged = judge_quality(documents(spark, rows)).select("doc_id", "failed_rule")
+    assert rows_of(judged) == [(n, failed) for n, (*_, failed) in enumerate(cases)]
+
+
 def test_rules_are_ordered_by_new_rejections_per_cost():
     rules, costs = [containing(letter) for letter in "dcba"], [100, 1, 2, 1]
     sample = {"ab": 50, "c": 10, "d": 30, "": 10}
