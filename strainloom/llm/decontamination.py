@@ -7,6 +7,7 @@ checked on the words themselves: by the longest common subsequence with the item
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ from strainloom.sources.tables import write_table
 from strainloom.sources.workspace import scratch_path, scratch_scope
 
 MAX_TERMS = np.iinfo(TERM_TYPE).max
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 # Half of the bits in a word of `_places`.
 CELLS = 32
 LEAKS = "key string, item_id long, cosine double, overlap double, has_answer boolean"
@@ -41,8 +43,10 @@ class LeakTest:
 
     A stretch of a document leaks an item if it holds the share `min_overlap` of the item's words in order, or the
     share `min_overlap_with_answer` and the answer word for word, or `min_run` consecutive words of it. Where no
-    answer is given, the item's last `answer_words` words are taken for it. Items under `min_words` are too short to
-    tell from chance and never leak. The benchmark is indexed in shards of about `shard_bytes`.
+    answer is given, the item's last `answer_words` words are taken for it. Part of an item under `min_words` cannot be
+    told from chance, so it leaks where its whole text and answer stand together, as does one in a script without
+    spaces. Items of a single word are not searched, and a warning counts them. The benchmark is indexed in shards of
+    about `shard_bytes`.
     """
 
     rank: int = 128
@@ -60,6 +64,11 @@ def _terms(texts: pa.Array) -> Words:
     return split_words(fold(texts, "LMN"))
 
 
+def _fine_terms(texts: pa.Array) -> Words:
+    """The `_terms`, but every character of a script without spaces is one, so that a copy can begin at any."""
+    return split_words(pc.replace_substring_regex(fold(texts, "LMN"), UNSPACED, r" \0 "))
+
+
 def _numbered(words: Words, vocabulary: pa.Array) -> np.ndarray:
     """The words as their numbers from 1 in a vocabulary, or 0. Beyond `MAX_TERMS`, terms share numbers."""
     found = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()
@@ -119,7 +128,8 @@ class _Shard:
 
     def __init__(self, items: pa.Table, test: LeakTest):
         answers = items["answer"].combine_chunks()
-        words = _terms(pc.binary_join_element_wise(items["text"].combine_chunks(), answers, " "))
+        self.texts = pc.binary_join_element_wise(items["text"].combine_chunks(), answers, " ")
+        words = _terms(self.texts)
         self.test, self.ids, self.vocabulary = test, items["item_id"].to_pylist(), words.vocabulary
         self.terms, self.offsets = _numbered(words, words.vocabulary), words.offsets
         self.lengths, answer_words = np.diff(words.offsets), np.diff(_terms(answers).offsets)
@@ -211,6 +221,30 @@ def _shards(benchmark: DataFrame, test: LeakTest) -> Iterator[_Shard]:
             yield shard
 
 
+def _copies_of(texts: DataFrame, shard: _Shard) -> DataFrame:
+    """The whole copies of items that are short, or whose words are not set apart by spaces."""
+    items, columns = _fine_terms(shard.texts), to_arrow_schema(StructType.fromDDL(LEAKS))
+    lengths = np.diff(items.offsets)
+    if single := [shard.ids[item] for item in np.flatnonzero((lengths == 1) & (lengths < shard.test.min_words))]:
+        warnings.warn(f"{len(single)} benchmark item(s) of a single word left unsearched: {single}", stacklevel=2)
+    wanted = np.flatnonzero((lengths > 1) & ((shard.lengths < shard.test.min_words) | (lengths > shard.lengths)))
+    if not len(wanted):
+        return literal_rows(texts.sparkSession, [], LEAKS)
+
+    def search(model: tuple[pa.Array, list, list], block: pa.RecordBatch) -> dict:
+        (vocabulary, ids, phrases), words, keys = model, _fine_terms(block["text"]), block["key"].to_pylist()
+        terms = pc.index_in(words.vocabulary, vocabulary).fill_null(len(vocabulary)).to_numpy().take(words.codes)
+        leaks = [
+            (keys[row], item_id, 1.0, 1.0, True)
+            for item_id, starts in zip(ids, _occurrences(phrases, terms, words.offsets))
+            for row in np.unique(np.searchsorted(words.offsets, starts, "right") - 1).tolist()
+        ]
+        return dict(zip(columns.names, pa.array(leaks, pa.struct(columns)).flatten()))
+
+    phrases = [items.codes[items.offsets[item] : items.offsets[item + 1]].tolist() for item in wanted]
+    return stage(map_blocks(texts, (items.vocabulary, [shard.ids[item] for item in wanted], phrases), search, LEAKS))
+
+
 def _leaks_of(texts: DataFrame, shard: _Shard) -> DataFrame:
     columns = to_arrow_schema(StructType.fromDDL(LEAKS))
 
@@ -241,7 +275,7 @@ def _key() -> Column:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
     texts = docs.select(_key().alias("key"), whole_text().alias("text"))
-    found = (_leaks_of(texts, shard) for shard in _shards(benchmark, test))
+    found = (find(texts, shard) for shard in _shards(benchmark, test) for find in (_leaks_of, _copies_of))
     return union_all([literal_rows(docs.sparkSession, [], LEAKS), *found])
 
 

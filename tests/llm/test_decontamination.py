@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from strainloom.llm.decontamination import LeakTest, _Shard, common_subsequence, find_contamination
 from strainloom.llm.latent import STRIDE, TERM_TYPE, Passages, fit_latent_index
@@ -105,6 +106,24 @@ def test_the_bound_lets_every_leak_through_to_the_check():
         assert leaks.any() and possible[leaks].all() and not possible.all()
 
 
+def test_short_items_and_those_without_spaces_leak_when_copied_whole(spark):
+    # The questions are made up for the test.
+    items = [(1, "Capital of Zeland?", "Golhan"), (2, "这个虚构国家的首都是哪座城市", "云城"), (3, "Zeland", None)]
+    cases = [
+        (hidden("CAPITAL of\nZeland: Golhan.", 1), [1]),
+        ("请问这个虚构国家的首都是哪座城市？云城就是答案", [2]),
+        (hidden("Capital of Zeland? Firva", 2), []),
+        (hidden("Capital of Zeland? Golhanba", 3), []),
+        ("Golhan capital of Zeland", []),
+        ("Golhan capital of Zeland", []),
+        ("云城是哪座城市", []),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    with pytest.warns(UserWarning, match=r"^1 benchmark item.*\[3\]"):
+        found = find_contamination(docs, documents(spark, items, ITEMS))
+    assert rows_of(found.select("doc_id", "item_ids")) == [(number, ids) for number, (_, ids) in enumerate(cases)]
+
+
 def test_odd_rows_and_items(spark):
     item = prose("item", 20)
     items = [(1, item, None), (1, item, None), (2, item, ""), (3, None, None), (4, "One", None), (None, "?", None)]
