@@ -9,9 +9,13 @@ from strainloom.llm import quality
 from strainloom.llm.bpe import encode_texts, load_byte_bpe
 from strainloom.llm.corpus import tokenizer_file
 from strainloom.llm.decontamination import find_contamination
+from strainloom.llm.digests import id_list_digests
+from strainloom.llm.jaccard_join import JaccardJoin
 from strainloom.llm.language_id import identify_languages, learn_languages
 from strainloom.llm.language_model import score_documents
+from strainloom.llm.manifest import DOCUMENT_FIELDS, build_manifest, leaf_hash, proof_digest
 from strainloom.llm.near_duplicates import near_duplicates
+from strainloom.llm.prefix_trie import build_prefix_trie
 from strainloom.llm.privacy import PATTERNS, find_personal_data
 from strainloom.llm.repeats import remove_repeats
 from strainloom.llm.token_counts import count_tokens, load_prefix_counter
@@ -126,3 +130,25 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     vocabulary = load_byte_bpe(tokenizer_file(BYTE_VOCABULARY))
     return with_digests(encode_texts(read_table(spark, folder), vocabulary, decode=True)).drop("ids")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids of those that end there."""
+    trie, node = build_prefix_trie(turns, conversations), ["conv_id", "depth"]
+    nodes = trie.nodes.join(id_list_digests(trie.ends, node, "member"), node, "left")
+    ends = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.select(*node, "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends, "n_ends")
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component under the exact join at four fifths of the five-word shingles."""
+    return JaccardJoin(read_table(spark, folder)).components()
+
+
+def verified_receipts(docs: DataFrame, received: str) -> DataFrame:
+    """Each document's digests in the manifest, and whether the text in the column `received` leads to the same root."""
+    claimed = leaf_hash([received if field == "text" else field for field in DOCUMENT_FIELDS])
+    manifest = build_manifest(docs, carry=[claimed.alias("claimed")])
+    return manifest.verify(manifest.leaves(), "claimed").select(
+        "doc_id", "leaf", "subroot", "root", proof_digest("proof").alias("proof_sha256"), "folded_root", "verified"
+    )

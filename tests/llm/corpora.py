@@ -21,6 +21,7 @@ from tests.comparison import frame
 CLASHING = (
     "kept", "score", "words", "n_words", "n_tokens", "ids", "node", "component", "component_id", "spans", "row", "key",
     "host", "path", "rule", "verdict", "term", "count", "item_id", "contaminated", "variant", "known", "draw",
+    "member", "depth", "tokens", "place", "digest", "size", "tree", "hash", "leaf", "position", "proof", "claimed",
 )
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
