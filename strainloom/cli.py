@@ -9,6 +9,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strainloom.functions.visibility import DEFAULT_POLICY, Policy
 from strainloom.plans.archive import history as export_history
 from strainloom.plans.archive import retention, snapshots
-from strainloom.plans.changes import backfill, incremental, merge
+from strainloom.plans.changes import backfill, capture, incremental, merge
 from strainloom.plans.changes import history as status_history
-from strainloom.plans.curation import deposits, duplicates, prediction
+from strainloom.plans.curation import alleles, deposits, duplicates, prediction
 from strainloom.plans.feed import availability, coverage, documents, export, publication, records, validation
 from strainloom.plans.network import genotypes, graph
 from strainloom.plans.operations import database, nightly
@@ -90,6 +91,8 @@ BATCH_JOBS = (
     estimates.approx_chromosome_reach,
     estimates.approx_group_size_quantiles,
     estimates.approx_hot_groups,
+    capture.capture_strain_changes,
+    capture.capture_new_extracts,
     merge.merge_strain_changes,
     merge.update_status_by_public_id,
     status_history.strain_status_history,
@@ -105,6 +108,9 @@ BATCH_JOBS = (
     graph.hops_to_live_stock,
     graph.strain_link_rank,
     graph.strain_communities,
+    alleles.allele_merge_dry_run,
+    alleles.merge_duplicate_alleles,
+    alleles.allele_merge_log,
     duplicates.duplicate_strain_clusters,
     duplicates.similar_strain_names,
     deposits.resolve_duplicate_deposits,
@@ -173,6 +179,7 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     command.add_argument(
         "--policy", type=_policy, default=DEFAULT_POLICY, metavar="FILE", help="JSON with other access and status codes"
     )
+    command.add_argument("--overlay", action="append", default=[], metavar="FOLDER", help="prefer a version's tables")
     command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="read a table elsewhere")
     command.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with the user, password and so on")
     command.add_argument("--result", metavar="PATH", help="save the returned rows as Parquet instead of showing a few")
@@ -200,6 +207,7 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
         catalog = _database(spark, options.source, options).catalog()
     else:
         catalog = open_catalog(spark, options.source)
+    catalog = reduce(Catalog.overlaid, options.overlay, catalog)
     elsewhere = (entry.split("=", 1) for entry in options.table)
     return catalog.replacing(**{table: scan_table(spark, path, table) for table, path in elsewhere})
 

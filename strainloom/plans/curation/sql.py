@@ -21,3 +21,22 @@ SIMILAR_NAMES = f"""
     FROM parts a JOIN parts b ON a.trigram = b.trigram AND a.id_str < b.id_str
         AND 20 * a.size >= 17 * b.size AND 20 * b.size >= 17 * a.size
     GROUP BY a.id_str, b.id_str, a.size, b.size HAVING similarity >= 0.85"""
+
+_ALLELE_COPIES = f"""
+    WITH named AS (
+        SELECT id_allel, id_gene, {clean("alls_form")} AS symbol,
+            ltrim(regexp_replace({clean("a.mgi_ref")}, '^([Mm][Gg][Ii]:)+', ''), '0') AS accession
+        FROM alleles a LEFT JOIN genes ON id_gene = gen_id_gene)
+    SELECT id_allel, first_value(id_allel) OVER copies AS merged_into, accession, symbol,
+        id_gene IS DISTINCT FROM first_value(id_gene) OVER copies AS changes_gene
+    FROM named WHERE symbol <> '' AND regexp_full_match(accession, '[0-9]+')
+    WINDOW copies AS (PARTITION BY accession, symbol ORDER BY id_gene IS NULL, id_allel)
+    QUALIFY id_allel <> merged_into"""
+
+REPOINTED_MUTATIONS = f"""
+    SELECT id, coalesce(merged_into, alls_id_allel) AS alls_id_allel, main_type, sub_type, id_allel AS merged_from
+    FROM mutations LEFT JOIN ({_ALLELE_COPIES}) ON id_allel = alls_id_allel"""
+
+PENDING_ALLELE_MERGES = f"""
+    SELECT *, (SELECT count(*) FROM mutations WHERE alls_id_allel = id_allel) AS mutation_count
+    FROM ({_ALLELE_COPIES})"""

@@ -17,6 +17,7 @@ from strainloom.functions.codes import (
 from strainloom.functions.text import clean_text, flatten_separators, has_separator
 from strainloom.functions.visibility import Policy
 from strainloom.operators.joins import join_skewed
+from strainloom.operators.skew import join_salted
 from strainloom.plans.feed.availability import attach_state, strain_states
 from strainloom.plans.selections import filter_publishable, join_catalog, mutation_chains, mutation_links
 from strainloom.rules import FEED_COLUMNS
@@ -59,7 +60,7 @@ def _settle_strain_type(records: DataFrame) -> DataFrame:
 
 def combine_fields(catalog: Catalog, strains: DataFrame, corrected: bool = False) -> DataFrame:
     """Join `strain_fields` to their `mutation_fields`, and settle the strain type, which depends on both."""
-    return _settle_strain_type(join_catalog(strains, mutation_links(catalog), mutation_fields(catalog, corrected)))
+    return _settle_strain_type(join_catalog(catalog, strains, mutation_fields(catalog, corrected)))
 
 
 def _on_one_line(records: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ class PreparedFeed:
             catalog.require(*CHAIN_TABLES, *AVAILABILITY_TABLES)
             links = join_skewed(mutation_links(catalog), strain_states(catalog), "id_str", "left")
             links = links.select("id_str", "mut_id", default_state("state").alias("state"))
-            return join_skewed(links, mutation_fields(catalog), "mut_id").sort("id_str", "mut_id")
+            hot = catalog.hot_keys("mutations_strains", "mut_id")
+            return join_salted(links, mutation_fields(catalog), "mut_id", hot, "id_str").sort("id_str", "mut_id")
 
         self._links, self._policy = stored_once(catalog.spark, path, prepare), catalog.policy
 

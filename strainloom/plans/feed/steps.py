@@ -32,8 +32,7 @@ def publishable_strains(spark: SparkSession, source: Source) -> DataFrame:
 def complete_chains(spark: SparkSession, source: Source) -> DataFrame:
     """The keys along every link that leads from a strain, public or not, all the way to a gene."""
     catalog = open_catalog(spark, source)
-    links, mutations = selections.mutation_links(catalog), selections.mutation_chains(catalog)
-    chains = selections.join_catalog(catalog["strains"], links, mutations)
+    chains = selections.join_catalog(catalog, catalog["strains"], selections.mutation_chains(catalog))
     return chains.select("id_str", "mut_id", "id_allel", "id_gene")
 
 
@@ -42,7 +41,7 @@ def source_fields(spark: SparkSession, source: Source) -> DataFrame:
     catalog = open_catalog(spark, source)
     strains = selections.filter_publishable(catalog["strains"], catalog.policy)
     strains = strains.select("id_str", "public_id", "name", "str_type")
-    records = selections.join_catalog(strains, selections.mutation_links(catalog), selections.mutation_chains(catalog))
+    records = selections.join_catalog(catalog, strains, selections.mutation_chains(catalog))
     return records.drop("mut_id", "id_allel", "id_gene")
 
 

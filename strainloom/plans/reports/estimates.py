@@ -9,7 +9,7 @@ from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.lists import shared_groups
 from strainloom.plans.archive.history import SKETCH_PRECISION
 from strainloom.plans.feed.records import CHAIN_TABLES
-from strainloom.plans.selections import filter_publishable, join_catalog, mutation_chains, mutation_links
+from strainloom.plans.selections import filter_publishable, join_catalog, mutation_chains
 from strainloom.plans.xrefs.groups import all_members
 from strainloom.sources.catalog import Source, open_catalog
 
@@ -29,7 +29,7 @@ def approx_chromosome_reach(spark: SparkSession, source: Source) -> DataFrame:
     catalog = open_catalog(spark, source)
     strains, *_ = catalog.require("strains", *CHAIN_TABLES)
     published = filter_publishable(strains, catalog.policy)
-    records = join_catalog(published, mutation_links(catalog), mutation_chains(catalog, clean=True))
+    records = join_catalog(catalog, published, mutation_chains(catalog, clean=True))
     sketches = records.groupBy("chromosome").agg(
         F.count("*").alias("records"),
         *(F.hll_sketch_agg(key, SKETCH_PRECISION).alias(name) for name, key in REACH_COLUMNS.items()),

@@ -16,7 +16,6 @@ from strainloom.plans.selections import (
     filter_publishable,
     join_catalog,
     mutation_chains,
-    mutation_links,
 )
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.workspace import materialize
@@ -57,7 +56,7 @@ def feed_cube(spark: SparkSession, source: Source) -> DataFrame:
 def _gene_carriers(catalog: Catalog, strains: DataFrame) -> DataFrame:
     """The distinct pairs of gene and strain, with the strain's columns."""
     genes = mutation_chains(catalog).select("mut_id", "id_gene")
-    return join_catalog(strains, mutation_links(catalog), genes).drop("mut_id").distinct()
+    return join_catalog(catalog, strains, genes).drop("mut_id").distinct()
 
 
 def gene_resource_summary(spark: SparkSession, source: Source) -> DataFrame:

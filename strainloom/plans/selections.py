@@ -12,7 +12,9 @@ from strainloom.functions.text import is_one_of
 from strainloom.functions.visibility import DEFAULT_POLICY, Policy, is_linkable, is_publishable
 from strainloom.operators.frames import clean_table
 from strainloom.operators.joins import join_skewed
+from strainloom.operators.skew import HotKeys, join_salted
 from strainloom.sources.catalog import Catalog
+from strainloom.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
 # The hand-entered columns of each table that are cleaned on their way to the registry.
 CLEANED_COLUMNS = {
@@ -66,9 +68,18 @@ def distributable_forms(catalog: Catalog) -> DataFrame:
     return filter_distributable(join_availability(catalog))
 
 
-def join_owners(strains: DataFrame, people: DataFrame) -> DataFrame:
+def join_owners(strains: DataFrame, people: DataFrame, hot: HotKeys = HotKeys({})) -> DataFrame:
     """The strains whose owner exists."""
-    return join_skewed(strains, people.withColumnRenamed("id_per", "per_id_per"), "per_id_per", "left_semi")
+    owners = people.withColumnRenamed("id_per", "per_id_per")
+    return join_salted(strains, owners, "per_id_per", hot, "id_str", "left_semi")
+
+
+def without_dangling(catalog: Catalog, rows: DataFrame, reference: str) -> DataFrame:
+    """Rows of strains, mutations or alleles, with null in place of a reference to a row that does not exist."""
+    table, parent = next((table, parent) for table, column, parent in FOREIGN_KEYS if column == reference)
+    existing = catalog[parent].select(F.col(PRIMARY_KEYS[parent]).alias(reference), F.lit(True).alias("_exists"))
+    joined = join_salted(rows, existing, reference, catalog.hot_keys(table, reference), PRIMARY_KEYS[table], "left")
+    return joined.withColumn(reference, F.when(F.col("_exists"), F.col(reference))).drop("_exists")
 
 
 def mutation_links(catalog: Catalog) -> DataFrame:
@@ -95,18 +106,25 @@ def mutation_chains(catalog: Catalog, clean: bool = False) -> DataFrame:
     genes = genes.selectExpr(
         "id_gene", "chromosome", "mgi_ref AS gene_accession", "symbol AS gene_symbol", "name AS gene_name"
     )
-    return mutations.join(alleles.join(genes, "id_gene"), "id_allel")
+    alleles = join_salted(alleles, genes, "id_gene", catalog.hot_keys("alleles", "gen_id_gene"), "id_allel")
+    return join_salted(mutations, alleles, "id_allel", catalog.hot_keys("mutations", "alls_id_allel"), "mut_id")
 
 
-def join_catalog(strains: DataFrame, links: DataFrame, mutations: DataFrame) -> DataFrame:
-    """One row per link, repeats included, with the columns of its strain and of its mutation."""
-    return join_skewed(links.join(strains, "id_str"), mutations, "mut_id")
+def join_catalog(catalog: Catalog, strains: DataFrame, mutations: DataFrame) -> DataFrame:
+    """One row per link, repeats included, with the columns of its strain and of its mutation.
+
+    Unless a strain is hot, the first join is a plain one, which can reuse the way the strains are partitioned.
+    """
+    links, hot = mutation_links(catalog), catalog.hot_keys("mutations_strains", "str_id_str")
+    links = join_salted(links, strains, "id_str", hot, "mut_id") if hot else links.join(strains, "id_str")
+    return join_salted(links, mutations, "mut_id", catalog.hot_keys("mutations_strains", "mut_id"), "id_str")
 
 
 def join_strain_alleles(catalog: Catalog, strains: DataFrame, alleles: DataFrame) -> DataFrame:
     """One row per link from one of `strains` to one of `alleles`: the strain's columns and `id_allel`."""
     mutations = catalog["mutations"].selectExpr("id AS mut_id", "alls_id_allel AS id_allel")
-    return join_catalog(strains, mutation_links(catalog), mutations.join(alleles, "id_allel", "left_semi"))
+    hot = catalog.hot_keys("mutations", "alls_id_allel")
+    return join_catalog(catalog, strains, join_salted(mutations, alleles, "id_allel", hot, "mut_id", "left_semi"))
 
 
 def carried_alleles(catalog: Catalog, strains: DataFrame, alleles: DataFrame) -> DataFrame:

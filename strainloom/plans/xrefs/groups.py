@@ -34,7 +34,8 @@ def owned_strains(strains: DataFrame, policy: Policy, excluded_owners: Sequence[
 def owner_members(catalog: Catalog, excluded_owners: Sequence[int] = rules.EXCLUDED_OWNERS) -> DataFrame:
     """The `owned_strains` of the owners that exist, with the owner as `group_id`."""
     strains, people = catalog.require("strains", "people")
-    members = join_owners(owned_strains(strains, catalog.policy, excluded_owners), people)
+    owned = owned_strains(strains, catalog.policy, excluded_owners)
+    members = join_owners(owned, people, catalog.hot_keys("strains", "per_id_per"))
     return members.withColumnRenamed("per_id_per", "group_id")
 
 

@@ -9,8 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from strainloom.functions.visibility import DEFAULT_POLICY, Policy
+from strainloom.operators.skew import HotKeys, find_hot_keys
 from strainloom.session import in_parallel
 from strainloom.sources.schemas import SCHEMAS, SchemaError, check_schema
+from strainloom.sources.storage import Storage
 
 
 def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -45,6 +47,7 @@ class Catalog:
         self.policy = policy
         self._read = read
         self._tables = dict(tables or {})
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     def whole(self, table: str) -> DataFrame:
         """A table with all its stored columns, declared or not."""
@@ -61,12 +64,25 @@ class Catalog:
         in_parallel(self.spark, self.whole, [table for table in tables if table not in self._tables])
         return [self[table] for table in tables]
 
+    def hot_keys(self, table: str, column: str) -> HotKeys:
+        """The values of a column that a join has to spread. They are looked for once, on that column alone."""
+        if (table, column) not in self._hot_keys:
+            self._hot_keys[table, column] = find_hot_keys(self.whole(table), column)
+        return self._hot_keys[table, column]
+
     def replacing(self, **tables: DataFrame) -> Catalog:
         """The same catalogue with some tables exchanged, such as for the output of an earlier job."""
         for table, rows in tables.items():
             check_schema(table, rows.schema)
         return Catalog(self.spark, self.whole, tables, self.policy)
 
+    def overlaid(self, folder: str) -> Catalog:
+        """The same catalogue with the tables that a folder has, such as a saved version, taken from there."""
+        names = Storage(self.spark).children(folder)
+        if not (tables := [table for table in SCHEMAS if f"{table}.parquet" in names]):
+            raise SchemaError(f"no table lies in {folder}")
+        return self.replacing(**{table: scan_table(self.spark, f"{folder}/{table}.parquet", table) for table in tables})
+
     def under(self, policy: Policy) -> Catalog:
         """The same tables under another policy."""
         return Catalog(self.spark, self.whole, policy=policy)

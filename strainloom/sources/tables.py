@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from strainloom.session import in_parallel
 from strainloom.sources.storage import Storage
 
 DATE_COLUMN = "snapshot_date"
@@ -90,20 +91,45 @@ def numbered_folders(storage: Storage, root: str, prefix: str) -> list[int]:
     return sorted(int(match[1]) for match in matches if match)
 
 
-class VersionedTable:
-    """Complete copies of one table in `root/v1`, `root/v2` and so on. A version never changes."""
+@dataclass(frozen=True)
+class Draft:
+    """A version that is still being written in `folder`, and that will appear at `path`."""
+
+    spark: SparkSession
+    folder: str
+    path: str
+
+    def write(self, **tables: DataFrame) -> list[DataFrame]:
+        """Add tables side by side, each as `NAME.parquet`. They are returned as read back, for use within the draft."""
+
+        def write_one(name: str) -> DataFrame:
+            tables[name].write.parquet(f"{self.folder}/{name}.parquet")
+            return self.spark.read.schema(tables[name].schema).parquet(f"{self.folder}/{name}.parquet")
+
+        return in_parallel(self.spark, write_one, tables)
+
+
+class Versions:
+    """The folders `root/v1`, `root/v2` and so on. Each appears whole, by one rename, and never changes.
+
+    A version of several tables is laid out like any catalogue, so that it can be the source of the next job.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._storage = Storage(spark)
+        self._spark, self._storage = spark, Storage(spark)
         self.root = root
 
+    def paths(self) -> list[str]:
+        """The paths of all versions, oldest first."""
+        return [f"{self.root}/v{number}" for number in numbered_folders(self._storage, self.root, "v")]
+
     def latest(self) -> str | None:
         """The path of the newest version, if there is one."""
-        versions = numbered_folders(self._storage, self.root, "v")
-        return f"{self.root}/v{versions[-1]}" if versions else None
+        return next(reversed(self.paths()), None)
 
-    def save(self, rows: DataFrame, buckets: Buckets | None = None) -> str:
-        """Add a version and return its path. The rows may be derived from an earlier version.
+    @contextmanager
+    def adding(self) -> Iterator[Draft]:
+        """A draft that becomes the next version if the block succeeds and no other writer has taken its number.
 
         A root that holds anything but versions, as an input table or its catalogue does, is refused.
         """
@@ -111,12 +137,21 @@ class VersionedTable:
             raise ValueError(f"target {self.root} is not a folder of versions and could overwrite the input")
         path = f"{self.root}/v{max(numbered_folders(self._storage, self.root, 'v'), default=0) + 1}"
         with self._storage.own_folder(self.root, "_staging") as staging:
+            yield Draft(self._spark, f"{staging}/output", path)
+            self._storage.move(f"{staging}/output", path)
+
+
+class VersionedTable(Versions):
+    """Versions that are each a complete copy of one table."""
+
+    def save(self, rows: DataFrame, buckets: Buckets | None = None) -> str:
+        """Add a version and return its path. The rows may be derived from an earlier version."""
+        with self.adding() as draft:
             if buckets:
-                buckets.write(rows, f"{staging}/output")
+                buckets.write(rows, draft.folder)
             else:
-                rows.write.parquet(f"{staging}/output")
-            self._storage.move(f"{staging}/output", path)
-        return path
+                rows.write.parquet(draft.folder)
+        return draft.path
 
 
 def write_updated_table(rows: DataFrame, target: str) -> DataFrame:
@@ -131,41 +166,43 @@ def distinct_dates(rows: DataFrame) -> list[date]:
 
 
 class SnapshotTable:
-    """A Parquet table partitioned by `snapshot_date`, in which each date is replaced on its own.
+    """A Parquet table partitioned by a date, in which each date is replaced on its own.
 
     Unlike with a dynamic partition overwrite, a date without rows is recorded too, and replaces the
     rows that it had before.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, date_column: str = DATE_COLUMN):
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._fields = [field for field in columns if field.name != DATE_COLUMN]
-        self._storage = Storage(spark)
+        self._fields = [field for field in columns if field.name != date_column]
+        self._storage, self._date_column = Storage(spark), date_column
         self.spark = spark
         self.root = root
 
+    def _path(self, day: date) -> str:
+        return f"{self.root}/{self._date_column}={day.isoformat()}"
+
     def dates(self) -> list[date]:
         """The ascending dates that are complete, empty ones included."""
         names = (name.partition("=") for name in self._storage.children(self.root))
-        return [date.fromisoformat(day) for column, _, day in names if column == DATE_COLUMN]
+        return [date.fromisoformat(day) for column, _, day in names if column == self._date_column]
 
     def write(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the snapshots of the rows' dates in one pass. Those of other `dates` become empty."""
         with self._storage.own_folder(self.root, "_staging") as folder:
-            staging = f"{folder}/output"
-            rows.write.partitionBy(DATE_COLUMN).parquet(staging)
-            written = {name for name in self._storage.children(staging) if name.startswith(DATE_COLUMN)}
-            for name in sorted(written | {f"{DATE_COLUMN}={day.isoformat()}" for day in dates}):
-                if name not in written:
-                    self._storage.make_folder(f"{staging}/{name}")
-                self._storage.promote(f"{staging}/{name}", f"{self.root}/{name}")
+            staged = SnapshotTable(self.spark, f"{folder}/output", rows.schema, self._date_column)
+            rows.write.partitionBy(self._date_column).parquet(staged.root)
+            for day in sorted({*staged.dates(), *dates}):
+                self._storage.make_folder(staged._path(day))
+                self._storage.promote(staged._path(day), self._path(day))
 
     def write_snapshot(self, rows: DataFrame, day: date) -> None:
         """Make the rows, even none, the snapshot of one day."""
-        self.write(rows.withColumn(DATE_COLUMN, F.lit(day)), [day])
+        self.write(rows.withColumn(self._date_column, F.lit(day)), [day])
 
     def read(self) -> DataFrame:
         """All snapshots. A filter on the date prunes partitions."""
-        self._storage.make_folder(self.root)
-        schema = StructType([StructField(DATE_COLUMN, DateType()), *self._fields])
+        if not self.dates():
+            self._storage.make_folder(self.root)
+        schema = StructType([StructField(self._date_column, DateType()), *self._fields])
         return self.spark.read.schema(schema).parquet(self.root).select(schema.fieldNames())

@@ -218,7 +218,8 @@ class _AwkwardCatalog:
             gene = self.some_key(12) if key > 2 else 1
             accession = self.dirty(self.pick("7", "007", "MGI:MGI:7", "mgi:8", "MGI:"))
             rows.append((key, gene, accession, symbol, self.dirty("x")))
-        return rows
+        entered_twice = [(-1 - key, key % 15, f"mgi:0{ref}", f" {symbol}") for key, _, ref, symbol, _ in rows[:40]]
+        return rows + entered_twice
 
     def tables(self) -> dict[str, list[tuple]]:
         pick, dirty = self.pick, self.dirty

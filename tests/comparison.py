@@ -90,3 +90,11 @@ def written_bytes(path: str | Path) -> bytes:
 def physical_plan(result: DataFrame) -> str:
     """The plan as text. After a `collect`, it shows what adaptive execution chose."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_nodes(result: DataFrame) -> list:
+    """All steps of a plan that is not adaptive."""
+    nodes = [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return nodes

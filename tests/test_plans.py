@@ -9,19 +9,15 @@ from strainloom.plans.operations.nightly import NightlyRun
 from strainloom.plans.protocols.reconcile import match_files
 from strainloom.plans.xrefs.links import LinkOptions, rebuild_links
 from strainloom.sources.text_files import read_lines
-from tests.comparison import configured
+from tests.comparison import configured, plan_nodes
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
 def shuffled_columns(result) -> list[set[str]]:
     """The columns that pass through each shuffle of a plan."""
-    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
-    for node in nodes:
-        nodes += [node.children().apply(index) for index in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            found.append(set(re.findall(r"(\w+)#", node.output().toString())))
-    return found
+    shuffles = (node for node in plan_nodes(result) if node.nodeName() == "Exchange")
+    return [set(re.findall(r"(\w+)#", node.output().toString())) for node in shuffles]
 
 
 def test_the_feed_shuffles_the_strains_once_on_their_own(spark, example):
