@@ -24,12 +24,16 @@ class LinkTemplate:
     gap: str = " "
     escaped: bool = False
 
+    def markup(self) -> tuple[str, str, str]:
+        """The texts before, between and after the two copies of the id."""
+        return f'<a href="{self.address}?keyword=', f'"{self.gap}{LABEL_START}', LABEL_END
+
 
 def render_link(strain_id: ColumnOrName, template: LinkTemplate) -> Column:
     """One anchor that searches the catalogue page for the id."""
     label = escape_html(strain_id) if template.escaped else strain_id
-    opening, middle = f'<a href="{template.address}?keyword=', f'"{template.gap}{LABEL_START}'
-    return F.concat(F.lit(opening), label, F.lit(middle), label, F.lit(LABEL_END))
+    opening, middle, closing = map(F.lit, template.markup())
+    return F.concat(opening, label, middle, label, closing)
 
 
 def concat_peer_links(peers: ColumnOrName, template: LinkTemplate) -> Column:
@@ -50,3 +54,27 @@ def list_items(id_list: ColumnOrName) -> Column:
 def leave_one_out(items: ColumnOrName, position: ColumnOrName) -> Column:
     """The array without the item at a 1-based position. Equal items elsewhere stay."""
     return F.filter(items, lambda _, index: index != as_column(position) - 1)
+
+
+def render_list(id_list: ColumnOrName, template: LinkTemplate) -> Column:
+    """The links to all items of a list, in the form that `cut_link` takes."""
+    if template.escaped:
+        raise ValueError("the lengths of escaped links do not follow from those of their ids")
+    markup_bytes = F.lit(len("".join([*template.markup(), LINK_SEPARATOR]).encode()))
+    text = concat_peer_links(list_items(id_list), template).cast("binary")
+    return F.struct(text.alias("text"), markup_bytes.alias("markup_bytes"))
+
+
+def cut_link(rendered: Column, id_list: Column, position: Column) -> Column:
+    """A rendered list without the link at a 1-based position: the links of `leave_one_out`, with none rendered anew.
+
+    A link is the fixed markup and its id twice, so where one begins follows from the length of the list before it.
+    """
+
+    def end_of(count: Column) -> Column:
+        listed = F.octet_length(F.call_function("substring_index", id_list, F.lit(","), count))
+        return 2 * (listed - F.greatest(count - 1, F.lit(0))) + count * rendered["markup_bytes"]
+
+    start, separator_before = end_of(position - 1), (position > 1).cast("int") * len(LINK_SEPARATOR)
+    rest = F.overlay(rendered["text"], F.lit(b""), start + 1 - separator_before, end_of(position) - start)
+    return rest.cast("string")

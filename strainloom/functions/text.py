@@ -93,7 +93,9 @@ def clean_text(text: str) -> Column:
 
 
 def is_one_of(text: ColumnOrName, values: Iterable[str], case_sensitive: bool = False) -> Column:
-    """Whether the untrimmed text is one of the values; null for null."""
+    """Whether the untrimmed text is one of the values; null for null. A case-sensitive test reaches the scan."""
+    if (values := list(values)) and case_sensitive:
+        return as_column(text).isin(values)
     return F.rlike(text, F.lit(rf"\A{_any_of(values, case_sensitive)}\z"))
 
 

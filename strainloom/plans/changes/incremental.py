@@ -25,8 +25,9 @@ from strainloom.plans.xrefs.groups import owned_strains, shared_lists
 from strainloom.plans.xrefs.links import LinkOptions, attach_links
 from strainloom.rules import FEED_COLUMNS
 from strainloom.session import side_by_side
-from strainloom.sources.batches import History, KeyedTable, Keys
+from strainloom.sources.batches import History, KeyedTable
 from strainloom.sources.catalog import Catalog, Source, open_catalog
+from strainloom.sources.pruning import Keys
 from strainloom.sources.workspace import materialize, scratch_path, scratch_scope
 
 

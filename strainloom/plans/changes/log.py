@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.operators.updates import last_write_wins
-from strainloom.sources.batches import KeyedTable, Keys
+from strainloom.sources.batches import KeyedTable
+from strainloom.sources.pruning import Keys
 from strainloom.sources.schemas import STRAIN_VALUES
 
 # The order in which changes take effect, whenever they arrive.

@@ -21,8 +21,9 @@ from strainloom.operators.skew import join_salted
 from strainloom.plans.feed.availability import attach_state, strain_states
 from strainloom.plans.selections import filter_publishable, join_catalog, mutation_chains, mutation_links
 from strainloom.rules import FEED_COLUMNS
-from strainloom.sources.batches import Keys, stored_once
+from strainloom.sources.batches import stored_once
 from strainloom.sources.catalog import Catalog, Source, open_catalog
+from strainloom.sources.pruning import Keys
 
 CHAIN_TABLES = ("mutations_strains", "mutations", "alleles", "genes")
 AVAILABILITY_TABLES = ("availabilities_strains", "cv_availabilities")

@@ -1,21 +1,31 @@
 """Rebuilding the two HTML link columns of `strains`.
 
-Link text is many times larger than the ids behind it. So ids are ranked without their lists, each list
-is shuffled once, and the HTML is rendered in the last stage, on its way into the saved table.
+Link text is many times larger than the ids behind it. So ids are ranked without their lists, and each strain then
+goes to the longer of its lists. That is rendered once, in the last stage, and each member's text is cut from it on
+its way into the saved table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom import rules
-from strainloom.functions.links import LABEL_END, LinkTemplate, concat_peer_links, leave_one_out, list_items
+from strainloom.functions.links import (
+    LABEL_END,
+    LinkTemplate,
+    concat_peer_links,
+    cut_link,
+    leave_one_out,
+    list_items,
+    render_list,
+)
 from strainloom.functions.text import occurrences
-from strainloom.operators.frames import top_per_group
+from strainloom.operators.frames import top_per_group, union_all
 from strainloom.operators.joins import join_skewed, never_broadcast
 from strainloom.operators.lists import list_heads, split_members
 from strainloom.plans.xrefs.groups import XREF_TABLES, allele_members, owner_members, shared_lists
@@ -27,6 +37,8 @@ from strainloom.sources.workspace import materialize_all, scratch_path
 # The white space before an anchor's target attribute in each link column, as readers of the table know it.
 LINK_GAPS = {"owner_xref": " ", "mutation_xref": "  "}
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LinkOptions:
@@ -55,15 +67,17 @@ def ranked_lists(members: DataFrame, max_bytes: int | None) -> DataFrame:
 def deciding_places(lists: DataFrame) -> DataFrame:
     """For each id on any of the `ranked_lists`, its last `place` on the highest-ranking one."""
     order = [F.desc(name) for name in ("first_id", "group_id", "member_pos")]
-    places = top_per_group(split_members(lists).drop("id_list"), ["member_id"], order, 1)
-    return places.selectExpr("member_id AS public_id", "struct(group_id, member_pos) AS place")
+    items = split_members(lists.withColumn("list_bytes", F.octet_length("id_list"))).drop("id_list")
+    places = top_per_group(items, ["member_id"], order, 1)
+    return places.selectExpr("member_id AS public_id", "struct(list_bytes, group_id, member_pos) AS place")
 
 
 def with_lists(rows: DataFrame, place: str, lists: DataFrame, key: str) -> DataFrame:
-    """Add its `id_list` to each place in a column. Rows without a place are spread over the tasks by their `key`."""
-    group = F.coalesce(F.col(place)["group_id"], F.xxhash64(key))
-    joined = rows.join(lists.selectExpr("group_id AS _group", "id_list AS _list"), group == F.col("_group"), "left")
-    return joined.withColumn(place, F.col(place).withField("id_list", F.col("_list"))).drop("_group", "_list")
+    """Add the columns of its list to each place in a column. Rows without a place are spread by their `key`."""
+    group = F.coalesce(F.col(place)["group_id"], F.xxhash64(key).cast(lists.schema["group_id"].dataType))
+    joined = rows.join(lists.toDF(*(f"_{name}" for name in lists.columns)), group == F.col("_group_id"), "left")
+    extended = reduce(lambda fields, name: fields.withField(name, F.col(f"_{name}")), lists.columns, F.col(place))
+    return joined.withColumn(place, extended).drop(*(f"_{name}" for name in lists.columns))
 
 
 def peers_at(place: Column) -> Column:
@@ -83,47 +97,76 @@ def united_peers(members: DataFrame, max_bytes: int | None) -> DataFrame:
     return pairs.groupBy("public_id").agg(F.sort_array(F.collect_set("peer")).alias("peers"))
 
 
+def _with_lookups(strains: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """The strains with the value that each lookup has for their published id, in place of the link column."""
+    renamed = (never_broadcast(lookup.toDF("public_id", f"_{column}")) for column, lookup in lookups.items())
+    combined = reduce(lambda left, right: never_broadcast(left.join(right, "public_id", "full")), renamed)
+    joined = join_skewed(strains, combined, "public_id", "left")
+    return joined.withColumns({column: F.col(f"_{column}") for column in lookups}).drop(*combined.columns[1:])
+
+
+def _established_links(
+    strains: DataFrame, groups: dict[str, DataFrame], options: LinkOptions, arrange: Arrangement | None
+) -> DataFrame:
+    """Fetch each strain's lists, shortest first. Those that have a shuffle before them travel as ids."""
+
+    def of_column(group_id: Column, value: Callable[[LinkTemplate], Column], column: str) -> Column:
+        return F.when(group_id.endswith(column), value(options.template(column)))
+
+    def qualified(group_id: Column, column: str) -> Column:
+        return F.concat(group_id.cast("string"), F.lit(column)).alias("group_id")
+
+    def links_at(place: Column, is_rendered: bool) -> Callable[[LinkTemplate], Column]:
+        if is_rendered:
+            return lambda _: cut_link(place["rendered"], place["id_list"], place["member_pos"])
+        return partial(concat_peer_links, peers_at(place))
+
+    lists = union_all(rows.select(qualified(F.col("group_id"), column), "id_list") for column, rows in groups.items())
+    text = F.coalesce(*(of_column(F.col("group_id"), partial(render_list, "id_list"), column) for column in groups))
+    rendered = never_broadcast(lists.repartition("group_id").withColumn("rendered", text))
+    slots = {f"_place_{slot}": slot == len(groups) - 1 and not arrange for slot in range(len(groups))}
+
+    rows = _with_lookups(strains, {column: deciding_places(ranked) for column, ranked in groups.items()})
+    places = [F.col(column).withField("group_id", qualified(F.col(column)["group_id"], column)) for column in groups]
+    rows = rows.withColumns({slot: F.sort_array(F.array(*places))[rank] for rank, slot in enumerate(slots)})
+    for slot, is_rendered in slots.items():
+        rows = with_lists(rows, slot, rendered if is_rendered else lists, "id_str")
+    sources = [(F.col(slot)["group_id"], links_at(F.col(slot), is_rendered)) for slot, is_rendered in slots.items()]
+    texts = {column: F.coalesce(*(of_column(*source, column) for source in sources)) for column in groups}
+    return (arrange(rows) if arrange else rows).withColumns(texts).drop(*slots)
+
+
 def attach_links(
-    strains: DataFrame,
-    groups: dict[str, DataFrame],
-    options: LinkOptions,
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    strains: DataFrame, groups: dict[str, DataFrame], options: LinkOptions, arrange: Arrangement | None = None
 ) -> DataFrame:
-    """Overwrite link columns on every strain, given stored `ranked_lists` or `united_peers` for each column.
+    """Overwrite link columns on every strain, given the `link_groups` of each column.
 
     Links belong to a published id, so all strains with that id get them, and all others get null. `arrange` can
-    sort or partition the rows while they are still small.
+    sort or partition the rows while they are still small, at the price of rendering every strain's links on its own.
     """
-    combined = None
-    for column, lookup in groups.items():
-        lookup = lookup if options.corrected else deciding_places(lookup)
-        lookup = never_broadcast(lookup.toDF("public_id", f"_{column}"))
-        combined = lookup if combined is None else never_broadcast(combined.join(lookup, "public_id", "full"))
-    joined, rendered = join_skewed(strains, combined, "public_id", "left"), {}
-    for column, lists in groups.items():
-        peers = F.col(f"_{column}")
-        if not options.corrected:
-            joined, peers = with_lists(joined, f"_{column}", lists, "id_str"), peers_at(peers)
-        rendered[column] = concat_peer_links(peers, options.template(column))
-    return arrange(joined).withColumns(rendered).drop(*(f"_{column}" for column in groups))
+    if not options.corrected:
+        return _established_links(strains, groups, options, arrange)
+    rows = _with_lookups(strains, groups)
+    texts = {column: concat_peer_links(column, options.template(column)) for column in groups}
+    return (arrange(rows) if arrange else rows).withColumns(texts)
 
 
-def rebuild_links(
-    catalog: Catalog,
-    columns: Sequence[str],
-    options: LinkOptions,
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """The whole `strains` table with the given link columns rebuilt. Their stored values play no part."""
+def link_groups(catalog: Catalog, columns: Sequence[str], options: LinkOptions) -> dict[str, DataFrame]:
+    """For each link column, its stored `ranked_lists` or, for corrected links, its `united_peers`."""
     members = [
         owner_members(catalog, options.excluded_owners) if column == "owner_xref" else allele_members(catalog)
         for column in columns
     ]
     if options.corrected:
-        groups = [united_peers(rows, options.max_bytes) for rows in members]
-    else:
-        groups = materialize_all(*(ranked_lists(rows, options.max_bytes) for rows in members))
-    return attach_links(catalog.whole("strains"), dict(zip(columns, groups)), options, arrange)
+        return {column: united_peers(rows, options.max_bytes) for column, rows in zip(columns, members)}
+    return dict(zip(columns, materialize_all(*(ranked_lists(rows, options.max_bytes) for rows in members))))
+
+
+def rebuild_links(
+    catalog: Catalog, columns: Sequence[str], options: LinkOptions, arrange: Arrangement | None = None
+) -> DataFrame:
+    """The whole `strains` table with the given link columns rebuilt. Their stored values play no part."""
+    return attach_links(catalog.whole("strains"), link_groups(catalog, columns, options), options, arrange)
 
 
 def rebuild_beside_stored(catalog: Catalog, options: LinkOptions) -> DataFrame:

@@ -32,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A rebuilt link list can reach 100 kB, so the default batch of 4,096 rows is too large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Longer lists of keys reach Parquet one by one, so that lookups of thousands of keys still skip pages.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "100",
     # Iterative and batchwise jobs repeat more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression takes longer than planning the query.

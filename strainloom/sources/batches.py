@@ -3,66 +3,38 @@
 A batch appears whole or not at all, and writing a number again replaces that batch. A job that derives a
 batch only from the batches before it can therefore be stopped anywhere and simply run again.
 
-Tables that batches look keys up in are stored in key order and in small pages. A batch's keys are pushed into
-the scan, where Parquet's statistics skip all other files, row groups and pages.
+Tables that batches look keys up in are stored in key order and in small pages, so that `Keys` reads about one
+page for each of them.
 """
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
+from strainloom.operators.updates import update_by_key
+from strainloom.sources.pruning import Keys
 from strainloom.sources.storage import Storage
 from strainloom.sources.tables import numbered_folders
 
 BATCH = "batch"
 REMOVED = "is_removed"
-SMALL_PAGES = {"parquet.page.row.count.limit": 1_000, "parquet.block.size": 32 << 20}
-MAX_LISTED_KEYS = 200
-# Spark hands a list of up to ten values to Parquet one by one, and of a longer list only its range.
-KEYS_PER_LIST = 10
+SMALL_PAGES = {"parquet.page.row.count.limit": 200, "parquet.block.size": 32 << 20}
+# Parquet would unpack a row group's whole dictionary again for every key that is looked up.
+LOOKUP_OPTIONS = {"parquet.filter.dictionary.enabled": False}
 
 
-class Keys:
-    """The values of some columns in a stored batch, for picking the rows that have them out of a larger table."""
-
-    def __init__(self, rows: DataFrame, *columns: str):
-        self.columns = list(columns)
-        self._rows = rows.select(*columns).distinct()
-
-    @cached_property
-    def _listed(self) -> list | None:
-        """The values of the first column, if they are few."""
-        rows = self._rows.select(self.columns[0]).dropna().distinct().take(MAX_LISTED_KEYS + 1)
-        return [value for (value,) in rows] if len(rows) <= MAX_LISTED_KEYS else None
-
-    @cached_property
-    def _condition(self) -> Column:
-        """What a scan can test: the listed values, or else their range."""
-        key = F.col(self.columns[0])
-        if self._listed is None:
-            return key.between(*self._rows.agg(F.min(key), F.max(key)).first())
-        return reduce(operator.or_, (key.isin(*some) for some in batched(self._listed, KEYS_PER_LIST)), F.lit(False))
-
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """The table without the rows that its scan can rule out."""
-        return table.where(self._condition)
-
-    def pick(self, table: DataFrame) -> DataFrame:
-        """The rows of a table that have any of the keys."""
-        if len(self.columns) == 1 and self._listed is not None:
-            return self.narrow(table)
-        return join_skewed(self.narrow(table), self._rows, self.columns, "left_semi")
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**LOOKUP_OPTIONS)
 
 
 def _write_pages(rows: DataFrame, path: str) -> None:
@@ -74,7 +46,7 @@ def stored_once(spark: SparkSession, path: str, sorted_rows: Callable[[], DataFr
     """The table at `path`, which is written for lookups from rows in key order if it is not there yet."""
     if not Storage(spark).exists(path):
         _write_pages(sorted_rows(), path)
-    return spark.read.parquet(path)
+    return _reader(spark).parquet(path)
 
 
 def _with_batch(schema: StructType | str) -> StructType:
@@ -145,7 +117,7 @@ class History:
         return chosen
 
     def _read(self, segments: Sequence[_Segment], keys: Keys | None = None) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._root}/{segment}" for segment in segments))
+        rows = _reader(self._spark).schema(self._schema).parquet(*(f"{self._root}/{segment}" for segment in segments))
         if not segments:
             return rows.limit(0)
         rows = keys.pick(rows) if keys else rows
@@ -198,7 +170,7 @@ class KeyedTable:
     @cached_property
     def initial(self) -> DataFrame:
         """The contents before any batch."""
-        return self.spark.read.parquet(f"{self.root}/initial")
+        return _reader(self.spark).parquet(f"{self.root}/initial")
 
     @cached_property
     def _changes(self) -> History:
@@ -221,6 +193,14 @@ class KeyedTable:
             parts.append(removed.select(*self.keys, F.lit(True).alias(REMOVED)))
         return self._changes.append(batch, union_all(parts)).where(~F.col(REMOVED)).drop(REMOVED)
 
+    def update(self, batch: int, updates: DataFrame) -> DataFrame:
+        """Set the columns of stored `updates`, one per value of the first key, on all rows with that value.
+
+        Only those rows are read and written, and they are returned as read back. An update of no row has no effect.
+        """
+        stored = self.read(Keys(updates, self.keys[0]), before=batch)
+        return self.upsert(batch, update_by_key(stored, updates, self.keys[0], hot_keys=True))
+
     def read(self, keys: Keys | None = None, before: int | None = None) -> DataFrame:
         """The current contents or those that the batch `before` found; with `keys`, only the rows that have them."""
         changes = self._changes.read(keys, before)

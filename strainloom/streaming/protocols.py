@@ -13,7 +13,8 @@ from strainloom.operators.frames import literal_rows, union_all
 from strainloom.operators.ordered import Nearest, OrderedGroups, Sum
 from strainloom.plans.changes.log import is_deletion
 from strainloom.plans.protocols.reconcile import keyed_protocols
-from strainloom.sources.batches import BATCH, History, KeyedTable, Keys, stored_once
+from strainloom.sources.batches import BATCH, History, KeyedTable, stored_once
+from strainloom.sources.pruning import Keys
 from strainloom.streaming.job import BatchwiseJob
 
 FOLLOW_UP_TIME = timedelta(days=14)
@@ -71,7 +72,7 @@ class ProtocolFollowUp(BatchwiseJob):
         self.follow_ups.seed(literal_rows(self.spark, [], columns))
 
     def stream(self) -> DataFrame:
-        changes = self.arrivals("strain_changes").where(~is_deletion() & is_archived())
+        changes = self.arrivals("strain_changes").where(~is_deletion() & is_archived(self.catalog.policy))
         ends = F.create_map(F.lit(WAIT_BEGINS), "changed_at", F.lit(WAIT_ENDS), shifted("changed_at", FOLLOW_UP_TIME))
         waits = changes.select("id_str", "change_id", F.explode(ends).alias("event", "at"))
         files = keyed_protocols(self.arrivals("protocol_files")).select(

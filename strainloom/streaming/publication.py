@@ -12,7 +12,8 @@ from strainloom.operators.ordered import Nearest, OrderedGroups
 from strainloom.plans.changes.log import CHANGE_ORDER, as_versions, first_versions, is_deletion
 from strainloom.plans.feed.records import FEED_SCHEMA, PreparedFeed
 from strainloom.plans.selections import filter_publishable
-from strainloom.sources.batches import BATCH, AppendTable, History, KeyedTable, Keys, stored_once
+from strainloom.sources.batches import BATCH, AppendTable, History, KeyedTable, stored_once
+from strainloom.sources.pruning import Keys
 from strainloom.streaming.job import BatchwiseJob
 
 

@@ -14,7 +14,8 @@ from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.lists import list_length, listed_bytes
 from strainloom.plans.changes.log import LiveStrains, first_versions, latest_versions
 from strainloom.plans.selections import filter_linkable
-from strainloom.sources.batches import AppendTable, History, KeyedTable, Keys
+from strainloom.sources.batches import AppendTable, History, KeyedTable
+from strainloom.sources.pruning import Keys
 from strainloom.sources.schemas import SCHEMAS, STRAIN_VALUES
 from strainloom.streaming.job import BatchwiseJob
 

@@ -124,3 +124,13 @@ def test_times_are_floored_in_utc_whatever_the_session_zone(spark):
     instants = frame(spark, "at timestamp", [(NEW_YEAR + offset,) for offset in offsets])
     result = instants.select(times.elapsed(F.lit(NEW_YEAR), "at", times.DAY), times.utc_day("at")).collect()
     assert result == [(-1, date(2023, 12, 31)), (90, date(2024, 3, 31)), (91, date(2024, 4, 1))]
+
+
+def test_cutting_a_rendered_list_equals_rendering_the_other_items(spark):
+    draw, template = random.Random(1), links.LinkTemplate("https://mice.example/fínd", gap="  ")
+    lists = ["".join(draw.choices([*",,é😀 ", "EM:1", "</a>"], k=draw.randrange(1, 12))) for _ in range(300)]
+    places = [(ids, at + 1) for ids in lists if ids.strip(",") for at in range(ids.rstrip(",").count(",") + 1)]
+    cut = links.cut_link(links.render_list("ids", template), F.col("ids"), F.col("position"))
+    rendered = links.concat_peer_links(links.leave_one_out(links.list_items("ids"), "position"), template)
+    found = frame(spark, "ids string, position int", places).select(cut, rendered).collect()
+    assert [row[0] for row in found] == [row[1] for row in found] and "" in {row[0] for row in found}

@@ -35,7 +35,8 @@ def test_a_list_is_shuffled_once_and_not_with_each_of_its_members(spark, example
     catalog = open_catalog(configured(spark, LARGE_TABLES), example)
     shuffles = shuffled_columns(rebuild_links(catalog, ["mutation_xref"], LinkOptions()))
     assert len(shuffles) == 5
-    assert [columns for columns in shuffles if columns & {"_list", "id_list", "mutation_xref"}] == [{"_group", "_list"}]
+    bulky = {"id_list", "_id_list", "rendered", "_rendered", "mutation_xref"}
+    assert [columns for columns in shuffles if columns & bulky] == [{"group_id", "id_list"}]
 
 
 def test_the_night_never_shuffles_rendered_links(spark, example, tmp_path):

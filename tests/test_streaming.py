@@ -6,13 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from strainloom import open_catalog
 from strainloom.functions.files import export_name
+from strainloom.functions.visibility import Policy
 from strainloom.streaming import sql
 from strainloom.streaming.archive import ArchiveIngest
 from strainloom.streaming.protocols import GenotypeFiles, ProtocolFollowUp
 from strainloom.streaming.publication import FeedRecords, PublicationEvents
 from strainloom.streaming.strains import DailyActivity, OwnerGroupSizes, StrainUpserts
-from tests.catalogs import awkward_tables, change, write_rows
+from tests.catalogs import awkward_tables, change, listed_file, write_rows
 from tests.comparison import assert_matches_sql, rows_of
 
 STATEMENTS = {
@@ -93,3 +95,13 @@ def test_an_id_that_begins_a_file_with_a_zero_width_space_is_ingested_as_it_is(s
     job = ArchiveIngest(spark, empty, str(tmp_path / "inbox"), str(tmp_path / "store"))
     job.catch_up()
     assert rows_of(job.records.read().select("strain_id")) == [("EM:1",), ("EM:2",), ("\ufeffEM:1",)]
+
+
+def test_follow_ups_are_kept_for_the_statuses_that_the_policy_calls_archived(spark, example, tmp_path):
+    changes = [change(1, 1, 0, status="ARCHD"), change(2, 1, 0, status="FROZEN")]
+    write_rows(tmp_path / "inbox/strain_changes/0.parquet", "strain_changes", changes)
+    write_rows(tmp_path / "inbox/protocol_files/0.parquet", "protocol_files", [listed_file("EM1_geno.pdf", day=1)])
+    catalog = open_catalog(spark, example, Policy(archived_status=["FROZEN"]))
+    job = ProtocolFollowUp(spark, catalog, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    job.catch_up()
+    assert rows_of(job.result().select("change_id", "file_count")) == [(2, 1)]
