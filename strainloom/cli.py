@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainloom.functions.visibility import DEFAULT_POLICY, Policy
 from strainloom.plans.archive import history as export_history
-from strainloom.plans.archive import retention, snapshots
+from strainloom.plans.archive import restore, retention, retirement, snapshots
 from strainloom.plans.changes import backfill, capture, incremental, merge
 from strainloom.plans.changes import history as status_history
 from strainloom.plans.curation import alleles, deposits, duplicates, prediction
 from strainloom.plans.feed import availability, coverage, documents, export, publication, records, validation
 from strainloom.plans.network import genotypes, graph
-from strainloom.plans.operations import database, nightly
+from strainloom.plans.operations import database, nightly, release, site
 from strainloom.plans.protocols import reconcile
 from strainloom.plans.quality import codes, integrity, text
 from strainloom.plans.reports import estimates, summaries
@@ -40,6 +40,8 @@ from strainloom.streaming.strains import DailyActivity, OwnerGroupSizes, StrainU
 
 BATCH_JOBS = (
     nightly.nightly_catalog_run,
+    site.site_catalog_run,
+    release.public_catalog_release,
     database.database_extract,
     database.database_write_back,
     database.database_rebuild_links,
@@ -70,6 +72,9 @@ BATCH_JOBS = (
     retention.expired_exports,
     retention.export_calendar_gaps,
     retention.misdated_exports,
+    retirement.retire_expired_snapshots,
+    retirement.published_lines,
+    restore.restore_catalog_from_exports,
     snapshots.load_feed_archive,
     snapshots.latest_snapshot,
     snapshots.repair_broken_records,
@@ -165,7 +170,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in inspect.signature(function).parameters.values():
         if parameter.annotation == "LinkOptions":
             _add_options(command, links.LinkOptions)
-        elif parameter.annotation not in ("SparkSession", "Policy"):
+        elif parameter.annotation not in ("SparkSession", "Policy", "Policy | None"):
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             form = OPTION_FORMS.get(parameter.annotation, {})
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **form, **presence)

@@ -14,8 +14,8 @@ from strainloom.sources.catalog import Source, open_catalog
 from strainloom.sources.folders import scan_file_tree
 
 
-def _listing(spark: SparkSession, source: Source, folder: str | None) -> DataFrame:
-    return scan_file_tree(spark, folder) if folder else open_catalog(spark, source)["export_files"]
+def _listing(spark: SparkSession, source: Source, folder: str | None, inventory: str | None) -> DataFrame:
+    return scan_file_tree(spark, folder, inventory) if folder else open_catalog(spark, source)["export_files"]
 
 
 def expired_exports(
@@ -24,12 +24,14 @@ def expired_exports(
     as_of: datetime,
     retention_days: int = rules.RETENTION_DAYS,
     folder: str | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """The export files, at any depth, last modified more than `retention_days` whole days before `as_of`.
 
-    The files come from `folder` if one is given, and otherwise from the listing table `export_files`.
+    The files come from `folder` if one is given, by way of any `inventory` of its store, and otherwise from the listing
+    table `export_files`.
     """
-    files = _listing(spark, source, folder).select(
+    files = _listing(spark, source, folder, inventory).select(
         "file_path",
         base_name("file_path").alias("file_name"),
         elapsed("modified_at", F.lit(as_of), DAY).alias("age_days"),
@@ -38,12 +40,14 @@ def expired_exports(
     return files.where(F.col("file_name").startswith(rules.EXPORT_PREFIX) & (F.col("age_days") > retention_days))
 
 
-def export_calendar_gaps(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def export_calendar_gaps(
+    spark: SparkSession, source: Source, folder: str | None = None, inventory: str | None = None
+) -> DataFrame:
     """The runs of days on which a folder of daily exports has no export, or only an empty one.
 
     A folder has at most one export name per day, so the calendar bounds each window.
     """
-    files = _listing(spark, source, folder).where("size_bytes > 0")
+    files = _listing(spark, source, folder, inventory).where("size_bytes > 0")
     days = files.select(folder_name("file_path").alias("folder"), export_date("file_path").alias("day")).dropna()
     gaps = days.withColumn("previous", F.lag("day").over(Window.partitionBy("folder").orderBy("day"))).select(
         "folder",
@@ -54,8 +58,10 @@ def export_calendar_gaps(spark: SparkSession, source: Source, folder: str | None
     return gaps.where("missing_days > 0")
 
 
-def misdated_exports(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def misdated_exports(
+    spark: SparkSession, source: Source, folder: str | None = None, inventory: str | None = None
+) -> DataFrame:
     """The exports last written on another UTC day than their name says, which shifts when they expire."""
-    exports = _listing(spark, source, folder).where(export_date("file_path").isNotNull())
+    exports = _listing(spark, source, folder, inventory).where(export_date("file_path").isNotNull())
     named = exports.select("file_path", dated_name(utc_day("modified_at")).alias("name_when_written"))
     return named.where(base_name("file_path") != F.col("name_when_written"))

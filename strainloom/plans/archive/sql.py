@@ -83,3 +83,46 @@ EXACT_ARCHIVE_REACH = f"""
         count(DISTINCT strain_id) FILTER (seen_on >= snapshot_date - 29) AS strains_30_days,
         count(DISTINCT strain_id) AS strains_ever
     FROM ({EXPORT_VOLUMES}) LEFT JOIN ids ON seen_on <= snapshot_date GROUP BY 1, 2"""
+
+_GENE = "chromosome, gene_accession, gene_symbol, gene_name"
+_ALLELE = f"{_GENE}, allele_accession, allele_symbol, allele_name"
+RESTORED_LINKS = f"""
+    WITH records AS (
+        SELECT *,
+            CASE WHEN mutation_type = 'SM' THEN 'SP' WHEN mutation_type = 'GT' THEN 'TM'
+                WHEN mutation_type IN ('CI', 'RAD') THEN 'IN'
+                WHEN mutation_type IN ('TP', 'DP', 'INS', 'INV', 'DEL') THEN 'CH'
+                WHEN mutation_type = 'OTH' THEN CASE strain_type WHEN 'CON' THEN 'CG' ELSE 'XX' END
+                ELSE mutation_type END AS main_type,
+            CASE WHEN mutation_type IN ('GT', 'INS', 'INV', 'DEL') THEN mutation_type
+                WHEN mutation_type = 'CI' THEN 'CH' WHEN mutation_type = 'TP' THEN 'TRL'
+                WHEN mutation_type = 'DP' THEN 'DUP' END AS sub_type,
+            snapshot_date = (SELECT max(snapshot_date) FROM feed_archive) AS is_current
+        FROM ({ARCHIVED_RECORDS}) WHERE strain_id <> ''
+        QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY strain_id))
+    SELECT dense_rank() OVER (ORDER BY strain_id, designation, state) AS id_str,
+        dense_rank() OVER (ORDER BY {_ALLELE}, main_type, sub_type NULLS FIRST) AS mut_id,
+        dense_rank() OVER (ORDER BY {_ALLELE}) AS id_allel, dense_rank() OVER (ORDER BY {_GENE}) AS id_gene,
+        strain_id, designation,
+        coalesce(min(nullif(strain_type, 'CON')) OVER (PARTITION BY strain_id, designation, state), 'CON')
+            AS strain_type,
+        CASE WHEN is_current THEN 'P' END AS str_access, CASE WHEN is_current THEN 'ARCHD' END AS str_status,
+        [form[1] FOR form IN ['C ES', 'E EM', 'L LM', 'O OV', 'S SP'] IF form[3:] IN string_split(state, ',')] AS codes,
+        main_type, sub_type, regexp_replace(allele_accession, '^MGI:', '') AS allele_mgi_ref, allele_symbol,
+        allele_name, chromosome, regexp_replace(gene_accession, '^MGI:', '') AS gene_mgi_ref, gene_symbol, gene_name
+    FROM records"""
+
+
+def line_periods(run_date: str) -> str:
+    """The periods of all lines after the exports from over 90 days before a date have been retired."""
+    return f"""
+    WITH counted AS (
+        SELECT line_text, snapshot_date, export_no, DATE '{run_date}' - snapshot_date > 90 AS is_retired,
+            count(*) AS copies
+        FROM feed_archive JOIN ({_CALENDAR}) USING (snapshot_date) GROUP BY ALL),
+    retired AS (
+        SELECT *, export_no - row_number() OVER (PARTITION BY line_text, copies ORDER BY export_no) AS period
+        FROM counted WHERE is_retired)
+    SELECT 'history' AS place, line_text, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date, copies
+    FROM retired GROUP BY line_text, copies, period
+    UNION ALL SELECT 'snapshot', line_text, snapshot_date, snapshot_date, copies FROM counted WHERE NOT is_retired"""

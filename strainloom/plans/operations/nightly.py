@@ -48,7 +48,7 @@ class NightlyRun:
         optional = {"protocol_files": not protocol_folder, "feed_archive": import_archive}
         self._source.require(*CATALOG_TABLES, *(table for table, is_needed in optional.items() if is_needed))
         if protocol_folder:
-            require_folder(protocol_folder)
+            require_folder(spark, protocol_folder)
         self._storage = Storage(spark)
         self._records = f"{root}/runs/{run_date.isoformat()}"
         self._strains = VersionedTable(spark, f"{root}/strains")

@@ -51,21 +51,23 @@ def genotype_files(
     target: str | None = None,
     folder: str | None = None,
     pattern: str = rules.PROTOCOL_NAME,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Rebuild every strain's protocol file name and save the table as a new version.
 
-    The names come from `folder` if one is given, and otherwise from the listing table `protocol_files`.
+    The names come from `folder` if one is given, by way of any `inventory` of its store, and otherwise from the listing
+    table `protocol_files`.
     """
     catalog = open_catalog(spark, source)
-    listing = scan_file_manifest(spark, folder) if folder else catalog["protocol_files"]
+    listing = scan_file_manifest(spark, folder, inventory) if folder else catalog["protocol_files"]
     rebuilt = match_files(catalog.whole("strains"), listing, pattern)
     saved = write_updated_table(rebuilt, target or scratch_path(spark, "strains"))
     return saved.select("id_str", "public_id", "genotype_file")
 
 
-def scan_protocol_folder(spark: SparkSession, folder: str) -> DataFrame:
+def scan_protocol_folder(spark: SparkSession, folder: str, inventory: str | None = None) -> DataFrame:
     """The files directly in a folder, with the strain key of those named like protocols. No file is opened."""
-    files = scan_file_manifest(spark, folder).where("NOT is_dir")
+    files = scan_file_manifest(spark, folder, inventory).where("NOT is_dir")
     return files.select(
         "file_name", F.expr("size_bytes = 0").alias("is_empty"), extract_file_key("file_name").alias("id_str")
     )

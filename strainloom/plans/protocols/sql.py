@@ -35,3 +35,4 @@ TOPPED_UP_STRAINS = f"""
 SAVED_STRAINS = f"""
     SELECT s.* EXCLUDE (genotype_file), w.genotype_file
     FROM strains s LEFT JOIN ({WINNING_PROTOCOLS}) w USING (id_str)"""
+REWRITTEN_STRAINS = f"SELECT * FROM ({SAVED_STRAINS}) SEMI JOIN ({PENDING_FILE_CHANGES}) USING (id_str)"

@@ -21,6 +21,7 @@ def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     The stored schema is checked rather than overridden, because Spark would fill a missing column
     with nulls and the jobs would then publish empty fields.
     """
+    Storage(spark).recover(path)
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
@@ -91,8 +92,10 @@ class Catalog:
 Source = str | os.PathLike | Catalog
 
 
-def open_catalog(spark: SparkSession, source: Source) -> Catalog:
-    """The catalogue in a folder of `NAME.parquet` tables. An open catalogue is passed through."""
+def open_catalog(spark: SparkSession, source: Source, policy: Policy | None = None) -> Catalog:
+    """The catalogue in a folder of `NAME.parquet` tables, or an open one, under another policy if one is given."""
+    if policy:
+        return open_catalog(spark, source).under(policy)
     if isinstance(source, Catalog):
         return source
     return Catalog(spark, lambda table: scan_table(spark, f"{os.fspath(source)}/{table}.parquet", table))

@@ -1,20 +1,62 @@
 """Small file operations on any file system that Spark can write to.
 
-Nothing here deletes earlier output. New output is written beside its final path and renamed into
-place when complete; what it replaces is kept under `_replaced`, which Spark's readers skip.
+Nothing here deletes earlier output. New output is written beside its final path and takes that path when complete;
+what it replaces is kept under `_replaced`, which Spark's readers skip.
+
+Where the file system can swap two paths, replacing is one step. Elsewhere the finished output first moves to
+`_incoming`. If a hard stop then leaves the path empty, whoever opens it next completes the move.
 """
 
 from __future__ import annotations
 
+import ctypes
 import json
+import os
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import urlsplit
+from contextlib import contextmanager, suppress
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+INCOMING, REPLACED = "_incoming", "_replaced"
+# Arguments of Linux's renameat2.
+AT_FDCWD, RENAME_EXCHANGE = -100, 2
+
+
+def _exchange(one: str, other: str) -> bool:
+    """Swap two mounted files or folders in one step, and say whether that was possible."""
+    rename = getattr(ctypes.CDLL(None), "renameat2", None) if sys.platform == "linux" else None
+    return bool(rename) and rename(AT_FDCWD, os.fsencode(one), AT_FDCWD, os.fsencode(other), RENAME_EXCHANGE) == 0
+
+
+def _swap_in(finished: str, path: str, kept: str) -> bool:
+    """Replace a mounted path without a moment in which it is missing, unless the file system cannot.
+
+    The new output passes through `kept`, so that the old one lands there and never in a folder that is cleaned up.
+    """
+    os.makedirs(kept)
+    if not _exchange(finished, kept):
+        os.rmdir(kept)
+        return False
+    with suppress(FileNotFoundError):
+        # Hadoop would hold the new file against the checksums of the old one.
+        os.rename(*("{}/.{}.crc".format(*posixpath.split(file)) for file in (path, kept)))
+    if not _exchange(kept, path):
+        raise OSError(f"cannot replace {path}")
+    return True
+
+
+def _beside(path: str, folder: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, folder, name)
+
+
+def _kept_path(path: str, folder: str = REPLACED) -> str:
+    return f"{_beside(path, folder)}.{uuid.uuid4().hex}"
+
 
 class Storage:
     """The session's Hadoop file systems, addressed by path or URI."""
@@ -23,58 +65,90 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple:
+        """Hadoop's objects for the file system and the path."""
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
     def uri(self, path: str) -> str:
         """The path as an absolute URI."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return urlsplit(system.makeQualified(location).toUri().toString()).geturl()
 
+    def mounted(self, path: str) -> str | None:
+        """The path as the operating system knows it, or None if it lies in a remote store."""
+        location = urlsplit(self.uri(path))
+        return unquote(location.path) if location.scheme == "file" else None
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at the path."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def children(self, folder: str) -> list[str]:
-        """The sorted names in a folder of a few entries, such as dates or versions; none if it is missing."""
-        system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        """The sorted names in a folder of a few entries, such as dates or versions; none if it is missing.
+
+        Entries that a stopped run was replacing are recovered.
+        """
+        names = set(self._names(folder))
+        waiting = self._names(f"{folder}/{INCOMING}") if INCOMING in names else []
+        return sorted(names.union(name for name in waiting if self.recover(f"{folder}/{name}")))
+
+    def _names(self, folder: str) -> list[str]:
+        system, location = self.locate(folder)
+        return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         system.mkdirs(location)
 
     def move(self, path: str, destination: str) -> None:
         """Rename a file or folder to a path that is still free."""
-        system, target = self._locate(destination)
+        system, target = self.locate(destination)
         system.mkdirs(target.getParent())
         if system.exists(target) or not system.rename(self._path(path), target):
             raise OSError(f"cannot move {path} to {destination}")
 
+    def set_aside(self, path: str, folder: str = REPLACED) -> None:
+        """Take a path out of use by moving it, under a name of its own, into a folder beside it."""
+        self.move(path, _kept_path(path, folder))
+
+    def recover(self, path: str) -> bool:
+        """Whether the path exists, after completing any replacement of it or of a parent that has left it missing.
+
+        This makes the same move that the writer would make next, so it is safe while that is still at work.
+        """
+        if self.exists(path):
+            return True
+        parent, incoming = self._path(path).getParent(), _beside(path, INCOMING)
+        if parent is not None and self.recover(parent.toString() or ".") and self.exists(incoming):
+            try:
+                self.move(incoming, path)
+            except Exception:
+                if not self.exists(path):
+                    raise
+        return self.exists(path)
+
     def promote(self, finished: str, path: str) -> None:
         """Put finished output at its final path, keeping what was there under `_replaced`."""
-        if not self.exists(path):
+        if not self.recover(path):
             self.move(finished, path)
             return
-        parent, name = posixpath.split(path.rstrip("/"))
-        kept = posixpath.join(parent, "_replaced", f"{name}.{uuid.uuid4().hex}")
-        self.move(path, kept)
-        try:
-            self.move(finished, path)
-        except Exception:
-            self.move(kept, path)
-            raise
+        if self.exists(incoming := _beside(path, INCOMING)):
+            self.move(incoming, _kept_path(path))
+        mounted = self.mounted(path)
+        if mounted and _swap_in(self.mounted(finished), mounted, _kept_path(mounted)):
+            return
+        self.move(finished, incoming)
+        self.set_aside(path)
+        self.recover(path)
 
     @contextmanager
     def own_folder(self, parent: str, label: str) -> Iterator[str]:
         """A new, uniquely named folder inside `parent`, removed again when the block ends."""
         folder = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         system.mkdirs(location)
         try:
             yield folder
@@ -91,7 +165,7 @@ class Storage:
     def write_record(self, path: str, record: dict) -> None:
         """Save a small JSON document, whole or not at all."""
         with self.staged(path) as staging:
-            system, location = self._locate(staging)
+            system, location = self.locate(staging)
             stream = system.create(location, False)
             try:
                 stream.write(json.dumps(record).encode())
@@ -100,7 +174,8 @@ class Storage:
 
     def read_record(self, path: str) -> dict:
         """Load a document saved by `write_record`."""
-        system, location = self._locate(path)
+        self.recover(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))

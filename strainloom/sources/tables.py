@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -200,6 +201,14 @@ class SnapshotTable:
         """Make the rows, even none, the snapshot of one day."""
         self.write(rows.withColumn(self._date_column, F.lit(day)), [day])
 
+    def edition(self, day: date) -> str:
+        """A digest of the names of a day's files, which differs each time that the day is written anew."""
+        return hashlib.sha256("/".join(self._storage.children(self._path(day))).encode()).hexdigest()
+
+    def retire(self, day: date) -> None:
+        """Take a day out of the table. Its files move to `_retired` and are not deleted."""
+        self._storage.set_aside(self._path(day), "_retired")
+
     def read(self) -> DataFrame:
         """All snapshots. A filter on the date prunes partitions."""
         if not self.dates():

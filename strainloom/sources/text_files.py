@@ -9,32 +9,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from strainloom.session import is_local
+from strainloom.sources.concatenation import concatenate
 from strainloom.sources.storage import Storage
 from strainloom.sources.workspace import materialize
 
 LINE_SCHEMA = "line_no bigint, line_text string"
+MAX_BROADCAST_SPLITS = 1_000_000
 # The endings of the files that Spark decompresses, whose size says nothing about their lines.
 COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
-def sort_lines(rows: DataFrame, order: Sequence[str], single_file: bool = False) -> DataFrame:
+def sort_lines(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The column `line_text` in the given order. Rows that tie must have the same text."""
-    rows = rows.select(*order, "line_text")
-    if single_file:
-        return rows.repartition(1).sortWithinPartitions(*order).select("line_text")
     # The last key lets the range partitioner divide a long run of identical rows.
-    return rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").select("line_text")
+    rows = rows.select(*order, "line_text", F.spark_partition_id().alias("origin"))
+    return rows.orderBy(*order, "origin").select("line_text")
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the result of `sort_lines` as UTF-8 with line feeds, replacing earlier output when complete."""
-    storage = Storage(lines.sparkSession)
-    with storage.staged(path) as staging:
+    """Write the result of `sort_lines` as UTF-8 with line feeds, replacing earlier output when complete.
+
+    All tasks write numbered pieces. For a `single_file`, those are then put end to end.
+    """
+    with Storage(lines.sparkSession).staged(path) as staging:
         folder = f"{staging}-pieces" if single_file else staging
         lines.write.text(folder, compression="none", lineSep="\n")
         if single_file:
-            (piece,) = (name for name in storage.children(folder) if name.startswith("part-"))
-            storage.move(f"{folder}/{piece}", staging)
+            concatenate(lines.sparkSession, folder, staging)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -53,7 +54,7 @@ def with_read_order(lines: DataFrame) -> DataFrame:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """One row per split. Spark plans the scan with a list of all splits anyway, so these are safe to broadcast."""
+    """One row per split, with the `shift` from its lines' read order to their numbers."""
     splits = lines.groupBy("split").agg(
         F.count("*").alias("lines"),
         F.min("read_order").alias("first"),
@@ -63,11 +64,17 @@ def _splits(lines: DataFrame) -> DataFrame:
     return splits.withColumn("shift", earlier_lines + 1 - F.col("first"))
 
 
+def _with_splits(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Join the lines to their splits, which are broadcast if they are few: one per partition and per file at most."""
+    most_splits = lines.rdd.getNumPartitions() + len(lines.inputFiles())
+    return lines.join(F.broadcast(splits) if most_splits <= MAX_BROADCAST_SPLITS else splits, "split")
+
+
 def number_lines(texts: DataFrame) -> DataFrame:
     """The physical lines of checkpointed, ordered `line_text` as a file of them would have them, with `line_no`."""
     physical = F.explode(F.split("line_text", "\n")).alias("line_text")
     lines = with_read_order(texts.select(physical)).withColumn("split", F.spark_partition_id())
-    return lines.join(F.broadcast(_splits(lines)), "split").selectExpr("read_order + shift AS line_no", "line_text")
+    return _with_splits(lines, _splits(lines)).selectExpr("read_order + shift AS line_no", "line_text")
 
 
 def exact_lines(lines: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def exact_lines(lines: DataFrame) -> DataFrame:
     """
     is_short = F.sum("bytes").over(Window.partitionBy("split.file_path")) < F.col("split.file_size")
     lost_mark = is_short & (F.col("split.file_block_start") == 0) & ~F.col("split.file_path").rlike(COMPRESSED)
-    joined = lines.join(F.broadcast(_splits(lines).withColumn("lost_mark", lost_mark)), "split")
+    joined = _with_splits(lines, _splits(lines).withColumn("lost_mark", lost_mark))
     mark = F.when(F.expr("lost_mark AND read_order = first"), "\ufeff").otherwise("")
     return joined.select(
         "split", F.expr("read_order + shift").alias("line_no"), F.concat(mark, "line_text").alias("line_text")
@@ -91,6 +98,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     The lines are read twice, and have to be split alike both times. By default a cluster splits files by the
     cores that it has at the moment, so there they are stored first.
     """
+    Storage(spark).recover(path)
     lines = with_read_order(scan_lines(spark.read, path))
     splits_alike = is_local(spark) or spark.conf.get("spark.sql.files.minPartitionNum", None)
     return exact_lines(lines if splits_alike else materialize(lines)).drop("split")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strainloom import open_catalog
-from strainloom.sources.batches import History, KeyedTable, Keys
+from strainloom.sources.batches import History, KeyedTable
 from strainloom.sources.folders import scan_file_manifest, scan_file_tree
+from strainloom.sources.pruning import Keys
 from strainloom.sources.schemas import SchemaError
 from strainloom.sources.storage import Storage
 from strainloom.sources.tables import SnapshotTable, VersionedTable, write_table
@@ -72,7 +73,7 @@ def test_lines_round_trip_in_order_across_pieces_and_splits(spark, tmp_path, sin
     texts = [["", f' "é{number}" \r', f"a\t{number}\nb\n"][number % 3] for number in range(900)]
     texts[:500] = [f"\ufeff{text}" for text in texts[:500]]
     rows = frame(spark, "place long, line_text string", enumerate(texts)).repartition(5)
-    write_lines(sort_lines(rows, ["place"], single_file), str(tmp_path / "out.dat"), single_file)
+    write_lines(sort_lines(rows, ["place"]), str(tmp_path / "out.dat"), single_file)
     assert (tmp_path / "out.dat").is_file() == single_file
     assert written_bytes(tmp_path / "out.dat") == ("\n".join(texts) + "\n").encode()
     assert rows_of(read_lines(spark, str(tmp_path / "out.dat"))) == list(enumerate("\n".join(texts).split("\n"), 1))

@@ -4,7 +4,7 @@ import pytest
 
 from strainloom import examples
 from strainloom.plans.archive import history as export_history
-from strainloom.plans.archive import retention, snapshots
+from strainloom.plans.archive import restore, retention, snapshots
 from strainloom.plans.archive import sql as archive_sql
 from strainloom.plans.changes import history as status_history
 from strainloom.plans.changes import incremental, merge
@@ -16,8 +16,9 @@ from strainloom.plans.feed import sql as feed_sql
 from strainloom.plans.feed import steps as feed_steps
 from strainloom.plans.network import genotypes
 from strainloom.plans.network import sql as network_sql
+from strainloom.plans.operations import release
 from strainloom.plans.operations import sql as operations_sql
-from strainloom.plans.protocols import reconcile
+from strainloom.plans.protocols import reconcile, stored
 from strainloom.plans.protocols import sql as protocols_sql
 from strainloom.plans.protocols import steps as protocol_steps
 from strainloom.plans.quality import codes, integrity, text
@@ -53,7 +54,10 @@ STATEMENTS = {
     reconcile.genotype_files: protocols_sql.STRAIN_PROTOCOLS,
     reconcile.genotype_file_audit: protocols_sql.ENTRY_OUTCOMES,
     reconcile.genotype_file_dry_run: protocols_sql.PENDING_FILE_CHANGES,
+    stored.update_stored_protocols: protocols_sql.REWRITTEN_STRAINS,
     examples.resume_nightly_run: operations_sql.NIGHTLY_TOTALS,
+    release.public_catalog_release: operations_sql.RELEASE_CONTENTS,
+    restore.restore_catalog_from_exports: archive_sql.RESTORED_LINKS,
     examples.expired_on_day: archive_sql.EXPIRED_EXPORTS,
     retention.export_calendar_gaps: archive_sql.CALENDAR_GAPS,
     snapshots.load_feed_archive: archive_sql.ARCHIVED_RECORDS,
@@ -148,6 +152,9 @@ ALWAYS_REPORTING = [
     text.catalog_column_profile,
     integrity.catalog_integrity_audit,
     summaries.feed_cube,
+    alleles.merge_duplicate_alleles,
+    release.public_catalog_release,
+    restore.restore_catalog_from_exports,
 ]
 
 CASES = [
