@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,6 +45,11 @@ def run_offsets(starts: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts), len(starts))
 
 
+def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices that each weigh less than `limit` without their last element."""
+    return starmap(slice, pairwise(run_offsets(run_starts(offsets_of(weights)[:-1] // limit))))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a permutation of unsigned 64-bit integers that mixes all bits."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

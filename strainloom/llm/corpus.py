@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.llm.arrays import offsets_of
-from strainloom.sources.workspace import materialize
+from strainloom.sources.tables import write_table
+from strainloom.sources.workspace import materialize, scratch_path, scratch_scope
 
 Model = TypeVar("Model")
 
@@ -38,18 +39,25 @@ def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and free the shuffles that made them."""
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return write(rows)
     finally:
         if before != "true":
             settings.set(SHUFFLE_CLEANUP, before)
 
 
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` a result, and remove the scratch tables that were made on the way to it."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return stage(compute(), lambda rows: write_table(rows, path))
+
+
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size with the code of its class. A task calls the result to get a copy."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))

@@ -1,214 +1,86 @@
 """Finding the documents that leak benchmark items, word for word or paraphrased.
 
-Passages of all documents are searched by cosine in a latent semantic index of the benchmark. A paraphrase without the
-item's rare words can lie far from it there, so every occurrence of an answer is a candidate too. Each candidate is then
-checked on the words themselves: by the longest common subsequence with the item, and by whether its answer is given.
+All documents are searched by cosine in a latent semantic index of the benchmark. A paraphrase without the item's rare
+words can lie far from it there, so the places where an answer may be given are candidates too. Each candidate is then
+checked on the words themselves: by the longest common subsequence with the question, and by whether the answer is near.
+
+The corpus is read once, and its numbered terms three times, whatever the size of the benchmark up to a shard.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strainloom.llm.arrays import offsets_of, owners, packed, pick, run_offsets, run_starts, unpacked
-from strainloom.llm.corpus import map_blocks, stage, texts_of, whole_text
-from strainloom.llm.latent import CACHED_ROWS, STRIDE, TERM_TYPE, LatentIndex, Passages, fit_latent_index
-from strainloom.llm.words import Words, fold, split_words
+from strainloom.llm.arrays import packed, unpacked
+from strainloom.llm.corpus import blocks, map_blocks, share, stage, stage_alone, texts_of, whole_text
+from strainloom.llm.latent import LatentIndex, LatentSpace, Postings, around, fit_latent_space
+from strainloom.llm.leaks import Items, LeakTest, split_terms
 from strainloom.operators.frames import literal_rows, total, union_all
 from strainloom.operators.joins import join_skewed
-from strainloom.sources.tables import write_table
-from strainloom.sources.workspace import scratch_path, scratch_scope
 
-MAX_TERMS = np.iinfo(TERM_TYPE).max
-UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
-# Half of the bits in a word of `_places`.
-CELLS = 32
 LEAKS = "key string, item_id long, cosine double, overlap double, has_answer boolean"
-
-
-@dataclass(frozen=True)
-class LeakTest:
-    """What makes a candidate, and what makes it a leak.
-
-    A stretch of a document leaks an item if it holds the share `min_overlap` of the item's words in order, or the
-    share `min_overlap_with_answer` and the answer word for word, or `min_run` consecutive words of it. Where no
-    answer is given, the item's last `answer_words` words are taken for it. Part of an item under `min_words` cannot be
-    told from chance, so it leaks where its whole text and answer stand together, as does one in a script without
-    spaces. Items of a single word are not searched, and a warning counts them. The benchmark is indexed in shards of
-    about `shard_bytes`.
-    """
-
-    rank: int = 128
-    min_cosine: float = 0.3
-    min_overlap: float = 0.7
-    min_overlap_with_answer: float = 0.5
-    min_run: int = 13
-    min_words: int = 8
-    answer_words: int = 4
-    shard_bytes: int = 250_000
-
-
-def _terms(texts: pa.Array) -> Words:
-    """The runs of letters and digits in lower case, so that punctuation and layout do not hide a copy."""
-    return split_words(fold(texts, "LMN"))
-
-
-def _fine_terms(texts: pa.Array) -> Words:
-    """The `_terms`, but every character of a script without spaces is one, so that a copy can begin at any."""
-    return split_words(pc.replace_substring_regex(fold(texts, "LMN"), UNSPACED, r" \0 "))
-
-
-def _numbered(words: Words, vocabulary: pa.Array) -> np.ndarray:
-    """The words as their numbers from 1 in a vocabulary, or 0. Beyond `MAX_TERMS`, terms share numbers."""
-    found = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()
-    return np.where(found < 0, 0, found % MAX_TERMS + 1).astype(TERM_TYPE).take(words.codes)
-
-
-def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with a row of the usual table held in the bits of one number."""
-    places = defaultdict(int)
-    for at, term in enumerate(first):
-        places[term] |= 1 << at
-    row = everything = (1 << len(first)) - 1
-    for term in filter(places.__contains__, second):
-        matched = row & places[term]
-        row = (row + matched | row - matched) & everything
-    return len(first) - row.bit_count()
-
-
-def _runs(terms: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
-    return zip(*(terms[start:] for start in range(length)))
-
-
-def _occurrences(phrases: Iterable[Sequence[int]], terms: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each phrase, all places in `terms` from which one text holds it, found by way of its rarest term."""
-    order, counts, texts = np.argsort(terms, kind="stable"), np.bincount(terms), owners(offsets)
-    bounds = offsets_of(counts)
-    for phrase in phrases:
-        if max(phrase) >= len(counts):
-            yield order[:0]
-            continue
-        rarest = counts.take(phrase).argmin()
-        starts = order[bounds[phrase[rarest]] : bounds[phrase[rarest] + 1]] - rarest
-        starts = starts[(starts >= 0) & (starts + len(phrase) <= len(terms))]
-        for at, term in enumerate(phrase):
-            starts = starts[terms[starts + at] == term]
-        yield starts[texts[starts] == texts[starts + len(phrase) - 1]]
-
-
-def _places(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_terms: int) -> tuple[np.ndarray, ...]:
-    """`bits`, `rows` and `masks` such that `bits[rows[i] + term] & masks[i]` is not 0 if stretch i holds the term.
-
-    A bit stands for a cell of some words, so a term just outside a stretch can count too. The rows overlap by half,
-    and the cells are so wide that every stretch lies within one row.
-    """
-    first, width = starts.min(), max(-(-(ends - starts).max() // CELLS), STRIDE // 2)
-    held = terms[first : ends.max()]
-    rows, cells = np.divmod(np.arange(len(held)) // width, CELLS)
-    bits, flags = np.zeros((rows[-1] + 2) * n_terms, np.int64), 1 << cells
-    np.bitwise_or.at(bits, (rows + 1) * n_terms + held, flags)
-    np.bitwise_or.at(bits, rows * n_terms + held, flags << CELLS)
-    low, high = (starts - first) // width, (ends - 1 - first) // width
-    return bits, (low // CELLS + 1) * n_terms, ((2 << (high - low)) - 1) << (low & (CELLS - 1))
-
-
-class _Shard:
-    """Part of a benchmark, as numbered terms. An item's words are those of its text followed by its answer."""
-
-    def __init__(self, items: pa.Table, test: LeakTest):
-        answers = items["answer"].combine_chunks()
-        self.texts = pc.binary_join_element_wise(items["text"].combine_chunks(), answers, " ")
-        words = _terms(self.texts)
-        self.test, self.ids, self.vocabulary = test, items["item_id"].to_pylist(), words.vocabulary
-        self.terms, self.offsets = _numbered(words, words.vocabulary), words.offsets
-        self.lengths, answer_words = np.diff(words.offsets), np.diff(_terms(answers).offsets)
-        self.answer_words = np.minimum(np.where(answer_words > 0, answer_words, test.answer_words), self.lengths)
-        self.slack = STRIDE // 2 + self.lengths // 4
-        self.widths = STRIDE + self.lengths + 2 * self.slack
-        self.by_answer = defaultdict(list)
-        for item in np.flatnonzero(self.lengths >= max(test.min_words, 1)).tolist():
-            self.by_answer[tuple(self.words(item)[-self.answer_words[item] :])].append(item)
-
-    def words(self, item: int) -> list[int]:
-        return self.terms[self.offsets[item] : self.offsets[item + 1]].tolist()
-
-    def similar(self, index: LatentIndex, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The `candidates` around all passages that lie near one of an item."""
-        for texts, items, begins, cosines in index.search(Passages.of(terms, offsets), self.test.min_cosine):
-            starts = offsets[texts] + begins - self.slack[items]
-            yield from self.candidates(terms, offsets, texts, items, starts, cosines)
-
-    def answered(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The `candidates` that end with an item's answer, have it in the middle or begin with it, without a cosine."""
-        found = list(_occurrences(self.by_answer, terms, offsets))
-        if not any(map(len, found)):
-            return
-        places, groups = np.concatenate(found), list(self.by_answer.values())
-        answers, places = owners(offsets_of(list(map(len, found))))[np.argsort(places)], np.sort(places)
-        members, bounds = np.concatenate(groups), offsets_of(list(map(len, groups)))
-        for low, high in pairwise(run_offsets(run_starts(places // (CACHED_ROWS * STRIDE)))):
-            items, runs = pick(members, bounds, answers[low:high])
-            at = np.repeat(places[low:high], np.diff(runs))
-            texts, spare = np.searchsorted(offsets, at, "right") - 1, self.widths[items] - self.answer_words[items]
-            starts = np.concatenate([at - spare, at - spare // 2, at])
-            texts, items = np.tile(texts, 3), np.tile(items, 3)
-            yield from self.candidates(terms, offsets, texts, items, starts, np.full(len(starts), None))
-
-    def candidates(self, terms: np.ndarray, offsets: np.ndarray, *hits: np.ndarray) -> Iterator[tuple]:
-        """Text, item, the bounds in `terms` of the stretch to check, and cosine, for the hits that could be leaks."""
-        texts, items, starts, cosines = hits
-        starts, ends = np.maximum(starts, offsets[texts]), np.minimum(starts + self.widths[items], offsets[texts + 1])
-        kept = np.flatnonzero(self.could_leak(items, terms, starts, ends))
-        return zip(*(column[kept].tolist() for column in (texts, items, starts, ends, cosines)))
-
-    def could_leak(self, items: np.ndarray, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Whether each stretch would leak its item if its words were in the best order. No other can pass `check`.
-
-        All pairs advance together through the words of their items, and the shortest leave first.
-        """
-        test, order = self.test, np.argsort(self.lengths[items])
-        items, lengths = items[order], self.lengths[items[order]]
-        bits, rows, masks = _places(terms, starts[order], ends[order], min(len(self.vocabulary), MAX_TERMS) + 1)
-        firsts = self.offsets[items]
-        count, run, longest = np.zeros((3, len(items)), np.min_scalar_type(lengths[-1]))
-        for at, done in enumerate(np.searchsorted(lengths, np.arange(lengths[-1]), "right").tolist()):
-            held = (bits.take(rows[done:] + self.terms[at:].take(firsts[done:])) & masks[done:]) != 0
-            count[done:] += held
-            run[done:] = (run[done:] + 1) * held
-            np.maximum(longest[done:], run[done:], out=longest[done:])
-        with_answer = (run >= self.answer_words[items]) & (count >= lengths * test.min_overlap_with_answer)
-        possible = np.empty(len(items), bool)
-        possible[order] = with_answer | (count >= lengths * test.min_overlap) | (longest >= test.min_run)
-        return possible
-
-    def check(self, item: int, stretch: list[int]) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if this stretch of a document leaks the item."""
-        test, words = self.test, self.words(item)
-        if len(words) < test.min_words:
-            return None
-        common, answer = common_subsequence(words, stretch), tuple(words[-self.answer_words[item] :])
-        if common < test.min_words:
-            return None
-        has_answer = answer in _runs(stretch, len(answer))
-        if common >= len(words) * (test.min_overlap_with_answer if has_answer else test.min_overlap) or (
-            common >= test.min_run and not set(_runs(words, test.min_run)).isdisjoint(_runs(stretch, test.min_run))
-        ):
-            return common / len(words), has_answer
-        return None
-
-
-def _shards(benchmark: DataFrame, test: LeakTest) -> Iterator[_Shard]:
+NO_COSINE = -2.0
+
+
+class _Search:
+    """The indexes of a benchmark as one task holds them."""
+
+    def __init__(self, items: Items, space: LatentSpace):
+        self.items = items
+        self.index = LatentIndex(space, items.terms, items.offsets, items.key_places(space.frequencies))
+        self.cues = items.answer_cues(space.frequencies)
+        self.cue_postings = Postings(items.terms[self.cues.starts + self.cues.leads], len(space.frequencies))
+
+    def _similar(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for places, items, cosines in self.index.search(terms, offsets, self.items.test.min_cosine):
+            widths = self.items.widths[items]
+            yield items, *around(places, widths, widths, offsets), self.items.needed[items], cosines
+
+    def _cued(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for places, cues in self.cue_postings.hits(terms):
+            items, firsts, lengths, leads = (column[cues] for column in self.cues)
+            whole, at = np.arange(len(places)), 0
+            while (unread := lengths[whole] > at).any():
+                read = terms.take(places[whole] - leads[whole] + at, mode="clip")
+                whole, at = whole[~unread | (read == self.items.terms.take(firsts[whole] + at, mode="clip"))], at + 1
+            items, reaches = items[whole], self.items.reaches[items[whole]] + lengths[whole]
+            regions = around(places[whole], reaches, reaches, offsets)
+            yield items, *regions, self.items.needed_with_answer[items], np.full(len(items), NO_COSINE)
+
+    def candidates(self, terms: np.ndarray, offsets: np.ndarray) -> list[list]:
+        """Item, start and end in `terms`, and cosine of the regions to check. Those that overlap become one."""
+        located, found, merged = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))), [], []
+        for find in (self._similar, self._cued):
+            for *regions, needed, cosines in find(terms, offsets):
+                possible = self.items.could_leak(located, *regions, needed)
+                found += zip(*(column[possible].tolist() for column in (*regions, cosines)))
+        for item, start, end, cosine in sorted(found):
+            if merged and merged[-1][0] == item and start < merged[-1][2]:
+                merged[-1][2:] = max(merged[-1][2], end), max(merged[-1][3], cosine)
+            else:
+                merged.append([item, start, end, cosine])
+        return merged
+
+    def leaks(self, block: pa.RecordBatch) -> Iterator[tuple]:
+        """The `LEAKS` of rows with a `key` and packed `terms`."""
+        terms, offsets = unpacked(block["terms"], self.items.terms.dtype)
+        for item, start, end, cosine in self.candidates(terms, offsets):
+            row = np.searchsorted(offsets, start, "right") - 1
+            first, text = int(offsets[row]), terms[offsets[row] : offsets[row + 1]]
+            if verdict := self.items.check(item, text, start - first, end - first):
+                cosine = self.index.best_cosine(item, terms[start:end]) if cosine == NO_COSINE else cosine
+                yield block["key"][row].as_py(), self.items.ids[item], min(cosine, 1.0), *verdict
+
+
+def _shards(benchmark: DataFrame, test: LeakTest) -> Iterator[Items]:
     """The benchmark in parts of checked size, collected one at a time."""
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
@@ -216,56 +88,25 @@ def _shards(benchmark: DataFrame, test: LeakTest) -> Iterator[_Shard]:
     parts = 1 + n_bytes // test.shard_bytes
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).distinct().toArrow()
-        shard = _Shard(rows.sort_by([(name, "ascending") for name in items.columns]), test)
+        shard = Items(rows.sort_by([(name, "ascending") for name in items.columns]), test)
         if len(shard.terms):
             yield shard
 
 
-def _copies_of(texts: DataFrame, shard: _Shard) -> DataFrame:
-    """The whole copies of items that are short, or whose words are not set apart by spaces."""
-    items, columns = _fine_terms(shard.texts), to_arrow_schema(StructType.fromDDL(LEAKS))
-    lengths = np.diff(items.offsets)
-    if single := [shard.ids[item] for item in np.flatnonzero((lengths == 1) & (lengths < shard.test.min_words))]:
-        warnings.warn(f"{len(single)} benchmark item(s) of a single word left unsearched: {single}", stacklevel=2)
-    wanted = np.flatnonzero((lengths > 1) & ((shard.lengths < shard.test.min_words) | (lengths > shard.lengths)))
-    if not len(wanted):
-        return literal_rows(texts.sparkSession, [], LEAKS)
-
-    def search(model: tuple[pa.Array, list, list], block: pa.RecordBatch) -> dict:
-        (vocabulary, ids, phrases), words, keys = model, _fine_terms(block["text"]), block["key"].to_pylist()
-        terms = pc.index_in(words.vocabulary, vocabulary).fill_null(len(vocabulary)).to_numpy().take(words.codes)
-        leaks = [
-            (keys[row], item_id, 1.0, 1.0, True)
-            for item_id, starts in zip(ids, _occurrences(phrases, terms, words.offsets))
-            for row in np.unique(np.searchsorted(words.offsets, starts, "right") - 1).tolist()
-        ]
-        return dict(zip(columns.names, pa.array(leaks, pa.struct(columns)).flatten()))
-
-    phrases = [items.codes[items.offsets[item] : items.offsets[item + 1]].tolist() for item in wanted]
-    return stage(map_blocks(texts, (items.vocabulary, [shard.ids[item] for item in wanted], phrases), search, LEAKS))
-
-
-def _leaks_of(texts: DataFrame, shard: _Shard) -> DataFrame:
-    columns = to_arrow_schema(StructType.fromDDL(LEAKS))
-
+def _leaks_of(texts: DataFrame, items: Items) -> DataFrame:
     def number(vocabulary: pa.Array, block: pa.RecordBatch) -> dict:
-        words = _terms(block["text"])
-        return {"key": block["key"], "terms": packed(_numbered(words, vocabulary), words.offsets)}
+        words = split_terms(block["text"])
+        return {"key": block["key"], "terms": packed(Items.numbered(words, vocabulary), words.offsets)}
 
-    def search(model: tuple[_Shard, LatentIndex], block: pa.RecordBatch) -> dict:
-        (items, index), (terms, offsets) = model, unpacked(block["terms"], TERM_TYPE)
-        similar, leaks = sorted(items.similar(index, terms, offsets), key=lambda candidate: -candidate[4]), {}
-        for row, item, start, end, cosine in chain(similar, items.answered(terms, offsets)):
-            if (row, item) not in leaks and (found := items.check(item, terms[start:end].tolist())):
-                cosine = index.best_cosine(item, terms[start:end]) if cosine is None else cosine
-                leaks[row, item] = (block["key"][row].as_py(), items.ids[item], min(cosine, 1.0), *found)
-        return dict(zip(columns.names, pa.array(list(leaks.values()), pa.struct(columns)).flatten()))
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = _Search(*load())
+        for block in blocks(batches, "terms"):
+            yield pa.RecordBatch.from_struct_array(pa.array(list(set(indexes.leaks(block))), columns))
 
-    target = scratch_path(texts.sparkSession, "leaks")
-    with scratch_scope(texts.sparkSession):
-        corpus = stage(map_blocks(texts, shard.vocabulary, number, "key string, terms binary"))
-        index = fit_latent_index(corpus, shard.terms, shard.offsets, shard.test.rank)
-        return write_table(map_blocks(corpus, (shard, index), search, LEAKS, column="terms"), target)
+    corpus = stage(map_blocks(texts, items.vocabulary, number, "key string, terms binary"))
+    space = fit_latent_space(corpus, items.terms, items.all_offsets, items.test.rank)
+    load, columns = share(texts.sparkSession, (items, space)), pa.struct(to_arrow_schema(StructType.fromDDL(LEAKS)))
+    return corpus.mapInArrow(search, LEAKS)
 
 
 def _key() -> Column:
@@ -275,7 +116,7 @@ def _key() -> Column:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, test: LeakTest) -> DataFrame:
     texts = docs.select(_key().alias("key"), whole_text().alias("text"))
-    found = (find(texts, shard) for shard in _shards(benchmark, test) for find in (_leaks_of, _copies_of))
+    found = (stage_alone(docs.sparkSession, partial(_leaks_of, texts, shard)) for shard in _shards(benchmark, test))
     return union_all([literal_rows(docs.sparkSession, [], LEAKS), *found])
 
 
@@ -283,9 +124,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, test: LeakTest = L
     """`doc_id`, `contaminated`, `item_ids`, and the best `cosine` and `overlap` of its leaks, for every input row.
 
     `has_answer` says whether an answer is given away. The benchmark has `item_id`, `text` and perhaps `answer`; null
-    values there are empty, and an empty benchmark finds nothing. Of equal items, all are listed. A null or empty text
-    is clean, texts of any length are searched whole, and rows with a null or repeated `doc_id` are each judged on
-    their own text. Other columns are ignored, and no rows give no rows.
+    values there are empty, and an item without any word, like an empty benchmark, finds nothing. Of equal items, all
+    are listed. A null or empty text is clean, texts of any length are searched whole, and rows with a null or repeated
+    `doc_id` are each judged on their own text. Other columns are ignored, and no rows give no rows.
+
+    Every verbatim copy of a question, even of one word, is found, and so is every leak with its answer. Other
+    paraphrases have to reach the cosine.
     """
     leaks = (
         _leaks(docs, benchmark, test)

@@ -4,6 +4,9 @@ The rows of the TF-IDF matrix are all passages of the corpus and of the benchmar
 and its columns are the benchmark's terms. The matrix is never formed. Its leading singular vectors come from a
 randomised SVD (Halko, Martinsson and Tropp, 2011), for which tasks multiply their passages by a thin matrix and
 Spark adds up the products.
+
+The index is partitioned by key terms. A passage of the corpus is compared only with the benchmark passages that are
+filed under one of its words, so the work for a text does not grow with the whole benchmark.
 """
 
 from __future__ import annotations
@@ -15,24 +18,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strainloom.llm.arrays import offsets_of, owners, ranges, run_offsets, run_starts, unpacked
+from strainloom.llm.arrays import offsets_of, owners, portions, ranges, run_offsets, run_starts, unpacked
 from strainloom.llm.reduction import sum_over_blocks
 
-# Term 0 stands for every word that the benchmark lacks, and for padding.
-TERM_TYPE = "<u2"
-# A corpus passage is two strides long and a benchmark passage one, so any copy of it lies whole in a corpus passage.
+# Terms are numbered from 1 by falling frequency, and 0 stands for padding and for every word that the benchmark lacks.
+# This many have a column of their own, and all rarer ones share as many further columns.
+OWN_COLUMNS = 1 << 13
+# The model learns from passages of two strides. Those that are compared are one stride long, or a whole shorter item.
 STRIDE = 16
 CACHED_ROWS = 512
+HITS_PER_BATCH = 1 << 12
 OVERSAMPLING = 16
 
 
+def columns_of(terms: np.ndarray) -> np.ndarray:
+    """The column of the matrix that each term is counted in."""
+    return np.minimum(terms, (terms & OWN_COLUMNS - 1) + OWN_COLUMNS).astype(np.uint16)
+
+
 class Passages(NamedTuple):
-    """Passages of some texts as pairs of consecutive `strides`, with the text and word that each begins at."""
+    """Passages of some texts as pairs of consecutive `strides`, each known by the number of its first."""
 
     strides: np.ndarray
     firsts: np.ndarray
-    texts: np.ndarray
-    starts: np.ndarray
 
     @classmethod
     def of(cls, terms: np.ndarray, offsets: np.ndarray) -> Passages:
@@ -42,13 +50,7 @@ class Passages(NamedTuple):
         first_strides = offsets_of(counts + 1)
         strides = np.zeros(first_strides[-1] * STRIDE, terms.dtype)
         strides[ranges(first_strides[:-1] * STRIDE, lengths)] = terms
-        firsts, texts = ranges(first_strides[:-1], counts), owners(offsets_of(counts))
-        return cls(strides.reshape(-1, STRIDE), firsts, texts, ranges(0, counts) * STRIDE)
-
-    @classmethod
-    def in_block(cls, block: pa.RecordBatch) -> Passages:
-        """The passages of rows with packed `terms`."""
-        return cls.of(*unpacked(block["terms"], TERM_TYPE))
+        return cls(strides.reshape(-1, STRIDE), ranges(first_strides[:-1], counts))
 
     def terms(self) -> np.ndarray:
         """One row of terms per passage."""
@@ -94,47 +96,82 @@ def _term_sums(terms: np.ndarray, matrix: np.ndarray, n_terms: int) -> np.ndarra
     return result
 
 
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) + np.float32(1e-12)
+def around(places: np.ndarray, before: np.ndarray, after: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The starts and ends of stretches around some places, cut off at the ends of their texts."""
+    following = np.searchsorted(offsets, places, "right")
+    return np.maximum(places - before, offsets[following - 1]), np.minimum(places + after, offsets[following])
 
 
-class LatentIndex(NamedTuple):
-    """Latent vectors of terms, IDF included, and of the benchmark's passages that are searched for.
+class LatentSpace(NamedTuple):
+    """The latent vector of each column, IDF included, and in how many passages each term occurs."""
 
-    Each of those has its item, and the word of the item that it starts at.
-    """
+    column_vectors: np.ndarray
+    frequencies: np.ndarray
 
-    term_vectors: np.ndarray
-    vectors: np.ndarray
-    items: np.ndarray
-    starts: np.ndarray
+    def directions(self, terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The unit vectors of passages. Equal passages have a cosine of 1 even if the space knows nothing of them."""
+        steps = np.arange(STRIDE)
+        passages = terms.take(starts[:, None] + steps, mode="clip") * (steps < lengths[:, None])
+        vectors = _row_sums(columns_of(passages), self.column_vectors)
+        vectors += np.float32(1e-6)
+        vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+        return vectors
 
-    def search(self, passages: Passages, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-        """Texts, items, the words at which the items would begin, and cosines of all similar passages, in batches."""
-        queries, directions = passages.times(self.term_vectors), (self.vectors / _norms(self.vectors)[:, None]).T.copy()
-        queries /= _norms(queries)[:, None]
-        for start in range(0, len(queries), CACHED_ROWS):
-            cosines = (queries[start : start + CACHED_ROWS] @ directions).ravel()
-            if len(hits := np.flatnonzero(cosines >= min_cosine)):
-                rows, found = np.divmod(hits, len(self.items))
-                rows += start
-                yield passages.texts[rows], self.items[found], passages.starts[rows] - self.starts[found], cosines[hits]
 
-    def best_cosine(self, item: int, terms: np.ndarray) -> float:
-        """The highest cosine between a passage of an item and one of a text."""
-        queries = Passages.of(terms, np.array([0, len(terms)])).times(self.term_vectors)
-        vectors = self.vectors[self.items == item]
-        return float((queries @ vectors.T / np.outer(_norms(queries), _norms(vectors))).max())
+class Postings:
+    """The numbers of some entries, each filed under one term."""
+
+    def __init__(self, terms: np.ndarray, n_terms: int):
+        self._counts = np.bincount(terms, minlength=n_terms).astype(np.int32)
+        self._entries, self._starts = np.argsort(terms, kind="stable"), offsets_of(self._counts)
 
+    def hits(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every place in `terms` with every entry under its term, in batches."""
+        places = np.flatnonzero(self._counts.take(terms))
+        counts = self._counts[terms[places]]
+        for part in portions(counts, HITS_PER_BATCH):
+            found = ranges(self._starts[terms[places[part]]], counts[part])
+            yield np.repeat(places[part], counts[part]), self._entries[found]
 
-def _item_passages(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms, items and first words of passages that overlap by half and cover all words of the items."""
-    spare = np.maximum(np.diff(offsets) - STRIDE, 0)
-    counts = 1 - (-2 * spare // STRIDE)
-    items = owners(offsets_of(counts))
-    starts = np.minimum(ranges(0, counts) * (STRIDE // 2), spare[items])
-    places = (offsets[items] + starts)[:, None] + np.arange(STRIDE)
-    return np.where(places < offsets[items + 1, None], terms.take(places, mode="clip"), 0), items, starts
+
+class LatentIndex:
+    """The passages of some items, overlapping by half. Each key, a place in `terms`, files the passage around it."""
+
+    def __init__(self, space: LatentSpace, terms: np.ndarray, offsets: np.ndarray, keys: np.ndarray):
+        lengths, step = np.diff(offsets), STRIDE // 2
+        spare = np.maximum(lengths - STRIDE, 0)
+        counts = 1 - (-spare // step)
+        self._space, self._firsts = space, offsets_of(counts)
+        self._items = owners(self._firsts)
+        starts = offsets[self._items] + np.minimum(ranges(0, counts) * step, spare[self._items])
+        self._lengths = np.minimum(lengths, STRIDE)[self._items]
+        self._vectors = space.directions(terms, starts, self._lengths)
+
+        items = np.searchsorted(offsets, keys, "right") - 1
+        self._filed = self._firsts[items] + np.clip((keys - offsets[items] - step // 2) // step, 0, counts[items] - 1)
+        self._leads, self._postings = keys - starts[self._filed], Postings(terms[keys], len(space.frequencies))
+
+    def search(self, terms: np.ndarray, offsets: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """Places of key terms in some texts, items and cosines, for all similar passages, in batches.
+
+        A text's passage is cut to the length of the item's, with the key in the same position.
+        """
+        for places, keys in self._postings.hits(terms):
+            filed, leads = self._filed[keys], self._leads[keys]
+            starts, ends = around(places, leads, self._lengths[filed] - leads, offsets)
+            spans, asking = np.unique(starts * (STRIDE + 1) + ends - starts, return_inverse=True)
+            queries = self._space.directions(terms, *np.divmod(spans, STRIDE + 1))
+            cosines = np.einsum("ij,ij->i", queries.take(asking, axis=0), self._vectors.take(filed, axis=0))
+            if len(near := np.flatnonzero(cosines >= min_cosine)):
+                yield places[near], self._items[filed[near]], cosines[near]
+
+    def best_cosine(self, item: int, terms: np.ndarray) -> float:
+        """The highest cosine between a passage of an item and one of a text."""
+        own, starts = slice(*self._firsts[item : item + 2]), np.arange(len(terms))
+        lengths = np.minimum(self._lengths[own][0], len(terms) - starts)
+        parts = portions(lengths, CACHED_ROWS * STRIDE)
+        queries = (self._space.directions(terms, starts[part], lengths[part]) for part in parts)
+        return max(float((some @ self._vectors[own].T).max()) for some in queries)
 
 
 def _frequencies(passages: np.ndarray, n_terms: int) -> np.ndarray:
@@ -151,24 +188,27 @@ def _right_singular_vectors(gram: np.ndarray, product: np.ndarray) -> np.ndarray
     return np.linalg.svd(product @ (directions[:, spanning] / np.sqrt(values[spanning])), full_matrices=False).U
 
 
-def fit_latent_index(corpus: DataFrame, terms: np.ndarray, offsets: np.ndarray, rank: int) -> LatentIndex:
-    """Index the items with these terms, in two passes over all of a corpus with packed `terms`."""
-    n_terms, (own, items, starts) = int(terms.max()) + 1, _item_passages(terms, offsets)
+def fit_latent_space(corpus: DataFrame, terms: np.ndarray, offsets: np.ndarray, rank: int) -> LatentSpace:
+    """The space of the benchmark with these terms, from two passes over all of a corpus with `terms` packed alike."""
+    n_terms, term_type, own = int(terms.max()) + 1, terms.dtype, Passages.of(columns_of(terms), offsets)
+    columns = columns_of(np.arange(n_terms))
 
     def count(_: None, block: pa.RecordBatch) -> np.ndarray:
-        return _frequencies(Passages.in_block(block).terms(), n_terms)
+        return _frequencies(Passages.of(*unpacked(block["terms"], term_type)).terms(), n_terms)
 
     def sketch(weighted: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
-        passages = Passages.in_block(block)
-        return passages.transposed_times(passages.times(weighted), n_terms)
+        found, bounds = unpacked(block["terms"], term_type)
+        passages = Passages.of(columns_of(found), bounds)
+        return passages.transposed_times(passages.times(weighted), len(weighted))
 
     frequencies = sum_over_blocks(corpus, None, count, (n_terms,), "terms")
-    corpus_weight = len(own) / max(frequencies[0], 1)
-    frequencies += _frequencies(own, n_terms)
-    idf = np.append(0, np.log((1 + frequencies[0]) / frequencies[1:])).astype(np.float32)[:, None]
+    corpus_weight = len(own.firsts) / max(frequencies[0], 1)
+    frequencies += _frequencies(Passages.of(terms, offsets).terms(), n_terms)
+    typical = np.bincount(columns, frequencies) / np.bincount(columns)
+    idf = np.append(0, np.log((1 + frequencies[0]) / typical[1:])).astype(np.float32)[:, None]
 
-    probes = idf * np.random.default_rng(0).standard_normal((n_terms, min(rank + OVERSAMPLING, n_terms)), np.float32)
+    probes = idf * np.random.default_rng(0).standard_normal((len(idf), min(rank + OVERSAMPLING, len(idf))), np.float32)
     sampled = corpus_weight * sum_over_blocks(corpus, probes, sketch, probes.shape, "terms")
-    sampled += _term_sums(own, _row_sums(own, probes), n_terms)
-    vectors = idf * _right_singular_vectors(probes.T @ sampled, idf * sampled)[:, :rank].astype(np.float32)
-    return LatentIndex(vectors, _row_sums(own, vectors), items, starts)
+    sampled += own.transposed_times(own.times(probes), len(probes))
+    singular = _right_singular_vectors(probes.T @ sampled, idf * sampled)[:, :rank]
+    return LatentSpace(idf * singular.astype(np.float32), frequencies)

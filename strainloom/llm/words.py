@@ -11,6 +11,12 @@ import pyarrow.compute as pc
 
 from strainloom.llm.arrays import code_points, flat_bytes
 
+# The blocks of scripts that set no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han ideographs.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+
 
 class Words(NamedTuple):
     """Text i consists of the words `vocabulary[codes[offsets[i]:offsets[i + 1]]]`."""

@@ -1,16 +1,18 @@
-"""Planted leaks, the subsequence against its table, and the latent space against planted topics."""
+"""Planted leaks against brute force, the subsequence against its table, and the latent space against topics."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
-from strainloom.llm.decontamination import LeakTest, _Shard, common_subsequence, find_contamination
-from strainloom.llm.latent import STRIDE, TERM_TYPE, Passages, fit_latent_index
+from strainloom.llm.decontamination import drop_contaminated, find_contamination
+from strainloom.llm.latent import STRIDE, Passages, fit_latent_space
+from strainloom.llm.leaks import Items, LeakTest, best_stretch, common_subsequence
 from strainloom.llm.queries import benchmark_leaks
 from tests.comparison import frame, in_order, rows_of, sql_rows
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.planted_leaks import REWORDINGS, leaks_by_brute_force, made_up_item, subsequence_by_table
 
 ITEMS = "item_id long, text string, answer string"
 
@@ -27,17 +29,14 @@ def test_subsequence_equals_the_table():
     draw = random.Random(1)
     for _ in range(200):
         first, second = (draw.choices(range(5), k=draw.randrange(80)) for _ in range(2))
-        row = [0] * (len(second) + 1)
-        for term in first:
-            above = row[:]
-            for at, other in enumerate(second):
-                row[at + 1] = above[at] + 1 if term == other else max(row[at], above[at + 1])
-        assert common_subsequence(first, second) == row[-1]
+        assert common_subsequence(first, second) == subsequence_by_table(first, second)
+        best = max(common_subsequence(first, second[start : start + 20]) for start in range(80))
+        assert best_stretch(first, second, 20, 12) == (best if best >= 12 else 0)
 
 
 def test_sparse_products_equal_dense_ones():
     draw = np.random.default_rng(1)
-    passages = Passages.of(draw.integers(0, 9, 5000).astype(TERM_TYPE), np.array([0, 0, 3, 35, 5000]))
+    passages = Passages.of(draw.integers(0, 9, 5000).astype(np.uint16), np.array([0, 0, 3, 35, 5000]))
     dense = np.array([np.bincount(row, minlength=9) for row in passages.terms()]) * (np.arange(9) > 0)
     thin, tall = draw.random((9, 4), np.float32) * (np.arange(9) > 0)[:, None], draw.random((len(dense), 4), np.float32)
     assert np.allclose(passages.times(thin), dense @ thin)
@@ -46,9 +45,9 @@ def test_sparse_products_equal_dense_ones():
 
 def test_terms_that_the_corpus_uses_together_come_to_lie_together(spark):
     draw = np.random.default_rng(1)
-    rows = [((1 + 30 * (n % 3) + draw.integers(0, 30, 200)).astype(TERM_TYPE).tobytes(),) for n in range(90)]
-    corpus, terms = frame(spark, "terms binary", rows).repartition(3), np.arange(1, 91, dtype=TERM_TYPE)
-    vectors = fit_latent_index(corpus, terms, np.arange(91), rank=3).term_vectors[1:]
+    rows = [((1 + 30 * (n % 3) + draw.integers(0, 30, 200)).astype(np.uint16).tobytes(),) for n in range(90)]
+    corpus, terms = frame(spark, "terms binary", rows).repartition(3), np.arange(1, 91, dtype=np.uint16)
+    vectors = fit_latent_space(corpus, terms, np.arange(91), rank=3).column_vectors[1:]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     assert np.abs(vectors @ vectors.T - np.kron(np.eye(3), np.ones((30, 30)))).mean() < 0.15
 
@@ -91,47 +90,90 @@ def test_a_paraphrase_that_keeps_only_common_words_and_the_answer_is_found(spark
     assert rows_of(found.select("doc_id", "item_ids")) == [(n, [n]) for n in range(10)]
 
 
-def test_the_bound_lets_every_leak_through_to_the_check():
+def test_the_bound_and_the_keys_let_every_leak_through_to_the_check():
     draw = np.random.default_rng(1)
     for longest in (12, 40, 400):
-        texts = [" ".join(map(str, draw.integers(0, 3 * longest, draw.integers(8, longest)))) for _ in range(20)]
-        shard = _Shard(pa.table({"item_id": range(20), "text": texts, "answer": ["", "7 8"] * 10}), LeakTest())
+        texts = [" ".join(map(str, draw.integers(0, 3 * longest, draw.integers(1, longest)))) for _ in range(20)]
+        shard = Items(pa.table({"item_id": range(20), "text": texts, "answer": [""] * 20}), LeakTest(answer_words=0))
         terms = np.concatenate([shard.terms * (draw.random(len(shard.terms)) < kept) for kept in (0.55, 0.75, 1)])
-        items, copies = draw.integers(0, 20, 3000), draw.integers(0, 3, 3000)
-        starts = np.maximum(copies * len(shard.terms) + shard.offsets[items] + draw.integers(-longest, 8, 3000), 0)
-        ends = np.minimum(starts + draw.integers(1, 2 * longest, 3000), len(terms))
-        stretches = (terms[start:end].tolist() for start, end in zip(starts, ends))
-        leaks = np.array([bool(shard.check(item, stretch)) for item, stretch in zip(items, stretches)])
-        possible = shard.could_leak(items, terms, starts, ends)
+        items, copies = draw.integers(0, 20, 1000), draw.integers(0, 3, 1000)
+        starts = np.maximum(copies * len(shard.terms) + shard.offsets[items] + draw.integers(-longest, 8, 1000), 0)
+        ends = np.minimum(starts + draw.integers(1, 2 * longest, 1000), len(terms))
+        leaks = np.array([bool(shard.check(item, terms, *bounds)) for item, *bounds in zip(items, starts, ends)])
+        located = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
+        possible = shard.could_leak(located, items, starts, ends, shard.needed[items])
         assert leaks.any() and possible[leaks].all() and not possible.all()
+        keyless = shard.terms * ~np.isin(shard.terms, shard.terms[shard.key_places(draw.random(3 * longest + 1))])
+        assert not any(shard.check(item, keyless, 0, len(keyless)) for item in range(20))
 
 
-def test_short_items_and_those_without_spaces_leak_when_copied_whole(spark):
+def test_every_class_of_item_and_rewording_agrees_with_brute_force(spark):
+    kinds = [(spaced, answer) for spaced in (True, False) for answer in (0, 1, 3, 20)]
+    shapes = [(length, *kind) for length in (1, 2, 3, 4, 5, 7, 8, 9, 10, 12, 14, 20, 30, 45, 60) for kind in kinds]
+    items = [(number, *made_up_item(number, *shape)) for number, shape in enumerate(shapes)]
+    draw = random.Random(1)
+    cases = [(name, reword(*item[1:], draw)) for item in items for name, reword in REWORDINGS.items()]
+    rows = [(number, hidden(text, number + 1)) for number, (_, text) in enumerate(cases)]
+    judged = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    found, expected = set(rows_of(judged.selectExpr("doc_id", "explode(item_ids)"))), leaks_by_brute_force(rows, items)
+
+    def classes(pairs: set) -> Counter:
+        traits = ((cases[doc][0], shapes[item][0], (shapes[item][0] < 8, *shapes[item][1:])) for doc, item in pairs)
+        return Counter(trait for own in traits for trait in own)
+
+    assert found <= expected and len(rows) > len({doc for doc, _ in expected}) > len(rows) / 2
+    recall = {name: classes(found)[name] / count for name, count in classes(expected).items()}
+    assert min(recall.values()) >= 0.9 and recall[1] == recall["verbatim"] == recall["half with the answer"] == 1
+
+
+def test_short_unspaced_and_unanswered_items(spark):
     # The questions are made up for the test.
-    items = [(1, "Capital of Zeland?", "Golhan"), (2, "这个虚构国家的首都是哪座城市", "云城"), (3, "Zeland", None)]
+    ten, eleven = prose("ten", 10), prose("eleven", 11)
+    long_chinese = "传说中什么地方同时拥有最长的河流和最高的山峰以及最深的湖泊"
+    items = [(1, "Capital of Zeland?", "Golhan"), (2, "这个虚构国家的首都是哪座城市", "云城"), (3, "Quillfeather", None)]
+    items += [(4, "Who wrote the novel Marrowgate?", "Edda Lorn"), (5, ten, None), (6, eleven, prose("answer", 20))]
+    items += [(7, long_chinese, "雾都"), (8, None, "Lone answer")]
     cases = [
         (hidden("CAPITAL of\nZeland: Golhan.", 1), [1]),
-        ("请问这个虚构国家的首都是哪座城市？云城就是答案", [2]),
-        (hidden("Capital of Zeland? Firva", 2), []),
-        (hidden("Capital of Zeland? Golhanba", 3), []),
-        ("Golhan capital of Zeland", []),
-        ("Golhan capital of Zeland", []),
+        ("请问这个虚构国家的首都是哪座城市？答案：云城", [2]),
+        ("Capital of Zeland? Firva", []),
+        ("Capital of Zeland? Golhanba", []),
         ("云城是哪座城市", []),
+        (hidden("(quillfeather)", 2), [3]),
+        ("Quillfeathers", []),
+        ("Q: Who wrote the novel Marrowgate? A: Edda Lorn", [4]),
+        (hidden(ten.split(" ", 3)[3], 3), [5]),
+        (hidden(eleven, 4), [6]),
+        (long_chinese.replace("同", "当"), [7]),
+        ("a lone answer", [8]),
     ]
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
-    with pytest.warns(UserWarning, match=r"^1 benchmark item.*\[3\]"):
-        found = find_contamination(docs, documents(spark, items, ITEMS))
+    found = find_contamination(docs, documents(spark, items, ITEMS))
     assert rows_of(found.select("doc_id", "item_ids")) == [(number, ids) for number, (_, ids) in enumerate(cases)]
 
 
+def test_a_large_benchmark_takes_no_more_jobs_than_a_small_one(spark):
+    def searched(count: int) -> tuple[list, int]:
+        words = "transform(sequence(1, 30), at -> concat('w', pmod(xxhash64(id, at), 200000)))"
+        items = spark.range(count).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+        docs = items.where("item_id IN (7, 150)").toDF("doc_id", "text")
+        spark.sparkContext.setJobGroup(group := f"benchmark of {count}", group)
+        found = rows_of(find_contamination(docs, items).select("doc_id", "item_ids"))
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    small, large = searched(200), searched(22_000)
+    assert small == large and small[0] == [(7, [7]), (150, [150])]
+
+
 def test_odd_rows_and_items(spark):
     item = prose("item", 20)
     items = [(1, item, None), (1, item, None), (2, item, ""), (3, None, None), (4, "One", None), (None, "?", None)]
     leaking = [(9007, item), (None, item), (5, item), (5, item)]
-    docs = documents(spark, [*odd_rows(), *leaking])
-    found = find_contamination(docs, documents(spark, items, ITEMS)).select("doc_id", "item_ids")
-    assert rows_of(found) == in_order([*((key, []) for key, _ in odd_rows()), *((key, [1, 2]) for key, _ in leaking)])
+    docs, benchmark = documents(spark, [*odd_rows(), *leaking]), documents(spark, items, ITEMS)
+    expected = [(key, [4] * (text == "One")) for key, text in odd_rows()] + [(key, [1, 2]) for key, _ in leaking]
+    assert rows_of(find_contamination(docs, benchmark).select("doc_id", "item_ids")) == in_order(expected)
     assert not any(row.contaminated for row in find_contamination(docs, documents(spark, [], ITEMS)).collect())
+    assert all(judge(documents(spark, []), benchmark).isEmpty() for judge in (find_contamination, drop_contaminated))
 
 
 def test_report_finds_the_verbatim_leaks_and_little_else(spark, medium_sample):
