@@ -17,11 +17,6 @@ from strainloom.llm.corpus import texts_of, whole_text
 from strainloom.llm.expressions import let, total
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Common English terms of abuse.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jerk", "loser",
-    "moron", "pathetic", "scum", "scumbag", "slut", "stupid", "trash", "whore", "worthless",
-)
 
 
 @dataclass(frozen=True)
@@ -121,10 +116,18 @@ RULES = (
     Rule("repeated_lines", DUP_LINE_PERCENT, lambda percent, _: percent >= 30),
     Rule("shouting", matches("n_shouted", r"\p{Lu}{3,}"), lambda count, n_words: 3 * count > n_words),
     Rule("numbers", matches("n_numbers", "[0-9]+"), lambda count, n_words: 2 * count > n_words),
-    Rule("abusive", listed_words("n_insults", INSULTS), lambda count, n_words: (count > 1) & (1000 * count > n_words)),
 )
 
 
+def word_list_rule(name: str, terms: Collection[str], per_thousand: float = 1) -> Rule:
+    """Rejects a text with several of some lower-case terms, at over `per_thousand` of its words.
+
+    Which words are abusive or unwanted depends on the language and the use, so no such rule is among the `RULES`.
+    """
+    measure = listed_words(f"n_{name}", terms)
+    return Rule(name, measure, lambda count, n_words: (count > 1) & (1000 * count > per_thousand * n_words))
+
+
 class Outcome(NamedTuple):
     """Sampled documents that fail the same rules: which those are, how many documents, and each rule's median time."""
 
@@ -192,16 +195,21 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequen
     lie between ASCII white space. A null text has none and is too short, and a text of any length is measured whole.
     A count exactly at a limit passes unless the rule says otherwise. Rows with a null or repeated `doc_id` are
     judged like any other. Other columns are ignored, and no rows give no rows.
+
+    A row's figures come out of one generator, which Spark cannot copy into a filter on them. So they are computed once.
     """
-    cascade, text, words = plan_cascade(docs, rules, report), F.col("text"), F.col("words")
-    measured = (
-        texts_of(docs)
-        .withColumn("words", _words(text))
-        .withColumns({measure.name: measure.count(text, words).cast("long") for measure in report})
-    )
-    known = {measure: F.col(measure.name) for measure in report}
-    judged = measured.withColumn("failed_rule", let(words, lambda bound: _first_failure(cascade, text, bound, known)))
-    return judged.select("doc_id", *known.values(), F.isnull("failed_rule").alias("kept"), "failed_rule")
+    cascade, text = plan_cascade(docs, rules, report), F.col("text")
+
+    def figures(words: Column) -> Column:
+        def with_verdict(counts: Column) -> Column:
+            known = {measure: counts[at] for at, measure in enumerate(report)}
+            reported = (count.alias(measure.name) for measure, count in known.items())
+            return F.struct(*reported, _first_failure(cascade, text, words, known).alias("failed_rule"))
+
+        return let(F.array(*(measure.count(text, words).cast("long") for measure in report)), with_verdict)
+
+    judged = texts_of(docs).select("doc_id", F.inline(F.transform(F.array(_words(text)), figures)))
+    return judged.select(*judged.columns[:-1], F.isnull("failed_rule").alias("kept"), "failed_rule")
 
 
 def filter_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

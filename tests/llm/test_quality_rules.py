@@ -4,11 +4,13 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from strainloom.llm.quality import (
     RULES,
     TOO_SHORT,
+    WORD,
     Measure,
     Outcome,
     Rule,
@@ -16,11 +18,14 @@ from strainloom.llm.quality import (
     judge_quality,
     order_rules,
     plan_cascade,
+    word_list_rule,
 )
 from strainloom.llm.queries import quality_verdicts
 from tests.comparison import in_order, physical_plan, rows_of, sql_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of, write_table
 
+STRICT_RULES = (*RULES, word_list_rule("abusive", ["idiot", "moron", "stupid", "trash"]))
+
 
 def measured(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
@@ -63,7 +68,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "abusive": " ".join([*words, "Stupid", "moron!"]),
     }
     rows = list(enumerate([*junk.values(), " ".join(words[:50]), " ".join([*words, "trash"])]))
-    for rules in (RULES, RULES[::-1]):
+    for rules in (STRICT_RULES, STRICT_RULES[::-1]):
         judged = judge_quality(documents(spark, rows), rules)
         assert [row[1:] for row in rows_of(judged)] == [(False, name) for name in junk] + [(True, None)] * 2
 
@@ -72,10 +77,22 @@ def test_abuse_is_judged_by_its_density_at_every_length(spark):
     # Abusive text, made up for the test.
     cases = [(100, 1, None), (100, 4, "abusive"), (5000, 5, None), (5000, 6, "abusive"), (25_000, 50, "abusive")]
     rows = [(n, prose(n, words) + " Idiot!" * insults) for n, (words, insults, _) in enumerate(cases)]
-    judged = judge_quality(documents(spark, rows)).select("doc_id", "failed_rule")
+    judged = judge_quality(documents(spark, rows), STRICT_RULES).select("doc_id", "failed_rule")
     assert rows_of(judged) == [(n, failed) for n, (*_, failed) in enumerate(cases)]
 
 
+def test_no_word_is_held_against_a_text_unless_the_caller_lists_it(spark):
+    report = f"The council collects trash weekly. {prose(1, 100)} Trash bins are provided."
+    assert filter_quality(documents(spark, [(1, report)])).count() == 1
+
+
+@pytest.mark.parametrize("condition", ["kept", "NOT base_failed", "n_repeat_words > 0"])
+def test_a_filter_on_the_verdicts_measures_no_text_again(spark, tmp_path, condition):
+    folder = write_table(tmp_path, "documents", "doc_id long, text string", [(1, prose(1, 60_000)), (2, None)])
+    judged = quality_verdicts(spark, folder).where(condition)
+    assert physical_plan(judged).count(WORD) == 1 and [row.doc_id for row in judged.collect()] == [1]
+
+
 def test_rules_are_ordered_by_new_rejections_per_cost():
     rules, costs = [containing(letter) for letter in "dcba"], [100, 1, 2, 1]
     sample = {"ab": 50, "c": 10, "d": 30, "": 10}
