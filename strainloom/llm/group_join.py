@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from strainloom.llm.arrays import offsets_of, owners, ranges, unpacked
 from strainloom.llm.corpus import map_blocks, stage
 from strainloom.llm.linking import contract
-from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.session import shuffle_partitions
 
+BLOCK_SHINGLES = 1 << 17
 # In filling a block, a set counts as at least this many shingles, which bounds the block's rows too.
 LEAST_WEIGHT = 512
 WORDS_PER_STEP = 1 << 18
@@ -53,7 +53,7 @@ class GroupJoin:
     """
 
     percent: int
-    block_shingles: int = 1 << 17
+    block_shingles: int = BLOCK_SHINGLES
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:

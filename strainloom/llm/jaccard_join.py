@@ -51,13 +51,15 @@ class JaccardJoin:
         links = self._join.all_links(self._sets, self._index).groupBy("one", "other").agg(F.max("similarity"))
         return links.toDF("class_id", "other_class_id", "similarity")
 
-    def components(self) -> DataFrame:
-        """`doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `class_id` for every row."""
+    def connecting_links(self) -> DataFrame:
+        """Pairs of ids that connect the same documents as all links do. What is connected already is not compared."""
         connected = smallest_reachable(stage(self._join.first_links(self._sets, self._index)))
         sets = with_component(self._sets.withColumnRenamed("component", "node"), connected)
-        remaining = stage(self._join.remaining_links(sets, self._index))
         copies = self._members.where("node <> class_id").select("node", "class_id")
-        components = smallest_reachable(connected.union(remaining).union(copies))
-        return with_component(self._members, components).selectExpr(
+        return connected.union(stage(self._join.remaining_links(sets, self._index))).union(copies)
+
+    def components(self) -> DataFrame:
+        """`doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `class_id` for every row."""
+        return with_component(self._members, smallest_reachable(self.connecting_links())).selectExpr(
             "node AS doc_id", "size AS n_shingles", "component AS component_id", "class_id"
         )

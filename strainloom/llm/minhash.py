@@ -6,15 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from strainloom.llm.arrays import odd_multipliers, offsets_of, owners, ranges, run_offsets, run_starts, scramble
-from strainloom.llm.words import split_words
+from strainloom.llm.arrays import odd_multipliers, offsets_of, run_offsets, run_starts
+from strainloom.llm.shingles import shingle_sets
 
 # A tree labels a document with eight minimum hashes of 16 bits: four in its `head`, and four in its `tail`.
 HEAD_DEPTH, DEPTH = 4, 8
 CACHED_SHINGLES = 1 << 16
-MATRIX_COLUMNS = 2048
 
 
 @dataclass(frozen=True)
@@ -31,17 +29,8 @@ class Forest:
     region_size: int = 4
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted distinct 64-bit shingle hashes of each text. Fewer words than a shingle takes form one."""
-        codes, offsets, vocabulary = split_words(texts)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_numpy(False)), np.uint64)
-        lengths = np.diff(offsets)
-        starts = offsets_of(lengths + self.words)
-        spaced = np.zeros(starts[-1] + self.words, np.uint64)
-        spaced[ranges(starts[:-1], lengths)] = hashes.take(codes)
-        weighted = (spaced[at : at + starts[-1]] * weight for at, weight in enumerate(odd_multipliers(self.words)))
-        shingles, counts = scramble(sum(weighted)), np.maximum(lengths - self.words + 1, lengths > 0)
-        ordered = (np.sort(shingles[start : start + count]) for start, count in zip(starts, counts))
-        return [values[np.append(True, values[1:] != values[:-1])[: len(values)]] for values in ordered]
+        """The sorted distinct shingle hashes of each text."""
+        return shingle_sets(texts, self.words)
 
     def labels(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The heads and the tails of the sets (rows) in the trees (columns)."""
@@ -87,25 +76,3 @@ class Forest:
         pairs = list(zip(self.shingle_sets(first), self.shingle_sets(second)))
         common = [len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs]
         return self.are_linked(np.array(common), np.array([len(one) + len(other) for one, other in pairs]))
-
-    def links_across(self, texts: pa.Array, groups: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
-        """The groups at both ends of all links from a text marked in `left` to one marked in `right`.
-
-        Intersections are products of incidence matrices, with a column for each shingle that two groups have.
-        """
-        sets = self.shingle_sets(texts)
-        sizes, values = np.array([len(values) for values in sets]), np.concatenate(sets)
-        order = np.argsort(values)
-        rows, opens = owners(offsets_of(sizes))[order], run_starts(values[order])
-        columns = np.cumsum(opens) - 1
-        useful = np.bincount(columns, run_starts(groups[rows]) & ~opens) > 0
-        rows, columns = rows[useful[columns]], (np.cumsum(useful) - 1)[columns[useful[columns]]]
-
-        common = np.zeros((left.sum(), right.sum()), np.int64)
-        bounds = run_offsets(run_starts(columns // MATRIX_COLUMNS))
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            incidence = np.zeros((len(sets), columns[end - 1] % MATRIX_COLUMNS + 1), np.float32)
-            incidence[rows[start:end], columns[start:end] % MATRIX_COLUMNS] = 1
-            common += (incidence[left] @ incidence[right].T).astype(np.int64)
-        one, other = np.nonzero(self.are_linked(common, sizes[left, None] + sizes[right]))
-        return groups[left][one], groups[right][other]

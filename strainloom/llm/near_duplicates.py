@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets become one node.
 2. Every tree sorts the nodes by label. A node is compared with its neighbour of longest common prefix and with the
    centre of its regions, so a group of n near copies costs about n comparisons, not n squared.
-3. A region whose nodes are not all connected by then is settled exactly. Nodes that share too little with other
-   components are ruled out by counting, and the rest are compared across components, in tiles of bounded size.
+3. A region whose nodes are not all connected by then is settled exactly, by a prefix filter on the rarest shingles of
+   its nodes. A crowd of pages from one template, which meet everywhere and never link, ends at that filter.
 
 So every two nodes that meet in any tree end up connected if they are linked, and every link is confirmed on full sets.
 """
@@ -16,18 +16,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainloom.llm.arrays import listed
 from strainloom.llm.corpus import map_blocks, stage, texts_of
-from strainloom.llm.linking import contract, smallest_reachable, with_component
+from strainloom.llm.group_join import BLOCK_SHINGLES, GroupJoin
+from strainloom.llm.jaccard_join import JaccardJoin
+from strainloom.llm.linking import smallest_reachable, with_component
 from strainloom.llm.minhash import Forest
 from strainloom.operators.joins import join_skewed
 
-# In filling a tile, a text counts as at least this many shingles, which bounds the tile's rows too.
-LEAST_WEIGHT = 256
-
 
 def _signatures(docs: DataFrame, forest: Forest) -> DataFrame:
     def sign(model: Forest, block: pa.RecordBatch) -> dict:
@@ -79,80 +78,17 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataF
     return map_blocks(pairs, forest, confirm, "node long, partner long")
 
 
-def _in_open_regions(members: DataFrame) -> DataFrame:
-    """The members of regions with several components, each with the `first` of those and the `smallest` set there."""
-    regions = members.groupBy("head").agg(
-        F.min("component").alias("first"), F.max("component").alias("last"), F.min("size").alias("smallest")
-    )
-    return join_skewed(members, regions.where("first < last").drop("last"), "head")
-
-
-def _contenders(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes with enough shingles in other components for a link to the smallest set that they meet."""
-
-    def spell(model: Forest, block: pa.RecordBatch) -> dict:
-        sets = model.shingle_sets(block["text"])
-        rows = block.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
-        return dict(zip(rows.column_names, rows.columns)) | {"shingle": np.concatenate(sets).view(np.int64)}
-
-    needed = F.min(F.expr(f"(size + smallest) * {forest.percent} div {100 + forest.percent}")).alias("needed")
-    nodes = members.groupBy("node", "component").agg(needed).join(texts, "node")
-    shingles = stage(map_blocks(nodes, forest, spell, "node long, component long, needed long, shingle long"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    counted = join_skewed(shingles, spread.where("crosses"), "shingle").groupBy("node", "needed").count()
-    return counted.where("count >= needed").select("node")
-
-
-def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each node with the tiles (`cluster`, `low`, `high`) that its `block` takes part in.
-
-    A cluster is a chain of open regions. Its largest component has the last blocks, which never meet each other.
-    """
-    clusters = smallest_reachable(stage(members.select("component", "first").distinct())).toDF("component", "cluster")
-    nodes = members.groupBy("node", "component").agg(F.greatest(F.max("size"), F.lit(LEAST_WEIGHT)).alias("weight"))
-    nodes = join_skewed(nodes, clusters, "component", "left").withColumn("cluster", F.coalesce("cluster", "component"))
-    layout = (
-        nodes.groupBy("cluster", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("cluster")
-        .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil(F.max("weight") / tile_shingles).alias("major"),
-            F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("minor"),
-        )
-    )
-
-    def one_of(count: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    is_major, major, minor = F.col("component") == F.col("largest"), F.col("major"), F.col("minor")
-    return (
-        join_skewed(nodes, layout, "cluster")
-        .withColumn("block", F.when(is_major, minor + one_of(major)).otherwise(one_of(minor)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("node", "component", "block", "cluster", "low", "high")
-    )
-
-
-def _remaining_links(members: DataFrame, texts: DataFrame, forest: Forest, tile_shingles: int) -> DataFrame:
+def _remaining_links(members: DataFrame, texts: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
     """Links between components that connect all that any two members of one region would connect."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        block, low, high, components = (tile[name].to_numpy() for name in ("block", "low", "high", "component"))
-        return contract(*forest.links_across(tile["text"].combine_chunks(), components, block == low, block == high))
-
-    members = stage(_in_open_regions(members))
-    if not members.isEmpty():
-        members = members.drop("first", "smallest").join(_contenders(members, texts, forest), "node", "left_semi")
-        members = stage(_in_open_regions(stage(members)))
-    if members.isEmpty():
-        return members.select("node", "component")
-    tiles = _tiles(members, tile_shingles).join(texts, "node").groupBy("cluster", "low", "high")
-    return stage(tiles.applyInArrow(compare, "node long, component long"))
+    regions = members.groupBy("head").agg((F.min("component") < F.max("component")).alias("is_open"))
+    unsettled = stage(join_skewed(members, regions.where("is_open"), "head").select("node", "component").distinct())
+    if unsettled.isEmpty():
+        return unsettled
+    versions = stage(texts.join(unsettled, "node").selectExpr("component AS doc_id", "text"))
+    return JaccardJoin(versions, forest.words, GroupJoin(forest.percent, block_shingles)).connecting_links()
 
 
-def near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_shingles: int = 1 << 18) -> DataFrame:
+def near_duplicates(docs: DataFrame, forest: Forest = Forest(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept` for every input row.
 
     Words lie between ASCII white space and ignore the case of A to Z. A similarity exactly at the threshold links.
@@ -171,7 +107,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_shingles: i
     texts = stage(texts_of(docs).toDF("node", "text").join(entries.select("node").distinct(), "node").distinct())
     connected = smallest_reachable(stage(_confirmed(stage(_candidates(entries, forest)), texts, forest)))
     members = with_component(entries.select("head", "node", "size"), connected)
-    links = connected.union(_remaining_links(members, texts, forest, tile_shingles)).union(copies.drop("digest"))
+    links = connected.union(_remaining_links(members, texts, forest, block_shingles)).union(copies.drop("digest"))
 
     return with_component(signed.select("node", "size"), smallest_reachable(links)).selectExpr(
         "node AS doc_id", "size AS n_shingles", "component AS component_id", "node <=> component AS kept"

@@ -1,47 +1,35 @@
 """Near-duplicate components, against comparing all pairs."""
 
-import itertools
 import random
 
 import numpy as np
+import pytest
 
 from strainloom.llm.linking import smallest_reachable
 from strainloom.llm.minhash import Forest
-from strainloom.llm.near_duplicates import near_duplicates
-from tests.comparison import frame, in_order, rows_of
-from tests.llm.corpora import documents, lower_words, odd_rows, prose
+from strainloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tests.comparison import frame, rows_of
+from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.similar_texts import components_of_all_pairs, hard_cases, templated
 
 
 def by_brute_force(rows: list[tuple]) -> list[tuple]:
-    sets = []
-    for key, text in rows:
-        words = lower_words(text)
-        sets.append((key, {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}))
-    components = {key: key for key, _ in rows}
-    for (one, first), (other, second) in itertools.combinations(sets, 2):
-        common = len(first & second)
-        if None not in (one, other) and common and 4 * common >= 3 * (len(first) + len(second) - common):
-            low, high = sorted((components[one], components[other]))
-            components = {key: low if component == high else component for key, component in components.items()}
-    return in_order((key, len(shingles), components[key], components[key] == key) for key, shingles in sets)
-
-
-def edited(text: str, edits: int, draw: random.Random) -> str:
-    words = text.split()
-    for at in draw.sample(range(len(words)), edits):
-        words[at] = f"edit{draw.random()}"
-    return " ".join(words)
+    return [(key, size, component, key == component) for key, size, component in components_of_all_pairs(rows, 75)]
 
 
 def test_stars_chains_and_crowds_at_the_threshold(spark):
-    draw, chain = random.Random(1), prose("chain", 700).split()
-    texts = [prose("star", 150), *(edited(prose("star", 150), draw.randint(2, 6), draw) for _ in range(80))]
-    texts += [edited(prose("crowd without a centre", 130), 2 + number % 2, draw) for number in range(120)]
-    texts += [" ".join(chain[start : start + 100]) for start in range(0, 600, 13)]
-    texts += [f"{prose('passage', 60)} {prose(number, 6 + number)}" for number in range(40)]
-    texts += [" ".join(f"w{n}.{at}" for at in range(size)) for n in range(20) for size in (34 - n % 2, 44)]
-    rows = list(zip(draw.sample(range(5000), len(texts)), texts))
-    assert rows_of(near_duplicates(documents(spark, rows), tile_shingles=6000)) == by_brute_force(rows)
+    rows = hard_cases()
+    assert rows_of(near_duplicates(documents(spark, rows), block_shingles=6000)) == by_brute_force(rows)
+
+
+@pytest.mark.parametrize("values", [30, 10**9])
+def test_pages_of_one_template_just_under_the_threshold(spark, values):
+    rows = list(enumerate(templated(400, 200, values)))
+    assert rows_of(near_duplicates(documents(spark, rows))) == by_brute_force(rows)
+
+
+def test_no_rows_give_no_rows(spark):
+    assert near_duplicates(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_odd_rows(spark):
