@@ -19,28 +19,73 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainloom.llm.arrays import flat_bytes, offsets_of, ranges, sums
-from strainloom.llm.corpus import map_blocks, texts_of, whole_text
+from strainloom.llm.corpus import map_blocks, stage, texts_of, whole_text
 from strainloom.llm.words import fold
+from strainloom.operators.frames import total
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-MAX_MODEL_BYTES = 1 << 30
-# Texts are parsed in stretches that advance side by side. Each begins a new phrase, in every language alike.
-STRETCH_BYTES = 256
-# This byte is in no UTF-8 text.
-PADDING = 0xFF
+MAX_MODEL_BYTES = 512 << 20
+# Texts are parsed in stretches that advance side by side. The bytes just before one nearly always tell its first state.
+STRETCH_BYTES, RUN_UP_BYTES = 256, 64
+# These bytes are in no UTF-8 text.
+NO_EDGE, PADDING = 0xFE, 0xFF
 
 
 class Automaton(NamedTuple):
-    """`moves[state, columns[byte]]` is twice the next state, plus one if the byte begins a new phrase."""
+    """All states' edges interleaved in one table (Tarjan and Yao, 1979), at some twelve bytes per byte of sample.
+
+    A state is a place in the table. If it has an edge for a byte, `moves[state + byte]` holds the next state above that
+    byte. Otherwise a new phrase begins, with `restarts[byte]`. State 0 has no edges.
+    """
 
-    columns: np.ndarray
     moves: np.ndarray
+    restarts: np.ndarray
     sample_bytes: int
 
+    def walk_together(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last state and the number of new phrases of each column of bytes."""
+        phrases = np.zeros(len(states), np.int32)
+        for step in steps:
+            found = self.moves.take(states + step)
+            breaks = found.astype(np.uint8) != step
+            found += (self.restarts.take(step) - found) * breaks
+            states = found >> 8
+            phrases += breaks
+        return states, phrases
+
+    def walk(self, text: bytes, state: int) -> tuple[int, int]:
+        """The same for a single stretch."""
+        moves, restarts, phrases = self.moves.data, self.restarts.data, 0
+        for byte in text:
+            if (found := moves[state + byte]) & 0xFF != byte:
+                found, phrases = restarts[byte], phrases + 1
+            state = found >> 8
+        return state, phrases
+
+
+def _interleave(edges: list[dict[int, int]]) -> list[int]:
+    """A different place above 0 for each state, such that no two edges fall into one cell. Wide states go first."""
+    size = 2 * sum(map(len, edges)) + 1024
+    places, is_state, is_taken, cell, width = [0] * len(edges), bytearray(size), bytearray(size), 0, 0
+    for state in sorted(filter(edges.__getitem__, range(len(edges))), key=lambda state: -len(edges[state])):
+        first, *others = edges[state]
+        cell, width = cell if width == len(others) else 256, len(others)
+        while True:
+            cell = is_taken.index(0, max(cell, 256))
+            if cell + 1024 > len(is_taken):
+                is_state, is_taken = is_state + bytes(size), is_taken + bytes(size)
+            if not is_state[place := cell - first] and not any(is_taken[place + byte] for byte in others):
+                break
+            cell += 1
+        places[state], is_state[place] = place, True
+        for byte in edges[state]:
+            is_taken[place + byte] = True
+    return places
+
 
 def build_automaton(sample: bytes) -> Automaton:
-    """The suffix automaton of a sample, completed so that a byte that extends no match starts the next one."""
+    """The suffix automaton of a sample."""
     edges, links, depths, last = [{}], [-1], [0], 0
     for byte in sample:
         state, last = last, len(edges)
@@ -63,15 +108,13 @@ def build_automaton(sample: bytes) -> Automaton:
                 edges[state][byte] = clone
                 state = links[state]
 
-    alphabet = sorted(edges[0])
-    columns = np.full(256, len(alphabet), np.uint8)
-    columns[alphabet], columns[PADDING] = range(len(alphabet)), len(alphabet) + 1
-    # State 0 extends nothing, so the first byte of a text and the byte after an unknown one begin a phrase.
-    moves = np.tile(np.array([*(2 * edges[0][byte] + 1 for byte in alphabet), 1, 0], np.int32), (len(edges), 1))
-    for state in range(1, len(edges)):
-        for byte, target in edges[state].items():
-            moves[state, columns[byte]] = 2 * target
-    return Automaton(columns, moves, len(sample))
+    places = _interleave(edges)
+    moves = np.full(max(places) + 256, NO_EDGE, np.int32 if max(places) < 1 << 23 else np.int64)
+    for place, own in zip(places, edges):
+        for byte, target in own.items():
+            moves[place + byte] = places[target] << 8 | byte
+    restarts = [places[edges[0][byte]] << 8 if byte in edges[0] else 0 for byte in range(256)]
+    return Automaton(moves, np.array(restarts, moves.dtype), len(sample))
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,28 +126,39 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_phrases(automata: list[Automaton], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The number of phrases of each text (rows) under each automaton (columns)."""
+    """The number of phrases of each text (rows) under each automaton (columns). No phrase is cut short.
+
+    Each stretch starts in the state that a run-up leads to. Where the stretch before it ends in another, as it does
+    inside a long match, it is walked again from there.
+    """
     lengths = np.diff(offsets)
     per_text = -(-lengths // STRETCH_BYTES)
-    remaining = np.repeat(lengths, per_text) - ranges(0, per_text) * STRETCH_BYTES
-    stretches = np.full((len(remaining), STRETCH_BYTES), PADDING, np.uint8)
-    stretches[np.arange(STRETCH_BYTES) < remaining[:, None]] = data
-    steps, counts = np.ascontiguousarray(stretches.T), []
-    for columns, moves, _ in automata:
-        move, phrases = np.zeros((2, len(stretches)), np.int32)
-        for step in steps:
-            move = moves.take((move >> 1) * moves.shape[1] + columns.take(step))
-            phrases += move & 1
-        counts.append(sums(phrases, offsets_of(per_text)))
+    numbers = ranges(0, per_text)
+    stretches = np.full((len(numbers), STRETCH_BYTES), PADDING, np.uint8)
+    stretches[np.arange(STRETCH_BYTES) < (np.repeat(lengths, per_text) - numbers * STRETCH_BYTES)[:, None]] = data
+    steps, follows, counts = np.ascontiguousarray(stretches.T), numbers > 0, []
+    for automaton in automata:
+        guesses, _ = automaton.walk_together(steps[-RUN_UP_BYTES:], np.zeros(len(numbers), np.int32))
+        firsts = np.roll(guesses, 1) * follows
+        lasts, phrases = automaton.walk_together(steps, firsts)
+        for at in np.flatnonzero(follows & (firsts != np.roll(lasts, 1))).tolist():
+            while at < len(numbers) and follows[at] and firsts[at] != lasts[at - 1]:
+                firsts[at] = lasts[at - 1]
+                lasts[at], phrases[at] = automaton.walk(stretches[at].tobytes(), int(firsts[at]))
+                at += 1
+        counts.append(sums(phrases, offsets_of(per_text)) - (per_text * STRETCH_BYTES - lengths))
     return np.stack(counts, axis=1)
 
 
-def learn_languages(labelled: DataFrame, passages: int = 200, passage_chars: int = 250) -> dict[str, Automaton]:
+def learn_languages(
+    labelled: DataFrame, passages: int = 200, passage_chars: int = 250, max_bytes: int = MAX_MODEL_BYTES
+) -> dict[str, Automaton]:
     """An automaton for each `lang`, from a sample of `passages` distinct passages of up to `passage_chars`.
 
     The sample is drawn by hash from all parts of all labelled texts, so it does not depend on partitioning or on
     repeated rows. Rows with a null `lang` or without a letter teach nothing. Each task keeps only its best passages
-    of a language before the shuffle, and one task per language builds the automaton.
+    of a language before the shuffle, and one task per language builds the automaton. The automata are fetched only
+    once they are known to take `max_bytes` at most.
     """
     cut = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{passage_chars}}}"), 0)
     pieces = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), F.explode(cut).alias("text"))
@@ -121,20 +175,20 @@ def learn_languages(labelled: DataFrame, passages: int = 200, passage_chars: int
     def build(rows: pa.Table) -> pa.Table:
         automaton = build_automaton(_letters(rows.sort_by("draw")["text"].combine_chunks())[0].tobytes())
         stored = pickle.dumps(tuple(automaton))
-        return pa.table({"lang": rows["lang"][:1], "size": [len(stored)], "data": [pa.compress(stored, asbytes=True)]})
+        return pa.table({"lang": rows["lang"][:1], "size": [len(stored)], "data": [stored]})
 
-    built = (
+    built = stage(
         drawn.mapInArrow(thin, drawn.schema)
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= passages)
         .groupBy("lang")
         .applyInArrow(build, "lang string, size long, data binary")
-        .collect()
     )
-    if sum(row.size for row in built) > MAX_MODEL_BYTES:
-        raise ValueError(f"the automata of {len(built)} languages are too large to broadcast; use fewer passages")
-    return {row.lang: Automaton(*pickle.loads(pa.decompress(row.data, row.size))) for row in built}
+    languages, n_bytes = built.agg(F.count("*"), total("size")).first()
+    if n_bytes > max_bytes:
+        raise ValueError(f"the automata of {languages} languages are too large to broadcast; use fewer passages")
+    return {row.lang: Automaton(*pickle.loads(row.data)) for row in built.collect()}
 
 
 def identify_languages(docs: DataFrame, automata: Mapping[str, Automaton]) -> DataFrame:

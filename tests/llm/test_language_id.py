@@ -1,17 +1,14 @@
 """Cross-parsing, against substring search and on held-out documents."""
 
+import math
 import random
+import re
 
 import pyarrow as pa
+import pytest
 
 from strainloom.llm.arrays import flat_bytes
-from strainloom.llm.language_id import (
-    STRETCH_BYTES,
-    build_automaton,
-    count_phrases,
-    identify_languages,
-    learn_languages,
-)
+from strainloom.llm.language_id import build_automaton, count_phrases, identify_languages, learn_languages
 from strainloom.llm.queries import language_predictions
 from tests.comparison import rows_of, sql_rows
 from tests.llm.corpora import documents, odd_rows, prose, write_table
@@ -23,8 +20,8 @@ SYLLABLES = {"aa": "ba de ki lo mu na", "bb": "ba de sch ung ö eit", "cc": "д
 def greedy_phrases(text: bytes, sample: bytes) -> int:
     phrases = start = 0
     while start < len(text):
-        end, limit = start + 1, min(len(text), (start // STRETCH_BYTES + 1) * STRETCH_BYTES)
-        while end < limit and text[start : end + 1] in sample:
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -32,12 +29,33 @@ def greedy_phrases(text: bytes, sample: bytes) -> int:
 
 def test_automata_count_the_phrases_of_a_greedy_substring_search():
     draw = random.Random(1)
-    samples = [bytes(draw.choices(b"abc", k=400)), b"aaaaab", b""]
-    texts = [bytes(draw.choices(b"aaabbcd", k=draw.randrange(700))) for _ in range(40)] + [b"", samples[0]]
+    samples = [bytes(draw.choices(b"abc", k=2560)), b"aaaaab", b"", prose(1, 900, "да не ко 日 本 😀").encode()]
+    texts = [bytes(draw.choices(b"aaabbcd", k=draw.randrange(700))) for _ in range(40)] + [b"", b"a" * 3001]
+    texts += [samples[0], samples[0][700:1900] * 3, prose(2, 500, "да не ли 日 本 😀").encode() + samples[3]]
     counted = count_phrases([build_automaton(sample) for sample in samples], *flat_bytes(pa.array(texts)))
     assert counted.tolist() == [[greedy_phrases(text, sample) for sample in samples] for text in texts]
 
 
+def test_predictions_are_those_of_a_greedy_substring_search(spark):
+    samples = {lang: prose(lang, 100 * n, sounds).encode() for n, (lang, sounds) in enumerate(SYLLABLES.items(), 1)}
+    rows = [(n, f"{prose(n, n, SYLLABLES['aa']).title()}, 1. {prose(n, 60 - n, SYLLABLES['bb'])}") for n in range(60)]
+    automata = {lang: build_automaton(sample) for lang, sample in samples.items()}
+    for (_, text), (_, *found) in zip(rows, rows_of(identify_languages(documents(spark, rows), automata)), strict=True):
+        letters = re.sub(r"[\W\d]+", " ", f" {text.lower()} ").encode()
+        bits = {lang: greedy_phrases(letters, known) * math.log2(len(known) + 256) for lang, known in samples.items()}
+        winner = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[winner] - other) for other in bits.values())
+        assert found == [winner, pytest.approx(score), pytest.approx(bits[winner] / len(letters))]
+
+
+def test_automata_are_compact_in_any_script_and_too_many_are_refused(spark):
+    draw = random.Random(1)
+    sample = "".join(chr(0x4E00 + int(3000 ** draw.random())) for _ in range(20_000)).encode()
+    assert build_automaton(sample).moves.nbytes < 16 * len(sample)
+    with pytest.raises(ValueError, match="too large"):
+        learn_languages(documents(spark, [(1, prose(1, 80), "aa")], LABELLED), max_bytes=1000)
+
+
 def test_unseen_texts_are_recognised_by_all_of_their_text(spark):
     labelled = [(n, prose(n, 80, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 8)]
     labelled += [(90, None, "dd"), (91, "123 !!", "dd"), (92, "unlabelled", None), labelled[0]]
