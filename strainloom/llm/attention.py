@@ -19,7 +19,6 @@ from strainloom.llm.arrays import offsets_of, ranges, sums
 
 # Logits are in bits, and are clipped so that their powers neither overflow nor vanish.
 MAX_LOGIT = 40
-FLOAT32_BIAS, FLOAT32_FRACTION_BITS = 127, 23
 BATCH_TOKENS = 4096
 
 
@@ -55,17 +54,8 @@ class _Activations(NamedTuple):
 
 
 def _powers(logits: np.ndarray) -> np.ndarray:
-    """Two to the power of the logits, which are overwritten.
-
-    In single precision, a logit is written straight into the bits of a float. That interpolates linearly between
-    whole powers, at a fifth of the cost. Probabilities are normalised afterwards, so they still add up to one.
-    """
-    np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)
-    if logits.dtype != np.float32:
-        return np.exp2(logits, out=logits)
-    logits += FLOAT32_BIAS
-    logits *= 1 << FLOAT32_FRACTION_BITS
-    return logits.astype(np.int32).view(np.float32)
+    """Two to the power of the logits, which are overwritten."""
+    return np.exp2(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
 
 
 class AttentionModel:

@@ -1,13 +1,16 @@
 """Scoring documents with a self-attention language model, beside a word unigram baseline.
 
-Both learn from every training document. The attention model is trained by local descent: tasks start from the same
-parameters, each passes once over its part of a phase's documents, and the results are averaged by their tokens.
+Both learn from every training document. The attention model is trained by local descent: shards start from the same
+parameters, each passes once over its part of a phase's documents, and the results are averaged by their tokens. A hash
+of each document decides its phase, shard and place there, so the model does not depend on partitioning.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +21,13 @@ from pyspark.sql import functions as F
 from strainloom.llm.arrays import flat_bytes, listed, packed, sums, unpacked
 from strainloom.llm.attention import Architecture, AttentionModel
 from strainloom.llm.bpe import ByteBpe
-from strainloom.llm.corpus import blocks, map_blocks, stage, texts_of
+from strainloom.llm.corpus import BLOCK_BYTES, blocks, map_blocks, stage, texts_of
 from strainloom.llm.reduction import sum_over_blocks, sum_over_tasks
 from strainloom.llm.words import split_words
 from strainloom.operators.joins import join_skewed
+from strainloom.session import shuffle_partitions
 
-# Where each phase of training ends, in sixteenths of the documents. Early averages keep the tasks' models alike.
+# Where each phase of training ends, in sixteenths of the documents. Early averages keep the shards' models alike.
 PHASE_ENDS = (1, 3, 8, 16)
 # From phase to phase, batches grow and the learning rate falls.
 FIRST_BATCH_TOKENS = 2048
@@ -82,21 +86,42 @@ def _encoded(texts: DataFrame, vocabulary: ByteBpe, frequent: DataFrame) -> Data
     return map_blocks(texts, (vocabulary, spelled.combine_chunks()), encode, schema, max_bytes=WORD_BLOCK_BYTES)
 
 
-def _trained_model(training: DataFrame, vocabulary: ByteBpe, sizes: Architecture) -> AttentionModel:
+def _in_blocks(texts: Iterable[bytes], id_type: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Packed texts as blocks of ids and offsets, which depend on the texts alone and not on how they arrive."""
+    block, n_bytes = [], 0
+    for text in texts:
+        if n_bytes > BLOCK_BYTES:
+            yield unpacked(pa.array(block), id_type)
+            block, n_bytes = [], 0
+        block.append(text)
+        n_bytes += len(text) + 16
+    yield unpacked(pa.array(block), id_type)
+
+
+def _trained_model(training: DataFrame, vocabulary: ByteBpe, sizes: Architecture, shard_tokens: int) -> AttentionModel:
     id_type, n_ids = _id_type(vocabulary), vocabulary.size
 
     def count(_: None, block: pa.RecordBatch) -> np.ndarray:
         return np.append(np.bincount(unpacked(block["ids"], id_type)[0], minlength=n_ids), len(block))
 
     def descend(start: tuple[AttentionModel, int], batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        (local, phase), texts = start, (unpacked(block["ids"], id_type) for block in blocks(batches, "ids"))
-        tokens = local.train(texts, sizes.learning_rate / math.sqrt(phase), FIRST_BATCH_TOKENS * phase)
-        return tokens * np.append(local.parameters.astype(np.float64), 1)
-
-    model = AttentionModel(sum_over_blocks(training, None, count, (n_ids + 1,), "ids"), sizes)
+        (local, phase), rows = start, (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        shared, weighted = local.parameters.copy(), np.zeros(len(local.parameters) + 1)
+        for _, shard in groupby(rows, itemgetter(0)):
+            local.parameters[:], texts = shared, _in_blocks(map(itemgetter(1), shard), id_type)
+            tokens = local.train(texts, sizes.learning_rate / math.sqrt(phase), FIRST_BATCH_TOKENS * phase)
+            weighted += tokens * np.append(local.parameters.astype(np.float64), 1)
+        return weighted
+
+    counts = sum_over_blocks(training, None, count, (n_ids + 1,), "ids")
+    model = AttentionModel(counts, sizes)
     for phase, (first, end) in enumerate(zip((0, *PHASE_ENDS), PHASE_ENDS), 1):
-        rows = training.where(F.col("draw").between(first, end - 1)).select("ids")
-        weighted = sum_over_tasks(rows, (model, phase), descend, (len(model.parameters) + 1,))
+        shards = 1 + int(counts.sum()) * (end - first) // (PHASE_ENDS[-1] * shard_tokens)
+        rows = training.where(F.pmod("draw", F.lit(PHASE_ENDS[-1])).between(first, end - 1))
+        dealt = rows.select(F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int").alias("shard"), "ids", "draw")
+        tasks = min(shards, shuffle_partitions(training.sparkSession))
+        ordered = dealt.repartitionById(tasks, "shard").sortWithinPartitions("shard", "draw").drop("draw")
+        weighted = sum_over_tasks(ordered, (model, phase), descend, (len(model.parameters) + 1,))
         if weighted[-1]:
             model.parameters[:] = weighted[:-1] / weighted[-1]
     return model
@@ -108,6 +133,7 @@ def score_documents(
     held_out: Column | None = None,
     sizes: Architecture = Architecture(),
     frequent_words: int = 1 << 21,
+    shard_tokens: int = 1 << 21,
 ) -> DataFrame:
     """Train on the rows that are not `held_out`, and score every input row.
 
@@ -120,10 +146,10 @@ def score_documents(
     and every base score is 0. Other columns are ignored, and no rows give no rows.
 
     Words with over one in `frequent_words` of the tokens, of which there are fewer than that, are broadcast. The
-    others are joined, so the hot words never meet a shuffle.
+    others are joined, so the hot words never meet a shuffle. A training shard has about `shard_tokens` subwords.
     """
     held_out = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
-    texts = texts_of(docs, held_out).withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(PHASE_ENDS[-1])))
+    texts = texts_of(docs, held_out).withColumn("draw", F.xxhash64("doc_id", "text"))
     counts = stage(_word_counts(texts.where("NOT held_out")))
     n_ends = texts.where("NOT held_out").count()
     n_words, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
@@ -143,7 +169,7 @@ def score_documents(
         ids, offsets = unpacked(block["ids"], id_type)
         return {"row": block["row"], "score": model.score(ids, offsets), "n_subwords": np.diff(offsets) + 1}
 
-    model = _trained_model(encoded.where("NOT held_out"), vocabulary, sizes)
+    model = _trained_model(encoded.where("NOT held_out"), vocabulary, sizes, shard_tokens)
     scores = map_blocks(encoded.select("row", "ids"), model, score, "row long, score double, n_subwords long", "ids")
     rows = encoded.withColumn("rare", F.size("rare")).join(scores, "row").join(rare, "row", "left")
 

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strainloom.llm import language_model
 from strainloom.llm.attention import Architecture, AttentionModel
 from strainloom.llm.language_model import score_documents
 from strainloom.llm.queries import in_fold
-from tests.comparison import in_order, rows_of
+from tests.comparison import configured, in_order, rows_of
 from tests.llm.corpora import documents, lower_words, odd_rows, prose
 
 SMALL = Architecture(context=6, stride=4, width=3, hidden=5, classes=4, embedded=6)
@@ -25,11 +26,12 @@ def small_model() -> AttentionModel:
 
 
 def token_by_token(model: AttentionModel, ids: list[int]) -> float:
-    weights, lead, total = model.named(model.parameters), SMALL.context + 1 - SMALL.stride, 0
+    weights, stride = model.named(model.parameters.astype(np.float64)), model.sizes.stride
+    lead, total = model.sizes.context + 1 - stride, 0
     for at, target in enumerate([*ids, model.end]):
-        seen = [*[model.end] * lead, *ids][at - at % SMALL.stride : at + lead]
+        seen = [*[model.end] * lead, *ids][at - at % stride : at + lead]
         inputs = weights["embedding"][model.rows[seen]] + weights["position"][: len(seen)]
-        attention = 2 ** (inputs @ (inputs[-1] @ weights["query"]) + weights["recency"][at % SMALL.stride, : len(seen)])
+        attention = 2 ** (inputs @ (inputs[-1] @ weights["query"]) + weights["recency"][at % stride, : len(seen)])
         hidden = weights["from_token"] @ inputs[-1] + weights["from_read"] @ (attention @ inputs / attention.sum())
         odds = 2 ** (weights["output"] @ np.append(np.maximum(hidden, 0), 1))
         total += math.log10(odds[model.classes[target]] / odds.sum()) + model.within[target]
@@ -48,7 +50,7 @@ def test_probabilities_add_up_to_one_and_single_precision_stays_close():
     exact = 10 ** model.log_probabilities(windows, np.full(10, 4))[:, -1]
     model.parameters = model.parameters.astype(np.float32)
     fast = 10 ** model.log_probabilities(windows, np.full(10, 4))[:, -1]
-    assert [exact.sum(), fast.sum()] == pytest.approx([1, 1]) and fast == pytest.approx(exact, rel=0.1)
+    assert [exact.sum(), fast.sum()] == pytest.approx([1, 1]) and fast == pytest.approx(exact, rel=1e-4)
 
 
 def test_gradient_equals_finite_differences():
@@ -104,6 +106,21 @@ def test_held_out_text_scores_better_in_its_order_than_reversed(spark, byte_bpe)
     assert forwards[5] == pytest.approx(backwards[5]) and forwards[6] > backwards[6] + 5
 
 
+def test_scores_are_those_of_one_token_at_a_time_at_any_partitioning(spark, byte_bpe, byte_library, monkeypatch):
+    def recording(*arguments) -> AttentionModel:
+        models.append(train(*arguments))
+        return models[-1]
+
+    models, train, rows = [], language_model._trained_model, [(n, prose(n, 2 * n)) for n in range(60)]
+    monkeypatch.setattr(language_model, "_trained_model", recording)
+    ids = [byte_library.encode("".join(f" {word}" for word in text.split())).ids for _, text in rows]
+    for width in (1, 16):
+        settings = {f"spark.sql.{name}": width for name in ("shuffle.partitions", "execution.arrow.maxRecordsPerBatch")}
+        docs = documents(configured(spark, settings), rows).repartition(width)
+        scores = [row[6] for row in rows_of(score_documents(docs, byte_bpe, in_fold(1, 5), shard_tokens=1000))]
+        assert scores == pytest.approx([token_by_token(models[0], own) for own in ids], rel=1e-5)
+
+
 def test_nothing_to_learn_from(spark, byte_bpe):
     ((*counts, base_score, score, _),) = rows_of(score_documents(documents(spark, [(1, "a b")]), byte_bpe, F.lit(True)))
     assert counts == [1, True, 3, 0, 0] and base_score == pytest.approx(0) and score < 0
