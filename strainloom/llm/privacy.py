@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from strainloom.llm.corpus import stage, whole_text
 from strainloom.llm.expressions import let, running, total
+from strainloom.llm.words import UNSPACED
 from strainloom.operators.joins import join_skewed, never_broadcast
 
-TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
-TERM = f"[{TERM_CHARACTERS}]+"
+# A term is a run of the first kind of character, or an n-gram of the second, whose scripts have no spaces.
+WORD_CHARACTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
+GRAM_CHARACTER = rf"[{UNSPACED}&&[\p{{L}}\p{{M}}\p{{N}}]]"
+WORD = f"{WORD_CHARACTER}++"
 # A short number between white space, such as a page number, that is no part of a card or phone number.
 LONE_NUMBER = r"[0-9](?<!\S.)(?<![0-9().-]\s.)[0-9]{0,8}+(?!\S|\s++[0-9().-])"
 CHUNK = 128
@@ -38,6 +41,7 @@ class Disclosure:
     A term accompanies an entity within `window` characters. The evidence for a pair is the number of different
     texts that it is seen in. Texts that are equal but for lone numbers are copies, and count once in every probability.
     Pairs below `min_evidence` are taken for chance. Up to `max_broadcast` suspects are broadcast, at eight bytes each.
+    In scripts without spaces, all overlapping sequences of `gram_lengths` characters are terms.
     """
 
     generalise_at: float = 0.9
@@ -45,6 +49,7 @@ class Disclosure:
     min_evidence: int = 3
     window: int = 120
     max_broadcast: int = 2_000_000
+    gram_lengths: tuple[int, ...] = (2, 3)
 
 
 def _digits(match: Column) -> Column:
@@ -88,16 +93,33 @@ def _span(start: Column, end: Column, kind: str) -> Column:
     return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
 
 
-def _find(text: Column, regex: str, span: Callable[[Column, Column, Column], Column]) -> Column:
+def _find(text: Column, regex: str, span: Callable[[Column, Column, Column], Column], is_gram: bool = False) -> Column:
     """The spans that `span(match, start, end)` makes of the matches; it returns null to drop one."""
 
+    def advance(match: Column) -> Column:
+        return F.lit(1) if is_gram else F.length(match)
+
+    def placed(match: Column, reached: Column) -> Column:
+        return span(match, start := reached - advance(match), start + F.length(match))
+
     def locate(matches: Column) -> Column:
-        steps = F.zip_with(F.split(text, regex), matches, lambda gap, match: F.length(gap) + F.length(match))
-        ends = running(F.slice(steps, 1, F.size(matches)), lambda before, step: before + step)
-        spans = F.zip_with(matches, ends, lambda match, end: span(match, end - F.length(match), end))
-        return F.when(F.size(matches) > 0, F.array_compact(spans)).otherwise(F.array())
+        steps = F.zip_with(F.split(text, regex), matches, lambda gap, match: F.length(gap) + advance(match))
+        reached = running(F.slice(steps, 1, F.size(matches)), lambda before, step: before + step)
+        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(matches, reached, placed))).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, F.lit(regex), int(is_gram)), locate)
+
+
+def _of_grams(text: Column, limits: Disclosure, gather: Callable[[str], Column]) -> Column:
+    """What `gather` finds with each pattern that advances by one character and looks ahead at an n-gram."""
+    found = (gather(f"(?=({GRAM_CHARACTER}{{{length}}})).") for length in limits.gram_lengths)
+    return F.when(text.rlike(f"[{UNSPACED}]"), F.concat(*found, F.array())).otherwise(F.array())
+
 
-    return let(F.regexp_extract_all(text, F.lit(regex), 0), locate)
+def _terms(text: Column, limits: Disclosure, word: str = WORD) -> Column:
+    """All occurrences of terms, in lower case."""
+    grams = _of_grams(text, limits, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 1))
+    return F.concat(F.regexp_extract_all(F.lower(text), F.lit(word), 0), grams)
 
 
 def entity_spans(text: Column) -> Column:
@@ -122,16 +144,16 @@ def _between(chunks: Column, start: Column, end: Column) -> Column:
     return F.substring(F.array_join(covering, ""), start % CHUNK + 1, length)
 
 
-def _mentions(texts: DataFrame, window: int) -> DataFrame:
+def _mentions(texts: DataFrame, limits: Disclosure) -> DataFrame:
     """`content`, `entity` and the `terms` around it, for every entity span."""
+    window, uncut_word = limits.window, rf"(?<!{WORD_CHARACTER})(?!\A){WORD}(?!\z)"
 
     def mention(chunks: Column, span: Column) -> Column:
         start, end = span["start"] + 1, span["end"] + 1
         value = _between(chunks, start, end)
         value = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
         around = F.concat_ws(" ", _between(chunks, start - window, start), _between(chunks, end, end + window))
-        uncut = f"(?<=[^{TERM_CHARACTERS}]){TERM}+(?!\\z)"
-        terms = F.regexp_extract_all(F.lower(around), F.lit(uncut), 0)
+        terms = let(around, lambda context: _terms(context, limits, uncut_word))
         return F.struct(F.xxhash64(span["kind"], value).alias("entity"), terms.alias("terms"))
 
     def mentions(spans: Column) -> Column:
@@ -154,10 +176,10 @@ def _suspects(mentions: DataFrame, min_evidence: int) -> DataFrame:
     return join_skewed(pairs, entities, "entity").drop("entity").distinct()
 
 
-def _uses(texts: DataFrame, wanted: DataFrame, max_broadcast: int) -> DataFrame:
+def _uses(texts: DataFrame, wanted: DataFrame, limits: Disclosure) -> DataFrame:
     """`key`, `content` and `term` for every occurrence of the terms of a stored table."""
-    is_small, wanted = wanted.count() <= max_broadcast, wanted.select("term").distinct()
-    terms = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)).alias("term")
+    is_small, wanted = wanted.count() <= limits.max_broadcast, wanted.select("term").distinct()
+    terms = F.explode(_terms(F.col("text"), limits)).alias("term")
     uses = texts.select("key", "content", terms).withColumn("term", F.xxhash64("term"))
     return join_skewed(uses, F.broadcast(wanted) if is_small else never_broadcast(wanted), "term")
 
@@ -168,7 +190,7 @@ def _revealing_terms(texts: DataFrame, limits: Disclosure) -> DataFrame:
     Most suspects are common words. A sketch of their texts, which tasks merge, clears those that would be harmless
     at even half its estimate. Only for the others are the texts listed and counted exactly.
     """
-    suspects = stage(_suspects(stage(_mentions(texts, limits.window)), limits.min_evidence))
+    suspects = stage(_suspects(stage(_mentions(texts, limits)), limits.min_evidence))
     information = F.log(F.lit(texts.select("content").distinct().count() + 1) / F.col("entity_texts"))
     disclosure = 1 + F.log(F.least(F.col("evidence") / F.col("term_texts"), F.lit(1.0))) / information
 
@@ -177,8 +199,8 @@ def _revealing_terms(texts: DataFrame, limits: Disclosure) -> DataFrame:
         worst = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
         return worst.where(F.col("disclosure") >= limits.generalise_at)
 
-    doubtful = stage(revealing(_uses(texts, suspects, limits.max_broadcast), F.approx_count_distinct("content") / 2))
-    uses = stage(_uses(texts, doubtful, limits.max_broadcast).distinct())
+    doubtful = stage(revealing(_uses(texts, suspects, limits), F.approx_count_distinct("content") / 2))
+    uses = stage(_uses(texts, doubtful, limits).distinct())
     risks = revealing(uses, F.count_distinct("content"))
     entries = F.collect_set(F.struct("term", "disclosure"))
     return stage(join_skewed(uses, risks, "term").groupBy("key").agg(F.map_from_entries(entries).alias("risks")))
@@ -197,12 +219,13 @@ def _with_terms(text: Column, spans: Column, risks: Column, limits: Disclosure)
         reached = running(ordered["end"], F.greatest)
         return let(reached, lambda ends: F.filter(ordered, lambda span, at: stays(span, F.get(ends, at - 1))))
 
-    merged = let(F.sort_array(F.concat(spans, _find(text, TERM, term_span))), outside_entities)
+    grams = _of_grams(text, limits, lambda pattern: _find(text, pattern, term_span, is_gram=True))
+    merged = let(F.sort_array(F.concat(spans, _find(text, WORD, term_span), grams)), outside_entities)
     return F.when(risks.isNull(), spans).otherwise(merged)
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """The text with a label for each span, and none of the characters that any span covers."""
+    """The text without the characters that any span covers, and with labels, of which overlapping terms share one."""
 
     def label(chunks: Column, span: Column) -> Column:
         term = _between(chunks, span["start"], span["end"])
@@ -214,7 +237,8 @@ def _masked(text: Column, spans: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
             before = _between(chunks, done, span["start"])
-            return F.when(span["end"] > done, F.concat(before, label(chunks, span)))
+            has_label = F.when(span["kind"].isin(*PATTERNS), span["end"] > done).otherwise(span["start"] >= done)
+            return F.when(has_label, F.concat(before, label(chunks, span)))
 
         rest = _between(chunks, F.array_max(reached), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
@@ -225,9 +249,10 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def _examined(docs: DataFrame, limits: Disclosure) -> DataFrame:
-    """The other columns of each row as `row`, its `spans`, and its masked `text`, which stays null if it was."""
-    others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
-    rows = docs.select(others.alias("row"), F.isnull("text").alias("missing"), whole_text().alias("text"))
+    """Each `row` without its text, its `spans`, and its masked `text`, which stays null if it was."""
+    others = F.col("row").withField("text", F.lit(None).cast("string"))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = rows.select(others.alias("row"), F.isnull("text").alias("missing"), whole_text().alias("text"))
     content = F.xxhash64(F.regexp_replace("text", LONE_NUMBER, "0"))
     rows = rows.withColumns({"content": content, "key": F.xxhash64("row.doc_id", F.xxhash64("text"))})
     text = F.col("text")
@@ -251,4 +276,4 @@ def find_personal_data(docs: DataFrame, limits: Disclosure = Disclosure()) -> Da
 
 def mask_personal_data(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """All rows and columns, with `text` masked as by `find_personal_data`."""
-    return _examined(docs, limits).select("text", "row.*").select(*(f"`{name}`" for name in docs.columns))
+    return _examined(docs, limits).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

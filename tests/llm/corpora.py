@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from tests.comparison import frame
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "kept", "score", "words", "n_words", "n_tokens", "ids", "node", "component", "component_id", "spans", "row", "key",
     "host", "path", "rule", "verdict", "term", "count", "item_id", "contaminated", "variant", "known", "draw",
     "member", "depth", "tokens", "place", "digest", "size", "tree", "hash", "leaf", "position", "proof", "claimed",
+    "back`tick, dot.and space",
 )
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -1,8 +1,10 @@
 """Personal data, against Python's regular expressions and worked cases. All addresses and numbers are made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -81,3 +83,57 @@ def test_masking_covers_overlaps_and_keeps_all_else(spark):
     assert masked.columns == docs.columns
     expected = [(1, "\ufeffé [EMAIL], [PHONE]."), (2, "[PHONE]"), (3, "😀 [EMAIL], " * 3000), *odd_rows()]
     assert rows_of(masked.select("doc_id", "text", "spans")) == in_order((*row, "extra") for row in expected)
+
+
+def disclosures(texts: set[str], limits: Disclosure) -> dict[str, float]:
+    """The most that each word tells about any mail address, by plain counting."""
+    with_term, with_entity, together = defaultdict(set), defaultdict(set), defaultdict(set)
+    for text in texts:
+        for word in re.finditer(r"\w+", text):
+            with_term[word[0]].add(text)
+            for entity in re.finditer(PLAIN_PATTERNS["email"][0], text):
+                with_entity[entity[0]].add(text)
+                if 0 < entity.start() - word.start() < limits.window or 0 < word.end() - entity.end() < limits.window:
+                    together[word[0], entity[0]].add(text)
+    worst = defaultdict(float)
+    for (term, entity), both in together.items():
+        if len(both) >= limits.min_evidence:
+            information = math.log((len(texts) + 1) / len(with_entity[entity]))
+            worst[term] = max(worst[term], 1 + math.log(len(both) / len(with_term[term])) / information)
+    return worst
+
+
+def test_masked_terms_are_those_of_plain_counting(spark):
+    draw, limits = random.Random(1), Disclosure(generalise_at=0.7, remove_at=0.9, window=30)
+
+    def text(number: int) -> str:
+        person, mentioned = draw.randrange(30), int(30 ** draw.random())
+        address = f"name{person} {prose(-number, draw.randrange(6))} p{person}@mail.example " * (number % 2)
+        return f"{prose(number, 8)} {address}{prose(f'after {number}', draw.randrange(9))} name{mentioned}"
+
+    rows = list(enumerate([*map(text, range(500))] * 2))
+    risks, expected = disclosures({text for _, text in rows}, limits), []
+    for key, text in rows:
+        words = (word for word in re.finditer(r"(?<!\S)\w+(?!\S)", text) if risks[word[0]] >= limits.generalise_at)
+        expected += [(key, *word.span(), "generalised" if risks[word[0]] < 0.9 else "removed") for word in words]
+    spans = find_personal_data(documents(spark, rows), limits).selectExpr("doc_id", "inline(spans)")
+    assert rows_of(spans.where("kind <> 'email'")) == expected and len({row[-1] for row in expected}) == 2
+
+
+def test_a_name_in_a_script_without_spaces_is_masked(spark):
+    def filler(seed: int) -> str:
+        return "".join(random.Random(str(seed)).choices("的一是在不了有和人这", k=12))
+
+    # The name is made up for the test.
+    rows = [(n, f"{filler(n)}羽翎笙{filler(-n)}qf@mail.example") for n in range(1, 19)]
+    rows += [(n, filler(n) + filler(-n)) for n in range(100, 900)] + [(0, "😀昨天羽翎笙来过")]
+    found = dict(rows_of(mask_personal_data(documents(spark, rows)).select("doc_id", "text")))
+    assert not set("羽翎笙") & set("".join(found.values())) and found[0] == "😀昨天[TERM]来过"
+    assert all(found[key] == text for key, text in rows if key >= 100)
+
+
+def test_filters_on_the_result_and_empty_tables(spark, tmp_path):
+    rows = [(1, f"{prose(1, 60_000)} a@b.example " + "10.0.0.1 x " * 2000), (2, "clean")]
+    found = personal_data(spark, write_table(tmp_path, "documents", "doc_id long, text string", rows))
+    assert rows_of(found.where("n_ip > 0 AND spans LIKE '%email%'").select("doc_id", "n_ip")) == [(1, 2000)]
+    assert all(operator(documents(spark, [])).isEmpty() for operator in (find_personal_data, mask_personal_data))
