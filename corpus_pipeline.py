@@ -10,12 +10,13 @@ tokens. Of rows that repeat an id, the second stage keeps one, and rows with a n
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.llm.bpe import encode_texts, load_byte_bpe
-from strainloom.llm.corpus import stage, tokenizer_file
+from strainloom.llm.corpus import stage_alone, tokenizer_file
 from strainloom.llm.decontamination import drop_contaminated
 from strainloom.llm.near_duplicates import drop_near_duplicates
 from strainloom.llm.privacy import mask_personal_data
@@ -26,28 +27,48 @@ from strainloom.sources.workspace import scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, null and empty ones among them."""
+    """Drop the documents that fail a quality rule.
+
+    Null and empty texts are too short. Every row is judged on its own whole text, also if it or its id is repeated or
+    the id is null. All columns are passed on, and no rows give no rows.
+    """
     return filter_quality(docs)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts are compared whole, and those without words are copies of nothing. Of rows that tie in the id, one stays, and
+    all rows with a null id stay. All columns are passed on, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the folder's benchmark."""
+    """Drop the documents that leak an item of the folder's benchmark.
+
+    Null and empty texts stay. Every row is judged on its own whole text, also if it or its id is repeated or the id is
+    null. All columns are passed on, and no rows give no rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every text, and bring `n_chars` up to date if there is such a column."""
+    """Mask personal data in every whole text, and bring `n_chars` up to date if there is such a column.
+
+    Null and empty texts stay as they are. Repeated rows and those with a null id are masked like any other. All rows
+    and columns are passed on, and no rows give no rows.
+    """
     masked = mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The packed token ids of each document, with digests of them and of the text that they decode to."""
+    """The packed token ids of each whole text, with digests of them and of the text that they decode to.
+
+    Null and empty texts have no tokens. Every row gives one, also if it is repeated or its id is null. Other columns
+    are left behind, and no rows give no rows.
+    """
     return with_digests(encode_texts(docs, load_byte_bpe(tokenizer_file(BYTE_VOCABULARY)), decode=True))
 
 
@@ -61,10 +82,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet and read by the next stage. A stage's own scratch tables go as soon as it ends.
+    """
     docs = read_table(spark, sf_dir)
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = stage_alone(spark, partial(step, spark, docs, sf_dir))
     return docs
 
 
