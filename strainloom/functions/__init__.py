@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form that selects it, whatever characters it holds."""
+    return "`{}`".format(name.replace("`", "``"))

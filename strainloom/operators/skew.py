@@ -40,10 +40,10 @@ class HotKeys:
         return F.coalesce(*tiers, F.lit(1)).cast("long")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be within the session's limit for broadcasting."""
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether Spark's estimate of the rows' size, times any coming `growth`, is within its limit for broadcasting."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return growth * rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strainloom.functions import quoted
 from strainloom.operators.joins import join_skewed
 
 
@@ -39,4 +40,4 @@ def update_by_key(rows: DataFrame, updates: DataFrame, key: str, hot_keys: bool
         for name in columns
     }
     joined = join_skewed(rows, packed, key, "left") if hot_keys else rows.join(packed, key, "left")
-    return joined.withColumns(values).select(*(f"`{name}`" for name in dict.fromkeys([*rows.columns, *columns])))
+    return joined.withColumns(values).select(*map(quoted, dict.fromkeys([*rows.columns, *columns])))

@@ -7,7 +7,7 @@ and a batch that was interrupted before it is redone from the state that it firs
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from strainloom.plans.changes.log import LiveStrains
 from strainloom.plans.feed.records import FEED_TABLES, PreparedFeed
 from strainloom.plans.selections import join_owners
 from strainloom.plans.xrefs.groups import owned_strains, shared_lists
-from strainloom.plans.xrefs.links import LinkOptions, attach_links
+from strainloom.plans.xrefs.links import Arrangement, LinkOptions, attach_links
 from strainloom.rules import FEED_COLUMNS
 from strainloom.session import side_by_side
 from strainloom.sources.batches import History, KeyedTable
@@ -158,7 +158,7 @@ class IncrementalOwnerLinks(_Store):
         lists = shared_lists(members, self._options.max_bytes)
         return lists.selectExpr("group_id", "get(head, 0) AS first_id", "id_list", cut_id)
 
-    def _linked(self, strains: DataFrame, lists: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _linked(self, strains: DataFrame, lists: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
         """Render the links. Their digest is stored too, so that later batches need not read the text."""
         linked = attach_links(strains, {"owner_xref": lists}, self._options, arrange)
         return linked.withColumn("sha256", F.sha2("owner_xref", 256))
@@ -189,7 +189,7 @@ class IncrementalOwnerLinks(_Store):
         lists = materialize(self._lists.read(Keys(listed, "group_id")))
         stored = self.links.read(Keys(affected, "id_str"))
         stored = stored.selectExpr("id_str", "sha256 AS previous_sha256", "true AS is_stored")
-        relinked = self._linked(affected.join(stored, "id_str", "left"), lists, lambda rows: rows)
+        relinked = self._linked(affected.join(stored, "id_str", "left"), lists)
         updates = relinked.where("is_stored IS NULL OR sha256 IS DISTINCT FROM previous_sha256")
         self.links.upsert(batch, updates, removed=changed.where("is_deleted"))
 

@@ -28,6 +28,7 @@ from strainloom.functions.text import occurrences
 from strainloom.operators.frames import top_per_group, union_all
 from strainloom.operators.joins import join_skewed, never_broadcast
 from strainloom.operators.lists import list_heads, split_members
+from strainloom.operators.skew import fits_broadcast
 from strainloom.plans.xrefs.groups import XREF_TABLES, allele_members, owner_members, shared_lists
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.schemas import SCHEMAS
@@ -36,6 +37,8 @@ from strainloom.sources.workspace import materialize_all, scratch_path
 
 # The white space before an anchor's target attribute in each link column, as readers of the table know it.
 LINK_GAPS = {"owner_xref": " ", "mutation_xref": "  "}
+# About how much a list grows when it is rendered, which Spark's estimates do not know.
+LINK_BYTES_PER_ID_BYTE = 10
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -123,7 +126,8 @@ def _established_links(
 
     lists = union_all(rows.select(qualified(F.col("group_id"), column), "id_list") for column, rows in groups.items())
     text = F.coalesce(*(of_column(F.col("group_id"), partial(render_list, "id_list"), column) for column in groups))
-    rendered = never_broadcast(lists.repartition("group_id").withColumn("rendered", text))
+    dealt = lists if fits_broadcast(lists, LINK_BYTES_PER_ID_BYTE) else never_broadcast(lists.repartition("group_id"))
+    rendered = dealt.withColumn("rendered", text)
     slots = {f"_place_{slot}": slot == len(groups) - 1 and not arrange for slot in range(len(groups))}
 
     rows = _with_lookups(strains, {column: deciding_places(ranked) for column, ranked in groups.items()})

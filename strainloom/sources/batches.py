@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from strainloom.functions import quoted
 from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.updates import update_by_key
@@ -130,13 +131,13 @@ class History:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Save the rows as a batch, numbered from 0 up, and return them as read back."""
         newest = written = _Segment(batch, 0, batch)
-        rows = rows.withColumn(BATCH, F.lit(batch).cast("long")).select(self._schema.fieldNames())
+        rows = rows.withColumn(BATCH, F.lit(batch).cast("long")).select(*map(quoted, self._schema.fieldNames()))
         _write_pages(rows.sortWithinPartitions(self._key), f"{self._root}/{written}")
         for peers in batched(self._segments(before=batch), self._fan_in - 1):
             if [peer.level for peer in peers] != [newest.level] * (self._fan_in - 1):
                 break
             # The second key lets the sort divide the rows of a hot first one.
-            merged = self._read([newest, *peers]).sort(self._key, F.xxhash64(*rows.columns))
+            merged = self._read([newest, *peers]).sort(self._key, F.xxhash64(*map(quoted, rows.columns)))
             newest = _Segment(batch, newest.level + 1, peers[-1].first)
             _write_pages(merged, f"{self._root}/{newest}")
         return self._read([written]).drop(BATCH)

@@ -59,7 +59,10 @@ def test_an_update_sets_all_rows_of_a_key_adds_none_and_can_be_repeated(spark, t
 
 def test_stored_protocols_follow_the_folder_and_only_changed_strains_are_rewritten(spark, example, tmp_path):
     catalog = open_catalog(spark, example)
+    catalog = catalog.replacing(strains=catalog["strains"].withColumn("room.`no`", F.lit(7)))
     earlier = catalog.replacing(protocol_files=catalog["protocol_files"].where(F.col("file_name") != "E2_geno.pdf"))
     for source, rewritten in ((earlier, 10), (catalog, 1), (catalog, 0)):
         assert update_stored_protocols(spark, source, str(tmp_path)).count() == rewritten
-    assert_matches_sql(KeyedTable(spark, str(tmp_path), ["id_str"]).read(), SAVED_STRAINS, example)
+    stored = KeyedTable(spark, str(tmp_path), ["id_str"]).read()
+    assert {row["room.`no`"] for row in stored.collect()} == {7}
+    assert_matches_sql(stored.select(catalog["strains"].columns), SAVED_STRAINS, example)

@@ -3,13 +3,16 @@
 import re
 from datetime import date
 
+import pytest
+
 from strainloom import open_catalog
 from strainloom.plans.feed.records import strain_feed
 from strainloom.plans.operations.nightly import NightlyRun
 from strainloom.plans.protocols.reconcile import match_files
 from strainloom.plans.xrefs.links import LinkOptions, rebuild_links
+from strainloom.plans.xrefs.sql import OWNER_LINKS
 from strainloom.sources.text_files import read_lines
-from tests.comparison import configured, plan_nodes
+from tests.comparison import assert_matches_sql, configured, plan_nodes
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -51,3 +54,12 @@ def test_lines_are_numbered_without_shuffling_them(spark, tmp_path):
     (tmp_path / "feed.dat").write_text("a\nb\n")
     shuffles = shuffled_columns(read_lines(configured(spark, LARGE_TABLES), str(tmp_path / "feed.dat")))
     assert not any("line_text" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("columns", [["owner_xref"], ["owner_xref", "mutation_xref"]])
+def test_lists_are_rendered_before_the_last_join_and_after_their_last_shuffle(spark, awkward, columns):
+    rebuilt = rebuild_links(open_catalog(configured(spark, LARGE_TABLES), awkward), columns, LinkOptions())
+    assert not any("rendered" in name for shuffle in shuffled_columns(rebuilt) for name in shuffle)
+    per_strain = plan_nodes(rebuilt)[0].toString().partition("Join")[0]
+    assert "overlay(" in per_strain and ("href" in per_strain) == (len(columns) > 1)
+    assert_matches_sql(rebuilt.select("id_str", "public_id", "owner_xref"), OWNER_LINKS, awkward)

@@ -51,7 +51,7 @@ def installation(spark, folder):
 
 def test_a_site_runs_under_its_own_codes_and_address(spark, tmp_path):
     catalog, protocols, root = installation(spark, tmp_path)
-    catalog = catalog.replacing(strains=catalog["strains"].withColumn("room.no", F.lit(7)))
+    catalog = catalog.replacing(strains=catalog["strains"].withColumn("room.`no`", F.lit(7)))
     digests = rows_of(site_catalog_run(spark, catalog, protocols, root, DAY, LINKS, POLICY))
 
     feed = (tmp_path / "out/feed/files/em_2024_07_01.dat").read_bytes()
@@ -105,7 +105,7 @@ def test_case_sensitive_codes_are_tested_by_the_scan(spark, example):
 
 def test_a_release_gives_the_same_feed_and_is_its_own_release(spark, awkward, tmp_path):
     catalog = open_catalog(spark, awkward)
-    noted = {table: catalog[table].withColumn("note", F.lit("kept")) for table in CATALOG_TABLES}
+    noted = {table: catalog[table].withColumn("a.`note`", F.lit("kept")) for table in CATALOG_TABLES}
     public_catalog_release(spark, catalog.replacing(**noted), str(tmp_path))
     release = open_catalog(spark, tmp_path / "v1")
     assert all(release.whole(table).columns == rows.columns for table, rows in noted.items())
