@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from strainloom.functions import quoted
 from strainloom.operators.joins import join_skewed
 from strainloom.session import shuffle_partitions
 
@@ -31,10 +33,14 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def ways(self, key: str) -> Column:
-        """In how many ways the rows with the value of a column are spread, which is 1 unless it is hot."""
+    def ways(self, key: StructField) -> Column:
+        """In how many ways the rows with a column's value are spread, which is 1 unless it is hot.
+
+        Hashes differ between types, so both sides of a join have to be asked with one.
+        """
+        hashed = f"xxhash64(try_cast({quoted(key.name)} AS {key.dataType.simpleString()}))"
         tiers = (
-            F.when(F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{number}L' for number in hashes)})"), ways)
+            F.when(F.expr(f"{hashed} IN ({', '.join(f'{number}L' for number in hashes)})"), ways)
             for ways, hashes in self.hashes.items()
         )
         return F.coalesce(*tiers, F.lit(1)).cast("long")
@@ -75,6 +81,7 @@ def join_salted(
         raise ValueError(f"a {how} join would return the copies of lookup rows")
     if not hot:
         return join_skewed(rows, lookup, key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), hot.ways(key)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.ways(key) - 1)))
+    ways = hot.ways(rows.schema[key])
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_skewed(salted, copies, [key, "_salt"], how).drop("_salt")

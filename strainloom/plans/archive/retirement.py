@@ -24,7 +24,7 @@ def retire(feeds: FeedStore, run_date: date, retention_days: int = rules.RETENTI
     if uncovered := dict(editions.items() - feeds.history.covered().items()):
         feeds.history.add(feeds.snapshots.read(), uncovered)
     for day in expired:
-        feeds.snapshots.retire(day)
+        feeds.retire(day)
 
 
 def retire_expired_snapshots(
@@ -32,7 +32,7 @@ def retire_expired_snapshots(
 ) -> DataFrame:
     """Move a store's expired snapshots into its history, and return the periods of all lines in either place.
 
-    The retired files go to `snapshots/_retired`. Nothing needs them any more, but nothing here deletes them.
+    The snapshots and their feed files go to folders named `_retired`, from which nothing here deletes them.
     """
     feeds = FeedStore(spark, store)
     retire(feeds, run_date, retention_days)

@@ -9,7 +9,7 @@ from strainloom.functions.visibility import Policy
 from strainloom.operators.frames import union_all
 from strainloom.operators.skew import join_salted
 from strainloom.plans.selections import filter_distributable, filter_publishable, without_dangling
-from strainloom.plans.xrefs.links import LINK_GAPS, LinkOptions, attach_links, link_groups
+from strainloom.plans.xrefs.links import LINK_GAPS, LinkOptions, rebuild_links
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.schemas import CATALOG_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 from strainloom.sources.tables import Draft, Versions
@@ -48,7 +48,7 @@ def _write_release(catalog: Catalog, draft: Draft, links: LinkOptions) -> None:
     draft.write(alleles=without_dangling(catalog, _referred_to(catalog, "alleles", mutations), "gen_id_gene"))
     kept = catalog.overlaid(draft.folder).replacing(strains=public)
     strains = without_dangling(catalog, filter_publishable(catalog.whole("strains"), catalog.policy), "per_id_per")
-    linked = attach_links(strains, link_groups(kept, list(LINK_GAPS), links), links)
+    linked = rebuild_links(kept, list(LINK_GAPS), links, onto=strains)
     draft.write(strains=linked, genes=_referred_to(catalog, "genes", kept["alleles"]))
 
 

@@ -26,9 +26,9 @@ from strainloom.functions.links import (
 )
 from strainloom.functions.text import occurrences
 from strainloom.operators.frames import top_per_group, union_all
-from strainloom.operators.joins import join_skewed, never_broadcast
+from strainloom.operators.joins import never_broadcast
 from strainloom.operators.lists import list_heads, split_members
-from strainloom.operators.skew import fits_broadcast
+from strainloom.operators.skew import HotKeys, fits_broadcast, join_salted
 from strainloom.plans.xrefs.groups import XREF_TABLES, allele_members, owner_members, shared_lists
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.schemas import SCHEMAS
@@ -100,77 +100,101 @@ def united_peers(members: DataFrame, max_bytes: int | None) -> DataFrame:
     return pairs.groupBy("public_id").agg(F.sort_array(F.collect_set("peer")).alias("peers"))
 
 
-def _with_lookups(strains: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+def _with_lookups(strains: DataFrame, lookups: dict[str, DataFrame], hot: HotKeys) -> DataFrame:
     """The strains with the value that each lookup has for their published id, in place of the link column."""
     renamed = (never_broadcast(lookup.toDF("public_id", f"_{column}")) for column, lookup in lookups.items())
     combined = reduce(lambda left, right: never_broadcast(left.join(right, "public_id", "full")), renamed)
-    joined = join_skewed(strains, combined, "public_id", "left")
+    joined = join_salted(strains, combined, "public_id", hot, "id_str", "left")
     return joined.withColumns({column: F.col(f"_{column}") for column in lookups}).drop(*combined.columns[1:])
 
 
+def _copy_name(copy: Column, group_id: Column, column: str) -> Column:
+    """The key of one copy of a list, among the lists of all link columns."""
+    return F.concat_ws("/", group_id, copy, F.lit(column))
+
+
+def _list_copies(lists: DataFrame, column: str, ways: Column | None) -> DataFrame:
+    """The `ranked_lists` by `_copy_name`. The list that decides a hot id has a copy for each of its strains' `ways`."""
+    copies = lists.withColumn("copy", F.lit(0))
+    if ways is not None:
+        wanted = deciding_places(lists).where(ways > 1).groupBy("place.group_id").agg(F.max(ways).alias("ways"))
+        counted = lists.join(F.broadcast(wanted), "group_id", "left")
+        copies = counted.withColumn("copy", F.expr("explode(sequence(0, coalesce(ways, 1) - 1))"))
+    return copies.select(_copy_name(F.col("copy"), F.col("group_id"), column).alias("group_id"), "id_list")
+
+
 def _established_links(
-    strains: DataFrame, groups: dict[str, DataFrame], options: LinkOptions, arrange: Arrangement | None
+    strains: DataFrame, groups: dict[str, DataFrame], options: LinkOptions, arrange: Arrangement | None, hot: HotKeys
 ) -> DataFrame:
     """Fetch each strain's lists, shortest first. Those that have a shuffle before them travel as ids."""
 
-    def of_column(group_id: Column, value: Callable[[LinkTemplate], Column], column: str) -> Column:
-        return F.when(group_id.endswith(column), value(options.template(column)))
-
-    def qualified(group_id: Column, column: str) -> Column:
-        return F.concat(group_id.cast("string"), F.lit(column)).alias("group_id")
+    def if_of(column: str, name: Column, value: Callable[[LinkTemplate], Column]) -> Column:
+        return F.when(name.endswith(column), value(options.template(column)))
 
     def links_at(place: Column, is_rendered: bool) -> Callable[[LinkTemplate], Column]:
         if is_rendered:
             return lambda _: cut_link(place["rendered"], place["id_list"], place["member_pos"])
         return partial(concat_peer_links, peers_at(place))
 
-    lists = union_all(rows.select(qualified(F.col("group_id"), column), "id_list") for column, rows in groups.items())
-    text = F.coalesce(*(of_column(F.col("group_id"), partial(render_list, "id_list"), column) for column in groups))
-    dealt = lists if fits_broadcast(lists, LINK_BYTES_PER_ID_BYTE) else never_broadcast(lists.repartition("group_id"))
-    rendered = dealt.withColumn("rendered", text)
-    slots = {f"_place_{slot}": slot == len(groups) - 1 and not arrange for slot in range(len(groups))}
+    ways = hot.ways(strains.schema["public_id"]) if hot else None
+    lists = union_all(_list_copies(ranked, column, ways) for column, ranked in groups.items())
+    text = F.coalesce(*(if_of(column, F.col("group_id"), partial(render_list, "id_list")) for column in groups))
+    is_small = not hot and fits_broadcast(lists, LINK_BYTES_PER_ID_BYTE)
+    rendered = (lists if is_small else never_broadcast(lists.repartition("group_id"))).withColumn("rendered", text)
 
-    rows = _with_lookups(strains, {column: deciding_places(ranked) for column, ranked in groups.items()})
-    places = [F.col(column).withField("group_id", qualified(F.col(column)["group_id"], column)) for column in groups]
+    rows = _with_lookups(strains, {column: deciding_places(ranked) for column, ranked in groups.items()}, hot)
+    copy = F.pmod(F.xxhash64("id_str"), ways) if hot else F.lit(0)
+    places = [F.col(name).withField("group_id", _copy_name(copy, F.col(name)["group_id"], name)) for name in groups]
+    slots = {f"_place_{rank}": rank == len(groups) - 1 and not arrange for rank in range(len(groups))}
     rows = rows.withColumns({slot: F.sort_array(F.array(*places))[rank] for rank, slot in enumerate(slots)})
     for slot, is_rendered in slots.items():
         rows = with_lists(rows, slot, rendered if is_rendered else lists, "id_str")
+
     sources = [(F.col(slot)["group_id"], links_at(F.col(slot), is_rendered)) for slot, is_rendered in slots.items()]
-    texts = {column: F.coalesce(*(of_column(*source, column) for source in sources)) for column in groups}
+    texts = {column: F.coalesce(*(if_of(column, *source) for source in sources)) for column in groups}
     return (arrange(rows) if arrange else rows).withColumns(texts).drop(*slots)
 
 
 def attach_links(
-    strains: DataFrame, groups: dict[str, DataFrame], options: LinkOptions, arrange: Arrangement | None = None
+    strains: DataFrame,
+    groups: dict[str, DataFrame],
+    options: LinkOptions,
+    arrange: Arrangement | None = None,
+    hot_ids: HotKeys = HotKeys({}),
 ) -> DataFrame:
-    """Overwrite link columns on every strain, given the `link_groups` of each column.
+    """Overwrite link columns on every strain, given stored `ranked_lists` or `united_peers` for each column.
 
     Links belong to a published id, so all strains with that id get them, and all others get null. `arrange` can
     sort or partition the rows while they are still small, at the price of rendering every strain's links on its own.
     """
     if not options.corrected:
-        return _established_links(strains, groups, options, arrange)
-    rows = _with_lookups(strains, groups)
+        return _established_links(strains, groups, options, arrange, hot_ids)
+    rows = _with_lookups(strains, groups, hot_ids)
     texts = {column: concat_peer_links(column, options.template(column)) for column in groups}
     return (arrange(rows) if arrange else rows).withColumns(texts)
 
 
-def link_groups(catalog: Catalog, columns: Sequence[str], options: LinkOptions) -> dict[str, DataFrame]:
-    """For each link column, its stored `ranked_lists` or, for corrected links, its `united_peers`."""
+def rebuild_links(
+    catalog: Catalog,
+    columns: Sequence[str],
+    options: LinkOptions,
+    arrange: Arrangement | None = None,
+    onto: DataFrame | None = None,
+) -> DataFrame:
+    """The whole `strains` table with the given link columns rebuilt. Their stored values play no part.
+
+    To save other changes in the same pass, give the changed strains as `onto`.
+    """
     members = [
         owner_members(catalog, options.excluded_owners) if column == "owner_xref" else allele_members(catalog)
         for column in columns
     ]
     if options.corrected:
-        return {column: united_peers(rows, options.max_bytes) for column, rows in zip(columns, members)}
-    return dict(zip(columns, materialize_all(*(ranked_lists(rows, options.max_bytes) for rows in members))))
-
-
-def rebuild_links(
-    catalog: Catalog, columns: Sequence[str], options: LinkOptions, arrange: Arrangement | None = None
-) -> DataFrame:
-    """The whole `strains` table with the given link columns rebuilt. Their stored values play no part."""
-    return attach_links(catalog.whole("strains"), link_groups(catalog, columns, options), options, arrange)
+        groups = [united_peers(rows, options.max_bytes) for rows in members]
+    else:
+        groups = materialize_all(*(ranked_lists(rows, options.max_bytes) for rows in members))
+    strains, hot_ids = catalog.whole("strains") if onto is None else onto, catalog.hot_keys("strains", "public_id")
+    return attach_links(strains, dict(zip(columns, groups)), options, arrange, hot_ids)
 
 
 def rebuild_beside_stored(catalog: Catalog, options: LinkOptions) -> DataFrame:

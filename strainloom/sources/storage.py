@@ -21,7 +21,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
-INCOMING, REPLACED = "_incoming", "_replaced"
+INCOMING, REPLACED, RETIRED = "_incoming", "_replaced", "_retired"
 # Arguments of Linux's renameat2.
 AT_FDCWD, RENAME_EXCHANGE = -100, 2
 

@@ -7,6 +7,7 @@ from strainloom.operators.skew import find_hot_keys, join_salted
 from strainloom.plans.feed.records import strain_feed
 from strainloom.plans.feed.sql import STRAIN_FEED
 from strainloom.plans.xrefs.groups import allele_members, owner_members
+from strainloom.plans.xrefs.links import LINK_GAPS, LinkOptions, rebuild_links
 from strainloom.plans.xrefs.sql import ALLELE_MEMBERS
 from tests.catalogs import strain, write_catalog
 from tests.comparison import assert_matches_sql, configured, plan_nodes, rows_of
@@ -29,14 +30,14 @@ def every_partition(result, rows):
     return result.sparkSession._jvm.java.util.stream.IntStream.range(0, rows.getNumPartitions()).toArray()
 
 
-def test_a_hot_owner_strain_mutation_allele_and_gene_are_all_spread(spark, tmp_path):
+def test_a_hot_owner_id_strain_mutation_allele_and_gene_are_all_spread(spark, tmp_path):
     def mostly_own(key: int, turn: int = 0) -> int:
         return 0 if key % 3 == turn else key
 
     keys = range(3000)
     source = write_catalog(
         tmp_path,
-        strains=[strain(key, owner=mostly_own(key)) for key in keys],
+        strains=[strain(key, mostly_own(key), public_id=f"EM:{mostly_own(key, 2)}") for key in keys],
         people=zip(keys),
         mutations_strains=[(mostly_own(key, 1), mostly_own(key)) for key in keys],
         mutations=[(key, mostly_own(key), "TM") for key in keys],
@@ -47,6 +48,9 @@ def test_a_hot_owner_strain_mutation_allele_and_gene_are_all_spread(spark, tmp_p
     feed, members = strain_feed(catalog.spark, catalog), allele_members(catalog)
     for result in (feed, members, owner_members(catalog)):
         assert max(largest_task_shares(result)) < 0.15
+    columns, short = list(LINK_GAPS), LinkOptions(max_bytes=50)
+    assert max(largest_task_shares(linked := rebuild_links(catalog, columns, short))) < 0.15
+    assert rows_of(linked) == rows_of(rebuild_links(open_catalog(spark, source), columns, short))
     assert assert_matches_sql(feed, STRAIN_FEED, source) == assert_matches_sql(members, ALLELE_MEMBERS, source) == 3000
 
 
@@ -66,3 +70,9 @@ def test_even_small_and_empty_tables_have_no_hot_keys(spark):
     assert not find_hot_keys(spark.range(1000).selectExpr("0 AS key"), "key")
     for rows in (0, 50_000):
         assert not find_hot_keys(configured(spark, STATIC_PLANS).range(rows), "id")
+
+
+def test_a_hot_key_finds_its_lookup_row_of_a_narrower_type(spark):
+    spark = configured(spark, STATIC_PLANS)
+    rows, lookup = spark.range(500).selectExpr("id", "7L AS key"), spark.range(9).selectExpr("int(id) AS key")
+    assert join_salted(rows, lookup, "key", find_hot_keys(rows, "key"), "id").count() == 500
