@@ -152,14 +152,18 @@ def test_short_unspaced_and_unanswered_items(spark):
     assert rows_of(found.select("doc_id", "item_ids")) == [(number, ids) for number, (_, ids) in enumerate(cases)]
 
 
-def test_a_large_benchmark_takes_no_more_jobs_than_a_small_one(spark):
+def test_a_benchmark_of_five_megabytes_takes_no_more_passes_than_a_small_one(spark):
     def searched(count: int) -> tuple[list, int]:
+        def counted(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
         words = "transform(sequence(1, 30), at -> concat('w', pmod(xxhash64(id, at), 200000)))"
         items = spark.range(count).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
-        docs = items.where("item_id IN (7, 150)").toDF("doc_id", "text")
-        spark.sparkContext.setJobGroup(group := f"benchmark of {count}", group)
-        found = rows_of(find_contamination(docs, items).select("doc_id", "item_ids"))
-        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        docs, reads = items.where("item_id IN (7, 150)").toDF("doc_id", "text"), spark.sparkContext.accumulator(0)
+        found = find_contamination(docs.mapInArrow(counted, docs.schema), items)
+        return rows_of(found.select("doc_id", "item_ids")), reads.value
 
     small, large = searched(200), searched(22_000)
     assert small == large and small[0] == [(7, [7]), (150, [150])]
