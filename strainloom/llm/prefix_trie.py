@@ -22,6 +22,7 @@ from strainloom.llm.corpus import stage
 from strainloom.operators.frames import union_all
 from strainloom.operators.joins import join_skewed
 from strainloom.operators.ordered import OrderedGroups, Sum
+from strainloom.operators.skew import HotKeys, find_hot_keys, join_salted
 from strainloom.session import shuffle_partitions
 
 ID_BYTES = 16
@@ -114,7 +115,7 @@ def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     return stage(rows.withColumns({"node": node, "parent": parent}).drop(*lanes))
 
 
-def _burst(steps: DataFrame, container_turns: int) -> DataFrame:
+def _burst(steps: DataFrame, container_turns: int, hot: HotKeys) -> DataFrame:
     """The heads: the tops of all containers that would hold more than `container_turns`.
 
     Each pass follows only the suffixes that are still in an oversized container, and bursts as many further levels as
@@ -134,7 +135,7 @@ def _burst(steps: DataFrame, container_turns: int) -> DataFrame:
         deepest = heads[-1].where(F.col("depth") == last).select("node")
         if deepest.isEmpty():
             return union_all(heads)
-        unsettled = join_skewed(steps.where(F.col("depth") == last), deepest, "node", "left_semi").select("member")
+        unsettled = join_salted(steps.where(F.col("depth") == last), deepest, "node", hot, "member").select("member")
         suffixes, first, last = join_skewed(steps, unsettled, "member", "left_semi"), last + 1, 2 * last + 1
 
 
@@ -190,7 +191,7 @@ def _swept_containers(steps: DataFrame, shards: int) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(sweep, SWEPT)
 
 
-def _finished_heads(heads: DataFrame, tops: DataFrame, steps: DataFrame) -> DataFrame:
+def _finished_heads(heads: DataFrame, tops: DataFrame, steps: DataFrame, hot: HotKeys) -> DataFrame:
     """The heads with the figures of their subtrees, given the `tops` of the containers below them.
 
     Each container and each head books its share on its smallest member. A subtree's total is then what the members of
@@ -199,7 +200,7 @@ def _finished_heads(heads: DataFrame, tops: DataFrame, steps: DataFrame) -> Data
     is_leaf, saved = F.expr("bigint(n_ends = n_convs)"), F.expr("(n_convs - 1) * tokens")
     own = heads.select("node", "conv_id", is_leaf.alias("n_leaves"), saved.alias("saved_tokens"))
     totals, is_smallest = ("n_leaves", "saved_tokens"), F.expr("bigint(member = conv_id)")
-    visits = join_skewed(steps.select("member", "depth", "node"), own, "node")
+    visits = join_salted(steps.select("member", "depth", "node"), own, "node", hot, "member")
     visits = visits.withColumns({name: F.col(name) * is_smallest for name in totals}).drop("conv_id")
     booked = union_all([visits, tops.select(F.col("conv_id").alias("member"), "depth", *totals)])
     below = {f"{name}_below": Sum(name, after=True) for name in totals}
@@ -218,7 +219,7 @@ def build_prefix_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
     tokens: Column | None = None,
-    container_turns: int = 2048,
+    container_turns: int = 256,
 ) -> PrefixTrie:
     """The trie of rows with `conv_id`, `turn`, `role` and `text`: one node per distinct sequence of first turns.
 
@@ -234,15 +235,18 @@ def build_prefix_trie(
     """
     turns = _identified(turns, tokens)
     steps = _steps(turns, conversations)
-    heads = _burst(steps, container_turns)
+    hot = find_hot_keys(steps, "node")
+    heads = _burst(steps, container_turns, hot)
     shards = max(shuffle_partitions(turns.sparkSession), steps.count() // SHARD_TURNS)
-    swept = stage(_swept_containers(join_skewed(steps, heads.select("node"), "node", "left_anti"), shards))
+    contained = join_salted(steps, heads.select("node"), "node", hot, "member", "left_anti")
+    swept = stage(_swept_containers(contained, shards))
 
     tops = swept.where("parent_conv_id IS NULL").drop("parent_conv_id")
     parents = heads.selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    upper = join_skewed(union_all([_finished_heads(heads, tops, steps), tops]), parents, "parent", "left")
+    upper = union_all([_finished_heads(heads, tops, steps, hot), tops])
+    upper = join_salted(upper, parents, "parent", hot, "conv_id", "left")
     nodes = union_all([upper, swept.where("parent_conv_id IS NOT NULL")]).select(*FIGURES, "turn_id")
 
-    at_heads = join_skewed(steps.where("left = 0"), heads.select("node", "conv_id"), "node")
+    at_heads = join_salted(steps.where("left = 0"), heads.select("node", "conv_id"), "node", hot, "member")
     ends = union_all([at_heads, swept.withColumn("member", F.explode("ends"))]).select("member", "conv_id", "depth")
     return PrefixTrie(nodes, ends, turns.select("turn_id", "role", "text").dropDuplicates(["turn_id"]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strainloom.llm.digests import id_list_digests
 from strainloom.llm.prefix_trie import FIGURES, _burst, _identified, _steps, build_prefix_trie
 from strainloom.llm.queries import shared_openings
+from strainloom.operators.skew import HotKeys
 from tests.comparison import configured, frame, in_order, rows_of
 from tests.llm.corpora import documents, prose
 
@@ -67,14 +68,14 @@ def test_nodes_and_ends_are_the_same_however_far_containers_burst(spark, contain
 def test_a_huge_conversation_a_comb_and_a_crowd_of_copies_leave_only_small_containers(spark):
     rows = [(1, turn, "user", f"long {turn % 7}") for turn in range(300)]
     rows += [(10 + n, turn, "user", "spine" if turn < n else "tooth") for n in range(20) for turn in range(n + 1)]
-    rows += [(100 + n, turn, "user", f"copy {turn}") for n in range(60) for turn in range(3)]
-    turns = documents(spark, rows, TURNS)
+    rows += [(100 + n, turn, "user", f"copy {turn}") for n in range(90) for turn in range(3)]
+    turns = documents(configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), rows, TURNS)
     nodes = build_prefix_trie(turns, container_turns=30).nodes.select(*FIGURES[:-1])
     assert rows_of(nodes) == [node[:-1] for node in by_brute_force(rows)]
 
     paths, members = members_by_prefix(rows)
     loads = {(keys[0], len(at)): sum(len(paths[key]) + 1 - len(at) for key in keys) for at, keys in members.items()}
-    heads = _burst(_steps(_identified(turns, None), None), 30).select("conv_id", "depth")
+    heads = _burst(_steps(_identified(turns, None), None), 30, HotKeys({})).select("conv_id", "depth")
     assert rows_of(heads) == sorted(node for node, load in loads.items() if load > 30)
 
 
