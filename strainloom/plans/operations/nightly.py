@@ -41,14 +41,15 @@ class NightlyRun:
         protocol_folder: str | None = None,
         single_file: bool = False,
         import_archive: bool = False,
+        inventory: str | None = None,
     ):
         self._spark, self._run_date, self._links = spark, run_date, links
         self._protocol_folder, self._single_file, self._import_archive = protocol_folder, single_file, import_archive
-        self._source = open_catalog(spark, source)
+        self._source, self._inventory = open_catalog(spark, source), inventory
         optional = {"protocol_files": not protocol_folder, "feed_archive": import_archive}
         self._source.require(*CATALOG_TABLES, *(table for table, is_needed in optional.items() if is_needed))
         if protocol_folder:
-            require_folder(spark, protocol_folder)
+            require_folder(spark, protocol_folder, inventory)
         self._storage = Storage(spark)
         self._records = f"{root}/runs/{run_date.isoformat()}"
         self._strains = VersionedTable(spark, f"{root}/strains")
@@ -97,7 +98,7 @@ class NightlyRun:
 
     def _match_protocols(self, catalog: Catalog) -> dict:
         folder = self._protocol_folder
-        listing = scan_file_manifest(self._spark, folder) if folder else catalog["protocol_files"]
+        listing = scan_file_manifest(self._spark, folder, self._inventory) if folder else catalog["protocol_files"]
         return {"strains": self._strains.save(match_files(self.linked_strains(), listing))}
 
     def _publish(self, catalog: Catalog) -> dict:
@@ -116,11 +117,12 @@ def nightly_catalog_run(
     protocol_folder: str | None = None,
     single_file: bool = False,
     import_archive: bool = False,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Run or resume the day's maintenance, and report what it wrote.
 
-    Protocols come from `protocol_folder` if one is given, and otherwise from the listing table `protocol_files`.
-    With `import_archive`, the earlier exports in `feed_archive` are taken over as snapshots.
+    Protocols come from `protocol_folder` if one is given, by way of any `inventory` of its store, and otherwise from
+    the table `protocol_files`. With `import_archive`, the earlier exports in `feed_archive` become snapshots too.
     """
-    nightly = NightlyRun(spark, source, root, run_date, links, protocol_folder, single_file, import_archive)
+    nightly = NightlyRun(spark, source, root, run_date, links, protocol_folder, single_file, import_archive, inventory)
     return nightly.totals(nightly.run())

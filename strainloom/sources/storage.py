@@ -110,9 +110,16 @@ class Storage:
         if system.exists(target) or not system.rename(self._path(path), target):
             raise OSError(f"cannot move {path} to {destination}")
 
-    def set_aside(self, path: str, folder: str = REPLACED) -> None:
-        """Take a path out of use by moving it, under a name of its own, into a folder beside it."""
-        self.move(path, _kept_path(path, folder))
+    def _abandon_incoming(self, path: str) -> None:
+        """Put away the output of a run that stopped before it touched the path, so that it is never recovered."""
+        if self.exists(incoming := _beside(path, INCOMING)):
+            self.move(incoming, _kept_path(path))
+
+    def retire(self, path: str) -> None:
+        """Take a path out of use, if it exists, by moving it to `_retired` beside it."""
+        if self.recover(path):
+            self._abandon_incoming(path)
+            self.move(path, _kept_path(path, RETIRED))
 
     def recover(self, path: str) -> bool:
         """Whether the path exists, after completing any replacement of it or of a parent that has left it missing.
@@ -135,13 +142,12 @@ class Storage:
         if not self.recover(path):
             self.move(finished, path)
             return
-        if self.exists(incoming := _beside(path, INCOMING)):
-            self.move(incoming, _kept_path(path))
+        self._abandon_incoming(path)
         mounted = self.mounted(path)
         if mounted and _swap_in(self.mounted(finished), mounted, _kept_path(mounted)):
             return
-        self.move(finished, incoming)
-        self.set_aside(path)
+        self.move(finished, _beside(path, INCOMING))
+        self.move(path, _kept_path(path))
         self.recover(path)
 
     @contextmanager

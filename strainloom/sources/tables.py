@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from strainloom.session import in_parallel
-from strainloom.sources.storage import RETIRED, Storage
+from strainloom.sources.storage import Storage
 
 DATE_COLUMN = "snapshot_date"
 
@@ -207,7 +207,7 @@ class SnapshotTable:
 
     def retire(self, day: date) -> None:
         """Take a day out of the table. Its files move to `_retired` and are not deleted."""
-        self._storage.set_aside(self._path(day), RETIRED)
+        self._storage.retire(self._path(day))
 
     def read(self) -> DataFrame:
         """All snapshots. A filter on the date prunes partitions."""

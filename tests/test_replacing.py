@@ -50,6 +50,15 @@ def test_a_snapshot_that_a_stop_left_missing_is_back_when_the_table_is_opened(sp
     assert rows_of(table.read()) == [(day, 5)]
 
 
+def test_a_rewrite_that_never_took_effect_does_not_bring_a_retired_snapshot_back(spark, tmp_path, monkeypatch):
+    table, day = SnapshotTable(spark, as_remote(spark, tmp_path), "id long"), date(2024, 1, 1)
+    table.write_snapshot(spark.range(1), day)
+    with pytest.raises(HardStop), stopping(monkeypatch, after=1):
+        table.write_snapshot(spark.range(5, 6), day)
+    table.retire(day)
+    assert table.dates() == []
+
+
 def test_a_replaced_record_is_not_held_against_the_old_checksum(spark, tmp_path):
     storage, path = Storage(spark), str(tmp_path / "the record, 100%")
     for number in range(3):
