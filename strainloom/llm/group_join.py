@@ -10,6 +10,7 @@ has a candidate in the other one, and travels there once however many it has. No
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,27 +18,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainloom.llm.arrays import offsets_of, owners, ranges, unpacked
+from strainloom.llm.arrays import offsets_of, owners, portions, ranges, unpacked
 from strainloom.llm.corpus import map_blocks, stage
 from strainloom.llm.linking import contract
 from strainloom.operators.joins import join_skewed
 from strainloom.session import shuffle_partitions
 
-BLOCK_SHINGLES = 1 << 17
+BLOCK_SHINGLES = 1 << 18
 # In filling a block, a set counts as at least this many shingles, which bounds the block's rows too.
-LEAST_WEIGHT = 512
-WORDS_PER_STEP = 1 << 18
+LEAST_WEIGHT = 256
+# Blocks are this many times smaller where that adds no travel, or is needed to give every task a tile.
+FINEST_SPLIT = 16
+VALUES_PER_STEP = 1 << 18
 LINKS = "node long, component long"
 
 
 def overlaps(values: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The intersection sizes of pairs of different sets, each set being a row of bits for the values that recur."""
+    if not len(one):
+        return one
     _, kinds, counts = np.unique(values, return_inverse=True, return_counts=True)
     recurs, width = (counts > 1)[kinds], np.count_nonzero(counts > 1) // 64 + 1
     columns = (np.cumsum(counts > 1) - 1)[kinds[recurs]]
     bits = np.zeros((len(offsets) - 1, width), np.uint64)
     np.bitwise_or.at(bits, (owners(offsets)[recurs], columns // 64), 1 << (columns % 64).astype(np.uint64))
-    common, step = np.empty(len(one), np.int64), WORDS_PER_STEP // width + 1
+    common, step = np.empty(len(one), np.int64), VALUES_PER_STEP // width + 1
     for start in range(0, len(one), step):
         part = slice(start, start + step)
         common[part] = np.bitwise_count(bits[one[part]] & bits[other[part]]).sum(axis=1)
@@ -46,7 +51,7 @@ def overlaps(values: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np
 
 @dataclass(frozen=True)
 class GroupJoin:
-    """Links sets with a Jaccard similarity of `percent` or more, in blocks of about `block_shingles`.
+    """Links sets with a Jaccard similarity of `percent` or more, in blocks of up to about `block_shingles`.
 
     Its input is `shared_sets` with a `component` for each. Sets of one component are known to belong together already
     and are never compared.
@@ -77,43 +82,52 @@ class GroupJoin:
         sets = sets.withColumn("n_shared", F.expr("length(shared) div 8")).withColumn("prefix", prefix)
         return stage(sets.withColumn("group", F.concat_ws(":", "size", F.sha2("prefix", 256))))
 
+    def filter_groups(
+        self, prefixes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, sides: list[np.ndarray]
+    ) -> np.ndarray:
+        """Which groups of one side (rows) share a prefix shingle early enough with which of the other (columns)."""
+        groups, passes = owners(offsets), np.zeros((len(sizes), len(sizes)), bool)
+        size, later = sizes[groups], offsets[groups + 1] - 1 - np.arange(len(groups))
+        reach = (later + (self.percent * size + 99) // 100) * (100 + self.percent) // self.percent - size
+        probing, listed = (np.flatnonzero(side[groups] & (reach >= sizes.min())) for side in sides)
+        listed = listed[np.argsort(prefixes[listed])]
+        starts, ends = (np.searchsorted(prefixes[listed], prefixes[probing], end) for end in ("left", "right"))
+        for part in portions(counts := ends - starts, VALUES_PER_STEP):
+            one, other = np.repeat(probing[part], counts[part]), listed[ranges(starts[part], counts[part])]
+            may_link = (reach[one] >= size[other]) & (reach[other] >= size[one])
+            passes[groups[one[may_link]], groups[other[may_link]]] = True
+        return passes
+
     def join_tile(self, tile: pa.Table) -> pa.Table:
         """All links from a `left` set of a tile to a `right` one: components `one` and `other`, and `similarity`."""
-        tile = tile.combine_chunks()
         sizes, components, left, right = (tile[name].to_numpy() for name in ("size", "component", "left", "right"))
-        shingles, offsets = unpacked(tile["shared"].chunk(0), "<i8")
-        groups = tile["group"].chunk(0).dictionary_encode().indices.to_numpy()
-
-        def reach(common: np.ndarray, total: np.ndarray) -> np.ndarray:
-            return (100 + self.percent) * common >= self.percent * total
+        shingles, offsets = unpacked(tile["shared"].combine_chunks(), "<i8")
+        groups = tile["group"].combine_chunks().dictionary_encode().indices.to_numpy()
 
         firsts = np.unique(groups, return_index=True)[1]
-        size, n_shared = sizes[firsts], np.diff(offsets)[firsts]
-        suffix = (self.percent * size + 99) // 100 - 1
-        passes = np.outer(np.bincount(groups, left), np.bincount(groups, right)) > 0
-        passes &= reach(np.minimum.outer(n_shared, n_shared), np.add.outer(size, size))
-        one, other = np.nonzero(passes)
-        prefixes = shingles[ranges(offsets[firsts], n_shared - suffix)], offsets_of(n_shared - suffix)
-        common = overlaps(*prefixes, one, other)
-        # Every further common shingle lies in the suffix of the group whose prefix ends first.
-        at_best = common + np.maximum(suffix[one], suffix[other])
-        passes[one, other] = (one == other) | ((common > 0) & reach(at_best, size[one] + size[other]))
+        lengths = (np.diff(offsets) + 1 - (self.percent * sizes + 99) // 100)[firsts]
+        prefixes = shingles[ranges(offsets[firsts], lengths)], offsets_of(lengths)
+        passes = self.filter_groups(*prefixes, sizes[firsts], [np.bincount(groups, side) > 0 for side in (left, right)])
 
         members = passes[groups][:, groups] & np.outer(left, right)
         one, other = np.nonzero((members | members.T) & np.less.outer(components, components))
         common, total = overlaps(shingles, offsets, one, other), sizes[one] + sizes[other]
         links = {"one": components[one], "other": components[other], "similarity": common / (total - common)}
-        return pa.table(links).filter(reach(common, total))
+        return pa.table(links).filter(100 * common >= self.percent * (total - common))
 
     def _connect_tile(self, tile: pa.Table) -> pa.Table:
         links = self.join_tile(tile)
         return contract(links["one"].to_numpy(), links["other"].to_numpy())
 
-    def _in_blocks(self, sets: DataFrame) -> DataFrame:
-        """`digest`, `group`, `component` and `block`. Sets go by anchor, but a heavy component has its own blocks."""
+    def _in_blocks(self, sets: DataFrame, wanted: float) -> DataFrame:
+        """`digest`, `group`, `component` and `block`. Sets go by anchor, but a heavy component has its own blocks.
+
+        A crowd gets the `wanted` number of blocks, as far as their largest and smallest weight allow.
+        """
 
         def with_blocks_needed(rows: DataFrame, key: str) -> DataFrame:
-            needed = F.ceil(F.sum(F.greatest("n_shared", F.lit(LEAST_WEIGHT))) / self.block_shingles).alias("blocks")
+            fewest = F.sum(F.greatest("n_shared", F.lit(LEAST_WEIGHT))) / self.block_shingles
+            needed = F.ceil(F.greatest(fewest, F.least(F.lit(wanted), FINEST_SPLIT * fewest))).alias("blocks")
             crowded = rows.groupBy(key).agg(needed).where("blocks > 1")
             return join_skewed(rows, crowded, key, "left").fillna(1, "blocks")
 
@@ -123,7 +137,7 @@ class GroupJoin:
         return stage(with_blocks_needed(rows, "home").select("digest", "group", "component", block))
 
     def prefix_index(self, sets: DataFrame) -> DataFrame:
-        """One stored row for each `group` and `shingle` of its prefix.
+        """One stored row for each `group` and `shingle` of its prefix, which `is_end` if it is the first or last.
 
         `reach` is the largest set that the group can link to if this is their first common shingle.
         """
@@ -132,12 +146,13 @@ class GroupJoin:
             shingles, offsets = unpacked(block["prefix"], "<i8")
             rows = block.select(["group", "size"]).take(owners(offsets))
             later = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(shingles))
-            return {"group": rows["group"], "size": rows["size"], "shingle": shingles, "later": later}
+            is_end = (later == 0) | (np.roll(later, 1) == 0)
+            return {"group": rows["group"], "size": rows["size"], "shingle": shingles, "later": later, "is_end": is_end}
 
         groups = sets.select("group", "size", "prefix").distinct()
-        entries = map_blocks(groups, None, spell, "group string, size long, shingle long, later long", "prefix")
+        schema = "group string, size long, shingle long, later long, is_end boolean"
         reach = F.expr(f"(later + {self._least_overlap}) * {100 + self.percent} div {self.percent} - size")
-        return stage(entries.withColumn("reach", reach))
+        return stage(map_blocks(groups, None, spell, schema, "prefix").withColumn("reach", reach).drop("later"))
 
     def _tiles(self, sets: DataFrame, visits: DataFrame) -> DataFrame:
         return join_skewed(visits, sets.select("digest", "group", "component", "size", "shared"), "digest")
@@ -145,13 +160,13 @@ class GroupJoin:
     def first_links(self, sets: DataFrame, index: DataFrame) -> DataFrame:
         """Links that connect most of what belongs together, for work that grows only with the number of sets.
 
-        Every block is joined with itself and with a few guests: for each of its groups, the most typical set that has
-        the group's last prefix shingle in its own prefix. Guests tie together the blocks of a crowd of near copies.
+        Every block is joined with itself and with a few guests: for both ends of each group's prefix, the most typical
+        set that has that shingle in its own prefix. Guests tie together the blocks of a crowd of near copies.
         """
-        placed = self._in_blocks(sets)
+        placed = self._in_blocks(sets, math.inf)
         champions = sets.groupBy("group").agg(F.max(F.struct("typicality", "digest", "size")).alias("guest"))
         leaders = index.join(champions, "group").groupBy("shingle").agg(F.max("guest").alias("guest"))
-        invited = join_skewed(index.where("later = 0"), leaders, "shingle")
+        invited = join_skewed(index.where("is_end"), leaders, "shingle")
         invited = invited.where(self.percent * F.col("guest.size") <= 100 * F.col("size")).select("group", "guest")
         guests = join_skewed(placed, invited, "group").select("block", "guest.digest")
         visits = guests.union(placed.select("block", "digest")).distinct()
@@ -160,7 +175,7 @@ class GroupJoin:
 
     def _open_entries(self, cells: DataFrame, index: DataFrame) -> DataFrame:
         """The entries that may meet another component at their shingle, and whether theirs is the `main` one there."""
-        entries = join_skewed(cells, index.drop("later"), "group")
+        entries = join_skewed(cells, index.drop("is_end"), "group")
         parties = entries.groupBy("shingle", "component").agg(
             F.count("*").alias("entries"), F.min("size").alias("size"), F.max("reach").alias("reach")
         )
@@ -176,14 +191,14 @@ class GroupJoin:
         Entries are held against one summary per block. The main component of a shingle skips its own summaries, so a
         connected crowd costs nothing more than its few outsiders do.
         """
-        placed = self._in_blocks(sets)
-        cell = ["block", "component", "group"]
+        cell, tasks = ["block", "component", "group"], shuffle_partitions(sets.sparkSession)
+        placed = self._in_blocks(sets, math.sqrt(2 * tasks))
         entries = self._open_entries(placed.select(cell).distinct(), index)
         summaries = entries.groupBy("shingle", F.col("main").alias("side"), F.col("block").alias("other")).agg(
             F.min("component").alias("first"), F.max("component").alias("last"), *_extremes()
         )
         sides = F.when(F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
-        spread = entries.repartition(shuffle_partitions(sets.sparkSession), *cell).withColumn("side", F.explode(sides))
+        spread = entries.repartition(tasks, *cell).withColumn("side", F.explode(sides))
         met = join_skewed(spread, summaries, ["shingle", "side"])
         trips = met.where(_may_link() & F.expr("component <> first OR component <> last")).select(*cell, "other")
         visits = join_skewed(trips.distinct(), placed, cell).selectExpr(

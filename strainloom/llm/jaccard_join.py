@@ -14,7 +14,7 @@ from strainloom.llm.group_join import GroupJoin
 from strainloom.llm.linking import smallest_reachable, with_component
 from strainloom.llm.shingles import LOT_BYTES, shared_sets, text_digest
 from strainloom.operators.frames import total
-from strainloom.operators.joins import join_skewed
+from strainloom.operators.skew import find_hot_keys, join_salted
 
 ROW_BYTES = 128
 
@@ -35,7 +35,8 @@ class JaccardJoin:
         classes = rows.groupBy("digest").agg(F.min("node").alias("component"))
         sets = stage(shared_sets(texts, n_bytes, words, join.percent, lot_bytes)).join(classes, "digest")
         class_id = F.expr("IF(size > 0 AND node IS NOT NULL, component, node) AS class_id")
-        self._members = stage(join_skewed(rows, sets, "digest").select("node", "size", class_id))
+        members = join_salted(rows, sets, "digest", find_hot_keys(rows, "digest"), "node")
+        self._members = stage(members.select("node", "size", class_id))
         self._join, self._sets = join, join.grouped(sets.dropna(subset="component"))
         self._index = join.prefix_index(self._sets)
 
