@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from strainloom.llm.arrays import packed, unpacked
+from strainloom.llm.arrays import packed, run_starts, unpacked
 from strainloom.llm.corpus import blocks, map_blocks, share, stage, stage_alone, texts_of, whole_text
 from strainloom.llm.latent import LatentIndex, LatentSpace, Postings, around, fit_latent_space
 from strainloom.llm.leaks import Items, LeakTest, split_terms
@@ -30,21 +31,42 @@ LEAKS = "key string, item_id long, cosine double, overlap double, has_answer boo
 NO_COSINE = -2.0
 
 
+class _Regions(NamedTuple):
+    """Parts of a block of terms that may leak an item, with the best cosine that each was found by."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    cosines: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Regions:
+        return _Regions(*(column[chosen] for column in self))
+
+    def united(self, grains: np.ndarray | None = None) -> _Regions:
+        """An item's overlapping regions as one, or only those that start within one of its `grains`."""
+        items, starts, ends, cosines = self.take(np.lexsort((self.starts, self.items)))
+        keys = items.astype(np.int64) << 32
+        opens = run_starts(items, items if grains is None else starts // grains[items])
+        opens[1:] |= (keys | starts)[1:] >= np.maximum.accumulate(keys | ends)[:-1]
+        firsts = np.flatnonzero(opens)
+        return _Regions(items[opens], starts[opens], *(np.maximum.reduceat(best, firsts) for best in (ends, cosines)))
+
+
 class _Search:
     """The indexes of a benchmark as one task holds them."""
 
     def __init__(self, items: Items, space: LatentSpace):
-        self.items = items
+        self.items, self.grains = items, items.widths // 4 + 1
         self.index = LatentIndex(space, items.terms, items.offsets, items.key_places(space.frequencies))
         self.cues = items.answer_cues(space.frequencies)
         self.cue_postings = Postings(items.terms[self.cues.starts + self.cues.leads], len(space.frequencies))
 
-    def _similar(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _similar(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[_Regions]:
         for places, items, cosines in self.index.search(terms, offsets, self.items.test.min_cosine):
             widths = self.items.widths[items]
-            yield items, *around(places, widths, widths, offsets), self.items.needed[items], cosines
+            yield _Regions(items, *around(places, widths, widths, offsets), cosines)
 
-    def _cued(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _cued(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[_Regions]:
         for places, cues in self.cue_postings.hits(terms):
             items, firsts, lengths, leads = (column[cues] for column in self.cues)
             whole, at = np.arange(len(places)), 0
@@ -52,22 +74,16 @@ class _Search:
                 read = terms.take(places[whole] - leads[whole] + at, mode="clip")
                 whole, at = whole[~unread | (read == self.items.terms.take(firsts[whole] + at, mode="clip"))], at + 1
             items, reaches = items[whole], self.items.reaches[items[whole]] + lengths[whole]
-            regions = around(places[whole], reaches, reaches, offsets)
-            yield items, *regions, self.items.needed_with_answer[items], np.full(len(items), NO_COSINE)
-
-    def candidates(self, terms: np.ndarray, offsets: np.ndarray) -> list[list]:
-        """Item, start and end in `terms`, and cosine of the regions to check. Those that overlap become one."""
-        located, found, merged = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))), [], []
-        for find in (self._similar, self._cued):
-            for *regions, needed, cosines in find(terms, offsets):
-                possible = self.items.could_leak(located, *regions, needed)
-                found += zip(*(column[possible].tolist() for column in (*regions, cosines)))
-        for item, start, end, cosine in sorted(found):
-            if merged and merged[-1][0] == item and start < merged[-1][2]:
-                merged[-1][2:] = max(merged[-1][2], end), max(merged[-1][3], cosine)
-            else:
-                merged.append([item, start, end, cosine])
-        return merged
+            yield _Regions(items, *around(places[whole], reaches, reaches, offsets), np.full(len(items), NO_COSINE))
+
+    def candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Item, start and end in `terms`, and cosine of the regions that have enough of their item's terms."""
+        items, found = self.items, []
+        for find, needed in ((self._similar, items.needed), (self._cued, items.needed_with_answer)):
+            for regions in (hits.united(self.grains) for hits in find(terms, offsets)):
+                found.append(regions.take(items.could_leak(terms, *regions[:3], needed[regions.items])).united())
+        if found:
+            yield from zip(*(column.tolist() for column in _Regions(*map(np.concatenate, zip(*found))).united()))
 
     def leaks(self, block: pa.RecordBatch) -> Iterator[tuple]:
         """The `LEAKS` of rows with a `key` and packed `terms`."""

@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from strainloom.llm.arrays import offsets_of, owners, portions, ranges, sums
 from strainloom.llm.words import UNSPACED, Words, fold, split_words
 
-TERMS_PER_STEP = 1 << 18
+TERMS_PER_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -176,19 +176,21 @@ class Items:
         return Cues(*np.hstack([phrases, [items[singles], singles, np.ones_like(singles), np.zeros_like(singles)]]))
 
     def could_leak(
-        self, located: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray, needed: np.ndarray
+        self, terms: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray, needed: np.ndarray
     ) -> np.ndarray:
-        """Whether each region has the `needed` terms of its item, or a run of them, in any order. No other can leak.
+        """Whether each region may have the `needed` terms of its item, or a run, in any order. No other can leak.
 
-        `located` is sorted, and holds each term of the texts above the 32 bits of its place.
+        A region's terms are marked in a small hash table of its own, where a collision can only let it pass.
         """
         possible, run = np.zeros(len(items), bool), self.shortest_run
-        for part in portions(self.lengths[items], TERMS_PER_STEP):
-            bounds = offsets_of(self.lengths[items[part]])
-            wanted = self.terms[ranges(self.offsets[items[part]], np.diff(bounds))].astype(np.int64) << 32
-            first, end = (wanted | np.repeat(places[part], np.diff(bounds)) for places in (starts, ends))
-            following = located.take(np.searchsorted(located, first), mode="clip")
-            held = offsets_of((following >= first) & (following < end))
+        for part in portions(ends - starts + self.lengths[items], TERMS_PER_STEP):
+            widths, lengths = ends[part] - starts[part], self.lengths[items[part]]
+            sizes = 4 << np.log2(2 * widths + 1).astype(np.int64)
+            tables, bounds = offsets_of(sizes), offsets_of(lengths)
+            found, wanted = terms[ranges(starts[part], widths)], self.terms[ranges(self.offsets[items[part]], lengths)]
+            marks = np.zeros(tables[-1], bool)
+            marks[tables[:-1].repeat(widths) + (found & (sizes - 1).repeat(widths))] = True
+            held = offsets_of(marks[tables[:-1].repeat(lengths) + (wanted & (sizes - 1).repeat(lengths))])
             possible[part] = np.diff(held[bounds]) >= needed[part]
             possible[part][owners(bounds)[np.flatnonzero(held[run:] - held[:-run] == run)]] = True
         return possible
@@ -197,7 +199,8 @@ class Items:
         answer = self.terms[self.answer_starts[item] :][: self.answer_lengths[item]].tolist()
         width, needed, reach = (int(limits[item]) for limits in (self.widths, self.needed_with_answer, self.reaches))
         nearby = text[(first := max(start - reach - len(answer), 0)) : end + reach + len(answer)].tolist()
-        places = (first + at for at in range(len(nearby)) if nearby[at : at + len(answer)] == answer)
+        openings = (at for at, term in enumerate(nearby) if term == answer[0])
+        places = (first + at for at in openings if nearby[at : at + len(answer)] == answer)
         regions = (text[max(place - reach, 0) : place + len(answer) + reach].tolist() for place in places)
         return any(best_stretch(question, region, width, needed) for region in regions)
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from strainloom.llm.decontamination import drop_contaminated, find_contamination
 from strainloom.llm.latent import STRIDE, Passages, fit_latent_space
@@ -100,8 +101,7 @@ def test_the_bound_and_the_keys_let_every_leak_through_to_the_check():
         starts = np.maximum(copies * len(shard.terms) + shard.offsets[items] + draw.integers(-longest, 8, 1000), 0)
         ends = np.minimum(starts + draw.integers(1, 2 * longest, 1000), len(terms))
         leaks = np.array([bool(shard.check(item, terms, *bounds)) for item, *bounds in zip(items, starts, ends)])
-        located = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms)))
-        possible = shard.could_leak(located, items, starts, ends, shard.needed[items])
+        possible = shard.could_leak(terms, items, starts, ends, shard.needed[items])
         assert leaks.any() and possible[leaks].all() and not possible.all()
         keyless = shard.terms * ~np.isin(shard.terms, shard.terms[shard.key_places(draw.random(3 * longest + 1))])
         assert not any(shard.check(item, keyless, 0, len(keyless)) for item in range(20))
@@ -169,6 +169,20 @@ def test_a_benchmark_of_five_megabytes_takes_no_more_passes_than_a_small_one(spa
     assert small == large and small[0] == [(7, [7]), (150, [150])]
 
 
+@pytest.mark.parametrize("item", [("Zeland", None), ("Capital of Zeland", "Golhan"), ("云", None)])
+def test_a_benchmark_of_one_tiny_item(spark, item):
+    docs = documents(spark, [(1, "The capital of Zeland is Golhan, or 云城."), (2, prose(2, 50))])
+    found = find_contamination(docs, documents(spark, [(9, *item)], ITEMS))
+    assert rows_of(found.select("doc_id", "item_ids")) == [(1, [9]), (2, [])]
+
+
+def test_very_long_and_periodic_items(spark):
+    items = [(1, prose("long item", 20_000), prose("long answer", 3000)), (2, "la " * 50, None)]
+    rows = [(1, hidden(" ".join(items[0][1:]), 1)), (2, "la " * 60_000), (3, prose(3, 60_000))]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS)).drop("contaminated", "cosine")
+    assert rows_of(found) == [(1, [1], 1.0, True), (2, [2], 1.0, True), (3, [], 0.0, False)]
+
+
 def test_odd_rows_and_items(spark):
     item = prose("item", 20)
     items = [(1, item, None), (1, item, None), (2, item, ""), (3, None, None), (4, "One", None), (None, "?", None)]
