@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,10 +25,7 @@ from strainloom.llm.expressions import let, running, total
 from strainloom.llm.words import UNSPACED
 from strainloom.operators.joins import join_skewed, never_broadcast
 
-# A term is a run of the first kind of character, or an n-gram of the second, whose scripts have no spaces.
-WORD_CHARACTER = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
-GRAM_CHARACTER = rf"[{UNSPACED}&&[\p{{L}}\p{{M}}\p{{N}}]]"
-WORD = f"{WORD_CHARACTER}++"
+TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # A short number between white space, such as a page number, that is no part of a card or phone number.
 LONE_NUMBER = r"[0-9](?<!\S.)(?<![0-9().-]\s.)[0-9]{0,8}+(?!\S|\s++[0-9().-])"
 CHUNK = 128
@@ -110,16 +108,27 @@ def _find(text: Column, regex: str, span: Callable[[Column, Column, Column], Col
     return let(F.regexp_extract_all(text, F.lit(regex), int(is_gram)), locate)
 
 
-def _of_grams(text: Column, limits: Disclosure, gather: Callable[[str], Column]) -> Column:
-    """What `gather` finds with each pattern that advances by one character and looks ahead at an n-gram."""
-    found = (gather(f"(?=({GRAM_CHARACTER}{{{length}}})).") for length in limits.gram_lengths)
-    return F.when(text.rlike(f"[{UNSPACED}]"), F.concat(*found, F.array())).otherwise(F.array())
+def _by_term_patterns(
+    text: Column, limits: Disclosure, words: Callable[[str], Column], grams: Callable[[str], Column]
+) -> Column:
+    """What `words` finds with the class of a word's characters, and `grams` with patterns that look ahead at n-grams.
 
+    Most texts have no script without spaces. One cheap range rules those out, and they need only the simpler class.
+    """
+    patterns = (f"(?=([{UNSPACED}&&[{TERM_CHARACTERS}]]{{{length}}}))." for length in limits.gram_lengths)
+    both = F.concat(words(f"[{TERM_CHARACTERS}&&[^{UNSPACED}]]"), *map(grams, patterns))
+    has_unspaced = text.rlike(r"[\x{0E00}-\x{3FFFF}]") & text.rlike(f"[{UNSPACED}]")
+    return F.when(has_unspaced, both).otherwise(words(f"[{TERM_CHARACTERS}]"))
+
+
+def _terms(text: Column, limits: Disclosure, is_cut: bool = False) -> Column:
+    """All occurrences of terms, in lower case. If the text `is_cut` from a longer one, words at its ends are not."""
+
+    def words(character: str) -> Column:
+        pattern = rf"(?<!{character})(?!\A){character}++(?!\z)" if is_cut else f"{character}+"
+        return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
-def _terms(text: Column, limits: Disclosure, word: str = WORD) -> Column:
-    """All occurrences of terms, in lower case."""
-    grams = _of_grams(text, limits, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 1))
-    return F.concat(F.regexp_extract_all(F.lower(text), F.lit(word), 0), grams)
+    return _by_term_patterns(text, limits, words, lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
 def entity_spans(text: Column) -> Column:
@@ -146,14 +155,14 @@ def _between(chunks: Column, start: Column, end: Column) -> Column:
 
 def _mentions(texts: DataFrame, limits: Disclosure) -> DataFrame:
     """`content`, `entity` and the `terms` around it, for every entity span."""
-    window, uncut_word = limits.window, rf"(?<!{WORD_CHARACTER})(?!\A){WORD}(?!\z)"
+    window = limits.window
 
     def mention(chunks: Column, span: Column) -> Column:
         start, end = span["start"] + 1, span["end"] + 1
         value = _between(chunks, start, end)
         value = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
         around = F.concat_ws(" ", _between(chunks, start - window, start), _between(chunks, end, end + window))
-        terms = let(around, lambda context: _terms(context, limits, uncut_word))
+        terms = let(around, lambda context: _terms(context, limits, is_cut=True))
         return F.struct(F.xxhash64(span["kind"], value).alias("entity"), terms.alias("terms"))
 
     def mentions(spans: Column) -> Column:
@@ -219,8 +228,9 @@ def _with_terms(text: Column, spans: Column, risks: Column, limits: Disclosure)
         reached = running(ordered["end"], F.greatest)
         return let(reached, lambda ends: F.filter(ordered, lambda span, at: stays(span, F.get(ends, at - 1))))
 
-    grams = _of_grams(text, limits, lambda pattern: _find(text, pattern, term_span, is_gram=True))
-    merged = let(F.sort_array(F.concat(spans, _find(text, WORD, term_span), grams)), outside_entities)
+    find = partial(_find, text, span=term_span)
+    terms = _by_term_patterns(text, limits, lambda character: find(f"{character}+"), partial(find, is_gram=True))
+    merged = let(F.sort_array(F.concat(spans, terms)), outside_entities)
     return F.when(risks.isNull(), spans).otherwise(merged)
 
 
