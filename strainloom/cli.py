@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strainloom.functions.visibility import DEFAULT_POLICY, Policy
 from strainloom.plans.archive import history as export_history
 from strainloom.plans.archive import restore, retention, retirement, snapshots
-from strainloom.plans.changes import backfill, capture, incremental, merge
+from strainloom.plans.changes import backfill, capture, impact, incremental, journal, merge
 from strainloom.plans.changes import history as status_history
-from strainloom.plans.curation import alleles, deposits, duplicates, prediction
+from strainloom.plans.curation import alleles, consolidation, deposits, duplicates, prediction
 from strainloom.plans.feed import availability, coverage, documents, export, publication, records, validation
 from strainloom.plans.network import genotypes, graph
 from strainloom.plans.operations import database, nightly, release, site
@@ -98,6 +98,11 @@ BATCH_JOBS = (
     estimates.approx_hot_groups,
     capture.capture_strain_changes,
     capture.capture_new_extracts,
+    journal.capture_catalog_changes,
+    journal.restore_catalog_to_date,
+    journal.undo_conflicts,
+    journal.undo_changes,
+    impact.feed_changes_since,
     merge.merge_strain_changes,
     merge.update_status_by_public_id,
     status_history.strain_status_history,
@@ -116,6 +121,7 @@ BATCH_JOBS = (
     alleles.allele_merge_dry_run,
     alleles.merge_duplicate_alleles,
     alleles.allele_merge_log,
+    consolidation.consolidate_catalog,
     duplicates.duplicate_strain_clusters,
     duplicates.similar_strain_names,
     deposits.resolve_duplicate_deposits,

@@ -1,4 +1,4 @@
-"""The name comparisons, stated in DuckDB SQL over all pairs of names that share a trigram."""
+"""The merges and name comparisons, stated in DuckDB SQL, the latter over all pairs of names that share a trigram."""
 
 from strainloom.plans.sql import clean
 
@@ -40,3 +40,36 @@ REPOINTED_MUTATIONS = f"""
 PENDING_ALLELE_MERGES = f"""
     SELECT *, (SELECT count(*) FROM mutations WHERE alls_id_allel = id_allel) AS mutation_count
     FROM ({_ALLELE_COPIES})"""
+
+
+# Common table expressions that end with the four tables as consolidated: `merged_genes` and so on.
+CONSOLIDATION = f"""
+    gene_merges AS MATERIALIZED (
+        SELECT id_gene AS removed_key,
+            first_value(id_gene) OVER (PARTITION BY accession, symbol ORDER BY chromosome = '', id_gene) AS merged_into
+        FROM (SELECT id_gene, {clean("symbol")} AS symbol, {clean("chromosome")} AS chromosome,
+            ltrim(regexp_replace({clean("mgi_ref")}, '^([Mm][Gg][Ii]:)+', ''), '0') AS accession FROM genes)
+        WHERE symbol <> '' AND regexp_full_match(accession, '[0-9]+') QUALIFY removed_key <> merged_into),
+    allele_merges AS MATERIALIZED (SELECT id_allel AS removed_key, merged_into FROM ({_ALLELE_COPIES})),
+    repointed_mutations AS MATERIALIZED (SELECT * EXCLUDE (merged_from) FROM ({REPOINTED_MUTATIONS})),
+    mutation_merges AS MATERIALIZED (
+        SELECT id AS removed_key,
+            min(id) OVER (PARTITION BY alls_id_allel, {clean("main_type")}, {clean("sub_type")}) AS merged_into
+        FROM repointed_mutations WHERE alls_id_allel IS NOT NULL QUALIFY removed_key <> merged_into),
+    merged_genes AS MATERIALIZED (FROM genes ANTI JOIN gene_merges ON id_gene = removed_key),
+    merged_alleles AS MATERIALIZED (
+        SELECT a.* REPLACE (coalesce(merged_into, gen_id_gene) AS gen_id_gene)
+        FROM (FROM alleles ANTI JOIN allele_merges ON id_allel = removed_key) a
+        LEFT JOIN gene_merges ON gen_id_gene = removed_key),
+    merged_mutations AS MATERIALIZED (FROM repointed_mutations ANTI JOIN mutation_merges ON id = removed_key),
+    merged_mutations_strains AS MATERIALIZED (
+        SELECT DISTINCT str_id_str, coalesce(merged_into, mut_id) AS mut_id
+        FROM mutations_strains LEFT JOIN mutation_merges ON mut_id = removed_key)"""
+
+CHAINED_MERGES = f"""
+    WITH {CONSOLIDATION}
+    SELECT 'genes' AS table_name, *, (SELECT count(*) FROM alleles WHERE gen_id_gene = removed_key) AS repointed
+    FROM gene_merges
+    UNION ALL SELECT 'alleles', *, (SELECT count(*) FROM mutations WHERE alls_id_allel = removed_key) FROM allele_merges
+    UNION ALL SELECT 'mutations', *, (SELECT count(*) FROM mutations_strains WHERE mut_id = removed_key)
+    FROM mutation_merges"""

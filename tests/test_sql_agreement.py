@@ -9,7 +9,7 @@ from strainloom.plans.archive import sql as archive_sql
 from strainloom.plans.changes import history as status_history
 from strainloom.plans.changes import incremental, merge
 from strainloom.plans.changes import sql as changes_sql
-from strainloom.plans.curation import alleles, duplicates
+from strainloom.plans.curation import alleles, consolidation, duplicates
 from strainloom.plans.curation import sql as curation_sql
 from strainloom.plans.feed import availability, coverage, documents, export, records, validation
 from strainloom.plans.feed import sql as feed_sql
@@ -89,6 +89,7 @@ STATEMENTS = {
     genotypes.frequent_allele_sets: network_sql.FREQUENT_ALLELE_SETS,
     alleles.allele_merge_dry_run: curation_sql.PENDING_ALLELE_MERGES,
     alleles.merge_duplicate_alleles: curation_sql.REPOINTED_MUTATIONS,
+    consolidation.consolidate_catalog: curation_sql.CHAINED_MERGES,
     duplicates.similar_strain_names: curation_sql.SIMILAR_NAMES,
     feed_steps.stored_strains: feed_sql.STORED_STRAINS,
     feed_steps.broken_lines: feed_sql.BROKEN_LINES,
@@ -153,6 +154,7 @@ ALWAYS_REPORTING = [
     integrity.catalog_integrity_audit,
     summaries.feed_cube,
     alleles.merge_duplicate_alleles,
+    consolidation.consolidate_catalog,
     release.public_catalog_release,
     restore.restore_catalog_from_exports,
 ]
