@@ -46,6 +46,27 @@ class PrefixTrie(NamedTuple):
         """The nodes with the `role` and `text` of their last turn: the conversations with every opening stored once."""
         return join_skewed(self.nodes, self.turns, "turn_id", "left")
 
+    def conversations(self) -> DataFrame:
+        """Each `conv_id` with its `n_turns`, of which the first `shared_turns` are those of the smaller `shares_with`.
+
+        It `is_contained` if it is the opening of a longer conversation or a copy of one with a smaller id. A
+        conversation names the nodes that it does not share, so all this takes no join on a node that many have.
+        """
+        own = self.nodes.groupBy(F.col("conv_id").alias("member")).agg(
+            F.count_if(F.col("depth") > 0).alias("own_turns"),
+            F.min_by("parent_conv_id", "depth").alias("branches_from"),
+            F.bool_or(F.col("n_children") == 0).alias("has_leaf"),
+        )
+        rows = self.ends.join(own, "member", "left").fillna({"own_turns": 0, "has_leaf": False})
+        shared = F.col("depth") - F.col("own_turns")
+        return rows.select(
+            F.col("member").alias("conv_id"),
+            F.col("depth").alias("n_turns"),
+            shared.alias("shared_turns"),
+            F.when(shared > 0, F.coalesce("branches_from", "conv_id")).alias("shares_with"),
+            (~F.col("has_leaf")).alias("is_contained"),
+        )
+
 
 @dataclass(frozen=True)
 class _Xor:
@@ -250,3 +271,14 @@ def build_prefix_trie(
     at_heads = join_salted(steps.where("left = 0"), heads.select("node", "conv_id"), "node", hot, "member")
     ends = union_all([at_heads, swept.withColumn("member", F.explode("ends"))]).select("member", "conv_id", "depth")
     return PrefixTrie(nodes, ends, turns.select("turn_id", "role", "text").dropDuplicates(["turn_id"]))
+
+
+def drop_contained_conversations(turns: DataFrame, container_turns: int = 256) -> DataFrame:
+    """The turns, with all their columns, of the fewest conversations that still have every node of the trie.
+
+    Copies go, and so do chats that were saved again after they had gone on. Turns are read as `build_prefix_trie` does.
+    Rows with a null `conv_id` stay, and no rows give no rows.
+    """
+    judged = build_prefix_trie(turns, container_turns=container_turns).conversations()
+    contained = stage(judged.where("is_contained").select("conv_id"))
+    return join_skewed(turns, contained, "conv_id", "left_anti")

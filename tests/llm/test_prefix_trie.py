@@ -3,12 +3,20 @@
 import hashlib
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
 
 from strainloom.llm.digests import id_list_digests
-from strainloom.llm.prefix_trie import FIGURES, _burst, _identified, _steps, build_prefix_trie
+from strainloom.llm.prefix_trie import (
+    FIGURES,
+    _burst,
+    _identified,
+    _steps,
+    build_prefix_trie,
+    drop_contained_conversations,
+)
 from strainloom.llm.queries import shared_openings
 from strainloom.operators.skew import HotKeys
 from tests.comparison import configured, frame, in_order, rows_of
@@ -42,6 +50,17 @@ def by_brute_force(rows: list[tuple], turnless: tuple = ()) -> list[tuple]:
     return in_order(nodes)
 
 
+def by_comparing_all(rows: list[tuple], turnless: tuple = ()) -> list[tuple]:
+    """Each conversation's turns, its longest opening in common with a smaller one, and whether another contains it."""
+    paths, found = members_by_prefix(rows, turnless)[0], []
+    for key, path in sorted(paths.items()):
+        common = ((len(commonprefix([path, paths[other]])), -other) for other in paths if other < key)
+        shared, other = max(common, default=(0, 0))
+        is_contained = any(own[: len(path)] == path and (own != path or name < key) for name, own in paths.items())
+        found.append((key, len(path), shared, -other if shared else None, is_contained))
+    return found
+
+
 def branching(count: int) -> list[tuple]:
     draw = random.Random(count)
     return [
@@ -63,6 +82,15 @@ def test_nodes_and_ends_are_the_same_however_far_containers_burst(spark, contain
     expected = by_brute_force(rows, turnless)
     assert rows_of(trie.nodes.select(*FIGURES)) == [(*node[:-1], len(node[-1])) for node in expected]
     assert rows_of(trie.ends) == sorted((member, *node[:2]) for node in expected for member in node[-1])
+    assert rows_of(trie.conversations()) == by_comparing_all(rows, turnless)
+
+
+@pytest.mark.parametrize("rows", [[], [*branching(80), (None, 0, "user", "a"), (900, None, None, None)] * 2])
+def test_copies_and_openings_of_other_conversations_are_dropped(spark, rows):
+    contained = {key for key, *_, is_contained in by_comparing_all(rows) if is_contained}
+    kept = drop_contained_conversations(turns := documents(spark, rows, TURNS))
+    assert kept.columns == turns.columns and bool(contained) == bool(rows)
+    assert rows_of(kept.select(turns.columns[:4])) == in_order(row for row in rows if row[0] not in contained)
 
 
 def test_a_huge_conversation_a_comb_and_a_crowd_of_copies_leave_only_small_containers(spark):
