@@ -119,6 +119,13 @@ class GroupJoin:
         links = self.join_tile(tile)
         return contract(links["one"].to_numpy(), links["other"].to_numpy())
 
+    def _count_tile(self, tile: pa.Table) -> pa.Table:
+        links, components, copies = self.join_tile(tile), tile["component"].to_numpy(), tile["copies"].to_numpy()
+        order = np.argsort(components)
+        one, other = (order[np.searchsorted(components[order], links[end].to_numpy())] for end in ("one", "other"))
+        partners = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
+        return pa.table({"digest": tile["digest"], "links": partners.astype(np.int64)}).filter(partners > 0)
+
     def _in_blocks(self, sets: DataFrame, wanted: float) -> DataFrame:
         """`digest`, `group`, `component` and `block`. Sets go by anchor, but a heavy component has its own blocks.
 
@@ -220,6 +227,16 @@ class GroupJoin:
         tiles = self._candidate_tiles(sets, index).groupBy("low", "high")
         return tiles.applyInArrow(lambda tile: self.join_tile(tile), "one long, other long, similarity double")
 
+    def link_counts(self, sets: DataFrame, index: DataFrame, weights: DataFrame) -> DataFrame:
+        """Each linked `digest` with its `links`: the `copies`, as `weights` has them, of all sets that are similar.
+
+        Components play no part here. A tile adds its links up per set, so they never leave it as pairs.
+        """
+        tiles = self._candidate_tiles(sets.withColumn("component", F.xxhash64("digest")), index)
+        weighted = join_skewed(tiles, weights, "digest").groupBy("low", "high")
+        counts = weighted.applyInArrow(lambda tile: self._count_tile(tile), "digest binary, links long")
+        return counts.groupBy("digest").agg(F.sum("links").alias("links"))
+
 
 def _extremes() -> tuple[Column, Column]:
     return F.min("size").alias("smallest"), F.max("reach").alias("widest")

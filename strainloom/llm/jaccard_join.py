@@ -35,8 +35,10 @@ class JaccardJoin:
         classes = rows.groupBy("digest").agg(F.min("node").alias("component"))
         sets = stage(shared_sets(texts, n_bytes, words, join.percent, lot_bytes)).join(classes, "digest")
         class_id = F.expr("IF(size > 0 AND node IS NOT NULL, component, node) AS class_id")
-        members = join_salted(rows, sets, "digest", find_hot_keys(rows, "digest"), "node")
+        self._rows, self._hot = rows, find_hot_keys(rows, "digest")
+        members = join_salted(rows, sets, "digest", self._hot, "node")
         self._members = stage(members.select("node", "size", class_id))
+        self._worded = sets.where("size > 0").select("digest")
         self._join, self._sets = join, join.grouped(sets.dropna(subset="component"))
         self._index = join.prefix_index(self._sets)
 
@@ -52,6 +54,18 @@ class JaccardJoin:
         links = self._join.all_links(self._sets, self._index).groupBy("one", "other").agg(F.max("similarity"))
         return links.toDF("class_id", "other_class_id", "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """`doc_id` and `n_links`, the number of other rows that it links to, its copies included, for every input row.
+
+        Every candidate pair of different texts is verified, as for `pairs`, but only counts are shuffled.
+        """
+        weights = stage(self._rows.groupBy("digest").agg(F.count("node").alias("copies")))
+        counts = weights.join(self._worded, "digest")
+        counts = counts.join(self._join.link_counts(self._sets, self._index, weights), "digest", "left")
+        rows = join_salted(self._rows, stage(counts), "digest", self._hot, "node", "left")
+        n_links = "IF(node IS NULL, 0, coalesce(copies - 1, 0) + coalesce(links, 0)) AS n_links"
+        return rows.selectExpr("node AS doc_id", n_links)
+
     def connecting_links(self) -> DataFrame:
         """Pairs of ids that connect the same documents as all links do. What is connected already is not compared."""
         connected = smallest_reachable(stage(self._join.first_links(self._sets, self._index)))

@@ -15,7 +15,7 @@ from strainloom.llm.linking import smallest_reachable, with_component
 from strainloom.llm.queries import jaccard_components
 from strainloom.llm.shingles import shared_sets, shingle_sets, text_digest
 from strainloom.llm.sql import JACCARD_COMPONENTS
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.similar_texts import components_of_all_pairs, edited, hard_cases, shingles_of, templated
 
@@ -41,6 +41,18 @@ def test_every_link_between_different_texts_is_listed_once(spark, percent, words
     assert rows_of(join.classes().drop("n_shingles")) == members
 
 
+@pytest.mark.parametrize("block_shingles", [4000, 1 << 17])
+def test_link_counts_take_in_every_copy_of_every_similar_text(spark, block_shingles):
+    rows = [*hard_cases(), *odd_rows(), (8000, prose("no id", 70)), (8001, "")]
+    rows += [(7000 + n, text) for n, (_, text) in enumerate(rows[:30] * 3)]
+    sets, links = [set() if key is None else shingles_of(text) for key, text in rows], Counter()
+    for (one, a), (other, b) in itertools.combinations(enumerate(sets), 2):
+        if (common := len(a & b)) and 100 * common >= 80 * (len(a) + len(b) - common):
+            links.update((one, other))
+    join = JaccardJoin(documents(spark, rows), join=GroupJoin(80, block_shingles))
+    assert rows_of(join.link_counts()) == in_order((key, links[at]) for at, (key, _) in enumerate(rows))
+
+
 def test_sets_keep_what_they_share_in_the_order_of_its_frequency(spark):
     texts = [prose(n, 30, "ba de ki") for n in range(40)]
     sets = shingle_sets(pa.array(texts), 2)
@@ -74,7 +86,9 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
-    assert rows_of(JaccardJoin(documents(spark, rows)).components()) == [(key, 0, key, key) for key, _ in rows]
+    join = JaccardJoin(documents(spark, rows))
+    assert rows_of(join.components()) == [(key, 0, key, key) for key, _ in rows]
+    assert rows_of(join.link_counts()) == [(key, 0) for key, _ in rows]
 
 
 def test_report_agrees_with_sql(spark, small_sample):
