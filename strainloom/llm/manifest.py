@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from strainloom.functions import ColumnOrName, as_column
 from strainloom.llm.corpus import stage
+from strainloom.operators.deltas import COPIES, table_delta
 from strainloom.operators.frames import union_all
+from strainloom.sources.pruning import Keys
 from strainloom.sources.storage import Storage
 from strainloom.sources.tables import numbered_folders, refuse_overwriting
 from strainloom.sources.workspace import scratch_path, scratch_scope
@@ -130,6 +132,12 @@ class _Trees:
         return joined.withColumn("proof", proof).drop("_parent", "is_lone", "position", "width", *self.slots)
 
 
+def _findings(listed: DataFrame, found: DataFrame) -> DataFrame:
+    surplus = table_delta(listed.select("doc_id", "leaf"), found.select("doc_id", "leaf"))
+    finding = F.when(F.max(COPIES) < 0, "missing").when(F.min(COPIES) > 0, "added").otherwise("altered")
+    return surplus.groupBy("doc_id").agg(finding.alias("finding"))
+
+
 class Manifest:
     """The manifest that `build_manifest` has saved in a folder. Its `root` is None if the dataset has no rows."""
 
@@ -157,11 +165,22 @@ class Manifest:
 
     def audit(self, copy: DataFrame) -> DataFrame:
         """`doc_id` and `finding` (missing, added or altered) for each id whose rows differ in a copy of the dataset."""
-        listed = self.leaves().select("doc_id", "leaf", F.lit(-1).alias("surplus"))
-        found = copy.select("doc_id", leaf_hash(self.fields).alias("leaf"), F.lit(1).alias("surplus"))
-        differing = listed.union(found).groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus"))
-        finding = F.when(F.max("surplus") < 0, "missing").when(F.min("surplus") > 0, "added").otherwise("altered")
-        return differing.where("surplus <> 0").groupBy("doc_id").agg(finding.alias("finding"))
+        return _findings(self.leaves(), copy.select("doc_id", leaf_hash(self.fields).alias("leaf")))
+
+    def differing_leaves(self, other: Manifest) -> tuple[DataFrame, DataFrame]:
+        """The `leaves` of this manifest and of another, without those under a subroot or a parent that both have."""
+        if (self.fields, self._rows.fanout) != (other.fields, other._rows.fanout):
+            raise ValueError("manifests with other fields or another fanout have no digest in common")
+        sides, place = (self._rows, other._rows), ["tree", "position"]
+        trees = stage(table_delta(*(side.tops() for side in sides)).select("tree").distinct())
+        parents = (Keys(trees, "tree").pick(side.table("level_1")).select(*place, "hash") for side in sides)
+        runs = stage(table_delta(*parents).select(place).distinct().toDF("tree", "_parent"))
+        wanted, parent = Keys(runs, "tree", "_parent"), F.expr(f"position div {self._rows.fanout}")
+        return tuple(wanted.pick(side.leaves().withColumn("_parent", parent)).drop("_parent") for side in (self, other))
+
+    def compare(self, other: Manifest) -> DataFrame:
+        """What an `audit` of another manifest's dataset would find, from the `differing_leaves` alone."""
+        return _findings(*self.differing_leaves(other))
 
 
 def build_manifest(

@@ -92,3 +92,12 @@ def test_a_saved_manifest_proves_single_rows_and_audits_a_copy(spark, tmp_path):
     copy = [*rows[2:], (1, "s1", None, 1, "1"), rows[5], (None, "s0", "en", 1, "new")]
     findings = [(None, "added"), (0, "missing"), (1, "altered"), (5, "added")]
     assert rows_of(manifest.audit(documents(spark, copy, FIELDS))) == findings
+
+
+def test_two_manifests_are_compared_under_their_differing_nodes_only(spark):
+    rows = [(key, [None, "a", "b"][key % 3], "en", 1, str(key)) for key in range(300)]
+    copy = [(*row[:4], "edited") if row[0] == 30 else row for row in rows[:-1]] + [(None, "new", None, None, None)]
+    first, second, blank = (build_manifest(documents(spark, own, FIELDS)) for own in (rows, copy, []))
+    assert rows_of(first.compare(second)) == [(None, "added"), (30, "altered"), (299, "missing")]
+    assert [leaves.count() for leaves in first.differing_leaves(second)] == [16 + 4, 16 + 3 + 1]
+    assert first.compare(first).isEmpty() and rows_of(first.compare(blank)) == [(key, "missing") for key in range(300)]
