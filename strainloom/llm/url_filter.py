@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainloom.functions.text import ascii_lower
-from strainloom.llm.arrays import ranges, run_starts
+from strainloom.llm.arrays import offsets_of, owners, ranges, run_offsets, run_starts
 from strainloom.llm.corpus import blocks, whole_text
 from strainloom.sources.storage import Storage
 from strainloom.sources.workspace import scratch_path
@@ -96,10 +97,11 @@ class _MappedIndex:
         paths = [SparkFiles.get(posixpath.basename(path)) if copied else path for path in paths]
         self.shards = [pa.ipc.open_file(pa.memory_map(path)).get_batch(0) for path in paths]
 
-    def find(self, keys: list[str]) -> tuple[np.ndarray, pa.RecordBatch]:
-        """The positions of the keys that are stored, and their entries."""
-        digests = np.array([xxhash.xxh64_intdigest(key.encode(), SEED) for key in keys], np.uint64)
-        digests, keys = digests.view(np.int64) >> (64 - self.index.digest_bits), pa.array(keys, pa.string())
+    def find(self, keys: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The positions of the keys that are stored, and their entries. Each distinct key is hashed once."""
+        distinct = keys.cast(pa.binary()).dictionary_encode()
+        digests = np.fromiter((xxhash.xxh64_intdigest(key, SEED) for key in distinct.dictionary.to_pylist()), np.uint64)
+        digests = digests.view(np.int64)[distinct.indices.to_numpy()] >> (64 - self.index.digest_bits)
         homes = np.searchsorted(self.index.fences[1:], digests, "right")
         positions, entries = [np.zeros(0, np.int64)], [self.shards[0][:0]]
         for home in np.unique(homes):
@@ -112,20 +114,33 @@ class _MappedIndex:
             entries.append(hits.filter(confirmed))
         return np.concatenate(positions), pa.concat_batches(entries)
 
+    def _probes(self, hosts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """For distinct hosts, each listed domain with each length of its rules' paths, and every host's offsets."""
+        most = self.index.max_labels
+        labels = (host.rsplit(".", most)[-most:] for host in hosts.to_pylist())
+        suffixes = [[".".join(own[cut:]) for cut in range(len(own))] for own in labels]
+        domains = pa.array(suffixes, pa.list_(pa.string()))
+        known, entries = self.find(domains.values)
+        known = known[pc.list_parent_indices(entries["lengths"]).to_numpy()]
+        order = np.argsort(known)
+        known, lengths = known[order], entries["lengths"].flatten().to_numpy()[order]
+        return domains.values.take(known), lengths, np.searchsorted(known, domains.offsets.to_numpy())
+
     def longest_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.RecordBatch:
-        """The entry of the longest rule that fits each URL, or nulls."""
-        domains, rows = [], []
-        for row, host in enumerate(hosts.to_pylist()):
-            labels = host.rsplit(".", self.index.max_labels)[-self.index.max_labels :]
-            domains += [".".join(labels[cut:]) for cut in range(len(labels))]
-            rows += [row] * len(labels)
-        known, entries = self.find(domains)
-        known = known[pc.list_parent_indices(entries["lengths"]).to_numpy()].tolist()
-        paths, lengths = paths.to_pylist(), entries["lengths"].flatten().to_pylist()
-        fitting, rules = self.find([domains[n] + SEPARATOR + paths[rows[n]][:cut] for n, cut in zip(known, lengths)])
-
-        domain = np.array(known, np.int64)[fitting]
-        row = np.array(rows, np.int64)[domain]
+        """The entry of the longest rule that fits each URL, or nulls. Each distinct host is looked up once."""
+        distinct = hosts.dictionary_encode()
+        codes, (domains, lengths, offsets) = distinct.indices.to_numpy(), self._probes(distinct.dictionary)
+        counts = np.diff(offsets)[codes]
+        rows, probes = owners(offsets_of(counts)), ranges(offsets[codes], counts)
+
+        by_length, keys = np.argsort(lengths[probes]), [pa.array([], pa.string())]
+        rows, probes = rows[by_length], probes[by_length]
+        for start, end in pairwise(run_offsets(run_starts(lengths[probes]))):
+            prefixes = pc.utf8_slice_codeunits(paths.take(rows[start:end]), 0, lengths[probes[start]])
+            keys.append(pc.binary_join_element_wise(domains.take(probes[start:end]), prefixes, SEPARATOR))
+        fitting, rules = self.find(pa.concat_arrays(keys))
+
+        row, domain = rows[fitting], probes[fitting]
         order = np.lexsort((domain, -pc.utf8_length(rules["key"]).to_numpy(), row))
         winners, chosen = order[run_starts(row[order])], np.full(len(hosts), -1)
         chosen[row[winners]] = winners
