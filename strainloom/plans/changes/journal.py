@@ -8,7 +8,7 @@ cannot leave a silent gap.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +77,16 @@ class Journal:
                 raise CaptureError("another run has captured an extract in the meantime")
             self._storage.move(f"{staging}/output", self.path(day))
 
-    def state_on(self, day: date) -> dict[str, list[int]]:
-        """The fingerprints of the last extract up to a day, or else of the one that the journal began with."""
+    def _known_states(self, until: date = date.max) -> Iterator[tuple[date, dict]]:
+        """The days up to one and their fingerprints, newest first. The extract that all began with has `date.min`."""
         if not (captured := self.dates()):
             raise FileNotFoundError(f"no extract has been captured under {self._root}")
-        passed = bisect_right(captured, day)
-        return self._states(captured[passed - 1])["after"] if passed else self._states(captured[0])["before"]
+        yield from ((day, self._states(day)["after"]) for day in reversed(captured) if day <= until)
+        yield date.min, self._states(captured[0])["before"]
+
+    def state_on(self, day: date) -> dict[str, list[int]]:
+        """The fingerprints of the last extract up to a day, or else of the one that the journal began with."""
+        return next(self._known_states(day))[1]
 
     def patch_to(self, catalog: Catalog, day: date) -> Patch:
         """The patch that takes any captured state of the catalogue, forwards or backwards, to `state_on` a day.
@@ -90,7 +94,7 @@ class Journal:
         Only the days between the two are read.
         """
         captured, state = self.dates(), _state_of(catalog)
-        reached = next((known for known in [*reversed(captured), date.min] if self.state_on(known) == state), None)
+        reached = next((known for known, saved in self._known_states() if saved == state), None)
         if reached is None:
             raise CaptureError("the catalogue is in no state that the journal knows; capture it first")
         first, last = sorted((reached, day))
