@@ -2,13 +2,16 @@
 
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from strainloom import open_catalog
-from strainloom.plans.xrefs.links import LinkOptions, rebuild_links
+from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids, render_marked
+from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from tests.catalogs import carrying, strain, write_catalog
-from tests.comparison import configured
+from tests.comparison import assert_matches_sql, configured, frame
+from tests.test_sql_agreement import STATEMENTS
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -29,3 +32,23 @@ def test_the_long_links_of_a_shared_id_are_scattered(spark, tmp_path, column):
     assert sorted(peers for _, peers in rows) == [3] * 600 + [600] * 200
     assert max(rows.count((partition, 600)) for partition in range(8)) < 80
     assert max(len(list(run)) for (_, peers), run in groupby(rows) if peers == 600) < 30
+
+
+def codecs(folder) -> set[str]:
+    """How the Parquet files below a folder are compressed."""
+    footers = (pq.read_metadata(path) for path in folder.rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
+def test_the_owner_links_of_a_shared_id_are_saved_whole_and_tightly_packed(spark, tmp_path):
+    source = with_a_shared_id(tmp_path / "source")
+    saved = owner_xrefs_corrected(spark, source, str(tmp_path / "target"))
+    assert assert_matches_sql(saved, STATEMENTS[owner_xrefs_corrected], source) == 800
+    assert codecs(tmp_path / "target") == {"ZSTD"}
+
+
+def test_marked_ids_give_the_same_links_as_rendering_each(spark):
+    template = LinkTemplate(r"https://example.org/$1\<x>", escaped=True)
+    rows = frame(spark, "ids array<string>", zip([None, [], ["a"], ["<b>, <c>", '"&', "$0\\", "é\n😀"]]))
+    both = rows.select(render_marked(mark_ids("ids"), template), concat_peer_links("ids", template)).collect()
+    assert all(at_once == one_by_one for at_once, one_by_one in both)
