@@ -85,6 +85,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": java_options,
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
+        # Tests that measure their own stages need them kept while the other tests run.
+        "spark.ui.retainedJobs": "10000",
+        "spark.ui.retainedStages": "10000",
         # Small enough for the largest groups of the test catalogues to be split.
         MIN_BLOCK_ROWS_SETTING: "24",
     }

@@ -1,6 +1,8 @@
 """What keeps the jobs within memory and disk on large tables, seen on small ones that may not be broadcast."""
 
-from itertools import groupby
+import random
+import uuid
+from itertools import combinations, groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,14 +10,30 @@ from pyspark.sql import functions as F
 
 from strainloom import open_catalog
 from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids, render_marked
+from strainloom.operators.similarity import similar_texts
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from tests.catalogs import carrying, strain, write_catalog
-from tests.comparison import assert_matches_sql, configured, frame
+from tests.comparison import assert_matches_sql, configured, frame, rows_of
 from tests.test_sql_agreement import STATEMENTS
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
+def stages_of(spark, action) -> tuple:
+    """The result of an action, and Spark's records of the stages that it has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        result = action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return result, [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 def with_a_shared_id(folder) -> str:
     """200 owners and alleles with four strains each, of which one has the placeholder as its id."""
     keys = range(800)
@@ -52,3 +70,18 @@ def test_marked_ids_give_the_same_links_as_rendering_each(spark):
     rows = frame(spark, "ids array<string>", zip([None, [], ["a"], ["<b>, <c>", '"&', "$0\\", "é\n😀"]]))
     both = rows.select(render_marked(mark_ids("ids"), template), concat_peer_links("ids", template)).collect()
     assert all(at_once == one_by_one for at_once, one_by_one in both)
+
+
+@pytest.mark.parametrize("small_bucket", [1_000, 32_768])
+def test_long_texts_of_one_vocabulary_are_paired_exactly_without_travelling_with_their_pairs(spark, small_bucket):
+    # Made-up notes whose sets have sizes on both sides of the limit for long ones.
+    chance = random.Random(8)
+    note = "".join(chance.choices("abcdefg", k=700))
+    texts = [note[:length] for length in range(300, 700, 10)]
+    texts += ["".join(chance.choices("abcdefg", k=chance.randrange(700, 1_200))) for _ in range(160)]
+    sets = [{text[start : start + 3] for start in range(len(text) - 2)} for text in texts]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(200), 2)]
+    rows = frame(configured(spark, LARGE_TABLES), "id long, text string", enumerate(texts))
+    pairs, stages = stages_of(spark, lambda: rows_of(similar_texts(rows, 0.85, small_bucket)))
+    assert pairs == [pair for pair in scored if pair[2] >= 0.85]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(pairs) + 30 * len(texts)
