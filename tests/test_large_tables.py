@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strainloom import open_catalog
 from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids, render_marked
 from strainloom.operators.similarity import similar_texts
+from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from tests.catalogs import carrying, strain, write_catalog
 from tests.comparison import assert_matches_sql, configured, frame, rows_of
@@ -85,3 +86,14 @@ def test_long_texts_of_one_vocabulary_are_paired_exactly_without_travelling_with
     pairs, stages = stages_of(spark, lambda: rows_of(similar_texts(rows, 0.85, small_bucket)))
     assert pairs == [pair for pair in scored if pair[2] >= 0.85]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < len(pairs) + 30 * len(texts)
+
+
+def test_pasted_notes_do_not_make_resolving_deposits_shuffle_all_pairs(spark, tmp_path):
+    # Made-up notes of one vocabulary. The last two strains are one line.
+    chance = random.Random(9)
+    names = [f"B6-Abc{key}/Lab [note: {''.join(chance.choices('abcdefg', k=600))}]" for key in range(300)]
+    strains = [strain(key, name=name) for key, name in enumerate([*names, names[-1]])]
+    source, spark = write_catalog(tmp_path, strains=strains), configured(spark, LARGE_TABLES)
+    lines, stages = stages_of(spark, lambda: resolve_duplicate_deposits(spark, source))
+    assert rows_of(lines.select("id_str", "line_id")) == [(299, 299), (300, 299)]
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 30 * len(strains)
