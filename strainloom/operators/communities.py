@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainloom.operators.frames import total, union_all
@@ -18,22 +18,27 @@ from strainloom.operators.memberships import in_shared_groups
 from strainloom.sources.workspace import iterate, materialize
 
 
-def _choose(ties: DataFrame, side: str, labels: DataFrame, other_side: str, chance: float) -> DataFrame:
-    """Give each node of one side the label that it is tied to most beyond what chance would give.
+def _votes(ties: DataFrame, side: str, labels: DataFrame, other_side: str, chance: float) -> DataFrame:
+    """Give each node of one side the `label` that it is tied to most beyond what chance would give.
 
-    `labels` and the result have a node's `label`, its total tie weight `strength`, and the part of that
-    `inside` its label. `chance` is the expected tie weight between two nodes of strength 1.
+    `labels` and the result have a node's total tie weight `strength`. The result has a row for each label that the node
+    is tied to, the `partner`, with that `weight`. `chance` is the expected tie weight between two nodes of strength 1.
     """
     volumes = labels.groupBy("label").agg(F.sum("strength").alias("volume"))
-    votes = (
-        join_skewed(ties, labels.select(other_side, "label"), other_side)
-        .groupBy(side, F.col(f"{side}_strength").alias("strength"), "label")
-        .agg(F.sum("weight").alias("inside"))
-    )
-    gain = F.col("inside") - F.lit(chance) * F.col("strength") * F.col("volume")
-    best = F.max(F.struct(gain, F.xxhash64("label"), "label", "inside"))
-    chosen = join_skewed(votes, volumes, "label").groupBy(side, "strength").agg(best.alias("best"))
-    return materialize(chosen.select(side, "strength", "best.label", "best.inside"))
+    offers = join_skewed(labels, volumes, "label").selectExpr(f"`{other_side}`", "label AS partner", "volume")
+    tied = join_skewed(ties, offers, other_side)
+    # A member has few ties, so one shuffle serves all steps. A group's many are added up before they meet.
+    tied = tied.repartition(side) if side == "member" else tied
+    votes, node = tied.groupBy(side, "partner", "volume").agg(F.sum("weight").alias("weight")), Window.partitionBy(side)
+    gain = F.col("weight") - F.lit(chance) * F.col("strength") * F.col("volume")
+    best = F.max(F.struct(gain, F.xxhash64("partner"), "partner")).over(node)["partner"]
+    weighed = votes.withColumn("strength", F.sum("weight").over(node))
+    return materialize(weighed.withColumn("label", best).drop("volume"))
+
+
+def _chosen(votes: DataFrame) -> DataFrame:
+    """Each node once, with the part of its strength that is `inside` its label."""
+    return votes.where("partner = label").withColumnRenamed("weight", "inside").drop("partner")
 
 
 def _volumes(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -45,19 +50,20 @@ def _volumes(members: DataFrame, groups: DataFrame) -> DataFrame:
     return union_all(sides).groupBy("label").agg(*(total(name).alias(name) for name in ("members", "groups", "inside")))
 
 
-def _best_partners(ties: DataFrame, members: DataFrame, groups: DataFrame, chance: float) -> DataFrame:
-    """For each `label`, the `partner` that it would gain most by merging with, if it would gain at all."""
-    labelled = join_skewed(ties, members.select("member", "label"), "member")
-    crossing = join_skewed(labelled, groups.selectExpr("group", "label AS partner"), "group").where("label <> partner")
-    both_ways = crossing.selectExpr("stack(2, label, partner, partner, label) AS (label, partner)", "weight")
-    pairs = both_ways.groupBy("label", "partner").agg(F.sum("weight").alias("weight"))
-    volumes = _volumes(members, groups).drop("inside")
+def _best_partners(votes: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
+    """For each `label`, the `partner` that it would gain most by merging with, if it would gain at all.
+
+    The members' votes already hold the ties between labels, and a gain is the same in both directions.
+    """
+    ends = [F.least("label", "partner").alias("label"), F.greatest("label", "partner").alias("partner")]
+    pairs = votes.where("label <> partner").groupBy(*ends).agg(F.sum("weight").alias("weight"))
     for end in ("label", "partner"):
-        pairs = join_skewed(pairs, volumes.toDF(end, f"{end}_members", f"{end}_groups"), end)
+        pairs = join_skewed(pairs, volumes.drop("inside").toDF(end, f"{end}_members", f"{end}_groups"), end)
     expected = chance * F.expr("double(label_members) * partner_groups + double(label_groups) * partner_members")
     gains = pairs.withColumn("gain", F.col("weight") - expected).where("gain > 0")
+    both_ways = gains.selectExpr("stack(2, label, partner, partner, label) AS (label, partner)", "gain")
     best = F.expr("max_by(partner, struct(gain, xxhash64(label ^ partner)))")
-    return materialize(gains.groupBy("label").agg(best.alias("partner")))
+    return materialize(both_ways.groupBy("label").agg(best.alias("partner")))
 
 
 def _merge(groups: DataFrame, wishes: DataFrame) -> DataFrame:
@@ -76,27 +82,27 @@ def find_communities(memberships: DataFrame, resolution: float = 1.0) -> DataFra
     Weights are scaled to integers, which makes sums and thus the result independent of partitioning. Merging
     goes on for as long as the modularity rises, and a higher `resolution` makes that end at smaller communities.
     """
-    ties = in_shared_groups(memberships).withColumn("weight", F.expr("bigint(1000 / log2(group_size))"))
-    strengths = ties.groupBy("member").agg(F.sum("weight").alias("member_strength"))
-    ties = materialize(join_skewed(ties, strengths, "member").selectExpr("*", "weight * group_size AS group_strength"))
+    ties = materialize(in_shared_groups(memberships).withColumn("weight", F.expr("bigint(1000 / log2(group_size))")))
     chance = resolution / (ties.agg(F.sum("weight")).first()[0] or 1)
-    groups = ties.selectExpr("group", "group_strength AS strength", "xxhash64(group) AS label").distinct()
+    first = materialize(ties.selectExpr("group", "weight * group_size AS strength").distinct())
     reached = -math.inf
 
-    def sides(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return labels.where("group IS NULL").drop("group"), labels.where("group IS NOT NULL").drop("member")
+    def settled(groups: DataFrame) -> list[DataFrame]:
+        votes = _votes(ties, "member", groups, "group", chance)
+        return [votes, groups, materialize(_volumes(_chosen(votes), groups))]
+
+    tables = settled(first.withColumn("label", F.xxhash64("group")))
 
-    def merge_once(labels: DataFrame, _: int) -> DataFrame | None:
-        nonlocal reached
-        members, groups = sides(labels)
-        groups = _merge(groups, _best_partners(ties, members, groups, chance))
-        members = _choose(ties, "member", groups, "group", chance)
+    def merge_once(*_: object) -> DataFrame | None:
+        nonlocal reached, tables
+        votes, groups, volumes = tables
+        votes, groups, volumes = tables = settled(_merge(groups, _best_partners(votes, volumes, chance)))
         products = F.sum(F.col("members").cast("decimal(19, 0)") * F.col("groups").cast("decimal(18, 0)"))
-        inside, expected = _volumes(members, groups).agg(F.sum("inside"), products).fillna(0).first()
+        inside, expected = volumes.agg(F.sum("inside"), products).fillna(0).first()
         before, reached = reached, inside - chance * int(expected)
-        return union_all([members, groups]) if reached > before else None
+        return _chosen(votes) if reached > before else None
 
-    members, _ = sides(iterate(union_all([_choose(ties, "member", groups, "group", chance), groups]), merge_once))
-    groups = _choose(ties, "group", members, "member", chance)
-    members = _choose(ties, "member", groups, "group", chance)
+    members = iterate(_chosen(tables[0]), merge_once, store=lambda stored: stored)
+    groups = _chosen(_votes(ties, "group", members, "member", chance))
+    members = _chosen(_votes(ties, "member", groups, "group", chance))
     return members.selectExpr("member", "label", "inside / strength AS cohesion")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strainloom import open_catalog
 from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids, render_marked
+from strainloom.operators.communities import find_communities
 from strainloom.operators.similarity import similar_texts
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
@@ -97,3 +98,12 @@ def test_pasted_notes_do_not_make_resolving_deposits_shuffle_all_pairs(spark, tm
     lines, stages = stages_of(spark, lambda: resolve_duplicate_deposits(spark, source))
     assert rows_of(lines.select("id_str", "line_id")) == [(299, 299), (300, 299)]
     assert max(stage.shuffleWriteRecords() for stage in stages) < 30 * len(strains)
+
+
+def test_communities_shuffle_their_ties_twice_for_each_choice_of_labels(spark):
+    ties = [(member, member // 40 * 40 + group) for member in range(80) for group in range(40)]
+    memberships = frame(configured(spark, LARGE_TABLES), "member long, group long", ties)
+    members, stages = stages_of(spark, lambda: find_communities(memberships).collect())
+    choices = sum(stage.outputRecords() > 0 for stage in stages) / 4 + 2
+    assert len({row.label for row in members}) == 2
+    assert sum(stage.shuffleWriteRecords() == len(ties) for stage in stages) <= 2 * choices + 1
