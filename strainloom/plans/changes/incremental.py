@@ -17,7 +17,7 @@ from strainloom.functions.nulls import change_effect, holds
 from strainloom.functions.text import byte_length
 from strainloom.functions.times import utc_day
 from strainloom.operators.frames import union_all
-from strainloom.operators.joins import join_skewed
+from strainloom.operators.joins import join_skewed, sift
 from strainloom.plans.changes.log import LiveStrains
 from strainloom.plans.feed.records import FEED_TABLES, PreparedFeed
 from strainloom.plans.selections import join_owners
@@ -77,7 +77,7 @@ class IncrementalFeed(_Store):
     def difference(self) -> DataFrame:
         """The records whose number of copies differs from the first feed, with `copies_delta`."""
         strains, current = self.records.changed()
-        first = join_skewed(self.records.initial, strains, "id_str", "left_semi")
+        first = join_skewed(sift(self.records.initial, strains, "id_str"), strains, "id_str", "left_semi")
         signed = union_all([current.withColumn("sign", F.lit(1)), first.withColumn("sign", F.lit(-1))])
         return signed.groupBy(*FEED_COLUMNS).agg(F.sum("sign").alias("copies_delta")).where("copies_delta <> 0")
 

@@ -29,7 +29,7 @@ from strainloom.sources.tables import numbered_folders
 
 BATCH = "batch"
 REMOVED = "is_removed"
-SMALL_PAGES = {"parquet.page.row.count.limit": 200, "parquet.block.size": 32 << 20}
+SMALL_PAGES = {"parquet.page.row.count.limit": 200, "parquet.block.size": 32 << 20, "compression": "zstd"}
 # Parquet would unpack a row group's whole dictionary again for every key that is looked up.
 LOOKUP_OPTIONS = {"parquet.filter.dictionary.enabled": False}
 

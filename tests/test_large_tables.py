@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from strainloom import open_catalog
 from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids, render_marked
 from strainloom.operators.communities import find_communities
+from strainloom.operators.joins import sift
 from strainloom.operators.similarity import similar_texts
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
+from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
 from tests.catalogs import carrying, strain, write_catalog
 from tests.comparison import assert_matches_sql, configured, frame, rows_of
 from tests.test_sql_agreement import STATEMENTS
@@ -107,3 +109,18 @@ def test_communities_shuffle_their_ties_twice_for_each_choice_of_labels(spark):
     choices = sum(stage.outputRecords() > 0 for stage in stages) / 4 + 2
     assert len({row.label for row in members}) == 2
     assert sum(stage.shuffleWriteRecords() == len(ties) for stage in stages) <= 2 * choices + 1
+
+
+def test_many_scattered_keys_are_picked_without_shuffling_the_table(spark):
+    spark = configured(spark, LARGE_TABLES | {LIST_LENGTH_SETTING: 1})
+    keys = Keys(spark.range(0, 50_000, 100).selectExpr("int(id) AS id"), "id")
+    picked, stages = stages_of(spark, lambda: rows_of(keys.pick(spark.range(50_000))))
+    assert picked == list(zip(range(0, 50_000, 100)))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 600
+
+
+def test_sifting_parts_the_rows_and_keeps_every_wanted_key(spark):
+    rows, keys = (frame(spark, "key string", zip(texts)) for texts in (["a", "a", "b", "", None], ["a", None, "c"]))
+    assert rows_of(sift(rows, keys, "key")) == [(None,), ("a",), ("a",)]
+    assert rows_of(sift(rows, keys, "key", "left_anti")) == [("",), ("b",)]
+    assert sift(rows, keys.limit(0), "key", "left_anti").count() == 5
