@@ -54,6 +54,22 @@ def table_delta(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return net(signed(later), signed(earlier, -1))
 
 
+def have_equal_rows(earlier: DataFrame, later: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, by sums over 128 bits of hash. No row is shuffled."""
+    hashed = union_all(
+        signed(rows.select(row_hash(rows, 0).alias("low"), row_hash(rows, 1).alias("high")), sign)
+        for rows, sign in ((earlier, -1), (later, 1))
+    )
+    halves = ["1", "low >> 32", "low << 32 >> 32", "high >> 32", "high << 32 >> 32"]
+    return not any(hashed.selectExpr(*(f"sum({COPIES} * ({half}))" for half in halves)).first())
+
+
+def has_unique_key(rows: DataFrame, key: str) -> bool:
+    """Whether no key is null or repeated."""
+    count, keys = rows.agg(F.count("*"), F.count_distinct(key)).first()
+    return count == keys
+
+
 def differing_keys(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """The keys whose rows differ, and those that are null or repeated, which `is_invalid` marks.
 

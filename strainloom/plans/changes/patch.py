@@ -96,7 +96,10 @@ class Patch:
 
         def compare(table: str) -> DataFrame | None:
             old, new = tracked(earlier, table), tracked(later, table)
-            if key := PRIMARY_KEYS.get(table):
+            key = PRIMARY_KEYS.get(table)
+            if deltas.have_equal_rows(old, new) and (not key or deltas.has_unique_key(new, key)):
+                return None
+            if key:
                 differing = materialize(deltas.differing_keys(old, new, key))
                 count, invalid = differing.agg(F.count("*"), F.count_if("is_invalid")).first()
                 if invalid:

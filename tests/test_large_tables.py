@@ -13,6 +13,8 @@ from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids
 from strainloom.operators.communities import find_communities
 from strainloom.operators.joins import sift
 from strainloom.operators.similarity import similar_texts
+from strainloom.plans.changes.capture import CaptureError
+from strainloom.plans.changes.patch import Patch
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
@@ -124,3 +126,16 @@ def test_sifting_parts_the_rows_and_keeps_every_wanted_key(spark):
     assert rows_of(sift(rows, keys, "key")) == [(None,), ("a",), ("a",)]
     assert rows_of(sift(rows, keys, "key", "left_anti")) == [("",), ("b",)]
     assert sift(rows, keys.limit(0), "key", "left_anti").count() == 5
+
+
+def test_unchanged_tables_are_recognized_without_shuffling_their_rows(spark, tmp_path):
+    spark, links = configured(spark, LARGE_TABLES), [(key, key % 7) for key in range(500)]
+    earlier, reordered, repeated = (
+        open_catalog(spark, write_catalog(tmp_path / str(number), mutations_strains=rows, people=[(1,), (1,)]))
+        for number, rows in enumerate([links, links[::-1], links + links[:1] * 2])
+    )
+    patch, stages = stages_of(spark, lambda: Patch.between(earlier, reordered, ["mutations_strains"]))
+    assert not patch.tables and sum(stage.shuffleWriteRecords() for stage in stages) < 50
+    assert rows_of(Patch.between(earlier, repeated, ["mutations_strains"]).tables["mutations_strains"]) == [(0, 0, 2)]
+    with pytest.raises(CaptureError, match="repeated id_per"):
+        Patch.between(earlier, reordered, ["people"])
