@@ -104,7 +104,7 @@ class PreparedFeed:
 
     def records(self, strains: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The same as `records_of`, for stored strain rows."""
-        links = Keys(strains, "id_str").narrow(self._links)
+        links = Keys(filter_publishable(strains, self._policy), "id_str").narrow(self._links)
         records = _settle_strain_type(join_skewed(links, strain_fields(strains, self._policy, keep), "id_str"))
         return records.select(*SOURCE_KEYS, *keep, *FEED_COLUMNS)
 

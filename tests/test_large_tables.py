@@ -16,6 +16,7 @@ from strainloom.operators.similarity import similar_texts
 from strainloom.plans.changes.capture import CaptureError
 from strainloom.plans.changes.patch import Patch
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
+from strainloom.plans.feed.records import PreparedFeed
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
 from tests.catalogs import carrying, strain, write_catalog
@@ -139,3 +140,13 @@ def test_unchanged_tables_are_recognized_without_shuffling_their_rows(spark, tmp
     assert rows_of(Patch.between(earlier, repeated, ["mutations_strains"]).tables["mutations_strains"]) == [(0, 0, 2)]
     with pytest.raises(CaptureError, match="repeated id_per"):
         Patch.between(earlier, reordered, ["people"])
+
+
+def test_a_large_batch_shuffles_the_prepared_records_of_its_publishable_strains_only(spark, tmp_path):
+    spark = configured(spark, LARGE_TABLES | {LIST_LENGTH_SETTING: 1})
+    catalog = open_catalog(spark, write_catalog(tmp_path / "source", **carrying({key: [key] for key in range(3_000)})))
+    prepared = PreparedFeed(catalog, str(tmp_path / "prepared"))
+    batch = catalog["strains"].withColumn("str_access", F.expr("IF(id_str % 10 = 0, 'P', 'R')"))
+    records, stages = stages_of(spark, lambda: prepared.records(batch).collect())
+    assert sorted(record.id_str for record in records) == list(range(0, 3_000, 10))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 400
