@@ -18,6 +18,8 @@ from strainloom.plans.changes.patch import Patch
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.feed.records import PreparedFeed
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
+from strainloom.session import TASK_ROWS_SETTING
+from strainloom.sources.folders import scan_file_manifest
 from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
 from tests.catalogs import carrying, strain, write_catalog
 from tests.comparison import assert_matches_sql, configured, frame, rows_of
@@ -150,3 +152,12 @@ def test_a_large_batch_shuffles_the_prepared_records_of_its_publishable_strains_
     records, stages = stages_of(spark, lambda: prepared.records(batch).collect())
     assert sorted(record.id_str for record in records) == list(range(0, 3_000, 10))
     assert max(stage.shuffleWriteRecords() for stage in stages) < 400
+
+
+def test_a_larger_folder_is_examined_by_more_tasks(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / str(number)).touch()
+    spark = configured(spark, {TASK_ROWS_SETTING: 100})
+    entries, stages = stages_of(spark, lambda: scan_file_manifest(spark, str(tmp_path)).collect())
+    assert sorted(int(entry.file_name) for entry in entries) == list(range(200))
+    assert max(stage.numTasks() for stage in stages) == 20
