@@ -99,7 +99,7 @@ class NightlyRun:
     def _match_protocols(self, catalog: Catalog) -> dict:
         folder = self._protocol_folder
         listing = scan_file_manifest(self._spark, folder, self._inventory) if folder else catalog["protocol_files"]
-        return {"strains": self._strains.save(match_files(self.linked_strains(), listing))}
+        return {"strains": self._strains.save(match_files(self.linked_strains(), listing, is_bucketed=True))}
 
     def _publish(self, catalog: Catalog) -> dict:
         if self._import_archive:

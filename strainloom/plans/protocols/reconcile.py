@@ -33,9 +33,16 @@ def chosen_protocols(listing: DataFrame, pattern: str = rules.PROTOCOL_NAME) ->
     return last_write_wins(names, ["id_str"], ["genotype_file"])
 
 
-def match_files(strains: DataFrame, listing: DataFrame, pattern: str = rules.PROTOCOL_NAME) -> DataFrame:
-    """The strains with `genotype_file` rebuilt from the listing. A file of no strain has no effect."""
-    return update_by_key(reset_columns(strains, ["genotype_file"]), chosen_protocols(listing, pattern), "id_str")
+def match_files(
+    strains: DataFrame, listing: DataFrame, pattern: str = rules.PROTOCOL_NAME, is_bucketed: bool = False
+) -> DataFrame:
+    """The strains with `genotype_file` rebuilt from the listing. A file of no strain has no effect.
+
+    Strains that are bucketed by their key stream past each bucket's file names, so that their links are not sorted.
+    """
+    chosen = chosen_protocols(listing, pattern)
+    chosen = chosen.hint("shuffle_hash") if is_bucketed else chosen
+    return update_by_key(reset_columns(strains, ["genotype_file"]), chosen, "id_str")
 
 
 def file_changes(strains: DataFrame, listing: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """What keeps the jobs within memory and disk on large tables, seen on small ones that may not be broadcast."""
 
 import random
+import re
 import uuid
 from itertools import combinations, groupby
 
@@ -17,12 +18,14 @@ from strainloom.plans.changes.capture import CaptureError
 from strainloom.plans.changes.patch import Patch
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.feed.records import PreparedFeed
+from strainloom.plans.protocols.reconcile import match_files
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from strainloom.session import TASK_ROWS_SETTING
 from strainloom.sources.folders import scan_file_manifest
 from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
+from strainloom.sources.tables import Buckets
 from tests.catalogs import carrying, strain, write_catalog
-from tests.comparison import assert_matches_sql, configured, frame, rows_of
+from tests.comparison import assert_matches_sql, configured, frame, plan_nodes, rows_of
 from tests.test_sql_agreement import STATEMENTS
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
@@ -161,3 +164,18 @@ def test_a_larger_folder_is_examined_by_more_tasks(spark, tmp_path):
     entries, stages = stages_of(spark, lambda: scan_file_manifest(spark, str(tmp_path)).collect())
     assert sorted(int(entry.file_name) for entry in entries) == list(range(200))
     assert max(stage.numTasks() for stage in stages) == 20
+
+
+def columns_through(result, step: str) -> set[str]:
+    """The columns that pass through any step of one kind in a plan."""
+    outputs = (node.output().toString() for node in plan_nodes(result) if node.nodeName() == step)
+    return set(re.findall(r"(\w+)#", " ".join(outputs)))
+
+
+def test_protocols_are_matched_to_bucketed_strains_without_sorting_their_links(spark, example, tmp_path):
+    strains, listing = open_catalog(configured(spark, LARGE_TABLES), example).require("strains", "protocol_files")
+    buckets, path = Buckets(["id_str"], 8), tmp_path / "strains"
+    buckets.write(buckets.arrange(strains), str(path))
+    matched = match_files(buckets.read(strains.sparkSession, str(path)), listing, is_bucketed=True)
+    assert "owner_xref" not in columns_through(matched, "Sort") | columns_through(matched, "Exchange")
+    assert rows_of(matched) == rows_of(match_files(strains, listing)) and codecs(path) == {"ZSTD"}
