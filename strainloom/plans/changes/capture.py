@@ -1,7 +1,8 @@
 """Deriving a change log from full extracts of `strains`, for a catalogue that keeps no log of its own.
 
 The log has one folder per extract and the columns of `strain_changes`. So it can stand in for that table in the
-incremental jobs, or be the inbox folder of the streaming ones.
+incremental jobs, or be the inbox folder of the streaming ones. Extracts meet as 128-bit hashes of their rows first,
+and only the strains that differ in those are compared by value.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.functions.times import midnight
+from strainloom.operators.deltas import differing_keys
+from strainloom.operators.joins import sift
 from strainloom.operators.ordered import number_rows
 from strainloom.plans.changes.log import is_deletion
 from strainloom.sources.schemas import SCHEMAS, STRAIN_VALUES, check_schema
@@ -76,7 +79,8 @@ class ChangeLog:
         if captured and day < captured[-1] and day not in captured:
             raise CaptureError(f"the log has reached {captured[-1]} and cannot take an extract of {day}")
         with scratch_scope(self._spark):
-            changes = materialize(compare_extracts(earlier, later))
+            differing = materialize(differing_keys(earlier, later, "id_str"))
+            changes = materialize(compare_extracts(*(sift(rows, differing, "id_str") for rows in (earlier, later))))
             if day in captured:
                 saved = self.read(day).select(changes.columns)
                 if not changes.exceptAll(saved).union(saved.exceptAll(changes)).isEmpty():

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainloom.functions.nulls import holds
+from strainloom.operators.frames import union_all
+from strainloom.operators.joins import sift
 from strainloom.operators.updates import last_write_wins, update_by_key
 from strainloom.plans.changes.log import CHANGE_ORDER, is_deletion, latest_versions
 from strainloom.sources.catalog import Source, open_catalog
@@ -15,11 +17,15 @@ from strainloom.sources.workspace import materialize, scratch_path
 
 
 def merge_changes(strains: DataFrame, changes: DataFrame) -> DataFrame:
-    """All columns of `strains` after the changes, plus `last_change_id`. Those that the log lacks keep their values."""
+    """All columns of `strains` after the changes, plus `last_change_id`. Those that the log lacks keep their values.
+
+    Strains that no change can concern go past the join, and are not shuffled.
+    """
     latest = latest_versions(changes).select("id_str", F.struct("*").alias("_new"))
     values = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in STRAIN_VALUES}
-    merged = strains.join(latest, "id_str", "full").where(~holds("_new.is_deleted"))
-    return merged.withColumns(values | {"last_change_id": F.col("_new.change_id")}).drop("_new")
+    concerned, others = (sift(strains, changes, "id_str", how) for how in ("left_semi", "left_anti"))
+    merged = concerned.join(latest, "id_str", "full").where(~holds("_new.is_deleted"))
+    return union_all([merged.withColumns(values | {"last_change_id": F.col("_new.change_id")}).drop("_new"), others])
 
 
 def merge_strain_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 import uuid
+from datetime import date
 from itertools import combinations, groupby
 
 import pyarrow.parquet as pq
@@ -14,7 +15,8 @@ from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids
 from strainloom.operators.communities import find_communities
 from strainloom.operators.joins import sift
 from strainloom.operators.similarity import similar_texts
-from strainloom.plans.changes.capture import CaptureError
+from strainloom.plans.changes.capture import CaptureError, capture_strain_changes
+from strainloom.plans.changes.merge import merge_changes
 from strainloom.plans.changes.patch import Patch
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.feed.records import PreparedFeed
@@ -24,7 +26,7 @@ from strainloom.session import TASK_ROWS_SETTING
 from strainloom.sources.folders import scan_file_manifest
 from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
 from strainloom.sources.tables import Buckets
-from tests.catalogs import carrying, strain, write_catalog
+from tests.catalogs import carrying, change, strain, write_catalog
 from tests.comparison import assert_matches_sql, configured, frame, plan_nodes, rows_of
 from tests.test_sql_agreement import STATEMENTS
 
@@ -179,3 +181,15 @@ def test_protocols_are_matched_to_bucketed_strains_without_sorting_their_links(s
     matched = match_files(buckets.read(strains.sparkSession, str(path)), listing, is_bucketed=True)
     assert "owner_xref" not in columns_through(matched, "Sort") | columns_through(matched, "Exchange")
     assert rows_of(matched) == rows_of(match_files(strains, listing)) and codecs(path) == {"ZSTD"}
+
+
+def test_merging_and_capturing_a_few_changes_shuffles_no_other_names(spark, tmp_path):
+    spark, chance = configured(spark, LARGE_TABLES), random.Random(10)
+    strains = [strain(key, name=chance.randbytes(500).hex()) for key in range(500)]
+    log = [change(1, key=3, day=1), change(2, key=4, day=1, status=None), change(3, key=900, day=1)]
+    catalog = open_catalog(spark, write_catalog(tmp_path / "source", strains=strains, strain_changes=log))
+    extracts = catalog["strains"], merge_changes(*catalog.require("strains", "strain_changes"))
+    day, root = date(2024, 2, 1), str(tmp_path / "log")
+    captured, stages = stages_of(spark, lambda: capture_strain_changes(spark, *extracts, day, root))
+    assert rows_of(captured.select("id_str", "change_kind")) == [(3, "U"), (4, "D"), (900, "I")]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 250 * len(strains)
