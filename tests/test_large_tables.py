@@ -28,7 +28,7 @@ from strainloom.sources.folders import scan_file_manifest
 from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
 from strainloom.sources.tables import Buckets
 from tests.catalogs import carrying, change, strain, write_catalog
-from tests.comparison import assert_matches_sql, configured, frame, plan_nodes, rows_of
+from tests.comparison import assert_matches_sql, configured, frame, physical_plan, plan_nodes, rows_of
 from tests.test_sql_agreement import STATEMENTS
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
@@ -203,3 +203,10 @@ def test_a_delta_is_applied_without_shuffling_the_rows_that_it_leaves_alone(spar
     rows, stages = stages_of(spark, lambda: rows_of(applied))
     assert rows == [(number,) for number in range(5_000) if number % 50]
     assert max(stage.shuffleWriteRecords() for stage in stages) < 300
+
+
+def test_evenly_scattered_keys_cost_a_row_few_comparisons(spark):
+    spark = configured(spark, LARGE_TABLES | {LIST_LENGTH_SETTING: 1})
+    narrowed = Keys(spark.range(0, 100_000, 10), "id").narrow(spark.range(200_000))
+    assert physical_plan(narrowed).count(" <= ") <= 2
+    assert {key for (key,) in narrowed.collect()} >= set(range(0, 100_000, 10))
