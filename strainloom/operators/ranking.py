@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainloom.operators.frames import union_all
-from strainloom.operators.joins import join_skewed
+from strainloom.operators.joins import join_skewed, never_broadcast
 from strainloom.operators.memberships import in_shared_groups
 from strainloom.session import shuffle_partitions
 from strainloom.sources.tables import Buckets
@@ -19,19 +20,19 @@ def _chunks(size: str) -> Column:
     return F.ceil(F.col(size) / NEIGHBOURS_PER_ROW)
 
 
-def _adjacency(edges: DataFrame, node: str, size: str, *neighbour: str) -> DataFrame:
-    """Each node's `neighbours` in chunks of bounded length, stored in buckets so that no iteration shuffles them."""
-    spark = edges.sparkSession
-    buckets, path = Buckets([node, "chunk"], shuffle_partitions(spark)), scratch_path(spark, "edges")
-    chunked = buckets.arrange(edges.withColumn("chunk", F.pmod(F.xxhash64(*neighbour), _chunks(size))))
-    buckets.write(chunked.groupBy(node, "chunk").agg(F.collect_list(F.struct(*neighbour)).alias("neighbours")), path)
+def _bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store rows that are partitioned by the keys in buckets, so that no iteration shuffles them."""
+    spark = rows.sparkSession
+    buckets, path = Buckets(keys, shuffle_partitions(spark)), scratch_path(spark, "buckets")
+    buckets.write(rows, path)
     return buckets.read(spark, path)
 
 
-def _send(amounts: DataFrame, adjacency: DataFrame, node: str, size: str) -> DataFrame:
-    """One row per neighbour of each node, with the node's `amount`."""
-    copies = amounts.select(node, "amount", F.explode(F.sequence(F.lit(0), _chunks(size) - 1)).alias("chunk"))
-    return adjacency.join(copies, [node, "chunk"]).select(F.inline("neighbours"), "amount")
+def _adjacency(edges: DataFrame, keys: Sequence[str], size: str, neighbour: str) -> DataFrame:
+    """The `neighbours` of each node, which is the first of the bucket `keys`, in chunks of bounded length."""
+    chunked = edges.withColumn("chunk", F.pmod(F.xxhash64(neighbour), _chunks(size)))
+    grouped = chunked.repartition(shuffle_partitions(edges.sparkSession), *keys).groupBy(keys[0], "chunk", size)
+    return _bucketed(grouped.agg(F.collect_list(neighbour).alias("neighbours")), *keys)
 
 
 def rank_members(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -39,25 +40,32 @@ def rank_members(memberships: DataFrame, iterations: int, damping: float) -> Dat
 
     A member divides its score equally among its shared groups, and each portion equally among that group's
     other members, so the scores add up to 1. Portions are pooled per group, and each member hands back the
-    `own_share` of its score that the pools would return to it.
+    `own_share` of its score that the pools would return to it. Scores stay in their buckets, so that only the portions
+    and the pools travel.
     """
     shared = materialize(in_shared_groups(memberships))
     members = shared.groupBy("member").agg(
         F.count("*").alias("group_count"), F.expr("avg(1 / (group_size - 1))").alias("own_share")
     )
-    members = materialize(members)
-    groups_of = _adjacency(join_skewed(shared, members, "member"), "member", "group_count", "group", "group_size")
-    members_of = _adjacency(shared, "group", "group_size", "member")
+    members = _bucketed(members.repartition(shuffle_partitions(shared.sparkSession), "member"), "member")
+    addressed = shared.withColumn("address", F.struct("group", _chunks("group_size").alias("chunks")))
+    groups_of = _adjacency(join_skewed(addressed, members, "member"), ["member"], "group_count", "address")
+    members_of = _adjacency(shared, ["group", "chunk"], "group_size", "member")
     uniform = 1 / max(members.count(), 1)
-    fixed = [F.max(name).alias(name) for name in ("group_count", "own_share")]
 
     def spread(scores: DataFrame, number: int) -> DataFrame | None:
         if number > iterations:
             return None
-        portions = _send(scores.withColumn("amount", F.expr("score / group_count")), groups_of, "member", "group_count")
-        pools = portions.groupBy("group", "group_size").agg(F.expr("sum(amount) / (group_size - 1)").alias("amount"))
-        handed_back = scores.withColumn("amount", F.expr("-own_share * score"))
-        received = union_all([_send(pools, members_of, "group", "group_size"), handed_back]).groupBy("member")
-        return received.agg(*fixed, ((1 - damping) * uniform + damping * F.sum("amount")).alias("score"))
+        givers = never_broadcast(groups_of).join(scores.select("member", "score"), "member")
+        portions = givers.selectExpr("inline(neighbours)", "score / group_count AS amount")
+        pools = portions.groupBy("group", "chunks").agg(F.sum("amount").alias("amount"))
+        copies = pools.selectExpr("group", "amount", "explode(sequence(0L, chunks - 1)) AS chunk")
+        shares = members_of.join(copies, ["group", "chunk"]).selectExpr(
+            "explode(neighbours) AS member", "amount / (group_size - 1) AS amount"
+        )
+        received = never_broadcast(scores).join(shares.groupBy("member").agg(F.sum("amount").alias("amount")), "member")
+        score = (1 - damping) * uniform + damping * F.expr("amount - own_share * score")
+        return received.select("member", "own_share", score.alias("score"))
 
-    return iterate(members.withColumn("score", F.lit(uniform)), spread).select("member", "score")
+    first = members.withColumn("score", F.lit(uniform))
+    return iterate(first, spread, lambda scores: _bucketed(scores, "member")).select("member", "score")

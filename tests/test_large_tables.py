@@ -15,6 +15,7 @@ from strainloom.functions.links import LinkTemplate, concat_peer_links, mark_ids
 from strainloom.operators.communities import find_communities
 from strainloom.operators.deltas import apply_delta, signed
 from strainloom.operators.joins import sift
+from strainloom.operators.ranking import rank_members
 from strainloom.operators.similarity import similar_texts
 from strainloom.plans.changes.capture import CaptureError, capture_strain_changes
 from strainloom.plans.changes.merge import merge_changes
@@ -210,3 +211,12 @@ def test_evenly_scattered_keys_cost_a_row_few_comparisons(spark):
     narrowed = Keys(spark.range(0, 100_000, 10), "id").narrow(spark.range(200_000))
     assert physical_plan(narrowed).count(" <= ") <= 2
     assert {key for (key,) in narrowed.collect()} >= set(range(0, 100_000, 10))
+
+
+def test_a_pass_of_ranking_shuffles_each_member_once(spark):
+    memberships = configured(spark, LARGE_TABLES).range(3_000).selectExpr("id AS member", "id % 2 AS group")
+    _, shorter = stages_of(spark, lambda: rank_members(memberships, 1, 0.85).collect())
+    scores, longer = stages_of(spark, lambda: rank_members(memberships, 2, 0.85).collect())
+    before, after = (sum(stage.shuffleWriteRecords() for stage in stages) for stages in (shorter, longer))
+    assert [score for _, score in scores] == pytest.approx([1 / 3_000] * 3_000)
+    assert after - before < 3_100
