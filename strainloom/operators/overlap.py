@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from strainloom.operators.frames import set_fingerprint, top_per_group, union_all
 from strainloom.operators.joins import join_skewed, never_broadcast
 from strainloom.operators.memberships import in_shared_groups
-from strainloom.sources.workspace import materialize
+from strainloom.sources.workspace import in_small_tasks, materialize
 
 SMALL_GROUP = 32
 NARROW_PROFILE = 10
+# The pairs and offers that tasks are sized for, per membership.
+PAIRS_PER_ROW = 4
 
 
 class Overlaps:
     """The overlaps among stored, distinct rows of `member` and `group`. The limits affect speed only."""
 
     def __init__(self, memberships: DataFrame, small_group: int = SMALL_GROUP, narrow_profile: int = NARROW_PROFILE):
-        self.shared = materialize(in_shared_groups(memberships))
+        self._spark = memberships.sparkSession
+        self.shared = in_small_tasks(in_shared_groups(memberships), PAIRS_PER_ROW)
         is_small = F.col("group_size") <= small_group
         self._small = self.shared.where(is_small).select("member", "group")
         self._large = self.shared.where(~is_small).select("member", "group")
@@ -48,7 +51,7 @@ class Overlaps:
         in_large = join_skewed(self._members, profiles.agg((F.sum("reached") - 1).alias("peers")), "profile")
         in_small_only = self._small_pairs().where("shared_large = 0").selectExpr("member", "1L AS peers")
         found = in_large.select("member", "peers").unionByName(in_small_only)
-        return found.groupBy("member").agg(F.sum("peers").alias("peer_count"))
+        return materialize(found.groupBy("member").agg(F.sum("peers").alias("peer_count")), self._spark)
 
     def closest_peers(self, limit: int) -> DataFrame:
         """Each `member`'s first `limit` peers by most groups `shared`, then smallest `peer`, with their `rank`.
@@ -68,7 +71,7 @@ class Overlaps:
         in_small = self._small_pairs().withColumn("shared", F.expr("shared_small + shared_large"))
         candidates = union_all(rows.select("member", "peer", "shared") for rows in (in_large, in_small))
         scored = candidates.where("member <> peer").groupBy("member", "peer").agg(F.max("shared").alias("shared"))
-        return top_per_group(scored, ["member"], best_first, limit)
+        return materialize(top_per_group(scored, ["member"], best_first, limit), self._spark)
 
     def _subsets(self) -> DataFrame:
         """Every non-empty `subset` of each narrow `profile`, with the profile's `holders`."""

@@ -22,6 +22,7 @@ from strainloom.plans.changes.merge import merge_changes
 from strainloom.plans.changes.patch import Patch
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.feed.records import PreparedFeed
+from strainloom.plans.network.genotypes import related_strains_top
 from strainloom.plans.protocols.reconcile import match_files
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from strainloom.session import TASK_ROWS_SETTING
@@ -220,3 +221,13 @@ def test_a_pass_of_ranking_shuffles_each_member_once(spark):
     before, after = (sum(stage.shuffleWriteRecords() for stage in stages) for stages in (shorter, longer))
     assert [score for _, score in scores] == pytest.approx([1 / 3_000] * 3_000)
     assert after - before < 3_100
+
+
+@pytest.mark.parametrize("job", [related_strains_top])
+def test_grouping_by_nearly_unique_keys_takes_more_tasks_for_more_rows(spark, tmp_path, job):
+    source = write_catalog(tmp_path, **carrying({key: [key // 2] for key in range(600)}))
+    spark = configured(spark, {TASK_ROWS_SETTING: 200})
+    result, stages = stages_of(spark, lambda: job(spark, source))
+    assert max((stage.numTasks() for stage in stages if stage.shuffleReadRecords()), default=0) > 10
+    assert result.sparkSession is spark and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert assert_matches_sql(result, STATEMENTS[job], source) > 0
