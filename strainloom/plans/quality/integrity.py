@@ -15,7 +15,7 @@ from strainloom.plans.selections import carried_alleles, cleaned
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.schemas import CATALOG_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
 from strainloom.sources.tables import write_table
-from strainloom.sources.workspace import scratch_path
+from strainloom.sources.workspace import in_small_tasks, materialize, scratch_path
 
 # Per entity: its table, the identifying column, that column's prefix, and the column that labels it.
 IDENTIFIERS = {
@@ -58,13 +58,10 @@ def catalog_integrity_audit(spark: SparkSession, source: Source, target: str | N
 
     name = ["table_name", "column_name"]
     names = literal_rows(spark, [dict(zip(name, key)) for key in FOREIGN_KEYS], "table_name string, column_name string")
-    keys = (
-        union_all([*(_key_uses(catalog, *key) for key in FOREIGN_KEYS), names])
-        .groupBy(*name, "key")
-        .agg(F.count("child").alias("uses"), (F.count("parent") > 0).alias("exists"))
-    )
+    rows = in_small_tasks(union_all([*(_key_uses(catalog, *key) for key in FOREIGN_KEYS), names]))
+    keys = rows.groupBy(*name, "key").agg(F.count("child").alias("uses"), (F.count("parent") > 0).alias("exists"))
     uses, exists, is_null = F.col("uses"), F.col("exists"), F.isnull("key")
-    return keys.groupBy(*name).agg(
+    figures = keys.groupBy(*name).agg(
         total(uses).alias("row_count"),
         total(F.when(is_null, uses)).alias("null_rows"),
         total(F.when(~is_null & ~exists, uses)).alias("dangling_rows"),
@@ -72,6 +69,7 @@ def catalog_integrity_audit(spark: SparkSession, source: Source, target: str | N
         F.count_if(exists & (uses == 0)).alias("unused_parents"),
         F.max(F.when(exists, uses).otherwise(0)).alias("max_rows_per_parent"),
     )
+    return materialize(figures, spark)
 
 
 def identifier_conflicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -24,6 +24,7 @@ from strainloom.plans.curation.deposits import resolve_duplicate_deposits
 from strainloom.plans.feed.records import PreparedFeed
 from strainloom.plans.network.genotypes import related_strains_top
 from strainloom.plans.protocols.reconcile import match_files
+from strainloom.plans.quality.integrity import catalog_integrity_audit
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from strainloom.session import TASK_ROWS_SETTING
 from strainloom.sources.folders import scan_file_manifest
@@ -223,7 +224,7 @@ def test_a_pass_of_ranking_shuffles_each_member_once(spark):
     assert after - before < 3_100
 
 
-@pytest.mark.parametrize("job", [related_strains_top])
+@pytest.mark.parametrize("job", [related_strains_top, catalog_integrity_audit])
 def test_grouping_by_nearly_unique_keys_takes_more_tasks_for_more_rows(spark, tmp_path, job):
     source = write_catalog(tmp_path, **carrying({key: [key // 2] for key in range(600)}))
     spark = configured(spark, {TASK_ROWS_SETTING: 200})
