@@ -18,7 +18,7 @@ from strainloom.plans.selections import (
     mutation_chains,
 )
 from strainloom.sources.catalog import Catalog, Source, open_catalog
-from strainloom.sources.workspace import materialize
+from strainloom.sources.workspace import in_small_tasks, materialize
 
 CUBE_LETTERS = {"chromosome": "c", "mutation_type": "m", "strain_type": "s"}
 FORM_COUNTS = {"L": "live_count", "E": "embryo_count", "S": "sperm_count", "O": "ovary_count", "C": "cell_count"}
@@ -27,14 +27,16 @@ FORM_COUNTS = {"L": "live_count", "E": "embryo_count", "S": "sperm_count", "O":
 def feed_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Records, strains and genes of the feed by chromosome, mutation type and strain type, with all subtotals.
 
-    Strains and genes are reduced to their distinct cells before the cube multiplies the rows.
+    Strains and genes are reduced to their distinct cells before the cube multiplies the rows. All cells of one then
+    share a task, so the multiplied rows are never shuffled.
     """
     catalog = open_catalog(spark, source)
     strains, *_ = catalog.require("strains", *CHAIN_TABLES)
     records = combine_fields(catalog, strain_fields(strains, catalog.policy))
     dimensions, entity = list(CUBE_LETTERS), ["is_strain", "id"]
     finest = records.selectExpr(*dimensions, "stack(2, true, id_str, false, id_gene) AS (is_strain, id)")
-    cells = finest.groupBy(*dimensions, *entity).count()
+    cells = in_small_tasks(finest, growth=2 ** len(dimensions)).groupBy(*dimensions, *entity).count()
+    cells = cells.repartition(*entity)
     for dimension in dimensions:
         cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
     entities = cells.groupBy(*dimensions, *entity).agg(F.sum("count").alias("records"))
@@ -50,7 +52,7 @@ def feed_cube(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     letters = F.concat_ws("", *(F.when(F.isnotnull(name), letter) for name, letter in CUBE_LETTERS.items()))
-    return cube.select(F.when(letters == "", "total").otherwise(letters).alias("cell_level"), "*")
+    return materialize(cube.select(F.when(letters == "", "total").otherwise(letters).alias("cell_level"), "*"), spark)
 
 
 def _gene_carriers(catalog: Catalog, strains: DataFrame) -> DataFrame:
