@@ -161,7 +161,8 @@ class IncrementalOwnerLinks(_Store):
     def _linked(self, strains: DataFrame, lists: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
         """Render the links. Their digest is stored too, so that later batches need not read the text."""
         linked = attach_links(strains, {"owner_xref": lists}, self._options, arrange)
-        return linked.withColumn("sha256", F.sha2("owner_xref", 256))
+        # Spark moves no filter past a generator, so a test of the digest does not render the text a second time.
+        return linked.withColumn("sha256", F.explode_outer(F.array(F.sha2("owner_xref", 256))))
 
     def _refresh_lists(self, batch: int, new: DataFrame, old: DataFrame) -> DataFrame:
         """Rebuild the lists that strains enter or leave before the cut, and return the lists that differ."""

@@ -5,6 +5,7 @@ import re
 import uuid
 from datetime import date
 from itertools import combinations, groupby
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from strainloom.operators.joins import sift
 from strainloom.operators.ranking import rank_members
 from strainloom.operators.similarity import similar_texts
 from strainloom.plans.changes.capture import CaptureError, capture_strain_changes
+from strainloom.plans.changes.incremental import IncrementalOwnerLinks
 from strainloom.plans.changes.merge import merge_changes
 from strainloom.plans.changes.patch import Patch
 from strainloom.plans.curation.deposits import resolve_duplicate_deposits
@@ -233,3 +235,14 @@ def test_grouping_by_nearly_unique_keys_takes_more_tasks_for_more_rows(spark, tm
     assert max((stage.numTasks() for stage in stages if stage.shuffleReadRecords()), default=0) > 10
     assert result.sparkSession is spark and spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert assert_matches_sql(result, STATEMENTS[job], source) > 0
+
+
+def test_refreshed_links_are_rendered_and_digested_once(spark, tmp_path):
+    source = write_catalog(tmp_path / "source", **carrying({1: [], 2: []}), strain_changes=[change(1, key=3, day=1)])
+    catalog = open_catalog(spark, source)
+    store = IncrementalOwnerLinks(catalog, str(tmp_path / "store"))
+    store.links.upsert = Mock()
+    store.apply(catalog["strain_changes"])
+    _, updates = store.links.upsert.call_args.args
+    plan = updates._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == plan.count("overlay(") == 1
