@@ -14,7 +14,7 @@ from strainloom.session import in_parallel
 from strainloom.sources.catalog import Catalog, Source, open_catalog
 from strainloom.sources.schemas import PRIMARY_KEYS
 from strainloom.sources.tables import refuse_overwriting, write_table
-from strainloom.sources.workspace import scratch_path
+from strainloom.sources.workspace import in_small_tasks, materialize, scratch_path
 
 PROFILED_COLUMNS = CLEANED_COLUMNS | {"strains": (*CLEANED_COLUMNS["strains"], "str_access", "str_status")}
 
@@ -44,11 +44,12 @@ def catalog_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     Values are counted first, so each distinct one is cleaned once and a frequent one is a single row.
     """
     column = ["table_name", "column_name"]
-    values = text_values(open_catalog(spark, source), PROFILED_COLUMNS).groupBy(*column, "raw_value").count()
+    stored = in_small_tasks(text_values(open_catalog(spark, source), PROFILED_COLUMNS).drop("row_id"))
+    values = stored.groupBy(*column, "raw_value").count()
     names = [dict(zip(column, (table, name))) for table, names in PROFILED_COLUMNS.items() for name in names]
     values = union_all([values, literal_rows(spark, names, "table_name string, column_name string")])
     rows, is_filled = F.col("count"), F.col("raw_value").isNotNull()
-    return (
+    profile = (
         values.withColumn("clean_value", clean_text("raw_value"))
         .groupBy(*column)
         .agg(
@@ -62,3 +63,4 @@ def catalog_column_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.max(F.when(is_filled, rows).otherwise(0)).alias("top_count"),
         )
     )
+    return materialize(profile, spark)

@@ -27,6 +27,7 @@ from strainloom.plans.feed.records import PreparedFeed
 from strainloom.plans.network.genotypes import related_strains_top
 from strainloom.plans.protocols.reconcile import match_files
 from strainloom.plans.quality.integrity import catalog_integrity_audit
+from strainloom.plans.quality.text import catalog_column_profile
 from strainloom.plans.reports.summaries import feed_cube
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from strainloom.session import TASK_ROWS_SETTING
@@ -227,7 +228,7 @@ def test_a_pass_of_ranking_shuffles_each_member_once(spark):
     assert after - before < 3_100
 
 
-@pytest.mark.parametrize("job", [related_strains_top, catalog_integrity_audit, feed_cube])
+@pytest.mark.parametrize("job", [related_strains_top, catalog_integrity_audit, feed_cube, catalog_column_profile])
 def test_grouping_by_nearly_unique_keys_takes_more_tasks_for_more_rows(spark, tmp_path, job):
     source = write_catalog(tmp_path, **carrying({key: [key // 2] for key in range(600)}))
     spark = configured(spark, {TASK_ROWS_SETTING: 200})
