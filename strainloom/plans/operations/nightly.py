@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainloom import rules
 from strainloom.operators.frames import union_all
 from strainloom.plans.feed.publication import FeedStore
 from strainloom.plans.feed.records import feed_records
@@ -99,7 +100,8 @@ class NightlyRun:
     def _match_protocols(self, catalog: Catalog) -> dict:
         folder = self._protocol_folder
         listing = scan_file_manifest(self._spark, folder, self._inventory) if folder else catalog["protocol_files"]
-        return {"strains": self._strains.save(match_files(self.linked_strains(), listing, is_bucketed=True))}
+        strains, is_bucketed = self.linked_strains(), True
+        return {"strains": self._strains.save(match_files(strains, listing, rules.PROTOCOL_NAME, is_bucketed))}
 
     def _publish(self, catalog: Catalog) -> dict:
         if self._import_archive:
