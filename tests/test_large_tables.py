@@ -1,5 +1,6 @@
 """What keeps the jobs within memory and disk on large tables, seen on small ones that may not be broadcast."""
 
+import os
 import random
 import re
 import uuid
@@ -176,6 +177,17 @@ def test_a_larger_folder_is_examined_by_more_tasks(spark, tmp_path):
     assert max(stage.numTasks() for stage in stages) == 20
 
 
+def test_entries_are_examined_without_the_path_of_their_folder(spark, tmp_path):
+    folder, name = tmp_path, "n" * 255
+    while len(bytes(folder / name)) < os.pathconf(tmp_path, "PC_PATH_MAX"):
+        folder /= "d" * 200
+    folder.parent.mkdir(parents=True)
+    (tmp_path / "near").mkdir()
+    (tmp_path / "near" / name).write_text("abc")
+    (tmp_path / "near").rename(folder)
+    assert rows_of(scan_file_manifest(spark, str(folder)).select("file_name", "size_bytes")) == [(name, 3)]
+
+
 def columns_through(result, step: str) -> set[str]:
     """The columns that pass through any step of one kind in a plan."""
     outputs = (node.output().toString() for node in plan_nodes(result) if node.nodeName() == step)

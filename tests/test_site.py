@@ -4,6 +4,7 @@ import hashlib
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,13 @@ def test_a_site_runs_under_its_own_codes_and_address(spark, tmp_path):
         assert first[0].startswith(f'<a href="{LINKS.address}?') and first[1] == ["c", "d", "e", "\ufeffb"]
 
 
+def test_a_site_packs_its_links_like_any_saved_version(spark, tmp_path):
+    catalog, protocols, root = installation(spark, tmp_path)
+    site_catalog_run(spark, catalog, protocols, root, DAY, LINKS, POLICY)
+    files = map(pq.read_metadata, (tmp_path / "out/strains/v1").glob("part-*"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_a_missing_folder_or_table_stops_the_site_before_any_write(spark, tmp_path):
     catalog, protocols, root = installation(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
