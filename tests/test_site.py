@@ -12,6 +12,7 @@ from strainloom import cli, open_catalog, rules
 from strainloom.functions.links import link_targets
 from strainloom.functions.visibility import Policy
 from strainloom.plans.feed.export import export_feed, sort_feed
+from strainloom.plans.feed.publication import FeedStore
 from strainloom.plans.feed.records import feed_records, strain_feed
 from strainloom.plans.feed.sql import STRAIN_FEED
 from strainloom.plans.operations.release import public_catalog_release
@@ -19,6 +20,7 @@ from strainloom.plans.operations.site import site_catalog_run
 from strainloom.plans.operations.sql import RELEASE_CONTENTS
 from strainloom.plans.selections import filter_linkable
 from strainloom.plans.xrefs.links import LinkOptions
+from strainloom.sources import text_files
 from strainloom.sources.schemas import CATALOG_TABLES, SchemaError
 from tests.catalogs import carrying, write_rows
 from tests.comparison import assert_matches_sql, configured, physical_plan, rows_of, written_bytes
@@ -97,6 +99,30 @@ def test_a_failed_write_leaves_the_latest_copy_and_adds_no_version(spark, tmp_pa
     assert (tmp_path / "out/feed/latest.dat").read_bytes() == latest and os.listdir(f"{root}/strains") == ["v1"]
 
 
+@pytest.mark.parametrize("name", ["awkward", "empty"])
+def test_the_latest_single_file_is_copied_and_not_written_again(spark, folders, tmp_path, name):
+    feeds = FeedStore(spark, str(tmp_path / "the feed"))
+    lines = feeds.write_day(feed_records(open_catalog(spark, folders[name])), DAY, single_file=True)
+    (latest := tmp_path / "the feed/latest.dat").write_text("earlier\n")
+    unreadable = lines.union(spark.range(1).select(F.raise_error("read again").cast("string")))
+    feeds.refresh_latest(unreadable, DAY, single_file=True)
+    dated = tmp_path / "the feed/files/em_2024_07_01.dat"
+    assert latest.read_bytes() == dated.read_bytes() and not latest.samefile(dated)
+
+
+def test_a_cluster_reads_the_feed_in_place_and_splits_it_alike_when_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "is_local", lambda _: False)
+    texts = [f"\ufeffline {number}" for number in range(900)]
+    (file := tmp_path / "feed.dat").write_bytes("".join(f"{text}\n" for text in texts).encode())
+    spark = configured(spark, {"spark.sql.files.openCostInBytes": 1})
+    lines = text_files.read_lines(spark, str(file))
+    assert lines.sparkSession is spark and lines.inputFiles() == [file.as_uri()]
+    splits = lines.select("*").rdd.getNumPartitions()
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", 3 * splits)
+    assert lines.select("*").rdd.getNumPartitions() == splits
+    assert rows_of(lines) == list(enumerate(texts, 1))
+
+
 def test_a_single_file_is_sorted_by_all_tasks_and_has_the_bytes_of_the_pieces(spark, awkward, tmp_path):
     spark = configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     for name, single_file in (("pieces", False), ("whole", True)):
