@@ -6,6 +6,7 @@ import re
 import uuid
 from datetime import date
 from itertools import combinations, groupby
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -32,9 +33,12 @@ from strainloom.plans.quality.text import catalog_column_profile
 from strainloom.plans.reports.summaries import feed_cube
 from strainloom.plans.xrefs.links import LinkOptions, owner_xrefs_corrected, rebuild_links
 from strainloom.session import TASK_ROWS_SETTING
-from strainloom.sources.folders import scan_file_manifest
+from strainloom.sources import folders
+from strainloom.sources.folders import scan_file_manifest, scan_file_tree
 from strainloom.sources.pruning import LIST_LENGTH_SETTING, Keys
+from strainloom.sources.storage import Storage
 from strainloom.sources.tables import Buckets
+from strainloom.sources.workspace import scratch_path, scratch_scope
 from tests.catalogs import carrying, change, strain, write_catalog
 from tests.comparison import assert_matches_sql, configured, frame, physical_plan, plan_nodes, rows_of
 from tests.test_sql_agreement import STATEMENTS
@@ -177,6 +181,39 @@ def test_a_larger_folder_is_examined_by_more_tasks(spark, tmp_path):
     assert max(stage.numTasks() for stage in stages) == 20
 
 
+def is_in_hash_order(folder) -> bool:
+    opened = os.open(folder, os.O_RDONLY)
+    try:
+        return os.lseek(opened, 0, os.SEEK_END) == 2**63 - 1
+    except OSError:
+        return False
+    finally:
+        os.close(opened)
+
+
+def test_no_task_reads_all_names_of_a_folder_in_hash_order(spark, tmp_path):
+    names = sorted(f"é {number}%.pdf" for number in range(3_000))
+    for name in names:
+        (tmp_path / name).touch()
+    with scratch_scope(spark := configured(spark, {TASK_ROWS_SETTING: 1_000})):
+        assert sorted(entry.file_name for entry in scan_file_manifest(spark, str(tmp_path)).collect()) == names
+        written = Path(Storage(spark).mounted(scratch_path(spark, "any"))).parent.glob("*/part-*")
+        largest_share = max(pq.read_metadata(file).num_rows for file in written) / len(names)
+    assert largest_share < 0.3 if is_in_hash_order(tmp_path) else largest_share == 1
+
+
+@pytest.mark.parametrize("hashed_end", [2**63 - 1, -1])
+def test_parts_of_folders_give_every_file_once_on_any_file_system(spark, tmp_path, monkeypatch, hashed_end):
+    monkeypatch.setattr(folders, "HASHED_END", hashed_end)
+    paths = sorted(["alone", *(f"few/{number}" for number in range(3)), *(f"many/{number}" for number in range(300))])
+    for name in ("few", "many", "none"):
+        (tmp_path / name).mkdir()
+    for path in paths:
+        (tmp_path / path).touch()
+    files = scan_file_tree(configured(spark, {TASK_ROWS_SETTING: 200}), str(tmp_path))
+    assert sorted(file.file_path for file in files.collect()) == paths
+
+
 def test_entries_are_examined_without_the_path_of_their_folder(spark, tmp_path):
     folder, name = tmp_path, "n" * 255
     while len(bytes(folder / name)) < os.pathconf(tmp_path, "PC_PATH_MAX"):
