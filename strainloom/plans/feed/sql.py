@@ -101,7 +101,9 @@ AVAILABILITY_STATES = f"""
     SELECT id_str, coalesce(form_count, 0) AS form_count, {_STATE} AS state, coalesce(folded, '') = '' AS is_default
     FROM strains LEFT JOIN ({_FOLDED_FORMS}) USING (id_str)"""
 
+# Unless the records are materialized first, DuckDB 2.0 can fail with an internal error on 16 threads or more.
 RULE_VIOLATIONS = rf"""
+    WITH records AS MATERIALIZED ({FEED_RECORDS})
     SELECT id_str, mut_id, rule_name, count(*) AS record_count FROM (
         SELECT id_str, mut_id, unnest([
             CASE WHEN NOT regexp_full_match(strain_id, 'EM:[0-9]+') THEN 'bad_strain_id' END,
@@ -112,7 +114,7 @@ RULE_VIOLATIONS = rf"""
             CASE WHEN mutation_type NOT IN ('SM', 'GT', 'TM', 'CI', 'RAD', 'TG', 'TP', 'INS', 'INV', 'DEL', 'DP', 'CH',
                 'OTH') THEN 'unknown_mutation_type' END,
             CASE WHEN regexp_matches(concat({FEED_FIELDS}), '[\t\n\r]') THEN 'separator_in_field' END]) AS rule_name
-        FROM ({FEED_RECORDS}))
+        FROM records)
     WHERE rule_name IS NOT NULL GROUP BY ALL"""
 
 STRAIN_DOCUMENTS = f"""

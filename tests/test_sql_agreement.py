@@ -29,7 +29,7 @@ from strainloom.plans.reports import sql as reports_sql
 from strainloom.plans.xrefs import audit, groups, links
 from strainloom.plans.xrefs import sql as xrefs_sql
 from strainloom.plans.xrefs import steps as link_steps
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, connect, in_order, physical_plan, rows_of
 
 STATEMENTS = {
     records.strain_feed: feed_sql.STRAIN_FEED,
@@ -171,3 +171,12 @@ def test_job_agrees_with_sql(spark, folders, job, catalog):
     result = job(spark, folders[catalog])
     assert assert_matches_sql(result, STATEMENTS[job], folders[catalog]) > 0 or catalog == "empty"
     assert not any(step in physical_plan(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("threads", [1, 16, 64])
+def test_the_sql_of_rule_violations_holds_on_any_number_of_cores(spark, awkward, threads):
+    connection = connect(awkward)
+    connection.execute(f"SET threads = {threads}")
+    connection.execute(f"CREATE TABLE expected AS {feed_sql.RULE_VIOLATIONS}")
+    expected = in_order(connection.sql("SELECT * FROM expected").fetchall())
+    assert expected and rows_of(validation.feed_validation(spark, awkward)) == expected
